@@ -1,0 +1,36 @@
+WITH layouts (folder, sheet_names, wanted) AS (
+    VALUES
+        ('system', NULL, ['Типоразмер семейства', 'Семейство', 'Раздел']),
+        ('catalog', NULL, [
+            'Id семейства', 'Id версии', 'Имя семейства', 'Номер версии', 'Статус',
+            'Функциональный Тип', 'Функциональный Подтип'
+        ]),
+        ('assignments', ['Сводная таблица'], [
+            'Название объекта', 'Краткое наименование', 'Этап', 'Дом', 'Стадия', 'Статус',
+            'Версия бренд-листа', 'Класс жилья', 'Регион', 'Версия EIR', 'Версия Revit',
+            'Ответственный', 'АР', 'КР', 'ОВ', 'ВК', 'ЭОМ', 'СС', 'Код проекта ПМ'
+        ]),
+        ('scope', [s || '_Семейства' FOR s IN ['АР', 'ВК', 'КР', 'ИТП', 'ОВ', 'СС', 'ЭОМ']], [
+            'Проектный элемент', 'Семейство'
+        ])
+),
+sheets AS (
+    SELECT folder, workbook, sheet_no, sheet_name, any_value(cells) FILTER (row_no = 1) AS headers
+    FROM workbook_rows
+    GROUP BY ALL
+),
+needed_headers AS (
+    SELECT folder, workbook, sheet_name, headers, unnest(wanted) AS header
+    FROM sheets JOIN layouts USING (folder)
+    WHERE coalesce(list_contains(sheet_names, sheet_name), sheet_no = 1)
+),
+missing_sheets AS (
+    SELECT folder, workbook, unnest(sheet_names) AS sheet_name FROM sheets JOIN layouts USING (folder)
+    EXCEPT
+    SELECT folder, workbook, sheet_name FROM sheets
+)
+SELECT folder, workbook, sheet_name, 'missing_header' AS problem, header
+FROM needed_headers
+WHERE list_contains(headers, header) IS NOT TRUE
+UNION ALL
+SELECT *, 'missing_sheet', NULL FROM missing_sheets
