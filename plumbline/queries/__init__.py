@@ -4,3 +4,35 @@ These are the one-line way in, and what ``python -m plumbline query`` runs. Thos
 something take a ``location``; without one they use a new folder under ``spark.checkpoint.dir``.
 Beside them, `plumbline.queries.sql` states each exact result in plain SQL for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "runs",
+    "reports",
+    "exports",
+    "parameters",
+    "geometry",
+    "coordination",
+    "families",
+    "standards",
+    "statistics",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

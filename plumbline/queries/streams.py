@@ -5,66 +5,53 @@ Called again with the same ``location``, each reads only the files that have lan
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.runtime.scratch import scratch_path
 from plumbline.sources.inputs import Inputs
-from plumbline.sources.tables import FolderSource
-from plumbline.streaming import alerts, exports, values
-from plumbline.streaming.job import MAX_BATCH_BYTES, StreamingJob
+from plumbline.streaming.feeds import FEEDS
 
 
 def snapshot_refresh(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Score each newly landed week of model files once, and return the history."""
-    job = exports.snapshot_refresh
-    return _catch_up(job, "model_files", spark, folder, location, max_batch_bytes=None)
+    return _catch_up("snapshots", spark, folder, location)
 
 
 def stream_export_activity(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """The files that each section exported per week, and how many of them arrived late."""
-    return _catch_up(exports.export_activity, "model_files", spark, folder, location)
+    """Keep count of the files that each section exported per week, and of the late ones."""
+    return _catch_up("export-activity", spark, folder, location)
 
 
 def stream_latest_exports(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Each model's latest export."""
-    return _catch_up(exports.latest_exports, "model_files", spark, folder, location)
+    """Keep a table of each model's latest export as files, including late ones, arrive."""
+    return _catch_up("latest-exports", spark, folder, location)
 
 
 def stream_parameter_usage(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Each project's value rows and blank rows per parameter."""
-    return _catch_up(values.parameter_usage, "instance_values", spark, folder, location)
+    """Keep count of each project's value rows, and blank ones, per parameter."""
+    return _catch_up("parameter-usage", spark, folder, location)
 
 
 def stream_view_verdicts(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """Each file's export-view verdict."""
-    return _catch_up(values.view_verdicts, "instance_values", spark, folder, location)
+    """Keep each file's export-view verdict current while its values arrive in any order."""
+    return _catch_up("view-verdicts", spark, folder, location)
 
 
 def stream_forbidden_families(
     spark: SparkSession, folder: str, location: str | None = None
 ) -> DataFrame:
-    """One alert per file and forbidden family version that it places."""
-    return _catch_up(alerts.forbidden_families, "element_instances", spark, folder, location)
+    """Raise one alert per file and forbidden family version as its elements are loaded."""
+    return _catch_up("forbidden-families", spark, folder, location)
 
 
-def _catch_up(
-    job: Callable[[DataFrame, Inputs, str], StreamingJob],
-    table: str,
-    spark: SparkSession,
-    folder: str,
-    location: str | None,
-    max_batch_bytes: int | None = MAX_BATCH_BYTES,
-) -> DataFrame:
-    source = FolderSource(spark, str(folder))
-    location = location or scratch_path(spark, "stream")
-    return job(source.stream(table, max_batch_bytes), Inputs(source), location).catch_up()
+def _catch_up(feed: str, spark: SparkSession, folder: str, location: str | None) -> DataFrame:
+    inputs = Inputs.from_folder(spark, folder)
+    return FEEDS[feed].job(inputs, location or scratch_path(spark, feed)).catch_up()

@@ -10,9 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plumbline.runtime.scratch import materialize
 
-# How much of a backlog one micro-batch takes on, and so the most that a crash can cost.
-MAX_BATCH_BYTES = 64 * 2**30
-
 
 @dataclass(frozen=True)
 class StreamingJob:
