@@ -7,22 +7,53 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import round_to_hundredths
 from plumbline.functions.text import without_last_character
-from plumbline.keys import ELEMENT, NAMED_VERSION, PROJECT, SECTION, VERSION
+from plumbline.keys import ELEMENT, NAMED_VERSION, PROJECT, SECTION, TYPE, VERSION
 from plumbline.operators import elements, values
 from plumbline.operators.joins import COPIES, join_copies, join_nulls_equal, lookup, stack, tally
 from plumbline.rules import Rules
-from plumbline.sources.inputs import Inputs
 
 CORRECT_STATUSES = ("approved", "system")
 IGNORED_STATUSES = ("excluded", "in_place")
+FLAG_COUNTS = ["flags", "set_flags"]
 
 
-def with_in_place(placed: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``in_place``, once for each own or inherited value of the modelled-in-place flag."""
-    flags = values.selected_values(
-        inputs, F.col("parameter_id") == inputs.rules.in_place_parameter_id
-    ).select(*ELEMENT, (F.col("value") == values.FLAG_SET).alias("in_place"), COPIES)
-    return join_copies(placed, tally(flags), ELEMENT).fillna(False, "in_place")
+def is_in_place_flag(rules: Rules) -> Column:
+    """Whether a value row says if its element was modelled in place."""
+    return F.col("parameter_id") == rules.in_place_parameter_id
+
+
+def with_own_flags(placed: DataFrame, sifted: DataFrame, rules: Rules) -> DataFrame:
+    """Add each element's number of own in-place ``flags``, and of those that are set."""
+    flags = sifted.where(is_in_place_flag(rules) & ~F.col("inherited"))
+    return lookup(placed, _count_flags(flags, ELEMENT), ELEMENT).fillna(0, FLAG_COUNTS)
+
+
+def with_inherited_flags(placed: DataFrame, type_values: DataFrame, rules: Rules) -> DataFrame:
+    """Add the flags of each row's type to its own, without copying them to single elements."""
+    flags = type_values.where(is_in_place_flag(rules)).withColumn("value", values.rendered(rules))
+    of_type = {name: f"type_{name}" for name in FLAG_COUNTS}
+    return (
+        lookup(placed, _count_flags(flags, TYPE).withColumnsRenamed(of_type), TYPE)
+        .withColumns({own: F.col(own) + F.zeroifnull(more) for own, more in of_type.items()})
+        .drop(*of_type.values())
+    )
+
+
+def _count_flags(flags: DataFrame, key: list[str]) -> DataFrame:
+    return flags.groupBy(*key).agg(
+        F.count("*").alias("flags"),
+        F.count_if(F.col("value") == values.FLAG_SET).alias("set_flags"),
+    )
+
+
+def _per_flag(rows: DataFrame) -> DataFrame:
+    """Count a row once per flag, with ``in_place`` telling if that is set. No flag counts as unset."""
+    outcomes = "true, set_flags, false, greatest(flags, 1) - set_flags"
+    return (
+        rows.selectExpr("*", f"stack(2, {outcomes}) as (in_place, times)")
+        .where("times > 0")
+        .withColumn(COPIES, F.col(COPIES) * F.col("times"))
+    )
 
 
 def name_standings(catalog: DataFrame, system_families: DataFrame, rules: Rules) -> DataFrame:
@@ -62,10 +93,10 @@ def with_suffix_copies(rows: DataFrame) -> DataFrame:
 def with_status(
     described: DataFrame, catalog: DataFrame, standings: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Add ``status`` and ``family_key`` to the named rows, which have their two flags already.
+    """Add ``status`` and ``family_key`` to the described rows that have a family name.
 
     A version that the catalogue records with several statuses gives a row for each. Missing ids
-    match missing ids.
+    match missing ids. The rows must have their `FLAG_COUNTS` and cover whole projects.
     """
     records = catalog.select(*NAMED_VERSION, "version_number", "status").distinct()
     exact = tally(records.select(*NAMED_VERSION, F.col("status").alias("catalog_status")))
@@ -74,11 +105,12 @@ def with_status(
         .select(*VERSION, F.lit(True).alias("known_ids"))
         .distinct()
     )
-    named = described.where(F.col("family_name").isNotNull())
+    named = with_suffix_copies(described.where(F.col("family_name").isNotNull()))
     matched = join_copies(named, exact, NAMED_VERSION, nulls_equal=True)
     looked_up = join_nulls_equal(matched, known_ids, VERSION).join(standings, "family_name", "left")
     parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in NAMED_VERSION)
-    return looked_up.withColumns({"family_key": F.concat_ws("_", *parts), "status": _status(rules)})
+    verdicts = {"family_key": F.concat_ws("_", *parts), "status": _status(rules)}
+    return _per_flag(looked_up).withColumns(verdicts)
 
 
 def _status(rules: Rules) -> Column:

@@ -15,18 +15,17 @@ ORIGINS = ("registered_shared", "foreign_shared", "project", "system")
 NONSTANDARD_ORIGINS = ("foreign_shared", "project")
 # What the exports and the registry write for "no guid" and "no name".
 NONE = "0"
+DEFINITION = ["parameter_name", "from_shared", "guid"]
 
 
-def definitions(
-    parameter_defs: DataFrame, registry: DataFrame, files: DataFrame, rules: Rules
-) -> DataFrame:
-    """The audited files' definitions with their ``origin_rank``: a place in `ORIGINS`, or null.
+def with_origin_rank(definitions: DataFrame, registry: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``origin_rank``: the place in `ORIGINS` that a definition has if it is used, or null.
 
     A guid that the registry lists several times counts its definitions that many times.
     """
     is_named = F.coalesce(F.col("name") != NONE, F.lit(False))
     entries = tally(registry.select("guid", is_named.alias("registered")))
-    defined = parameter_defs.withColumns(
+    defined = definitions.withColumns(
         {"from_shared": F.coalesce("from_shared", F.lit(0)), COPIES: F.lit(1)}
     )
     registered = F.col("registered").eqNullSafe(True)
@@ -40,8 +39,17 @@ def definitions(
         .when(is_local & is_custom, ORIGINS.index("project"))
         .when(is_local, ORIGINS.index("system"))
     )
-    ranked = join_copies(defined, entries, ["guid"]).withColumn("origin_rank", rank)
-    return in_files(ranked.drop("registered"), files)
+    return join_copies(defined, entries, ["guid"]).withColumn("origin_rank", rank).drop("registered")
+
+
+def variants(definitions: DataFrame) -> DataFrame:
+    """Each way in which a project defines a parameter id, with the lowest file that does so.
+
+    Files mostly agree, so this hash aggregation leaves little for `dictionary` to sort.
+    """
+    return definitions.groupBy(*PROJECT_PARAMETER, *DEFINITION).agg(
+        F.min("file_id").alias("file_id")
+    )
 
 
 def _origin(rank: Column) -> Column:
@@ -71,7 +79,7 @@ def dictionary(defined: DataFrame, used: DataFrame) -> DataFrame:
     Every column is the minimum over the id's definitions, taken on its own. So an id is blamed on
     the lowest file that defines it, and may take its name from another.
     """
-    least = (F.min(n).alias(n) for n in ("file_id", "parameter_name", "from_shared", "guid"))
+    least = (F.min(n).alias(n) for n in ("file_id", *DEFINITION))
     return (
         defined.where(F.col("origin_rank").isNotNull())
         .groupBy(*PROJECT_PARAMETER)

@@ -16,9 +16,8 @@ VERDICTS = ("missing", "cropped", "duplicate")
 
 
 def subject(rules: Rules) -> Subject:
-    """Views named for export, with their crop flag."""
-    attributes = (rules.view_name_attribute, rules.view_crop_attribute)
-    return Subject(attributes, keyword=rules.export_view_keyword)
+    """The names and crop flags of views."""
+    return Subject((rules.view_name_attribute, rules.view_crop_attribute))
 
 
 def is_export_view(rules: Rules) -> Column:

@@ -9,6 +9,9 @@ _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _PRINTABLE_BELOW = 1e30
 _EXACT_INTEGERS_BELOW = float(2**53)
+_STEPS_PER_UNIT = 10**7
+# Up to here, scaling a double to ten-millionths errs by less than a hundredth of one.
+_SMALL_BELOW = 1e6
 
 
 def is_finite(number: Column) -> Column:
@@ -27,29 +30,56 @@ def print_number(number: Column) -> Column:
     The shortest decimal form of the double is rounded, ties away from zero. NaN and magnitudes
     from 1e30 give null.
     """
-    exact = F.abs(number) < _EXACT_INTEGERS_BELOW
+    size = F.abs(number)
+    steps = size * float(_STEPS_PER_UNIT)
+    is_clear_of_ties = (size < _SMALL_BELOW) & (F.abs(steps - F.rint(steps)) < 0.49)
     return (
-        F.when(
-            exact & (number == F.rint(number)),
-            F.concat(number.try_cast("bigint").cast("string"), F.lit(".00")),
-        )
-        .when(exact, _print_decimal(number))
+        F.when(is_clear_of_ties, _print_steps(number < 0, round_to_integer(steps)))
+        .when(size < _EXACT_INTEGERS_BELOW, _print_decimal(number))
         .when(is_printable(number), _print_decimal(_shortest_digits(number)))
     )
 
 
+def _print_steps(is_negative: Column, steps: Column) -> Column:
+    """Print a count of ten-millionths. Nearly all numbers can take this way, which is far cheaper."""
+    digits = (steps % _STEPS_PER_UNIT + _STEPS_PER_UNIT).cast("string")
+    return F.concat(
+        _sign(is_negative & (steps > 0)),
+        F.call_function("div", steps, F.lit(_STEPS_PER_UNIT)).cast("string"),
+        F.lit("."),
+        F.substring(digits, 2, 2),
+        F.rtrim(F.substring(digits, 4, 5), F.lit("0")),
+    )
+
+
 def _print_decimal(number: Column) -> Column:
     return F.call_function("format_number", number.try_cast("decimal(38,7)"), F.lit("0.00#####"))
 
 
 def _shortest_digits(number: Column) -> Column:
-    """Java 17 prints some large doubles with needless digits, such as 2e23 as 1.99…98E23."""
-    fifteen, sixteen, seventeen = (F.format_string(f"%.{n}e", number) for n in (14, 15, 16))
-    return (
-        F.when(fifteen.try_cast("double") == number, fifteen)
-        .when(sixteen.try_cast("double") == number, sixteen)
-        .otherwise(seventeen)
-    )
+    """The shortest decimal form of a large double, worked out from its exact digits.
+
+    Java 17 prints some of these with needless digits, such as 2e23 as 1.9999999999999998E23. The
+    search sits in a lambda to keep this rare case out of the generated code, which it would make
+    too large for the JVM to compile.
+    """
+
+    def search(exact: Column) -> Column:
+        fraction = F.concat(F.lit("0."), exact).cast("decimal(38,30)")
+        forms = (
+            F.concat(_sign(number < 0), cut(fraction, digits), F.lit("e"), F.length(exact))
+            for digits in (15, 16, 17)
+            for cut in (F.round, F.ceil)
+        )
+        return F.get(F.filter(F.array(*forms), lambda form: form.cast("double") == number), 0)
+
+    size, unit = F.abs(number), 2**50
+    high, low = (part.try_cast("bigint") for part in (size / unit, size % unit))
+    return F.transform(F.array((high.cast("decimal(20,0)") * unit + low).cast("string")), search)[0]
+
+
+def _sign(is_negative: Column) -> Column:
+    return F.when(is_negative, "-").otherwise("")
 
 
 def parse_decimal(text: Column, below: float = float("inf")) -> Column:
@@ -57,8 +87,8 @@ def parse_decimal(text: Column, below: float = float("inf")) -> Column:
 
     A plain cast would also accept ``3d``, ``0x1p3`` and ``NaN``.
     """
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < below), number)
+    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < below, number)
 
 
 def parse_integer(text: Column, kind: str) -> Column:

@@ -76,23 +76,20 @@ def fill_rates(inputs: Inputs, named_elements: DataFrame, dictionary: DataFrame)
 def value_conflicts(element_values: DataFrame, files: DataFrame) -> DataFrame:
     """Elements that hold one parameter several times, and how many different values they hold.
 
-    The repeated keys are found from the id columns alone. They are rare, so the comparison of
-    values that follows handles few rows.
+    The repeated keys are found from the id columns alone. They are rare, so few values have to
+    be rendered and compared.
     """
-    repeated = (
-        element_values.groupBy(*_ELEMENT_PARAMETER)
+    counted = element_values.groupBy(*_ELEMENT_PARAMETER).count()
+    repeated = materialize(counted.where(F.col("count") > 1), "repeated-values")
+    conflicts = (
+        element_values.join(repeated, _ELEMENT_PARAMETER, "left_semi")
+        .groupBy(*_ELEMENT_PARAMETER, "value")
+        .agg(F.count_if(~F.col("inherited")).alias("own"), F.count_if("inherited").alias("other"))
+        .groupBy(*_ELEMENT_PARAMETER)
         .agg(
-            F.count_if(~F.col("inherited")).alias("own_rows"),
-            F.count_if("inherited").alias("inherited_rows"),
+            F.sum("own").alias("own_rows"),
+            F.sum("other").alias("inherited_rows"),
+            F.count("*").alias("distinct_values"),
         )
-        .where("own_rows + inherited_rows > 1")
-    )
-    columns = ["project_id", *repeated.columns]
-    repeated = materialize(in_files(repeated, files).select(*columns), "repeated-values")
-    return (
-        element_values.join(repeated, _ELEMENT_PARAMETER)
-        .select(*columns, "value")
-        .distinct()
-        .groupBy(*columns)
-        .agg(F.count("*").alias("distinct_values"))
     )
+    return in_files(conflicts, files).select("project_id", *conflicts.columns)

@@ -34,12 +34,6 @@ def by_type(elements: DataFrame) -> DataFrame:
     return tally(elements.drop("element_id"))
 
 
-def of_category(element_instances: DataFrame, categories: DataFrame, name: str) -> DataFrame:
-    """The typed elements of the category with this name."""
-    named = categories.where(F.col("category_name") == name)
-    return typed(element_instances).join(named, "category_id", "left_semi")
-
-
 def with_types(elements: DataFrame, element_types: DataFrame) -> DataFrame:
     """Add ``type_name`` and ``family_name``."""
     return join_copies(elements, tally(element_types), TYPE)
@@ -80,14 +74,18 @@ def with_scorable(elements: DataFrame, rules: Rules) -> DataFrame:
 
 def name(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
     """Everything that `describe` adds, except the catalogue ids."""
-    typed_elements = with_types(elements, inputs.element_types)
-    categorized = with_categories(typed_elements, inputs.categories, inputs.rules)
-    return with_scorable(in_files(categorized, files), inputs.rules)
+    return _place(with_types(elements, inputs.element_types), files, inputs)
 
 
 def describe(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
     """Add type, family, category and file. A missing lookup leaves nulls; a repeated one counts."""
-    return name(with_versions(elements, inputs.file_families), files, inputs)
+    named = with_types(elements, inputs.element_types)
+    return _place(with_versions(named, inputs.file_families), files, inputs)
+
+
+def _place(named: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
+    categorized = with_categories(in_files(named, files), inputs.categories, inputs.rules)
+    return with_scorable(categorized, inputs.rules)
 
 
 def count_per_file(elements: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,72 +1,58 @@
 """Evidence: the few values that the audits read, cut out of the largest table.
 
-Base points, levels, export views and links are a small share of all elements, and only nine of
-their parameters matter. Their values are picked out by file-local tests first. Only those are then
-joined to files and given their project-wide parameter name.
+The audits know parameters by name, and names are only settled per project. So the values are first
+filtered at the scan by the ids that bear such a name anywhere, and only that small share is joined
+to files and dictionaries to learn its real name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.text import any_of, contains_in_any_case
-from plumbline.keys import ELEMENT, FILE, SNAPSHOT_ELEMENT
-from plumbline.operators import elements, values
-from plumbline.operators.joins import COPIES, join_copies, lookup, stack, tally
-from plumbline.sources.inputs import Inputs
+from plumbline.functions.text import any_of
+from plumbline.keys import FILE, SNAPSHOT_ELEMENT
+from plumbline.operators.joins import COPIES, join_copies
 
 MAX_IDS_IN_FILTER = 10_000
 
 
 @dataclass(frozen=True)
 class Subject:
-    """The elements that one audit looks at, and the parameter names (``attributes``) it reads.
-
-    They are found by a ``marker`` value under any parameter, by a ``keyword`` within one of the
-    attributes, or by ``category`` name.
-    """
+    """What one audit reads: parameters by name, and the value that marks its elements, if any."""
 
     attributes: tuple[str, ...]
     marker: str | None = None
-    keyword: str | None = None
-    category: str | None = None
 
 
-def may_be_named(parameter_defs: DataFrame, names: Iterable[str]) -> Column:
-    """A scan filter passing every value whose parameter id has one of these names in any file.
+class Sieve:
+    """Scan filters that pass at least every value that some of the given subjects read.
 
-    Beyond `MAX_IDS_IN_FILTER` such ids it passes everything, and the joins that follow do the work.
+    If more than `MAX_IDS_IN_FILTER` ids bear their names, the filters pass everything and leave
+    the work to the joins that follow.
     """
-    named = parameter_defs.where(F.col("parameter_name").isin(*names))
-    ids = named.select("parameter_id").distinct().limit(MAX_IDS_IN_FILTER + 1).collect()
-    if len(ids) > MAX_IDS_IN_FILTER:
-        return F.lit(True)
-    return F.expr(f"parameter_id in ({', '.join(str(id_) for (id_,) in ids) or 'null'})")
-
-
-def gather(inputs: Inputs, subjects: Sequence[Subject]) -> DataFrame:
-    """The subjects' markers and possible attributes, in one pass for all of them."""
-    names = [name for subject in subjects for name in subject.attributes]
-    text = values.stored_text()
-    is_attribute = may_be_named(inputs.parameter_defs, names)
-    markers = [text == subject.marker for subject in subjects if subject.marker]
-    keywords = [
-        is_attribute & contains_in_any_case(text, subject.keyword)
-        for subject in subjects
-        if subject.keyword
-    ]
-    found = [values.selected_values(inputs, any_of([*markers, *keywords]))] + [
-        elements.of_category(inputs.element_instances, inputs.categories, subject.category)
-        for subject in subjects
-        if subject.category
-    ]
-    holders = stack(rows.select(*ELEMENT) for rows in found).distinct()
-    candidates = values.selected_values(inputs, any_of([is_attribute, *markers]))
-    return tally(lookup(candidates.drop("inherited"), holders, ELEMENT, "inner"))
+
+    def __init__(self, parameter_defs: DataFrame, subjects: Iterable[Subject]) -> None:
+        names = [name for subject in subjects for name in subject.attributes]
+        self._ids = (
+            parameter_defs.where(F.col("parameter_name").isin(names))
+            .select("parameter_name", "parameter_id")
+            .distinct()
+            .take(MAX_IDS_IN_FILTER + 1)
+        )
+
+    def passes(self, subjects: Iterable[Subject], text: Column) -> Column:
+        """The filter for some subjects, over rows with a ``parameter_id`` and this text."""
+        if len(self._ids) > MAX_IDS_IN_FILTER:
+            return F.lit(True)
+        subjects = list(subjects)
+        names = {name for subject in subjects for name in subject.attributes}
+        ids = sorted({parameter_id for name, parameter_id in self._ids if name in names})
+        is_attribute = F.expr(f"parameter_id in ({', '.join(map(str, ids)) or 'null'})")
+        return any_of([is_attribute, *(text == each.marker for each in subjects if each.marker)])
 
 
 def marked(evidence: DataFrame, marker: str) -> DataFrame:

@@ -51,14 +51,16 @@ def element_values(inputs: Inputs) -> DataFrame:
     return _with_inherited(own, of_types, inputs.element_instances)
 
 
-def selected_values(inputs: Inputs, wanted: Column) -> DataFrame:
-    """The `element_values` whose raw row satisfies ``wanted``, carrying ``copies``.
+def selected_values(inputs: Inputs, wanted: Column, also_own: Column | None = None) -> DataFrame:
+    """The `element_values` whose raw row is ``wanted``, or is an own one and satisfies ``also_own``.
 
-    Both value tables are filtered at the scan, before type values fan out to their elements.
+    Both value tables are filtered at the scan, before type values fan out to their elements. The
+    rows carry ``copies``.
     """
     value = rendered(inputs.rules).alias("value")
-    one = F.lit(1).cast("bigint").alias(COPIES)
-    own = inputs.instance_values.where(wanted).select(*ELEMENT, "parameter_id", value, one)
+    own = inputs.instance_values.where(wanted if also_own is None else wanted | also_own).select(
+        *ELEMENT, "parameter_id", value, F.lit(1).cast("bigint").alias(COPIES)
+    )
     of_types = tally(inputs.type_values.where(wanted).select(*TYPE, "parameter_id", value))
     return _with_inherited(own, of_types, inputs.element_instances)
 

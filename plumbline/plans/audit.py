@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +22,8 @@ from plumbline.audits import (
     views,
 )
 from plumbline.keys import FILE, FILE_PARAMETER, NAMED_VERSION, SECTION
-from plumbline.operators import elements, evidence, snapshots, values
-from plumbline.operators.evidence import Subject
+from plumbline.operators import elements, snapshots, values
+from plumbline.operators.evidence import Sieve, Subject
 from plumbline.operators.files import audited_files, section_totals, sum_per_section
 from plumbline.operators.joins import COPIES, fits_broadcast, stack, tally
 from plumbline.rules import Rules
@@ -32,8 +31,15 @@ from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import once, side_by_side
 from plumbline.sources.inputs import Inputs
 
-_ALL_SUBJECTS = (coordinates.subject, levels.subject, views.subject, links.subject)
-_FAMILY_COLUMNS = [*NAMED_VERSION, "is_scorable", "in_place", COPIES]
+_SUBJECTS = {
+    "coordinates": coordinates.subject,
+    "levels": levels.subject,
+    "views": views.subject,
+    "links": links.subject,
+}
+# The audits that read values. The parameter audit only counts them, and is always available.
+CHECKS = (*_SUBJECTS, "families")
+_FAMILY_COLUMNS = [*NAMED_VERSION, "is_scorable", *families.FLAG_COUNTS, COPIES]
 
 
 class Audit:
@@ -41,24 +47,25 @@ class Audit:
 
     ``files`` are `operators.files.audited_files` with a ``snapshot`` column; a file may be listed
     under several snapshots. Stages that several results share are stored once in the cluster's
-    checkpoint folder, so the large tables are read once per purpose however many results, projects
-    and snapshots there are. Row-level results carry ``copies``; see `operators.joins`.
+    checkpoint folder. So however many results, projects and snapshots there are, the largest table
+    is read once for its id columns and once in full, sifting out what the ``checks`` need.
+    Row-level results carry ``copies``; see `operators.joins`.
     """
 
-    def __init__(self, inputs: Inputs, files: DataFrame) -> None:
+    def __init__(self, inputs: Inputs, files: DataFrame, checks: Collection[str] = CHECKS) -> None:
         self.inputs = inputs
         self.rules = inputs.rules
         self.spark = inputs.spark
+        self.checks = checks
         self._files = files
-        self._expected: list[Subject] = []
-        self._evidence: dict[Subject, DataFrame] = {}
-        self._evidence_lock = Lock()
 
     @classmethod
-    def of_all_files(cls, inputs: Inputs, run_time: datetime) -> Audit:
+    def of_all_files(
+        cls, inputs: Inputs, run_time: datetime, checks: Collection[str] = CHECKS
+    ) -> Audit:
         """Audit every file of every active project as the one snapshot ``run_time``."""
         files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
-        return cls(inputs, snapshots.stamp(files, run_time))
+        return cls(inputs, snapshots.stamp(files, run_time), checks)
 
     @classmethod
     def of_some_files(cls, inputs: Inputs, files: DataFrame) -> Audit:
@@ -88,10 +95,10 @@ class Audit:
     @once
     def definitions(self) -> DataFrame:
         """The files' parameter definitions, ranked by origin."""
-        inputs = self.inputs
-        return parameters.definitions(
-            inputs.parameter_defs, inputs.parameter_registry, self.files, self.rules
-        )
+        return self._ranked(elements.in_files(self.inputs.parameter_defs, self.files))
+
+    def _ranked(self, definitions: DataFrame) -> DataFrame:
+        return parameters.with_origin_rank(definitions, self.inputs.parameter_registry, self.rules)
 
     @once
     def parameter_usage(self) -> DataFrame:
@@ -101,7 +108,8 @@ class Audit:
     @once
     def dictionary(self) -> DataFrame:
         """One name and origin per project and parameter id."""
-        entries = parameters.dictionary(self.definitions, self.parameter_usage)
+        variants = parameters.variants(elements.in_files(self.inputs.parameter_defs, self.files))
+        entries = parameters.dictionary(self._ranked(variants), self.parameter_usage)
         return materialize(entries, "dictionary")
 
     def with_names(self, value_rows: DataFrame) -> DataFrame:
@@ -127,31 +135,37 @@ class Audit:
 
     # Base points, levels, views and links
 
-    def expect(self, *subjects: Callable[[Rules], Subject]) -> None:
-        """Announce audits, so that one pass over the values gathers the evidence for them all."""
-        self._expected += [subject(self.rules) for subject in subjects]
-
-    def _evidence_for(self, subject: Callable[[Rules], Subject]) -> DataFrame:
-        wanted = subject(self.rules)
-        with self._evidence_lock:
-            if wanted not in self._evidence:
-                pending = dict.fromkeys([*self._expected, wanted])
-                missing = [each for each in pending if each not in self._evidence]
-                gathered, dictionary = side_by_side(
-                    self.spark,
-                    lambda: materialize(evidence.gather(self.inputs, missing), "gathered"),
-                    lambda: self.dictionary,
-                )
-                named = parameters.with_names(gathered, self.files, dictionary)
-                stored = materialize(named.drop("parameter_id", "origin", "guid"), "evidence")
-                self._evidence.update(dict.fromkeys(missing, stored))
-            return self._evidence[wanted]
+    def _subjects(self, *checks: str) -> list[Subject]:
+        return [_SUBJECTS[check](self.rules) for check in checks if check in self.checks]
+
+    def _require(self, check: str) -> None:
+        if check not in self.checks:
+            raise ValueError(f"This audit was set up without the {check} check")
+
+    @once
+    def _sieve(self) -> Sieve:
+        return Sieve(self.inputs.parameter_defs, self._subjects(*_SUBJECTS))
+
+    @once
+    def _sifted(self) -> DataFrame:
+        subjects = self._subjects(*_SUBJECTS)
+        wanted = self._sieve.passes(subjects, values.stored_text()) if subjects else F.lit(False)
+        flags = families.is_in_place_flag(self.rules) if "families" in self.checks else None
+        return materialize(values.selected_values(self.inputs, wanted, flags), "sifted")
+
+    @once
+    def _evidence(self) -> DataFrame:
+        sifted, dictionary = side_by_side(self.spark, lambda: self._sifted, lambda: self.dictionary)
+        wanted = self._sieve.passes(self._subjects("coordinates", "levels", "views"), F.col("value"))
+        merged = tally(sifted.where(wanted).drop("inherited"))
+        named = parameters.with_names(merged, self.files, dictionary)
+        return materialize(named.drop("parameter_id", "origin", "guid"), "evidence")
 
     @once
     def base_points(self) -> DataFrame:
         """Base points with their rounded coordinates."""
-        found = self._evidence_for(coordinates.subject)
-        return materialize(coordinates.base_points(found, self.rules), "base-points")
+        self._require("coordinates")
+        return materialize(coordinates.base_points(self._evidence, self.rules), "base-points")
 
     @once
     def checked_base_points(self) -> DataFrame:
@@ -161,8 +175,8 @@ class Audit:
     @once
     def levels(self) -> DataFrame:
         """Levels with their name and elevation."""
-        found = self._evidence_for(levels.subject)
-        return materialize(levels.model_levels(found, self.rules), "levels")
+        self._require("levels")
+        return materialize(levels.model_levels(self._evidence, self.rules), "levels")
 
     @once
     def checked_levels(self) -> DataFrame:
@@ -178,7 +192,8 @@ class Audit:
     @once
     def export_views(self) -> DataFrame:
         """Export views with their crop flags."""
-        return views.export_views(self._evidence_for(views.subject), self.rules)
+        self._require("views")
+        return views.export_views(self._evidence, self.rules)
 
     @once
     def view_verdicts(self) -> DataFrame:
@@ -188,13 +203,17 @@ class Audit:
     @once
     def links(self) -> DataFrame:
         """Link elements with the name of the file they link."""
-        return links.model_links(self.inputs, self.files)
+        return materialize(links.model_links(self.inputs, self.files), "links")
 
     @once
     def checked_links(self) -> DataFrame:
         """Links with their worksets, flagged where one isn't accepted."""
-        found = self._evidence_for(links.subject)
-        return links.findings(self.links, found, self.rules)
+        self._require("links")
+        found, sifted, dictionary = side_by_side(
+            self.spark, lambda: self.links, lambda: self._sifted, lambda: self.dictionary
+        )
+        worksets = sifted.where(self._sieve.passes(self._subjects("links"), F.col("value")))
+        return links.findings(found, worksets, dictionary, self.rules)
 
     # Elements and families
 
@@ -216,22 +235,27 @@ class Audit:
         known = families.name_standings(inputs.family_catalog, inputs.system_families, self.rules)
         return materialize(known, "name-standings")
 
+    def _flagged_elements(self) -> DataFrame:
+        self._require("families")
+        return families.with_own_flags(self.placements, self._sifted, self.rules)
+
+    def _describe(self, flagged: DataFrame) -> DataFrame:
+        flagged = families.with_inherited_flags(flagged, self.inputs.type_values, self.rules)
+        return elements.describe(flagged, self.files, self.inputs)
+
     @once
     def _element_families(self) -> DataFrame:
-        flagged = families.with_in_place(self.placements, self.inputs)
-        described = elements.describe(flagged, self.files, self.inputs)
+        described = self._describe(self._flagged_elements())
         return materialize(described.select(*FILE, "element_id", *_FAMILY_COLUMNS), "elements")
 
     @once
     def _section_families(self) -> DataFrame:
-        flagged = elements.by_type(families.with_in_place(self.placements, self.inputs))
-        described = elements.describe(flagged, self.files, self.inputs)
+        described = self._describe(elements.by_type(self._flagged_elements()))
         return materialize(tally(described.select(*SECTION, *_FAMILY_COLUMNS)), "families")
 
     def _with_status(self, described: Callable[[], DataFrame]) -> DataFrame:
         rows, standings = side_by_side(self.spark, described, lambda: self.name_standings)
-        flagged = families.with_suffix_copies(rows)
-        return families.with_status(flagged, self.inputs.family_catalog, standings, self.rules)
+        return families.with_status(rows, self.inputs.family_catalog, standings, self.rules)
 
     @once
     def element_statuses(self) -> DataFrame:
@@ -247,7 +271,6 @@ class Audit:
 
     def _store_each(self, label: str, *results: Callable[[], DataFrame]) -> list[DataFrame]:
         """Run the audits as jobs of their own: one plan holding them all is slow to re-optimise."""
-        self.expect(*_ALL_SUBJECTS)
 
         def store(result: Callable[[], DataFrame]) -> DataFrame:
             return materialize(result(), label)
@@ -286,7 +309,6 @@ class Audit:
     @once
     def rejected_projects(self) -> DataFrame:
         """The unscorable projects and why, without running the audits that can't reject one."""
-        self.expect(coordinates.subject, levels.subject)
         bad_rows = side_by_side(
             self.spark,
             lambda: faults.of_base_points(self.base_points),

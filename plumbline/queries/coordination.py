@@ -13,7 +13,7 @@ from plumbline.queries.defaults import audit_of
 
 def view_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's export views, and whether it has exactly one that is uncropped."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "views")
     return repeat_rows(views.findings(audit.export_views, audit.view_verdicts)).select(
         "project_id", "section", "file_id", "element_id", "view_name", "crop_flag", "verdict"
     )
@@ -21,30 +21,30 @@ def view_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Per section, the files whose export view is missing, cropped or duplicated."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "views")
     totals = section_totals(audit.files, *views.counts(audit.view_verdicts)).drop("snapshot")
     return totals.withColumnsRenamed({f"{v}_view_files": f"{v}_files" for v in views.VERDICTS})
 
 
 def link_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Linked models, flagged where they aren't placed on an accepted workset."""
-    return audit_of(spark, folder).checked_links.drop("snapshot")
+    return audit_of(spark, folder, "links").checked_links.drop("snapshot")
 
 
 def link_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Per section, the files that have a link on a wrong workset."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "links")
     return section_totals(audit.files, *links.counts(audit.checked_links)).drop("snapshot")
 
 
 def link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Each link resolved to a file of the same project, revealing broken and ambiguous ones."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "links")
     return datum.link_targets(audit.links, audit.files).drop("snapshot", "section")
 
 
 def link_hops_to_datum(spark: SparkSession, folder: str) -> DataFrame:
     """How many links separate each model from a datum file, and which never reach one."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "links")
     targets = datum.link_targets(audit.links, audit.files)
     return datum.hops_to_datum(targets, audit.files, audit.rules).drop("snapshot", "section")

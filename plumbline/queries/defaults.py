@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
-from plumbline.plans.audit import Audit
+from plumbline.plans.audit import CHECKS, Audit
 from plumbline.sources.inputs import Inputs
 
 RUN_TIME = datetime(2024, 4, 15)
 WEEK = timedelta(weeks=1)
 
 
-def audit_of(spark: SparkSession, folder: str) -> Audit:
-    """The audit of all files in a folder of input tables."""
-    return Audit.of_all_files(Inputs.from_folder(spark, folder), RUN_TIME)
+def audit_of(spark: SparkSession, folder: str, *checks: str) -> Audit:
+    """The audit of all files in a folder of input tables, for these checks or for all."""
+    return Audit.of_all_files(Inputs.from_folder(spark, folder), RUN_TIME, checks or CHECKS)
 
 
 def files_of(inputs: Inputs) -> DataFrame:

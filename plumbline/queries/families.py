@@ -32,21 +32,21 @@ def suffix_copy_roots(spark: SparkSession, folder: str) -> DataFrame:
 
 def family_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every element's family status, by the catalogue and the system-family list."""
-    return repeat_rows(audit_of(spark, folder).element_statuses).select(
+    return repeat_rows(audit_of(spark, folder, "families").element_statuses).select(
         "project_id", "section", *ELEMENT, *NAMED_VERSION, "is_scorable", "family_key", "status"
     )
 
 
 def scorable_families(spark: SparkSession, folder: str) -> DataFrame:
     """The families behind each section's family score, and how much each is used."""
-    return families.scorable_families(audit_of(spark, folder).element_statuses).select(
+    return families.scorable_families(audit_of(spark, folder, "families").element_statuses).select(
         "project_id", "section", "family_key", "status", "counts_as", "file_count", "element_count"
     )
 
 
 def family_correctness(spark: SparkSession, folder: str) -> DataFrame:
     """The share of approved families per project and section."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "families")
     totals = section_totals(audit.files, *families.counts(audit.section_statuses))
     return totals.withColumn("correct_family", families.correct_share()).drop("snapshot")
 

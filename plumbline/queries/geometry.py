@@ -17,31 +17,30 @@ _LEVEL = [*_ELEMENT, "level_name", "elevation_mm"]
 
 def base_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's base points with their four rounded coordinates."""
-    return repeat_rows(audit_of(spark, folder).base_points).drop("snapshot")
+    return repeat_rows(audit_of(spark, folder, "coordinates").base_points).drop("snapshot")
 
 
 def coordinate_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Base points, flagged where they differ from the one in the project's datum file."""
-    return repeat_rows(audit_of(spark, folder).checked_base_points).drop("snapshot")
+    return repeat_rows(audit_of(spark, folder, "coordinates").checked_base_points).drop("snapshot")
 
 
 def coordinate_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Misplaced base points per project and section."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "coordinates")
     counts = coordinates.counts(audit.checked_base_points)
     return section_totals(audit.files, *counts).drop("snapshot")
 
 
 def coordinate_consensus(spark: SparkSession, folder: str) -> DataFrame:
     """The base point that most of a project's files share, for when the datum's can't be trusted."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "coordinates")
     return datum.coordinate_consensus(audit.base_points, audit.rules).drop("snapshot")
 
 
 def datum_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which projects lack a usable datum, so that their audits pass silently or fail wholesale."""
-    audit = audit_of(spark, folder)
-    audit.expect(coordinates.subject, levels.subject)
+    audit = audit_of(spark, folder, "coordinates", "levels")
     points, all_levels = side_by_side(spark, lambda: audit.base_points, lambda: audit.levels)
     projects = active_projects(audit.inputs.projects, audit.rules)
     return datum.coverage(projects, audit.files, points, all_levels, audit.rules)
@@ -49,31 +48,31 @@ def datum_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's levels with their name and their elevation in millimetres."""
-    return repeat_rows(audit_of(spark, folder).levels).select(*_LEVEL, "malformed")
+    return repeat_rows(audit_of(spark, folder, "levels").levels).select(*_LEVEL, "malformed")
 
 
 def level_name_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Levels, flagged where their name appears in none of the project's datum files."""
-    return repeat_rows(audit_of(spark, folder).checked_levels).select(*_LEVEL, "flagged")
+    return repeat_rows(audit_of(spark, folder, "levels").checked_levels).select(*_LEVEL, "flagged")
 
 
 def level_duplicate_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Levels of a working file that share one elevation."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "levels")
     duplicates = levels.duplicate_findings(audit.levels, audit.shared_elevations)
     return repeat_rows(duplicates).select(*_LEVEL, "level_count", "message")
 
 
 def level_elevation_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The height written in a level's name, compared with its real elevation."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "levels")
     stating = audit.checked_levels.where(levels.states_height(audit.rules))
     return repeat_rows(stating).select(*_LEVEL, "named_mm", "verdict")
 
 
 def level_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown, misnamed and duplicated levels per project and section."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "levels")
     counts = levels.counts(audit.checked_levels, audit.shared_elevations)
     return section_totals(audit.files, *counts).select(
         "project_id",
@@ -87,11 +86,11 @@ def level_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def level_datum_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Levels that carry a datum level's name but sit at another height."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "levels")
     return datum.level_drift(audit.levels, audit.rules).drop("snapshot")
 
 
 def level_nearest_datum(spark: SparkSession, folder: str) -> DataFrame:
     """For each level with an unknown name, the datum level closest in height."""
-    audit = audit_of(spark, folder)
+    audit = audit_of(spark, folder, "levels")
     return datum.nearest_datum_level(audit.checked_levels, audit.rules).drop("snapshot", "section")

@@ -12,8 +12,6 @@ from plumbline.operators.joins import repeat_rows
 from plumbline.queries.defaults import audit_of, files_of
 from plumbline.sources.inputs import Inputs
 
-_DEFINITION = ["parameter_name", "from_shared", "guid"]
-
 
 def parameter_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How many own and inherited values each parameter has in each project."""
@@ -24,14 +22,14 @@ def parameter_origins(spark: SparkSession, folder: str) -> DataFrame:
     """Every definition with its use in the project, classified by where it comes from."""
     audit = audit_of(spark, folder)
     return repeat_rows(parameters.origins(audit.definitions, audit.parameter_usage)).select(
-        "project_id", "file_id", "parameter_id", *_DEFINITION, "value_rows", "origin"
+        "project_id", "file_id", "parameter_id", *parameters.DEFINITION, "value_rows", "origin"
     )
 
 
 def parameter_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's dictionary from parameter id to one name and origin."""
     return audit_of(spark, folder).dictionary.select(
-        "project_id", "parameter_id", "file_id", *_DEFINITION, "origin"
+        "project_id", "parameter_id", "file_id", *parameters.DEFINITION, "origin"
     )
 
 

@@ -17,6 +17,8 @@ _QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per parameter name in memory instead of sorting a task's whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # The JVM interprets methods larger than this, which is slower than not fusing the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",

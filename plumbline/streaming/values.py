@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plumbline.audits import parameters, views
 from plumbline.keys import ELEMENT, FILE_PARAMETER
 from plumbline.operators import values
-from plumbline.operators.evidence import may_be_named
+from plumbline.operators.evidence import Sieve
 from plumbline.operators.files import of_active_projects
 from plumbline.operators.joins import copies_if, stack, tally
 from plumbline.plans.audit import Audit
@@ -60,7 +60,8 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
     """
     spark, rules = inputs.spark, inputs.rules
     audit = Audit.of_all_files(inputs, datetime.max)
-    wanted = may_be_named(inputs.parameter_defs, views.subject(rules).attributes)
+    subjects = [views.subject(rules)]
+    wanted = Sieve(inputs.parameter_defs, subjects).passes(subjects, values.stored_text())
     inherited = values.selected_values(inputs, wanted).where("inherited")
     inherited = materialize(_view_counts(inherited, audit), "inherited-views")
     streamed = BucketedTable(spark, f"{location}/views", by="project_id")
