@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import round_to_hundredths
 from plumbline.functions.text import without_last_character
-from plumbline.keys import ELEMENT, NAMED_VERSION, PROJECT, SECTION, TYPE, VERSION
+from plumbline.keys import ELEMENT, NAMED_VERSION, PROJECT, SECTION, VERSION
 from plumbline.operators import elements, values
-from plumbline.operators.joins import COPIES, join_copies, join_nulls_equal, lookup, stack, tally
+from plumbline.operators.joins import (
+    COPIES,
+    copies_if,
+    join_copies,
+    join_nulls_equal,
+    lookup,
+    stack,
+    tally,
+)
 from plumbline.rules import Rules
 
 CORRECT_STATUSES = ("approved", "system")
@@ -22,28 +30,18 @@ def is_in_place_flag(rules: Rules) -> Column:
     return F.col("parameter_id") == rules.in_place_parameter_id
 
 
-def with_own_flags(placed: DataFrame, sifted: DataFrame, rules: Rules) -> DataFrame:
-    """Add each element's number of own in-place ``flags``, and of those that are set."""
-    flags = sifted.where(is_in_place_flag(rules) & ~F.col("inherited"))
-    return lookup(placed, _count_flags(flags, ELEMENT), ELEMENT).fillna(0, FLAG_COUNTS)
+def with_flag_counts(placed: DataFrame, sifted: DataFrame, rules: Rules) -> DataFrame:
+    """Add each element's number of in-place ``flags``, own or inherited, and of ``set_flags``.
 
-
-def with_inherited_flags(placed: DataFrame, type_values: DataFrame, rules: Rules) -> DataFrame:
-    """Add the flags of each row's type to its own, without copying them to single elements."""
-    flags = type_values.where(is_in_place_flag(rules)).withColumn("value", values.rendered(rules))
-    of_type = {name: f"type_{name}" for name in FLAG_COUNTS}
-    return (
-        lookup(placed, _count_flags(flags, TYPE).withColumnsRenamed(of_type), TYPE)
-        .withColumns({own: F.col(own) + F.zeroifnull(more) for own, more in of_type.items()})
-        .drop(*of_type.values())
-    )
-
-
-def _count_flags(flags: DataFrame, key: list[str]) -> DataFrame:
-    return flags.groupBy(*key).agg(
-        F.count("*").alias("flags"),
-        F.count_if(F.col("value") == values.FLAG_SET).alias("set_flags"),
+    They are counted per element, not per type: one listed under two types inherits from both.
+    """
+    is_set = F.col("value") == values.FLAG_SET
+    flags = (
+        sifted.where(is_in_place_flag(rules))
+        .groupBy(*ELEMENT)
+        .agg(F.sum(COPIES).alias("flags"), F.sum(copies_if(is_set)).alias("set_flags"))
     )
+    return lookup(placed, flags, ELEMENT).fillna(0, FLAG_COUNTS)
 
 
 def _per_flag(rows: DataFrame) -> DataFrame:

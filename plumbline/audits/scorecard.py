@@ -17,6 +17,11 @@ ERROR_METRICS = [
     "errors_checking_parameters",
 ]
 METRICS = [*ERROR_METRICS, "correct_family"]
+SCHEMA = (
+    "datetime timestamp_ntz, project_id bigint, section string, "
+    + "".join(f"{metric} bigint, " for metric in ERROR_METRICS)
+    + "correct_family double"
+)
 
 
 def from_totals(totals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import contains_in_any_case
-from plumbline.keys import FILE, SECTION, SNAPSHOT_FILE
+from plumbline.keys import FILE, SECTION
 from plumbline.operators.evidence import Subject, with_attribute
 from plumbline.operators.joins import COPIES, lookup, stack
 from plumbline.operators.values import FLAG_SET

@@ -79,11 +79,9 @@ def coverage(
 def level_drift(levels: DataFrame, rules: Rules) -> DataFrame:
     """Levels that bear a datum level's name at another height, with the nearest such height."""
     placed = levels.dropna(subset=["level_name", "elevation_mm"])
-    datum_levels = placed.where(is_datum(rules))
     key = [*PROJECT, "level_name"]
-    elsewhere = placed.where(~is_datum(rules)).join(
-        datum_levels, [*key, "elevation_mm"], "left_anti"
-    )
+    datum_levels = placed.where(is_datum(rules)).select(*key, "elevation_mm").distinct()
+    elsewhere = lookup(placed.where(~is_datum(rules)), datum_levels, datum_levels.columns, "anti")
     probes = materialize(elsewhere.select(*_LEVEL).distinct(), "moved-levels")
     return (
         with_nearest_point(probes, datum_levels, key, "elevation_mm")

@@ -26,7 +26,6 @@ from plumbline.operators import elements, snapshots, values
 from plumbline.operators.evidence import Sieve, Subject
 from plumbline.operators.files import audited_files, section_totals, sum_per_section
 from plumbline.operators.joins import COPIES, fits_broadcast, stack, tally
-from plumbline.rules import Rules
 from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import once, side_by_side
 from plumbline.sources.inputs import Inputs
@@ -150,14 +149,15 @@ class Audit:
     def _sifted(self) -> DataFrame:
         subjects = self._subjects(*_SUBJECTS)
         wanted = self._sieve.passes(subjects, values.stored_text()) if subjects else F.lit(False)
-        flags = families.is_in_place_flag(self.rules) if "families" in self.checks else None
-        return materialize(values.selected_values(self.inputs, wanted, flags), "sifted")
+        if "families" in self.checks:
+            wanted |= families.is_in_place_flag(self.rules)
+        return materialize(values.selected_values(self.inputs, wanted).drop("inherited"), "sifted")
 
     @once
     def _evidence(self) -> DataFrame:
         sifted, dictionary = side_by_side(self.spark, lambda: self._sifted, lambda: self.dictionary)
         wanted = self._sieve.passes(self._subjects("coordinates", "levels", "views"), F.col("value"))
-        merged = tally(sifted.where(wanted).drop("inherited"))
+        merged = tally(sifted.where(wanted))
         named = parameters.with_names(merged, self.files, dictionary)
         return materialize(named.drop("parameter_id", "origin", "guid"), "evidence")
 
@@ -237,20 +237,17 @@ class Audit:
 
     def _flagged_elements(self) -> DataFrame:
         self._require("families")
-        return families.with_own_flags(self.placements, self._sifted, self.rules)
-
-    def _describe(self, flagged: DataFrame) -> DataFrame:
-        flagged = families.with_inherited_flags(flagged, self.inputs.type_values, self.rules)
-        return elements.describe(flagged, self.files, self.inputs)
+        return families.with_flag_counts(self.placements, self._sifted, self.rules)
 
     @once
     def _element_families(self) -> DataFrame:
-        described = self._describe(self._flagged_elements())
+        described = elements.describe(self._flagged_elements(), self.files, self.inputs)
         return materialize(described.select(*FILE, "element_id", *_FAMILY_COLUMNS), "elements")
 
     @once
     def _section_families(self) -> DataFrame:
-        described = self._describe(elements.by_type(self._flagged_elements()))
+        merged = elements.by_type(self._flagged_elements())
+        described = elements.describe(merged, self.files, self.inputs)
         return materialize(tally(described.select(*SECTION, *_FAMILY_COLUMNS)), "families")
 
     def _with_status(self, described: Callable[[], DataFrame]) -> DataFrame:

@@ -21,6 +21,7 @@ from plumbline.sources.inputs import Inputs
 log = logging.getLogger(__name__)
 
 Approval = Callable[[DataFrame], None]
+_QUARANTINE_SCHEMA = "datetime timestamp_ntz, project_id bigint, reason string, bad_rows bigint"
 
 
 class History:
@@ -34,8 +35,8 @@ class History:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.totals = PublishedTable(spark, f"{location}/totals")
-        self.quarantine = PublishedTable(spark, f"{location}/quarantine")
-        self.scorecard = PublishedTable(spark, f"{location}/scorecard")
+        self.quarantine = PublishedTable(spark, f"{location}/quarantine", _QUARANTINE_SCHEMA)
+        self.scorecard = PublishedTable(spark, f"{location}/scorecard", scorecard.SCHEMA)
 
     def scores(self, *times: datetime) -> DataFrame:
         """The scorecard rows of these runs, or of all runs."""

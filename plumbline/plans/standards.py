@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.runtime.scratch import materialize
 from plumbline.sinks.published import PublishedTable
-from plumbline.sources.workbooks import Layout, read_workbooks, sheet_problems
+from plumbline.sources.workbooks import PROBLEMS, Layout, read_workbooks, sheet_report
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ def import_workbooks(
     """
     rows = materialize(read_workbooks(spark, folder, layout), "workbook-rows")
     report = PublishedTable(spark, problems_location)
-    report.replace(sheet_problems(rows, layout))
+    report.replace(sheet_report(rows, layout).where(F.col("outcome").isin(*PROBLEMS)))
     if any(report.manifest().parts.values()):
         log.warning("Workbooks in %s lack sheets or headers; see %s", folder, problems_location)
     return rows

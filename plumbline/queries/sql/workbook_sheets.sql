@@ -15,22 +15,34 @@ WITH layouts (folder, sheet_names, wanted) AS (
         ])
 ),
 sheets AS (
-    SELECT folder, workbook, sheet_no, sheet_name, any_value(cells) FILTER (row_no = 1) AS headers
+    SELECT
+        folder, workbook, sheet_no, sheet_name,
+        any_value(cells) FILTER (row_no = 1) AS headers,
+        count(*) FILTER (row_no > 1 AND list_max(cells) <> '') AS data_rows
     FROM workbook_rows
     GROUP BY ALL
 ),
-needed_headers AS (
-    SELECT folder, workbook, sheet_name, headers, unnest(wanted) AS header
+checked AS (
+    SELECT
+        *,
+        coalesce(list_contains(sheet_names, sheet_name), sheet_no = 1) AS needed,
+        [h FOR h IN wanted IF list_contains(headers, h) IS NOT TRUE] AS missing
     FROM sheets JOIN layouts USING (folder)
-    WHERE coalesce(list_contains(sheet_names, sheet_name), sheet_no = 1)
 ),
-missing_sheets AS (
-    SELECT folder, workbook, unnest(sheet_names) AS sheet_name FROM sheets JOIN layouts USING (folder)
+absent AS (
+    SELECT folder, workbook, unnest(sheet_names) AS sheet_name FROM checked
     EXCEPT
-    SELECT folder, workbook, sheet_name FROM sheets
+    SELECT folder, workbook, sheet_name FROM checked
 )
-SELECT folder, workbook, sheet_name, 'missing_header' AS problem, header
-FROM needed_headers
-WHERE list_contains(headers, header) IS NOT TRUE
+SELECT
+    folder, workbook, sheet_name,
+    CASE
+        WHEN NOT needed THEN 'ignored'
+        WHEN len(missing) > 0 THEN 'missing_header'
+        ELSE 'read'
+    END AS outcome,
+    CASE WHEN outcome = 'missing_header' THEN array_to_string(missing, ', ') END AS missing_headers,
+    data_rows
+FROM checked
 UNION ALL
-SELECT *, 'missing_sheet', NULL FROM missing_sheets
+SELECT *, 'missing_sheet', NULL, 0 FROM absent

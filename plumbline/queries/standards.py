@@ -52,10 +52,10 @@ def family_lineages(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.lineages(inputs.family_catalog, _with_versions(named, inputs))
 
 
-def workbook_problems(spark: SparkSession, folder: str) -> DataFrame:
-    """The sheets and headers that workbooks lack, and whose rows are therefore missing."""
+def workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook sheet: whether it is read, ignored, missing or short of a header."""
     rows = Inputs.from_folder(spark, folder).workbook_rows
-    return stack(workbooks.sheet_problems(rows, layout) for layout in workbooks.LAYOUTS)
+    return stack(workbooks.sheet_report(rows, layout) for layout in workbooks.LAYOUTS)
 
 
 def _with_versions(placed: DataFrame, inputs: Inputs) -> DataFrame:

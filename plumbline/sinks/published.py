@@ -82,10 +82,14 @@ class Draft:
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A table of named parts, with one writer at a time and any number of readers."""
+    """A table of named parts, with one writer at a time and any number of readers.
+
+    Given a ``schema`` (DDL), it reads as empty until something is published.
+    """
 
     spark: SparkSession
     location: str
+    schema: str | None = None
 
     def manifest(self) -> Manifest:
         """The table's live state."""
@@ -94,10 +98,11 @@ class PublishedTable:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The live rows of all parts, or of the named ones."""
         manifest = self.manifest()
-        if not manifest.number:
+        schema = manifest.notes.get("schema", self.schema)
+        if not schema:
             raise FileNotFoundError(f"No table has been published at {self.location}")
         names = manifest.parts if parts is None else parts
-        return self.read_folders(map(manifest.parts.get, names), manifest.notes["schema"])
+        return self.read_folders(map(manifest.parts.get, names), schema)
 
     def read_folders(self, folders: Iterable[str | None], schema: str) -> DataFrame:
         """The rows in some of the table's folders."""

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from plumbline import schemas
 from plumbline.runtime import storage
 
-# Formats that carry no types are parsed with the declared schema, and must not hide a mismatch.
-_TEXT_FORMAT_OPTIONS = {
-    "csv": {
-        "mode": "FAILFAST",
-        "header": "true",
-        "enforceSchema": "false",
-        "multiLine": "true",
-        "escape": '"',
-    },
+# CSV has a header, and a quoted empty field is empty text while a bare one is null. A field that
+# doesn't fit its declared type stops the job instead of turning into null.
+_CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "nullValue": "\0",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
 }
 
 
@@ -37,7 +37,7 @@ class Source(Protocol):
 class FolderSource:
     """Tables stored as ``<root>/<table>.<format>``, each a file or a folder of files.
 
-    The format is ``parquet``, ``orc`` or ``csv`` with a header in the declared column order.
+    The format is ``parquet``, ``orc`` or ``csv``.
     """
 
     spark: SparkSession
@@ -50,10 +50,13 @@ class FolderSource:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
-        reader = self.spark.read.format(self.file_format)
-        if self.file_format in _TEXT_FORMAT_OPTIONS:
-            reader = reader.schema(schemas.ddl(table)).options(**self._options)
-        return schemas.conform(reader.load(self.path(table)), table)
+        reader = self.spark.read.format(self.file_format).options(**self._options)
+        stored = reader.load(self.path(table))
+        if self.file_format == "csv":
+            kinds = schemas.COLUMNS[table]
+            typed = (f"`{name}` {kinds.get(name.lower(), 'string')}" for name in stored.columns)
+            stored = reader.schema(", ".join(typed)).load(self.path(table))
+        return schemas.conform(stored, table)
 
     def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The table as a stream of its files: those already there, then those that land later."""
@@ -69,7 +72,7 @@ class FolderSource:
 
     @property
     def _options(self) -> dict[str, str]:
-        return _TEXT_FORMAT_OPTIONS.get(self.file_format, {})
+        return _CSV_OPTIONS if self.file_format == "csv" else {}
 
 
 @dataclass(frozen=True)

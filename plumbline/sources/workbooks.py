@@ -20,7 +20,7 @@ from plumbline.sources import xlsx
 # Ship the unpacking code with each job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-PROBLEMS_SCHEMA = "folder string, workbook string, sheet_name string, problem string, header string"
+PROBLEMS = ("missing_sheet", "missing_header")
 _SHEET = ["workbook", "sheet_no"]
 _HEADER_ROW_NO = 1
 
@@ -105,11 +105,15 @@ def read_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return schemas.conform(rows.withColumn("folder", F.lit(layout.folder)), "workbook_rows")
 
 
+def _is_data_row() -> Column:
+    return (F.col("row_no") > _HEADER_ROW_NO) & (F.concat_ws("", "cells") != "")
+
+
 def sheet_table(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
     """The filled data rows of a layout's sheets: ``sheet_name`` and one text column per header.
 
     Each sheet has its own column order, and the leftmost of repeated headers counts. Empty cells
-    are null. A sheet that lacks a header gives no rows; `sheet_problems` reports it.
+    are null. A sheet that lacks a header gives no rows; `sheet_report` says so.
     """
     rows = workbook_rows.where(layout.holds_table())
     positions = F.array(*(F.array_position("cells", text) for text in layout.headers.values()))
@@ -118,7 +122,7 @@ def sheet_table(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
         .select(*_SHEET, positions.cast("array<int>").alias("positions"))
         .where(F.array_min("positions") > 0)
     )
-    filled = rows.where((F.col("row_no") > _HEADER_ROW_NO) & (F.concat_ws("", "cells") != ""))
+    filled = rows.where(_is_data_row())
     return filled.join(sheets, _SHEET).select(
         "sheet_name",
         *(
@@ -128,35 +132,38 @@ def sheet_table(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def sheet_problems(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
-    """One row per sheet (``missing_sheet``) or header (``missing_header``) that a workbook lacks."""
+def sheet_report(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
+    """Every sheet that a workbook has or should have, with its ``data_rows`` and their fate.
+
+    The ``outcome`` is ``read``, ``ignored`` or one of the `PROBLEMS`.
+    """
     needed = F.lit(list(layout.headers.values()))
+    headers = F.max(F.when(F.col("row_no") == _HEADER_ROW_NO, F.col("cells")))
+    missing = F.array_join(F.coalesce(F.array_except(needed, headers), needed), ", ")
+    outcome = (
+        F.when(~layout.holds_table(), "ignored")
+        .when(missing != "", "missing_header")
+        .otherwise("read")
+    )
     sheets = (
         workbook_rows.where(F.col("folder") == layout.folder)
         .groupBy("folder", *_SHEET, "sheet_name")
-        .agg(F.max(F.when(F.col("row_no") == _HEADER_ROW_NO, F.col("cells"))).alias("headers"))
-    )
-    problems = sheets.where(layout.holds_table()).select(
-        "folder",
-        "workbook",
-        "sheet_name",
-        F.lit("missing_header").alias("problem"),
-        F.explode(F.coalesce(F.array_except(needed, "headers"), needed)).alias("header"),
+        .agg(
+            outcome.alias("outcome"),
+            F.when(outcome == "missing_header", missing).alias("missing_headers"),
+            F.count_if(_is_data_row()).alias("data_rows"),
+        )
+        .drop("sheet_no")
     )
     if not layout.sheets:
-        return problems
-    present = F.collect_set(F.when(layout.holds_table(), F.col("sheet_name")))
-    missing_sheets = (
+        return sheets
+    present = F.collect_set(F.when(F.col("outcome") != "ignored", F.col("sheet_name")))
+    absent = (
         sheets.groupBy("folder", "workbook")
-        .agg(F.array_except(F.lit(list(layout.sheets)), present).alias("missing"))
-        .select(
-            "folder",
-            "workbook",
-            F.explode("missing").alias("sheet_name"),
-            F.lit("missing_sheet").alias("problem"),
-        )
+        .agg(F.array_except(F.lit(list(layout.sheets)), present).alias("absent"))
+        .selectExpr("folder", "workbook", "explode(absent)", "'missing_sheet'", "null", "0")
     )
-    return problems.unionByName(missing_sheets, allowMissingColumns=True)
+    return sheets.union(absent)
 
 
 def system_families(workbook_rows: DataFrame) -> DataFrame:

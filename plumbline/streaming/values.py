@@ -16,7 +16,7 @@ from plumbline.keys import ELEMENT, FILE_PARAMETER
 from plumbline.operators import values
 from plumbline.operators.evidence import Sieve
 from plumbline.operators.files import of_active_projects
-from plumbline.operators.joins import copies_if, stack, tally
+from plumbline.operators.joins import copies_if, lookup, stack, tally
 from plumbline.plans.audit import Audit
 from plumbline.runtime.scratch import materialize
 from plumbline.sinks.bucketed import BucketedTable
@@ -72,9 +72,9 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = detach(_view_counts(tally(batch), audit), spark)
         streamed.add_counts(arrived, _VIEW, batch_id)
-        known = stack([inherited, streamed.read_near(arrived)])
-        changed = _verdicts(known.join(arrived, "file_id", "left_semi"))
-        verdicts.replace_keys(arrived.select("project_id", "file_id").distinct(), changed)
+        touched = arrived.select("project_id", "file_id").distinct()
+        known = stack([inherited, streamed.read_near(touched)])
+        verdicts.replace_keys(touched, _verdicts(lookup(known, touched, touched.columns, "inner")))
 
     value = values.rendered(rules).alias("value")
     rendered = instance_values.where(wanted).select(*ELEMENT, "parameter_id", value)
