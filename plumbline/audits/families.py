@@ -23,6 +23,8 @@ from plumbline.rules import Rules
 CORRECT_STATUSES = ("approved", "system")
 IGNORED_STATUSES = ("excluded", "in_place")
 FLAG_COUNTS = ["flags", "set_flags"]
+# The yes-or-no lookups that decide a status when the exact catalogue record doesn't.
+LOOKUPS = ["released", "built_in", "in_place", "is_suffix_copy", "known_ids", "catalogued"]
 
 
 def is_in_place_flag(rules: Rules) -> Column:
@@ -149,14 +151,19 @@ def scorable_families(statuses: DataFrame) -> DataFrame:
     )
 
 
-def counts(statuses: DataFrame) -> list[DataFrame]:
-    """Distinct scored families, and those among them with a correct status."""
-    return [
+def scored_keys(statuses: DataFrame) -> DataFrame:
+    """Each section's distinct scored families. One ``is_correct`` if any of its statuses is."""
+    return (
         statuses.where(F.col("is_scorable") & (counts_as() != "ignored"))
         .groupBy(*SECTION, "family_key")
-        .agg(F.bool_or(counts_as() == "correct").cast("int").alias("correct_keys"))
-        .select(*SECTION, "correct_keys", F.lit(1).alias("scored_keys"))
-    ]
+        .agg(F.bool_or(counts_as() == "correct").alias("is_correct"))
+    )
+
+
+def counts(statuses: DataFrame) -> list[DataFrame]:
+    """Scored families, and correct ones."""
+    keys = scored_keys(statuses)
+    return [keys.selectExpr(*SECTION, "int(is_correct) as correct_keys", "1 as scored_keys")]
 
 
 def correct_share() -> Column:

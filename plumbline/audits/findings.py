@@ -42,6 +42,16 @@ def file_readiness(files: DataFrame, findings: DataFrame, rejected: DataFrame) -
     )
 
 
+def ages(findings: DataFrame, latest: Column) -> DataFrame:
+    """From weekly snapshots' findings, when each was first and last seen and if it is still open."""
+    return findings.groupBy(*COLUMNS).agg(
+        F.min("snapshot").alias("first_seen"),
+        F.max("snapshot").alias("last_seen"),
+        F.count("*").alias("snapshot_count"),
+        (F.max("snapshot") == latest).alias("is_open"),
+    )
+
+
 def changes(findings: DataFrame, current: Column) -> DataFrame:
     """Of two snapshots' findings, those in only one: ``new`` in ``current``, else ``resolved``."""
     return (

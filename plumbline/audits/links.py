@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import contains_any
-from plumbline.keys import ELEMENT, FILE, PROJECT, PROJECT_PARAMETER, SECTION, SNAPSHOT_ELEMENT
+from plumbline.keys import (
+    ELEMENT,
+    FILE,
+    PROJECT,
+    PROJECT_PARAMETER,
+    SECTION,
+    SNAPSHOT_ELEMENT,
+    TYPE,
+)
 from plumbline.operators import elements
 from plumbline.operators.evidence import Subject
 from plumbline.rules import Rules
@@ -21,14 +29,12 @@ def subject(rules: Rules) -> Subject:
 def model_links(inputs: Inputs, files: DataFrame) -> DataFrame:
     """The distinct links of audited files. A link's ``type_name`` is the linked file's name."""
     categories = inputs.categories.where(F.col("category_name") == inputs.rules.link_category)
-    placed = elements.placements(inputs.element_instances).join(categories, "category_id", "semi")
-    named = elements.with_types(placed, inputs.element_types)
+    placed = elements.typed(inputs.element_instances).join(categories, "category_id", "left_semi")
+    named = placed.select(*TYPE, "element_id").distinct().join(inputs.element_types, TYPE, "left")
     return elements.in_files(named.select(*ELEMENT, "type_name").distinct(), files)
 
 
-def findings(
-    links: DataFrame, sifted: DataFrame, dictionary: DataFrame, rules: Rules
-) -> DataFrame:
+def findings(links: DataFrame, sifted: DataFrame, names: DataFrame, rules: Rules) -> DataFrame:
     """Each distinct link and ``workset``, flagged if it has a workset that isn't accepted.
 
     Every element has a workset, so the ``sifted`` values meet the few links before they are named.
@@ -36,7 +42,7 @@ def findings(
     is_workset = F.col("parameter_name") == rules.workset_attribute
     worksets = (
         sifted.join(links.select(*PROJECT, *ELEMENT).distinct(), ELEMENT)
-        .join(dictionary.where(is_workset), PROJECT_PARAMETER, "left_semi")
+        .join(names.where(is_workset), PROJECT_PARAMETER, "left_semi")
         .select(*SNAPSHOT_ELEMENT, F.col("value").alias("workset"))
     )
     accepted = contains_any(F.col("workset"), rules.accepted_workset_tokens)

@@ -45,7 +45,7 @@ def with_origin_rank(definitions: DataFrame, registry: DataFrame, rules: Rules)
 def variants(definitions: DataFrame) -> DataFrame:
     """Each way in which a project defines a parameter id, with the lowest file that does so.
 
-    Files mostly agree, so this hash aggregation leaves little for `dictionary` to sort.
+    Files mostly agree, so this hash aggregation leaves little for `settled` to sort.
     """
     return definitions.groupBy(*PROJECT_PARAMETER, *DEFINITION).agg(
         F.min("file_id").alias("file_id")
@@ -73,8 +73,8 @@ def origins(defined: DataFrame, used: DataFrame) -> DataFrame:
     )
 
 
-def dictionary(defined: DataFrame, used: DataFrame) -> DataFrame:
-    """One name and origin per project and parameter id, for the parameters of known origin.
+def settled(defined: DataFrame) -> DataFrame:
+    """One name and origin per project and parameter id, over the definitions that have a rank.
 
     Every column is the minimum over the id's definitions, taken on its own. So an id is blamed on
     the lowest file that defines it, and may take its name from another.
@@ -84,14 +84,19 @@ def dictionary(defined: DataFrame, used: DataFrame) -> DataFrame:
         defined.where(F.col("origin_rank").isNotNull())
         .groupBy(*PROJECT_PARAMETER)
         .agg(*least, _origin(F.min("origin_rank")).alias("origin"))
-        .join(used, PROJECT_PARAMETER, "left_semi")
     )
 
 
+def dictionary(entries: DataFrame, used: DataFrame) -> DataFrame:
+    """The `settled` entries of the parameters that their project uses."""
+    return entries.join(used, PROJECT_PARAMETER, "left_semi")
+
+
 def with_names(rows: DataFrame, files: DataFrame, entries: DataFrame) -> DataFrame:
     """Place rows in their audited files, and add their parameter's name, origin and guid.
 
-    These come from the project's dictionary, even if the row's own file says otherwise.
+    These are the project's, even if the row's own file says otherwise. A value row is itself proof
+    that its parameter is used, so the `settled` entries serve and no usage has to be counted.
     """
     names = entries.select(*PROJECT_PARAMETER, "parameter_name", "origin", "guid")
     return in_files(rows, files).join(names, PROJECT_PARAMETER, "left")

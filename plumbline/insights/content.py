@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.audits.families import with_suffix_copies
+from plumbline.audits.families import scored_keys, with_suffix_copies
 from plumbline.functions.text import without_last_character
 from plumbline.keys import ELEMENT, PROJECT, SECTION, TYPE
 from plumbline.operators import graphs
@@ -64,6 +64,25 @@ def name_suggestions(named_rows: DataFrame, name_standings: DataFrame) -> DataFr
     return unknown.join(suggestions, "family_name", "left")
 
 
+def fix_priorities(statuses: DataFrame) -> DataFrame:
+    """Per family that lowers a score, where it does so and the ``score_gain`` of approving it.
+
+    The gain is the total by which the sections' shares of correct families would rise. Its terms
+    are added as whole millionths, so that their order can't matter.
+    """
+    keys = materialize(scored_keys(statuses), "scored-keys")
+    worth = keys.groupBy(*SECTION).agg(F.expr("1000000 div count(*) as millionths"))
+    return (
+        lookup(keys.where("not is_correct"), worth, SECTION, "inner")
+        .groupBy("family_key")
+        .agg(
+            F.count_distinct("project_id").alias("project_count"),
+            F.count("*").alias("section_count"),
+            (F.sum("millionths") / 1e6).alias("score_gain"),
+        )
+    )
+
+
 def scope_coverage(files: DataFrame, named_rows: DataFrame, scope_lists: DataFrame) -> DataFrame:
     """Per section that has a scope list, its listed and unlisted families, used and unused."""
     listed = scope_lists.select("section", "family_name", F.lit(1).alias("listed")).distinct()

@@ -48,6 +48,20 @@ def shared_adoption(parameter_defs: DataFrame, registry: DataFrame, files: DataF
     )
 
 
+def name_conflicts(definitions: DataFrame, parameter_names: DataFrame) -> DataFrame:
+    """Definitions whose file calls a parameter id otherwise than the project does.
+
+    The audits read that file's values under the project's name, so they may mistake or miss them.
+    """
+    settled = parameter_names.selectExpr(*PROJECT_PARAMETER, "parameter_name as project_wide_name")
+    return (
+        definitions.join(settled, PROJECT_PARAMETER)
+        .where(F.col("parameter_name") != F.col("project_wide_name"))
+        .select("project_id", "file_id", "parameter_id", "parameter_name", "project_wide_name")
+        .distinct()
+    )
+
+
 def fill_rates(inputs: Inputs, named_elements: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per section and registered parameter, the share of scored elements that have a value."""
     rules = inputs.rules

@@ -24,37 +24,40 @@ WEIGHTS = {"name_similarity": 0.5, "value_overlap": 0.35, "format_similarity": 0
 # Reached by the same name alone, or by the same values alone.
 MIN_SCORE = 0.45
 _FORMAT_BUCKETS = 256
-_PAIR = ["parameter_name", "guid"]
+_REGISTERED = ["registered_name", "registered_guid"]
 
 
 def propose(dictionary: DataFrame, registry: DataFrame, named_values: DataFrame) -> DataFrame:
-    """One row per project or foreign parameter, with its best match; nulls if none is good enough."""
+    """One row per project or foreign parameter, with its best match; nulls if none is good enough.
+
+    A registered parameter of exactly the same name always wins, and otherwise the highest score.
+    """
     unregistered = dictionary.where(F.col("origin").isin(*NONSTANDARD_ORIGINS)).select(
         "project_id", "parameter_id", "parameter_name", "origin"
     )
     registered = (
         registry.where(~F.col("name").isin("", NONE))
-        .groupBy("guid")
-        .agg(F.min("name").alias("registered_name"))
+        .selectExpr("name as registered_name", "guid as registered_guid")
+        .distinct()
     )
     shares = _value_shares(named_values)
-    evidence = [_name_similarity(unregistered, registered), _value_overlap(shares)]
+    by_name = _name_similarity(unregistered, registered)
+    by_values = _value_overlap(shares).join(registered, "registered_guid")
     candidates = (
-        stack(evidence)
-        .groupBy(*_PAIR)
+        stack([by_name, by_values])
+        .groupBy("parameter_name", *_REGISTERED)
         .agg(*(F.max(name).alias(name) for name in ("name_similarity", "value_overlap")))
     )
-    scored = _with_format_similarity(candidates, shares).join(registered, "guid")
-    scored = scored.fillna(0.0, list(WEIGHTS)).withColumns(
-        {name: F.round(name, 4) for name in WEIGHTS}
-    )
     score = F.round(sum(F.col(name) * weight for name, weight in WEIGHTS.items()), 4)
-    match = ["registered_name", "registered_guid", *WEIGHTS, "score"]
+    match = [*_REGISTERED, *WEIGHTS, "score"]
+    named_otherwise = F.col("parameter_name") != F.col("registered_name")
     best = (
-        scored.withColumns({"score": score, "registered_guid": F.col("guid")})
+        _with_format_similarity(candidates, shares)
+        .withColumns({name: F.round(F.zeroifnull(name), 4) for name in WEIGHTS})
+        .withColumn("score", score)
         .where(F.col("score") >= MIN_SCORE)
         .groupBy("parameter_name")
-        .agg(F.min(F.struct(-F.col("score"), *match)).alias("best"))
+        .agg(F.min(F.struct(named_otherwise, -F.col("score"), *match)).alias("best"))
     )
     return lookup(unregistered, best, ["parameter_name"]).select(
         *unregistered.columns, *(f"best.{name}" for name in match)
@@ -68,15 +71,14 @@ def _letter_triples(name: Column) -> Column:
 
 
 def _name_similarity(unregistered: DataFrame, registered: DataFrame) -> DataFrame:
-    def triples(rows: DataFrame, key: str, name: str, size: str) -> DataFrame:
-        listed = rows.select(key, _letter_triples(F.col(name)).alias("triples"))
-        return listed.select(key, F.size("triples").alias(size), F.explode("triples").alias("triple"))
+    def triples(rows: DataFrame, name: str, size: str) -> DataFrame:
+        listed = rows.withColumn("triples", _letter_triples(F.col(name)))
+        return listed.withColumns({size: F.size("triples"), "triple": F.explode("triples")})
 
-    names = unregistered.select("parameter_name").distinct()
     return (
-        triples(names, "parameter_name", "parameter_name", "ours")
-        .join(triples(registered, "guid", "registered_name", "theirs"), "triple")
-        .groupBy(*_PAIR)
+        triples(unregistered.select("parameter_name").distinct(), "parameter_name", "ours")
+        .join(triples(registered, "registered_name", "theirs"), "triple")
+        .groupBy("parameter_name", *_REGISTERED)
         .agg(F.expr("count(*) / (max(ours + theirs) - count(*)) as name_similarity"))
     )
 
@@ -108,13 +110,13 @@ def _value_overlap(shares: DataFrame) -> DataFrame:
         shares.where("is_registered")
         .groupBy("value")
         .agg(
-            F.max(F.struct("share", "owner"))["owner"].alias("guid"),
+            F.max(F.struct("share", "owner"))["owner"].alias("registered_guid"),
             (F.max("share") / F.sum("share")).alias("weight"),
         )
     )
     return (
         lookup(shares.where("not is_registered"), typical, ["value"], "inner")
-        .groupBy(F.col("owner").alias("parameter_name"), "guid")
+        .groupBy(F.col("owner").alias("parameter_name"), "registered_guid")
         .agg(F.sum(F.col("share") * F.col("weight")).alias("value_overlap"))
     )
 
@@ -135,13 +137,15 @@ def _with_format_similarity(candidates: DataFrame, shares: DataFrame) -> DataFra
     )
     histograms = materialize(histograms, "value-formats")
     ours = histograms.where("not is_registered").selectExpr("owner as parameter_name", "formats")
-    theirs = histograms.where("is_registered").selectExpr("owner as guid", "formats as expected")
+    theirs = histograms.where("is_registered").selectExpr(
+        "owner as registered_guid", "formats as expected"
+    )
     common = F.map_zip_with(
         "formats", "expected", lambda _, a, b: F.least(F.zeroifnull(a), F.zeroifnull(b))
     )
     overlap = F.aggregate(F.map_values(common), F.lit(0.0), lambda total, bar: total + bar)
     return (
         candidates.join(ours, "parameter_name", "left")
-        .join(theirs, "guid", "left")
+        .join(theirs, "registered_guid", "left")
         .select(*candidates.columns, overlap.alias("format_similarity"))
     )

@@ -7,7 +7,7 @@ to files and dictionaries to learn its real name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.text import any_of
 from plumbline.keys import FILE, SNAPSHOT_ELEMENT
 from plumbline.operators.joins import COPIES, join_copies
+from plumbline.runtime.scratch import materialize
 
 MAX_IDS_IN_FILTER = 10_000
 
@@ -29,30 +30,34 @@ class Subject:
 
 
 class Sieve:
-    """Scan filters that pass at least every value that some of the given subjects read.
+    """Filters that pass at least every value that some of the given subjects read.
 
-    If more than `MAX_IDS_IN_FILTER` ids bear their names, the filters pass everything and leave
-    the work to the joins that follow.
+    Up to `MAX_IDS_IN_FILTER` parameter ids are written into the filter, so that it reaches the
+    source. More than that stay in a table, which the filter joins.
     """
 
-    def __init__(self, parameter_defs: DataFrame, subjects: Iterable[Subject]) -> None:
-        names = [name for subject in subjects for name in subject.attributes]
-        self._ids = (
-            parameter_defs.where(F.col("parameter_name").isin(names))
-            .select("parameter_name", "parameter_id")
-            .distinct()
-            .take(MAX_IDS_IN_FILTER + 1)
-        )
-
-    def passes(self, subjects: Iterable[Subject], text: Column) -> Column:
-        """The filter for some subjects, over rows with a ``parameter_id`` and this text."""
-        if len(self._ids) > MAX_IDS_IN_FILTER:
-            return F.lit(True)
-        subjects = list(subjects)
-        names = {name for subject in subjects for name in subject.attributes}
-        ids = sorted({parameter_id for name, parameter_id in self._ids if name in names})
-        is_attribute = F.expr(f"parameter_id in ({', '.join(map(str, ids)) or 'null'})")
-        return any_of([is_attribute, *(text == each.marker for each in subjects if each.marker)])
+    def __init__(self, parameter_defs: DataFrame, subjects: Sequence[Subject]) -> None:
+        named = parameter_defs.where(F.col("parameter_name").isin(_attributes(subjects)))
+        ids = named.select("parameter_name", "parameter_id").distinct()
+        self._listed = ids.take(MAX_IDS_IN_FILTER + 1)
+        self._table = materialize(ids, "ids") if len(self._listed) > MAX_IDS_IN_FILTER else None
+
+    def passes(self, subjects: Sequence[Subject], *text_columns: str) -> Column:
+        """The filter for some subjects, over rows with a ``parameter_id`` and these texts."""
+        markers = [subject.marker for subject in subjects if subject.marker]
+        is_marker = [F.col(text).isin(markers) for text in text_columns if markers]
+        return any_of([self._may_be_named(_attributes(subjects)), *is_marker])
+
+    def _may_be_named(self, names: list[str]) -> Column:
+        if self._table is not None:
+            ids = self._table.where(F.col("parameter_name").isin(names)).select("parameter_id")
+            return F.col("parameter_id").isin(ids)
+        listed = sorted({parameter_id for name, parameter_id in self._listed if name in names})
+        return F.expr(f"parameter_id in ({', '.join(map(str, listed))})" if listed else "false")
+
+
+def _attributes(subjects: Sequence[Subject]) -> list[str]:
+    return [name for subject in subjects for name in subject.attributes]
 
 
 def marked(evidence: DataFrame, marker: str) -> DataFrame:

@@ -14,11 +14,12 @@ from plumbline.sources.inputs import Inputs
 
 # How a switched-on flag reads once it is rendered.
 FLAG_SET = "1.00"
+TEXT_COLUMNS = ("value_str", "display_str")
 
 
 def stored_text() -> Column:
     """A raw value row's text, or else the text shown to the designer."""
-    return F.coalesce("value_str", "display_str")
+    return F.coalesce(*TEXT_COLUMNS)
 
 
 def stored_number() -> Column:

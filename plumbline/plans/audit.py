@@ -105,11 +105,20 @@ class Audit:
         return parameters.usage(values.usage_per_file(self.inputs), self.files)
 
     @once
-    def dictionary(self) -> DataFrame:
-        """One name and origin per project and parameter id."""
+    def parameter_names(self) -> DataFrame:
+        """One name and origin per project and parameter id, whether it is used or not."""
         variants = parameters.variants(elements.in_files(self.inputs.parameter_defs, self.files))
-        entries = parameters.dictionary(self._ranked(variants), self.parameter_usage)
-        return materialize(entries, "dictionary")
+        return materialize(parameters.settled(self._ranked(variants)), "parameter-names")
+
+    @once
+    def dictionary(self) -> DataFrame:
+        """The `parameter_names` that their project uses."""
+        entries, used = side_by_side(
+            self.spark,
+            lambda: self.parameter_names,
+            lambda: materialize(self.parameter_usage, "parameter-usage"),
+        )
+        return parameters.dictionary(entries, used)
 
     def with_names(self, value_rows: DataFrame) -> DataFrame:
         """Add file and dictionary entry to a large share of the values, in at most one shuffle.
@@ -117,9 +126,9 @@ class Audit:
         With too many files to broadcast, the two are first joined to each file's parameter ids.
         """
         if fits_broadcast(self.files):
-            return parameters.with_names(value_rows, self.files, self.dictionary)
+            return parameters.with_names(value_rows, self.files, self.parameter_names)
         in_use = values.usage_per_file(self.inputs).select(*FILE_PARAMETER)
-        names = parameters.with_names(in_use, self.files, self.dictionary)
+        names = parameters.with_names(in_use, self.files, self.parameter_names)
         return value_rows.join(names, FILE_PARAMETER)
 
     @once
@@ -147,18 +156,17 @@ class Audit:
 
     @once
     def _sifted(self) -> DataFrame:
-        subjects = self._subjects(*_SUBJECTS)
-        wanted = self._sieve.passes(subjects, values.stored_text()) if subjects else F.lit(False)
+        wanted = self._sieve.passes(self._subjects(*_SUBJECTS), *values.TEXT_COLUMNS)
         if "families" in self.checks:
             wanted |= families.is_in_place_flag(self.rules)
         return materialize(values.selected_values(self.inputs, wanted).drop("inherited"), "sifted")
 
     @once
     def _evidence(self) -> DataFrame:
-        sifted, dictionary = side_by_side(self.spark, lambda: self._sifted, lambda: self.dictionary)
-        wanted = self._sieve.passes(self._subjects("coordinates", "levels", "views"), F.col("value"))
+        sifted, names = side_by_side(self.spark, lambda: self._sifted, lambda: self.parameter_names)
+        wanted = self._sieve.passes(self._subjects("coordinates", "levels", "views"), "value")
         merged = tally(sifted.where(wanted))
-        named = parameters.with_names(merged, self.files, dictionary)
+        named = parameters.with_names(merged, self.files, names)
         return materialize(named.drop("parameter_id", "origin", "guid"), "evidence")
 
     @once
@@ -209,11 +217,11 @@ class Audit:
     def checked_links(self) -> DataFrame:
         """Links with their worksets, flagged where one isn't accepted."""
         self._require("links")
-        found, sifted, dictionary = side_by_side(
-            self.spark, lambda: self.links, lambda: self._sifted, lambda: self.dictionary
+        found, sifted, names = side_by_side(
+            self.spark, lambda: self.links, lambda: self._sifted, lambda: self.parameter_names
         )
-        worksets = sifted.where(self._sieve.passes(self._subjects("links"), F.col("value")))
-        return links.findings(found, worksets, dictionary, self.rules)
+        worksets = sifted.where(self._sieve.passes(self._subjects("links")))
+        return links.findings(found, worksets, names, self.rules)
 
     # Elements and families
 

@@ -12,6 +12,7 @@ from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
 from plumbline.operators.joins import lookup
 from plumbline.plans.audit import Audit
+from plumbline.runtime.scratch import scratch_scope
 from plumbline.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from plumbline.sources.inputs import Inputs
 
@@ -32,7 +33,8 @@ def _changed_files(inputs: Inputs, since: datetime) -> DataFrame:
 
 def score_all(inputs: Inputs, run_time: datetime, table: BucketedTable) -> None:
     """Fill the current-scorecard table from scratch."""
-    table.replace(Audit.of_all_files(inputs.open(), run_time).scorecard)
+    with scratch_scope(inputs.spark):
+        table.replace(Audit.of_all_files(inputs.open(), run_time).scorecard)
 
 
 def rescore_changed(
@@ -44,8 +46,9 @@ def rescore_changed(
     Applying the same change twice alters nothing.
     """
     files = snapshots.stamp(_changed_files(inputs.open(), since), run_time)
-    scores = Audit.of_some_files(inputs, files).scorecard
-    table.replace_keys(snapshots.changed_projects(inputs.model_files, since), scores)
+    with scratch_scope(inputs.spark):
+        scores = Audit.of_some_files(inputs, files).scorecard
+        table.replace_keys(snapshots.changed_projects(inputs.model_files, since), scores)
 
 
 def export_findings(audit: Audit, table: BucketedTable) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from plumbline.audits import faults, scorecard
 from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
 from plumbline.plans.audit import Audit
-from plumbline.runtime.scratch import materialize
+from plumbline.runtime.scratch import materialize, scratch_scope
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Draft, PublishedTable
 from plumbline.sources.inputs import Inputs
@@ -21,6 +22,7 @@ from plumbline.sources.inputs import Inputs
 log = logging.getLogger(__name__)
 
 Approval = Callable[[DataFrame], None]
+Auditor = Callable[[Sequence[datetime]], DataFrame]
 _QUARANTINE_SCHEMA = "datetime timestamp_ntz, project_id bigint, reason string, bad_rows bigint"
 
 
@@ -51,22 +53,19 @@ class History:
         return sorted(map(_part_time, self.scorecard.manifest().parts))
 
     def add(
-        self,
-        times: Sequence[datetime],
-        audit: Callable[[list[datetime]], DataFrame],
-        approve: Approval | None = None,
+        self, times: Sequence[datetime], audit: Auditor, approve: Approval | None = None
     ) -> None:
         """Finish the unfinished runs among ``times``. ``audit`` gives the totals of some runs."""
         unfinished = sorted(set(times) - set(self.finished_runs()))
         audited = self.totals.manifest().parts
         if unaudited := [time for time in unfinished if _part_name(time) not in audited]:
-            _draft(self.totals, audit(unaudited), "snapshot", unaudited).publish()
+            self._publish_totals(unaudited, audit)
         if unfinished:
             self._publish_scores(unfinished, approve)
 
-    def replace(self, times: Sequence[datetime], totals: DataFrame) -> None:
+    def replace(self, times: Sequence[datetime], audit: Auditor) -> None:
         """Store these runs anew, finished or not, and leave all other runs alone."""
-        _draft(self.totals, totals, "snapshot", times).publish()
+        self._publish_totals(times, audit)
         self._publish_scores(times, approve=None)
 
     def set_aside(self, times: Sequence[datetime], rejected: DataFrame) -> None:
@@ -74,6 +73,10 @@ class History:
         rows = rejected.withColumnRenamed("snapshot", "datetime")
         _draft(self.quarantine, rows, "datetime", times).publish()
 
+    def _publish_totals(self, times: Sequence[datetime], audit: Auditor) -> None:
+        with scratch_scope(self.spark):
+            _draft(self.totals, audit(times), "snapshot", times).publish()
+
     def _publish_scores(self, times: Sequence[datetime], approve: Approval | None) -> None:
         totals = self.totals.read(map(_part_name, times))
         draft, _ = side_by_side(
@@ -121,8 +124,10 @@ def run_weekly(
     return history.scores(run_time)
 
 
-def snapshot_totals(inputs: Inputs, times: Sequence[datetime]) -> DataFrame:
-    """The section totals of every project as it stood at each of these times, in one audit.
+def audit_snapshots(
+    inputs: Inputs, times: Sequence[datetime], result: Callable[[Audit], DataFrame]
+) -> DataFrame:
+    """One ``result`` of auditing every project as it stood at each of these times.
 
     The large tables are read as often as for a single run, and each project is audited only at
     the times by which it had changed.
@@ -130,13 +135,18 @@ def snapshot_totals(inputs: Inputs, times: Sequence[datetime]) -> DataFrame:
     inputs.open()
     files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
     calendar = materialize(snapshots.revision_calendar(files, times), "calendar")
-    totals = Audit(inputs, snapshots.revisions(files, calendar)).totals
-    return snapshots.carry_forward(totals, calendar)
+    audit = Audit(inputs, snapshots.revisions(files, calendar))
+    return snapshots.carry_forward(result(audit), calendar)
+
+
+def snapshot_totals(inputs: Inputs, times: Sequence[datetime]) -> DataFrame:
+    """The section totals at each of these times."""
+    return audit_snapshots(inputs, times, lambda audit: audit.totals)
 
 
 def backfill(inputs: Inputs, location: str, times: Sequence[datetime] | None = None) -> DataFrame:
     """Rebuild the history for every week in which files were loaded, or only for ``times``."""
     times = snapshots.weekly_times(inputs.model_files) if times is None else times
     history = History(inputs.spark, location)
-    history.replace(times, snapshot_totals(inputs, times))
+    history.replace(times, partial(snapshot_totals, inputs))
     return history.scores(*times)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.insights import content, parameters
+from plumbline.insights import content, parameters, revisions
 from plumbline.keys import ELEMENT, NAMED_VERSION
 from plumbline.operators import elements, values
 from plumbline.operators.files import is_datum
@@ -75,6 +75,12 @@ def value_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return parameters.value_conflicts(values.element_values(inputs), files_of(inputs))
 
 
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each model exported more than once, the elements added, removed and changed last time."""
+    inputs = Inputs.from_folder(spark, folder)
+    return revisions.export_changes(inputs, files_of(inputs))
+
+
 def unused_types(spark: SparkSession, folder: str) -> DataFrame:
     """Types that are loaded into a model but never placed: candidates for purging."""
     inputs = Inputs.from_folder(spark, folder)

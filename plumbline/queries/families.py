@@ -37,6 +37,14 @@ def family_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def family_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each of a project's families has its status: what every lookup said about it."""
+    statuses = audit_of(spark, folder, "families").section_statuses.fillna(False, families.LOOKUPS)
+    return statuses.select(
+        "project_id", *NAMED_VERSION, "catalog_status", *families.LOOKUPS, "status"
+    ).distinct()
+
+
 def scorable_families(spark: SparkSession, folder: str) -> DataFrame:
     """The families behind each section's family score, and how much each is used."""
     return families.scorable_families(audit_of(spark, folder, "families").element_statuses).select(
@@ -51,6 +59,11 @@ def family_correctness(spark: SparkSession, folder: str) -> DataFrame:
     return totals.withColumn("correct_family", families.correct_share()).drop("snapshot")
 
 
+def family_fix_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """The families that lower scores, with how much approving or replacing each would gain."""
+    return content.fix_priorities(audit_of(spark, folder, "families").section_statuses)
+
+
 def family_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Family names that no standard knows, matched to the closest catalogue name."""
     audit = audit_of(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.audits import parameters
-from plumbline.insights.parameters import fill_rates, shared_adoption
+from plumbline.insights.parameters import fill_rates, name_conflicts, shared_adoption
 from plumbline.operators import elements
 from plumbline.operators.files import section_totals
 from plumbline.operators.joins import repeat_rows
@@ -51,6 +51,13 @@ def parameter_errors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def parameter_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that name a parameter id otherwise than their project, whose name the audits use."""
+    audit = audit_of(spark, folder)
+    definitions = elements.in_files(audit.inputs.parameter_defs, audit.files)
+    return name_conflicts(definitions, audit.parameter_names)
+
+
 def shared_parameter_adoption(spark: SparkSession, folder: str) -> DataFrame:
     """How widely each shared parameter is defined, and where a registered one is renamed."""
     inputs = Inputs.from_folder(spark, folder)

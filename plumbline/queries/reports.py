@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.audits import findings, scorecard
+from plumbline.functions.weeks import wall_clock
 from plumbline.insights import reports
 from plumbline.operators.snapshots import weekly_times
 from plumbline.plans import current
-from plumbline.plans.history import snapshot_totals
+from plumbline.plans.history import audit_snapshots, snapshot_totals
 from plumbline.queries.defaults import RUN_TIME, WEEK, audit_of
 from plumbline.runtime.scratch import materialize, scratch_path
 from plumbline.sources import workbooks
@@ -31,6 +32,14 @@ def findings_changes(
     return current.findings_changes(Inputs.from_folder(spark, folder), since)
 
 
+def finding_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finding of any weekly snapshot: since when it has stood, and whether it still does."""
+    inputs = Inputs.from_folder(spark, folder)
+    times = weekly_times(inputs.model_files)
+    weekly = audit_snapshots(inputs, times, lambda audit: audit.findings)
+    return findings.ages(weekly, wall_clock(max(times, default=datetime.max)))
+
+
 def file_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's findings counted by audit, and whether the model is ready."""
     audit = audit_of(spark, folder)
@@ -38,6 +47,11 @@ def file_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return readiness.drop("snapshot")
 
 
+def scorecard_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Every count behind each section's scorecard row, and its data faults, rejected or not."""
+    return audit_of(spark, folder).totals.drop("snapshot")
+
+
 def portfolio_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard totalled by project, by section and over the whole portfolio."""
     audit = audit_of(spark, folder)

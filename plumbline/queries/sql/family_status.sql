@@ -1,35 +1,7 @@
--- uses: categorized_elements, element_values, suffix_copies, system_families
-WITH records AS (
-    SELECT DISTINCT family_name, family_id, family_version_id, version_number, status
-    FROM family_catalog
-    WHERE family_name IS NOT NULL
-)
+-- uses: element_lookups
 SELECT
-    e.project_id, e.section, e.file_id, e.element_id, e.family_name, e.family_id,
-    e.family_version_id, e.is_scorable,
-    concat(e.family_name, '_', e.family_id, '_', e.family_version_id) AS family_key,
-    CASE
-        WHEN m.status = 'Разрешено' THEN 'approved'
-        WHEN m.status = 'Устарело' THEN 'outdated'
-        WHEN m.status = 'Архив' THEN 'archived'
-        WHEN m.status = 'Запрещено' THEN 'forbidden'
-        WHEN e.family_name IN (
-            SELECT family_name FROM records r WHERE r.status IS DISTINCT FROM 'Редактируется'
-        ) THEN 'unregistered'
-        WHEN e.family_name IN (SELECT family_name FROM system_families) THEN 'system'
-        WHEN v.value = '1.00' THEN 'in_place'
-        WHEN c.is_suffix_copy THEN 'suffix_copy'
-        WHEN concat(e.family_id, '_', e.family_version_id) IN (
-            SELECT concat(family_id, '_', family_version_id) FROM records
-        ) THEN 'renamed'
-        WHEN e.family_name IN (SELECT family_name FROM records) THEN 'excluded'
-        ELSE 'unknown'
-    END AS status
-FROM categorized_elements e
-JOIN suffix_copies c ON c.project_id = e.project_id AND c.family_name = e.family_name
-LEFT JOIN records m
-    ON m.family_name = e.family_name
-        AND m.family_id IS NOT DISTINCT FROM e.family_id
-        AND m.family_version_id IS NOT DISTINCT FROM e.family_version_id
-LEFT JOIN element_values v
-    ON v.file_id = e.file_id AND v.element_id = e.element_id AND v.parameter_id = 5
+    project_id, section, file_id, element_id, family_name, family_id, family_version_id,
+    is_scorable,
+    concat(family_name, '_', family_id, '_', family_version_id) AS family_key,
+    status
+FROM element_lookups

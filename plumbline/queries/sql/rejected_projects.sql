@@ -1,14 +1,2 @@
--- uses: file_sections, categorized_elements, base_points, model_levels, level_elevation_findings
-SELECT project_id, reason, count(*) AS bad_rows
-FROM (
-    SELECT project_id, 'null_file_name' AS reason FROM file_sections WHERE file_name IS NULL
-    UNION ALL
-    SELECT project_id, 'null_family_name' FROM categorized_elements WHERE family_name IS NULL
-    UNION ALL
-    SELECT project_id, 'bad_coordinate' FROM base_points WHERE malformed
-    UNION ALL
-    SELECT project_id, 'bad_elevation' FROM model_levels WHERE malformed
-    UNION ALL
-    SELECT project_id, 'bad_level_name' FROM level_elevation_findings WHERE verdict = 'unreadable'
-)
-GROUP BY ALL
+-- uses: data_faults
+SELECT project_id, reason, count(*) AS bad_rows FROM data_faults GROUP BY ALL

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.runtime import storage
+from plumbline.runtime.storage import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_own_folders: dict[str, str] = {}
-_own_folders_lock = Lock()
+_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders_lock = Lock()
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,12 +32,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused shared path that lasts as long as the application."""
-    with _own_folders_lock:
+    """An unused shared path that lasts as long as the `scratch_scope`, or else the application."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    with _application_folders_lock:
         root = checkpoint_root(spark)
-        if root not in _own_folders:
-            _own_folders[root] = storage.create_temporary_folder(spark, root, "plumbline")
-        return f"{_own_folders[root]}/{label}-{uuid4().hex}"
+        if root not in _application_folders:
+            _application_folders[root] = TemporaryFolder(spark, root, "plumbline")
+        return _application_folders[root]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block when it ends. Its results must be published by then."""
+    folder = TemporaryFolder(spark, checkpoint_root(spark), "plumbline")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:

@@ -51,10 +51,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that goes away with the application."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder that goes away on `discard`, or else with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._file_system, self._made = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

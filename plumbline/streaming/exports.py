@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from plumbline.plans.history import History, snapshot_totals
 from plumbline.sinks.bucketed import BucketedTable
 from plumbline.sinks.published import PublishedTable
 from plumbline.sources.inputs import Inputs
-from plumbline.streaming.job import StreamingJob, detach
+from plumbline.streaming.job import StreamingJob, detach, for_each_batch
 
 
 def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
@@ -30,9 +32,9 @@ def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> S
         landed.draft(batch, F.lit(part), [part]).publish()
         so_far = inputs.replace(model_files=landed.read())
         weeks = snapshots.weekly_times(landed.read([part]))
-        history.add(weeks, lambda times: snapshot_totals(so_far, times))
+        history.add(weeks, partial(snapshot_totals, so_far))
 
-    return StreamingJob(model_files.writeStream.foreachBatch(score), location, history.scores)
+    return StreamingJob(for_each_batch(model_files, score), location, history.scores)
 
 
 def export_activity(model_files: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
@@ -74,5 +76,4 @@ def _upserting(groups: DataFrame, key: list[str], inputs: Inputs, location: str)
     def upsert(changed: DataFrame, _: int) -> None:
         table.upsert(detach(changed, inputs.spark), key)
 
-    writer = groups.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamingJob(writer, location, table.read)
+    return StreamingJob(for_each_batch(groups, upsert).outputMode("update"), location, table.read)

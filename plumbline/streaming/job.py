@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.runtime.scratch import materialize
+from plumbline.runtime.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,16 @@ class StreamingJob:
         return checkpointed.trigger(**trigger).start()
 
 
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Like ``foreachBatch``, but frees each batch's intermediate tables once it is handled."""
+
+    def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_free)
+
+
 def detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """Store what was made of a micro-batch, and hand it to the job's own session.
 

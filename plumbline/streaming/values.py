@@ -21,7 +21,7 @@ from plumbline.plans.audit import Audit
 from plumbline.runtime.scratch import materialize
 from plumbline.sinks.bucketed import BucketedTable
 from plumbline.sources.inputs import Inputs
-from plumbline.streaming.job import StreamingJob, detach
+from plumbline.streaming.job import StreamingJob, detach, for_each_batch
 
 _FILE = ["project_id", "section", "file_id"]
 _VIEW = [*_FILE, "element_id"]
@@ -48,7 +48,7 @@ def parameter_usage(instance_values: DataFrame, inputs: Inputs, location: str) -
         table.add_counts(detach(counts(batch), inputs.spark), key, batch_id)
 
     table.create(counts(instance_values).schema)
-    return StreamingJob(instance_values.writeStream.foreachBatch(add), location, table.read)
+    return StreamingJob(for_each_batch(instance_values, add), location, table.read)
 
 
 def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
@@ -61,7 +61,7 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
     spark, rules = inputs.spark, inputs.rules
     audit = Audit.of_all_files(inputs, datetime.max)
     subjects = [views.subject(rules)]
-    wanted = Sieve(inputs.parameter_defs, subjects).passes(subjects, values.stored_text())
+    wanted = Sieve(inputs.parameter_defs, subjects).passes(subjects)
     inherited = values.selected_values(inputs, wanted).where("inherited")
     inherited = materialize(_view_counts(inherited, audit), "inherited-views")
     streamed = BucketedTable(spark, f"{location}/views", by="project_id")
@@ -78,7 +78,7 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
 
     value = values.rendered(rules).alias("value")
     rendered = instance_values.where(wanted).select(*ELEMENT, "parameter_id", value)
-    return StreamingJob(rendered.writeStream.foreachBatch(update), location, verdicts.read)
+    return StreamingJob(for_each_batch(rendered, update), location, verdicts.read)
 
 
 def _view_counts(rendered: DataFrame, audit: Audit) -> DataFrame:
@@ -88,7 +88,7 @@ def _view_counts(rendered: DataFrame, audit: Audit) -> DataFrame:
     conditions = (is_name, is_flag, is_flag & (F.col("value") == values.FLAG_SET))
     counted = zip(_VIEW_COUNTS, conditions, strict=True)
     return (
-        parameters.with_names(rendered, audit.files, audit.dictionary)
+        parameters.with_names(rendered, audit.files, audit.parameter_names)
         .where(is_name | is_flag)
         .groupBy(*_VIEW)
         .agg(*(F.sum(copies_if(condition)).alias(name) for name, condition in counted))

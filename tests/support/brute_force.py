@@ -38,10 +38,14 @@ def scorecard_at(folder: str, time: datetime) -> list[tuple]:
     return [(time, *row[1:]) for row in rows_of(by_sql("weekly_scorecard", folder, _seen_by(time)))]
 
 
+def _snapshot_times(folder: str) -> list[datetime]:
+    weeks = _query(folder, "SELECT DISTINCT date_trunc('week', loaded_at) FROM model_files")
+    return sorted(week + WEEK for (week,) in weeks if week)
+
+
 def history(folder: str) -> list[tuple]:
     """One separate audit per week."""
-    weeks = _query(folder, "SELECT DISTINCT date_trunc('week', loaded_at) FROM model_files")
-    return [row for (week,) in weeks if week for row in scorecard_at(folder, week + WEEK)]
+    return [row for time in _snapshot_times(folder) for row in scorecard_at(folder, time)]
 
 
 def _series(folder: str) -> dict[tuple, list[tuple]]:
@@ -106,6 +110,15 @@ def check_findings_changes(result: DataFrame, folder: str) -> None:
     assert_rows(result, [(*row, "new") for row in new] + [(*row, "resolved") for row in resolved])
 
 
+def check_finding_ages(result: DataFrame, folder: str) -> None:
+    times, seen = _snapshot_times(folder), defaultdict(list)
+    for time in times:
+        for finding in rows_of(by_sql("findings_export", folder, _seen_by(time))):
+            seen[finding].append(time)
+    ages = [(*row, at[0], at[-1], len(at), at[-1] == times[-1]) for row, at in seen.items()]
+    assert_rows(result, ages)
+
+
 def edit_distance(one: str, other: str) -> int:
     """Insertions, deletions and substitutions of code points, by the textbook table."""
     row = list(range(len(other) + 1))
