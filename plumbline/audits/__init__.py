@@ -1,5 +1,6 @@
 """The six audits, the input faults that reject a project, and the scorecard they add up to.
 
 Every function maps DataFrames to a DataFrame and handles all projects and snapshots at once.
-An audit's ``counts`` are the frames that `operators.files.section_totals` sums per section.
+An audit's ``counts`` are the frames that `operators.files.section_totals` sums per section, and
+its ``problems`` are its share of the findings table.
 """

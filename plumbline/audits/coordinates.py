@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.audits.findings import of_problem
 from plumbline.functions.numbers import parse_decimal, round_to_hundredths
 from plumbline.functions.text import all_of, any_of
 from plumbline.keys import FILE, PROJECT, SECTION
@@ -75,3 +76,8 @@ def counts(checked_points: DataFrame) -> list[DataFrame]:
             copies_if(F.col("flagged")).alias("errors_coordinates"),
         )
     ]
+
+
+def problems(checked_points: DataFrame) -> DataFrame:
+    """Misplaced base points."""
+    return of_problem("coordinates", checked_points.where("flagged"), subject=None)

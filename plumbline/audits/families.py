@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.audits.findings import of_problem
 from plumbline.functions.numbers import round_to_hundredths
 from plumbline.functions.text import without_last_character
 from plumbline.keys import ELEMENT, NAMED_VERSION, PROJECT, SECTION, VERSION
@@ -47,7 +48,7 @@ def with_flag_counts(placed: DataFrame, sifted: DataFrame, rules: Rules) -> Data
 
 
 def _per_flag(rows: DataFrame) -> DataFrame:
-    """Count a row once per flag, with ``in_place`` telling if that is set. No flag counts as unset."""
+    """Count a row once per flag, and say if that is set (``in_place``). No flag means unset."""
     outcomes = "true, set_flags, false, greatest(flags, 1) - set_flags"
     return (
         rows.selectExpr("*", f"stack(2, {outcomes}) as (in_place, times)")
@@ -169,3 +170,9 @@ def counts(statuses: DataFrame) -> list[DataFrame]:
 def correct_share() -> Column:
     """A section's ``correct_family`` from its summed `counts`; 0 if nothing was scored."""
     return round_to_hundredths(F.coalesce(F.try_divide("correct_keys", "scored_keys"), F.lit(0.0)))
+
+
+def problems(statuses: DataFrame) -> DataFrame:
+    """Elements that lower the score, by family."""
+    incorrect = statuses.where(F.col("is_scorable") & (counts_as() == "incorrect"))
+    return of_problem("family", incorrect, "family_key")

@@ -43,7 +43,7 @@ def file_readiness(files: DataFrame, findings: DataFrame, rejected: DataFrame) -
 
 
 def ages(findings: DataFrame, latest: Column) -> DataFrame:
-    """From weekly snapshots' findings, when each was first and last seen and if it is still open."""
+    """From weekly snapshots' findings, when each was first and last seen, and if it is open."""
     return findings.groupBy(*COLUMNS).agg(
         F.min("snapshot").alias("first_seen"),
         F.max("snapshot").alias("last_seen"),

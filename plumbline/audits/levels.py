@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.audits.findings import of_problem
 from plumbline.functions.numbers import parse_decimal, round_to_integer
 from plumbline.functions.text import starts_with_any
 from plumbline.keys import FILE, PROJECT, SECTION, SNAPSHOT_FILE
 from plumbline.operators.evidence import Subject, marked, with_attribute
 from plumbline.operators.files import is_datum
-from plumbline.operators.joins import COPIES, copies_if, lookup
+from plumbline.operators.joins import COPIES, copies_if, lookup, stack
 from plumbline.rules import Rules
 
 WRONG_ELEVATIONS = ("missing_point", "above_name", "below_name")
@@ -123,3 +124,13 @@ def counts(checked: DataFrame, groups: DataFrame) -> list[DataFrame]:
         .distinct()
         .select(*SECTION, F.lit(1).alias("duplicate_groups"), F.lit(1).alias("errors_levels")),
     ]
+
+
+def problems(checked: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Unknown, duplicated and misnamed levels, by name."""
+    offenders = {
+        "level_name": checked.where("flagged"),
+        "level_duplicate": duplicates,
+        "level_elevation": checked.where(F.col("verdict").isNotNull()),
+    }
+    return stack(of_problem(problem, rows, "level_name") for problem, rows in offenders.items())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.audits.findings import of_problem
 from plumbline.functions.text import contains_any
 from plumbline.keys import (
     ELEMENT,
@@ -61,3 +62,8 @@ def counts(checked_links: DataFrame) -> list[DataFrame]:
         .agg(F.bool_or("flagged").cast("int").alias("errors_ws_links"))
         .select(*SECTION, F.lit(1).alias("files_with_links"), "errors_ws_links")
     ]
+
+
+def problems(checked_links: DataFrame) -> DataFrame:
+    """Misplaced links, by workset."""
+    return of_problem("link", checked_links.where("flagged"), "workset")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.audits.findings import of_problem
 from plumbline.keys import FILE, PROJECT_PARAMETER, SECTION, SNAPSHOT_FILE
 from plumbline.operators.elements import in_files
-from plumbline.operators.joins import COPIES, copies_if, join_copies, lookup, tally
+from plumbline.operators.joins import COPIES, copies_if, join_copies, lookup, stack, tally
 from plumbline.rules import Rules
 
 # Known origins. Where one parameter id has several, the first of these wins.
@@ -39,7 +40,8 @@ def with_origin_rank(definitions: DataFrame, registry: DataFrame, rules: Rules)
         .when(is_local & is_custom, ORIGINS.index("project"))
         .when(is_local, ORIGINS.index("system"))
     )
-    return join_copies(defined, entries, ["guid"]).withColumn("origin_rank", rank).drop("registered")
+    matched = join_copies(defined, entries, ["guid"])
+    return matched.withColumn("origin_rank", rank).drop("registered")
 
 
 def variants(definitions: DataFrame) -> DataFrame:
@@ -142,3 +144,12 @@ def counts(nonstandard_entries: DataFrame, duplicate_names: DataFrame) -> list[D
         .select(*SECTION, F.lit(1).alias(name), F.lit(1).alias("errors_checking_parameters"))
         for name, rows in offenders.items()
     ]
+
+
+def problems(nonstandard_entries: DataFrame, duplicate_names: DataFrame) -> DataFrame:
+    """Unregistered and duplicated parameters, by name."""
+    offenders = {
+        "parameter_origin": nonstandard_entries,
+        "parameter_duplicate": duplicate_names.where("actionable"),
+    }
+    return stack(of_problem(problem, rows, "parameter_name") for problem, rows in offenders.items())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.audits.findings import of_problem
 from plumbline.functions.text import contains_in_any_case
 from plumbline.keys import FILE, SECTION
 from plumbline.operators.evidence import Subject, with_attribute
@@ -68,3 +69,8 @@ def counts(verdicts: DataFrame) -> list[DataFrame]:
             F.lit(1).alias("errors_navisworks"),
         )
     ]
+
+
+def problems(checked_views: DataFrame) -> DataFrame:
+    """Missing, cropped and duplicate export views, by verdict."""
+    return of_problem("view", checked_views.where(F.col("verdict").isNotNull()), "verdict")

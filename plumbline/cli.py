@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Audit all files and add the run to the history."""
-    scores = history.run_weekly(_inputs(spark, args), args.run_time, args.history)
+    scores = history.run_weekly(_inputs(spark, args), args.run_time, args.history, again=args.again)
     log.info("Run %s has %d scorecard rows", args.run_time, scores.count())
     if args.deliver:
         added = append_once(scores, _database(args.deliver), args.deliver["table"], scorecard.KEY)
@@ -147,6 +147,7 @@ def _parser() -> ArgumentParser:
         )
     for options in (scores, findings):
         options.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of a new table")
+    weekly.add_argument("--again", action="store_true", help="replace the run even if it is stored")
     weekly.add_argument("--deliver", type=_json_file, help="JSON: url, options and result table")
     backfill.add_argument("--snapshot", **moment, action="append", help="may be repeated")
     scores.add_argument("--since", **moment, help="time of the previous run")
@@ -166,5 +167,5 @@ def _add_input_options(options: ArgumentParser, folder_only: bool) -> None:
         source.add_argument("--database", type=_json_file, help="JSON: url, options and names")
     options.add_argument("--format", choices=("parquet", "orc", "csv"), default="parquet")
     options.add_argument("--registry-file", help="UTF-16LE parameter registry; default: its table")
-    options.add_argument("--system-workbooks", help="system-family .xlsx files; default: their table")
+    options.add_argument("--system-workbooks", help="system-family workbooks; default: their table")
     options.add_argument("--rules", type=_json_file, default={}, help="JSON: rules to override")

@@ -41,7 +41,7 @@ def print_number(number: Column) -> Column:
 
 
 def _print_steps(is_negative: Column, steps: Column) -> Column:
-    """Print a count of ten-millionths. Nearly all numbers can take this way, which is far cheaper."""
+    """Print a count of ten-millionths: the cheap way, which nearly all numbers can take."""
     digits = (steps % _STEPS_PER_UNIT + _STEPS_PER_UNIT).cast("string")
     return F.concat(
         _sign(is_negative & (steps > 0)),

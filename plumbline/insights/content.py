@@ -1,4 +1,4 @@
-"""What the models contain: copied and misspelt families, scope coverage, unused types, categories."""
+"""What the models contain: copied and misspelt families, scope, unused types and categories."""
 
 from __future__ import annotations
 

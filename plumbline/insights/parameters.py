@@ -17,7 +17,7 @@ _ELEMENT_PARAMETER = [*ELEMENT, "parameter_id"]
 
 
 def shared_adoption(parameter_defs: DataFrame, registry: DataFrame, files: DataFrame) -> DataFrame:
-    """Per guid, registered or not, the projects and files that define it and those that rename it."""
+    """Per guid, registered or not, the projects and files that define it or rename it."""
     has_guid = ~F.col("guid").isin("", NONE)
     entries = registry.where(has_guid)
     official = entries.selectExpr("guid", "name as parameter_name", "true as official").distinct()

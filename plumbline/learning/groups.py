@@ -20,6 +20,7 @@ RATES = {
 }
 _PROFILES_PER_TASK = 100_000
 _SEEDS = range(20)
+_UNTIL_SETTLED = {"initSteps": 5, "maxIter": 200, "tol": 1e-9}
 
 
 def error_rates(scores: DataFrame, files: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def error_rates(scores: DataFrame, files: DataFrame) -> DataFrame:
         scores.groupBy("project_id")
         .agg(*(F.sum(metric).alias(metric) for metric in RATES.values()))
         .join(sizes, "project_id")
-        .selectExpr("project_id", *(f"{metric} / files as {rate}" for rate, metric in RATES.items()))
+        .select("project_id", *((F.col(n) / F.col("files")).alias(r) for r, n in RATES.items()))
     )
 
 
@@ -62,7 +63,7 @@ def _with_vectors(rates: DataFrame) -> DataFrame:
 def _fit(profiles: DataFrame, groups: int) -> KMeansModel:
     """K-means can leave a group empty; the first seed that doesn't is taken."""
     for seed in _SEEDS:
-        method = KMeans(k=groups, seed=seed, weightCol="projects", initSteps=5, maxIter=200, tol=1e-9)
+        method = KMeans(k=groups, seed=seed, weightCol="projects", **_UNTIL_SETTLED)
         model = method.fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == groups:
             return model

@@ -111,7 +111,8 @@ def hops_to_goals(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _search_in_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     def search(group: pa.Table) -> pa.Table:
         sources: dict[int, list[int]] = {}
-        for node, target in zip(group["node"].to_pylist(), group["target"].to_pylist(), strict=True):
+        nodes, targets = group["node"].to_pylist(), group["target"].to_pylist()
+        for node, target in zip(nodes, targets, strict=True):
             sources.setdefault(target, []).append(node)
         frontier = {goal: goal for goal in group["target"].filter(group["is_goal"]).to_pylist()}
         hops, goals, distance = {}, {}, 0

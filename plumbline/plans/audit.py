@@ -14,7 +14,6 @@ from plumbline.audits import (
     coordinates,
     families,
     faults,
-    findings,
     levels,
     links,
     parameters,
@@ -197,6 +196,11 @@ class Audit:
         """Elevations at which a working file has several levels."""
         return levels.duplicate_groups(self.levels, self.files, self.rules)
 
+    @once
+    def duplicate_levels(self) -> DataFrame:
+        """The levels at the `shared_elevations`."""
+        return levels.duplicate_findings(self.levels, self.shared_elevations)
+
     @once
     def export_views(self) -> DataFrame:
         """Export views with their crop flags."""
@@ -208,6 +212,11 @@ class Audit:
         """Each file's verdict on its export view."""
         return views.file_verdicts(self.export_views, self.files)
 
+    @once
+    def checked_views(self) -> DataFrame:
+        """Export views with their file's verdict, and an empty row for each file without one."""
+        return views.findings(self.export_views, self.view_verdicts)
+
     @once
     def links(self) -> DataFrame:
         """Link elements with the name of the file they link."""
@@ -314,55 +323,25 @@ class Audit:
     @once
     def rejected_projects(self) -> DataFrame:
         """The unscorable projects and why, without running the audits that can't reject one."""
+        described = elements.describe(elements.by_type(self.placements), self.files, self.inputs)
         bad_rows = side_by_side(
             self.spark,
             lambda: faults.of_base_points(self.base_points),
             lambda: faults.of_levels(self.checked_levels),
-            lambda: materialize(faults.of_elements(self._described_types), "unnamed-elements"),
+            lambda: materialize(faults.of_elements(described), "unnamed-elements"),
         )
         return faults.rejected_projects(stack([faults.of_files(self.files), *bad_rows]))
 
-    @property
-    def _described_types(self) -> DataFrame:
-        return elements.describe(elements.by_type(self.placements), self.files, self.inputs)
-
     @once
     def findings(self) -> DataFrame:
         """Everything that needs fixing: one row per file, ``problem``, element and ``subject``."""
-        found = findings.of_problem
-        has_verdict = F.col("verdict").isNotNull()
-        is_incorrect = F.col("is_scorable") & (families.counts_as() == "incorrect")
-
-        def of_levels() -> DataFrame:
-            duplicates = levels.duplicate_findings(self.levels, self.shared_elevations)
-            return stack(
-                [
-                    found("level_name", self.checked_levels.where("flagged"), "level_name"),
-                    found("level_duplicate", duplicates, "level_name"),
-                    found("level_elevation", self.checked_levels.where(has_verdict), "level_name"),
-                ]
-            )
-
-        def of_views() -> DataFrame:
-            checked = views.findings(self.export_views, self.view_verdicts)
-            return found("view", checked.where(has_verdict), "verdict")
-
-        def of_parameters() -> DataFrame:
-            duplicates = self.duplicate_parameters.where("actionable")
-            return stack(
-                [
-                    found("parameter_origin", self.nonstandard_parameters, "parameter_name"),
-                    found("parameter_duplicate", duplicates, "parameter_name"),
-                ]
-            )
-
         per_audit = self._store_each(
             "findings",
-            lambda: found("coordinates", self.checked_base_points.where("flagged"), None),
-            of_levels,
-            of_views,
-            lambda: found("link", self.checked_links.where("flagged"), "workset"),
-            of_parameters,
-            lambda: found("family", self.element_statuses.where(is_incorrect), "family_key"),
+            lambda: coordinates.problems(self.checked_base_points),
+            lambda: levels.problems(self.checked_levels, self.duplicate_levels),
+            lambda: views.problems(self.checked_views),
+            lambda: links.problems(self.checked_links),
+            lambda: parameters.problems(self.nonstandard_parameters, self.duplicate_parameters),
+            lambda: families.problems(self.element_statuses),
         )
         return stack(per_audit).distinct()

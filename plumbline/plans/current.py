@@ -57,7 +57,7 @@ def export_findings(audit: Audit, table: BucketedTable) -> None:
 
 
 def findings_changes(inputs: Inputs, since: datetime) -> DataFrame:
-    """The findings that are ``new`` or ``resolved`` compared with the files loaded before ``since``.
+    """The findings that are ``new`` or ``resolved`` since the snapshot at ``since``.
 
     Only projects that received a file can differ. Both of their states are audited in one pass.
     """

@@ -63,10 +63,12 @@ class History:
         if unfinished:
             self._publish_scores(unfinished, approve)
 
-    def replace(self, times: Sequence[datetime], audit: Auditor) -> None:
+    def replace(
+        self, times: Sequence[datetime], audit: Auditor, approve: Approval | None = None
+    ) -> None:
         """Store these runs anew, finished or not, and leave all other runs alone."""
         self._publish_totals(times, audit)
-        self._publish_scores(times, approve=None)
+        self._publish_scores(times, approve)
 
     def set_aside(self, times: Sequence[datetime], rejected: DataFrame) -> None:
         """Store the rejected projects of these runs."""
@@ -90,7 +92,7 @@ class History:
         rejecting = self.quarantine.manifest().parts
         for time in times:
             if rejecting[_part_name(time)]:
-                log.warning("Run %s skipped faulty projects; see %s", time, self.quarantine.location)
+                log.warning("Run %s rejected projects; see %s", time, self.quarantine.location)
 
 
 def _part_name(time: datetime) -> str:
@@ -111,16 +113,23 @@ def _draft(table: PublishedTable, rows: DataFrame, time: str, runs: Sequence[dat
 
 
 def run_weekly(
-    inputs: Inputs, run_time: datetime, location: str, approve: Approval | None = None
+    inputs: Inputs,
+    run_time: datetime,
+    location: str,
+    *,
+    approve: Approval | None = None,
+    again: bool = False,
 ) -> DataFrame:
     """Audit all files, add the run to the history at ``location``, and return its scorecard.
 
     Faulty projects go to the quarantine table and don't stop the others. The rows appear all at
     once; a run that was stopped can be started again, and repeating a finished one changes nothing.
     ``approve`` is shown the written rows before anyone else sees them, and may raise to stop.
+    ``again`` discards whatever the run has stored so far, as after correcting the inputs.
     """
     history = History(inputs.spark, location)
-    history.add([run_time], lambda _: Audit.of_all_files(inputs.open(), run_time).totals, approve)
+    store = history.replace if again else history.add
+    store([run_time], lambda _: Audit.of_all_files(inputs.open(), run_time).totals, approve)
     return history.scores(run_time)
 
 

@@ -13,8 +13,7 @@ from plumbline.queries.defaults import audit_of
 
 def view_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's export views, and whether it has exactly one that is uncropped."""
-    audit = audit_of(spark, folder, "views")
-    return repeat_rows(views.findings(audit.export_views, audit.view_verdicts)).select(
+    return repeat_rows(audit_of(spark, folder, "views").checked_views).select(
         "project_id", "section", "file_id", "element_id", "view_name", "crop_flag", "verdict"
     )
 

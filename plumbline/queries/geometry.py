@@ -33,7 +33,7 @@ def coordinate_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coordinate_consensus(spark: SparkSession, folder: str) -> DataFrame:
-    """The base point that most of a project's files share, for when the datum's can't be trusted."""
+    """The base point that most of a project's files share, for when the datum's is unusable."""
     audit = audit_of(spark, folder, "coordinates")
     return datum.coordinate_consensus(audit.base_points, audit.rules).drop("snapshot")
 
@@ -58,8 +58,7 @@ def level_name_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def level_duplicate_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Levels of a working file that share one elevation."""
-    audit = audit_of(spark, folder, "levels")
-    duplicates = levels.duplicate_findings(audit.levels, audit.shared_elevations)
+    duplicates = audit_of(spark, folder, "levels").duplicate_levels
     return repeat_rows(duplicates).select(*_LEVEL, "level_count", "message")
 
 

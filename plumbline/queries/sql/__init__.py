@@ -19,7 +19,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained query for a result, with those that it uses as common table expressions."""
+    """One self-contained query for a result, with those it uses as common table expressions."""
     bodies: dict[str, str] = {}
 
     def include(result: str) -> None:

@@ -1,5 +1,7 @@
 -- uses: file_sections, parameter_registry
-WITH definitions AS (SELECT project_id, d.* FROM parameter_defs d JOIN file_sections USING (file_id)),
+WITH definitions AS (
+    SELECT project_id, d.* FROM parameter_defs d JOIN file_sections USING (file_id)
+),
 settled AS (
     SELECT project_id, parameter_id, min(parameter_name) AS project_wide_name
     FROM definitions LEFT JOIN parameter_registry USING (guid)

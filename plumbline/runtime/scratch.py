@@ -47,7 +47,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate tables of a block when it ends. Its results must be published by then."""
+    """Free a block's intermediate tables when it ends. Its results must be published by then."""
     folder = TemporaryFolder(spark, checkpoint_root(spark), "plumbline")
     outer = _scope_folder.set(folder)
     try:

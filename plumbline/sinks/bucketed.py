@@ -1,4 +1,4 @@
-"""Published tables split into hash buckets, so that a change rewrites only the buckets it touches."""
+"""Published tables in hash buckets, so that a change rewrites only the buckets it touches."""
 
 from __future__ import annotations
 

@@ -130,7 +130,7 @@ class PublishedTable:
         self.draft(rows, F.lit(_WHOLE), self.manifest().parts).publish()
 
     def retired_folders(self) -> list[str]:
-        """Folders of earlier or abandoned writes. While a write is running, its own is listed too."""
+        """Folders of earlier or abandoned writes. A write still running is listed too."""
         live = {folder.split("/")[1] for folder in self.manifest().parts.values() if folder}
         writes = storage.list_names(self.spark, f"{self.location}/data")
         return [f"{self.location}/data/{write}" for write in writes if write not in live]

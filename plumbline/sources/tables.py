@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import schemas
 from plumbline.runtime import storage
+from plumbline.runtime.session import once
 
 # CSV has a header, and a quoted empty field is empty text while a bare one is null. A field that
 # doesn't fit its declared type stops the job instead of turning into null.
@@ -59,8 +60,13 @@ class FolderSource:
         return schemas.conform(stored, table)
 
     def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
-        """The table as a stream of its files: those already there, then those that land later."""
+        """The table as a stream of its files: those already there, then those that land later.
+
+        The stream has the declared schema, against which the files already there are checked.
+        """
         path = self.path(table)
+        if any(name[0] not in "._" for name in storage.list_names(self.spark, path)):
+            self.read(table)
         if storage.is_file(self.spark, path):
             # The file stream only takes a folder or a pattern, so name the one file by a pattern.
             folder, _, name = path.rpartition("/")
@@ -82,11 +88,10 @@ class Database:
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        """A reader of one table or aliased subquery, with timestamps left free of any zone."""
-        defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-        options = {**defaults, **self.options, "url": self.url, "dbtable": table}
-        return spark.read.format("jdbc").options(**options)
+    def read(self, spark: SparkSession, table: str, **partitioning: Any) -> DataFrame:
+        """One table or aliased subquery, split as for ``spark.read.jdbc``. Times get no zone."""
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return spark.read.jdbc(self.url, table, properties=properties, **partitioning)
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,9 @@ class DatabaseSource:
     """Tables in a relational database.
 
     ``table_names`` and ``column_names`` map our names to the database's where they differ. Tables
-    of file content are read over ``connections`` parallel connections, by ranges of file id.
+    of file content are read over ``connections`` parallel connections, by ranges of file id. Where
+    a few files hold much of a table, give it ``predicates`` instead: conditions in the database's
+    SQL, one per connection, of which every row meets exactly one.
     """
 
     spark: SparkSession
@@ -102,23 +109,24 @@ class DatabaseSource:
     table_names: Mapping[str, str] = field(default_factory=dict)
     column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     connections: int = 16
+    predicates: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def read(self, table: str) -> DataFrame:
         """The table under our column names. Filters and column choices reach the database."""
         theirs = self.column_names.get(table, {})
-        reader = self.database.reader(self.spark, self.table_names.get(table, table))
-        if table in schemas.CONTENT_TABLES:
-            lowest, highest = self._file_id_range()
-            reader = reader.options(
-                partitionColumn=theirs.get("file_id", "file_id"),
-                lowerBound=lowest,
-                upperBound=highest,
-                numPartitions=self.connections,
-            )
-        renamed = reader.load().withColumnsRenamed({old: new for new, old in theirs.items()})
+        partitioning = self._partitioning(table, theirs.get("file_id", "file_id"))
+        rows = self.database.read(self.spark, self.table_names.get(table, table), **partitioning)
+        renamed = rows.withColumnsRenamed({old: new for new, old in theirs.items()})
         return schemas.conform(renamed, table)
 
-    def _file_id_range(self) -> tuple[int, int]:
-        files = self.read("model_files")
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        return lowest or 0, highest or 0
+    def _partitioning(self, table: str, file_id: str) -> dict[str, Any]:
+        if table in self.predicates:
+            return {"predicates": list(self.predicates[table])}
+        if table not in schemas.CONTENT_TABLES:
+            return {}
+        return {"column": file_id, "numPartitions": self.connections, **self._file_id_bounds}
+
+    @once
+    def _file_id_bounds(self) -> dict[str, int]:
+        lowest, highest = self.read("model_files").agg(F.min("file_id"), F.max("file_id")).first()
+        return {"lowerBound": lowest or 0, "upperBound": highest or 0}

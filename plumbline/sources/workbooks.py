@@ -27,7 +27,7 @@ _HEADER_ROW_NO = 1
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table lives: its folder, its sheets (none means the first) and each column's header."""
+    """Where a table lives: its folder, its sheets (none means the first) and its headers."""
 
     folder: str
     headers: Mapping[str, str]
@@ -172,7 +172,7 @@ def system_families(workbook_rows: DataFrame) -> DataFrame:
 
 
 def workbook_catalog(workbook_rows: DataFrame) -> DataFrame:
-    """The distinct rows of the catalogue's workbook exports. Unreadable ids and numbers are null."""
+    """The distinct rows of the catalogue's workbook exports. Unreadable integers are null."""
     integers = {
         name: parse_integer(F.col(name), kind)
         for name, kind in schemas.COLUMNS["family_catalog"].items()

@@ -45,4 +45,5 @@ def forbidden_families(element_instances: DataFrame, inputs: Inputs, location: s
     )
     table = f"{location}/table"
     writer = alerts.writeStream.format("parquet").option("path", table)
-    return StreamingJob(writer, location, lambda: inputs.spark.read.schema(alerts.schema).parquet(table))
+    reader = inputs.spark.read.schema(alerts.schema)
+    return StreamingJob(writer, location, lambda: reader.parquet(table))

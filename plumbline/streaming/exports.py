@@ -1,4 +1,4 @@
-"""Jobs on the stream of model files: the weekly audit, feed activity and each model's latest export."""
+"""Jobs on the stream of model files: the weekly audit, feed activity and latest exports."""
 
 from __future__ import annotations
 

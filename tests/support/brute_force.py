@@ -1,4 +1,4 @@
-"""Slow, obvious versions of the results that no single SQL statement gives, and checks of estimates.
+"""Slow, obvious versions of the results that no one SQL statement gives, and checks of estimates.
 
 Each ``check_…`` function takes a query's result and the folder of its input tables.
 """

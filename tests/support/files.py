@@ -19,7 +19,9 @@ def text_row(number: int, *cells: str) -> str:
 def write_workbook(path: Path, sheets: dict[str, str], shared_strings: str = "") -> None:
     """Write sheets of row XML. They are numbered against their tab order, as after a reordering."""
     numbers = dict(zip(sheets, range(len(sheets), 0, -1), strict=True))
-    tabs = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="r{n}"/>' for name, n in numbers.items())
+    tabs = "".join(
+        f'<sheet name="{name}" sheetId="{n}" r:id="r{n}"/>' for name, n in numbers.items()
+    )
     links = "".join(
         f'<Relationship Id="r{n}" Target="{"/xl/" if n % 2 else ""}worksheets/sheet{n}.xml"/>'
         for n in numbers.values()

@@ -175,7 +175,8 @@ def hand_traced() -> Portfolio:
     for project in ((1, "Alpha", "active"), (2, "Beta", "Не выгружать"), (3, "Gamma", None)):
         p.add("projects", *project)
     p.add("projects", 4, "Delta", "active")
-    names = {10: "A_РФ", 11: "A_АР", 12: "A-АИ", 13: "A_КЖ", 14: "misc", 20: "B", 30: "C", 40: "D_ОВ"}
+    names = {10: "A_РФ", 11: "A_АР", 12: "A-АИ", 13: "A_КЖ", 14: "misc"}
+    names |= {20: "B", 30: "C", 40: "D_ОВ"}
     for file_id, name in names.items():
         p.add("model_files", file_id, file_id // 10, f"{name}.rvt", MONDAY, MONDAY)
 
@@ -260,7 +261,8 @@ def unruly(seed: int, projects: int = 30) -> Portfolio:
     file_ids = rng.sample(range(-20, 40 * projects), 8 * projects)
     for project_id in range(projects):
         status = rng.choice(["active"] * 12 + ["", "не выгружать", "Не выгружать", None])
-        p.add("projects", project_id, rng.choice(["North", "South", "O'Hara", "East", None]), status)
+        name = rng.choice(["North", "South", "O'Hara", "East", None])
+        p.add("projects", project_id, name, status)
         faulty = rng.random() < 0.3
         for _ in range(rng.randint(0, 8)):
             _unruly_file(p, rng, project_id, file_ids.pop(), faulty and rng.random() < 0.5)
@@ -286,7 +288,8 @@ def _unruly_standards(p: Portfolio, rng: random.Random) -> None:
         "",
     ):
         p.register(line)
-    parents = [(1, None), (3, None), (3, 1), (4, 3), (5, 4), (6, 7), (7, 6), (8, 8), (9, 99), (5, 6)]
+    parents = [(1, None), (3, None), (3, 1), (4, 3), (5, 4)]
+    parents += [(6, 7), (7, 6), (8, 8), (9, 99), (5, 6)]
     for category_id, parent_id in parents:
         p.add("categories", category_id, "CAT", "Parts", "Model", "Модель", parent_id, 1)
     p.add("categories", LINKS, "LINKS", "Связанные файлы", "Model", "Модель", None, 1)
@@ -310,9 +313,11 @@ def _unruly_standards(p: Portfolio, rng: random.Random) -> None:
     built_in = [[family, section, family, kind, "Note"], ["Wall", "АР", "Stair"], ["", None, "x"]]
     p.sheet("system.xlsx", "system", 1, "List", built_in)
     p.sheet("system.xlsx", "system", 2, "Drafts", [[kind, family, section], ["a", "Stair", "АР"]])
-    scope = [["Проектный элемент", family], *([None, name] for name in ("Door", "Door", "-", "Gone"))]
+    scope = [["Проектный элемент", family]]
+    scope += [[None, name] for name in ("Door", "Door", "-", "Gone")]
+    scope += [["a", "\u00a0"], ["b", "/xa0"], ["c"]]
     for number, name in enumerate(("АР_Семейства", "ТХ_Семейства", "ВК_Семейства"), start=1):
-        p.sheet("scope.xlsx", "scope", number, name, scope + [["a", "\u00a0"], ["b", "/xa0"], ["c"]])
+        p.sheet("scope.xlsx", "scope", number, name, scope)
     headers = list(workbooks.ASSIGNMENTS.headers.values())
     homes = [("North", "A"), ("North", "B"), ("North", "A"), ("South", None), ("O'Hara", "A")]
     assigned = [[name, *["007"] * 7, region] for name, region in [*homes, (None, "B")]]
@@ -329,7 +334,8 @@ def _unruly_file(p: Portfolio, rng: random.Random, project: int, file: int, faul
         return sometimes(usual, *bad, chance=0.12 if faulty else 0)
 
     def file_name() -> str:
-        return f"{pick('AB')}{pick(['_РФ', '_РФ', '_АР', '-АИ', '_КР_АР', '_КЖ', '_КФ', '_AP', '-ВНС'])}"
+        tokens = ["_РФ", "_РФ", "_АР", "-АИ", "_КР_АР", "_КЖ", "_КФ", "_AP", "-ВНС"]
+        return pick("AB") + pick(tokens)
 
     def time() -> object:
         shift = timedelta(days=pick([0, 7, 13, 14, 30, 35, 38]), microseconds=pick([0, 0, -1, 1]))
@@ -366,7 +372,8 @@ def _unruly_file(p: Portfolio, rng: random.Random, project: int, file: int, faul
         for _ in range(fault(sometimes(1, 2), 0)):
             p.add("element_types", file, type_id, "Standard", fault(pick(_FAMILIES), None))
         for _ in range(sometimes(1, 0, 2, chance=0.3)):
-            p.add("file_families", file, type_id, pick([1, 2, 3, 4, 9, None]), pick([1, 2, 3, None]))
+            version = pick([1, 2, 3, 4, 9, None]), pick([1, 2, 3, None])
+            p.add("file_families", file, type_id, *version)
         p.add("type_values", type_id, pick([IN_PLACE, CROP]), file, **stored(pick([0, 0, 1, None])))
         p.add("type_values", type_id, rng.randint(6, 12), file, **stored(pick(anything)))
         if rng.random() < 0.04:

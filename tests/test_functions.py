@@ -40,7 +40,9 @@ def hard_doubles(places: int) -> list[float]:
     digits = [*range(1500), *(rng.randrange(10 ** rng.randint(4, 16)) for _ in range(5000))]
     ties = [float(f"{n}5e-{places + 1}") for n in digits]
     near = [math.nextafter(tie, towards) for tie in ties for towards in (0, math.inf)]
-    short = [float(f"{rng.randrange(10 ** rng.randint(1, 17))}e{rng.randint(-9, 16)}") for _ in ties]
+    short = [
+        float(f"{rng.randrange(10 ** rng.randint(1, 17))}e{rng.randint(-9, 16)}") for _ in ties
+    ]
     bits = [struct.unpack("d", rng.randbytes(8))[0] for _ in range(1000)]
     powers = [base**n for base in (2.0, 10.0) for n in range(-30, 101)]
     positive = [0.0, 2e23, *ties, *near, *short, *bits, *powers]
@@ -57,7 +59,8 @@ def printed(number: float) -> str | None:
 
 def test_numbers_print_with_two_to_seven_places(apply):
     cases = {1.0: "1.00", -2.5: "-2.50", 0.00390625: "0.0039063", -1e-8: "0.00", 1e7: "10000000.00"}
-    assert_maps(apply, numbers.print_number, cases | dict.fromkeys([math.nan, -math.inf, 1e30, None]))
+    unprintable = dict.fromkeys([math.nan, -math.inf, 1e30, None])
+    assert_maps(apply, numbers.print_number, cases | unprintable)
 
 
 def test_printing_rounds_the_shortest_decimal_form(apply):
@@ -78,12 +81,14 @@ def test_integers_round_ties_to_even(apply):
 
 def test_only_plain_decimal_numbers_are_read(apply):
     readable = {" 1.5 ": 1.5, "+.5": 0.5, "5.": 5.0, "-1E3": -1000.0, "007": 7.0}
-    other = ["", ".", "1,5", "3d", "3f", "0x1p3", "NaN", "Infinity", "1e999", "1\n", "١", "1_0", None]
+    other = ["", ".", "1,5", "3d", "3f", "0x1p3", "NaN", "Infinity", "1e999", "1\n", "١", "1_0"]
+    other.append(None)
     assert_maps(apply, numbers.parse_decimal, readable | dict.fromkeys(other))
 
 
 def test_integers_must_be_digits_that_fit(apply):
-    cases = {"07": 7, "-2147483648": -(2**31)} | dict.fromkeys(["2147483648", "+1", " 1", "1.0", "-"])
+    cases = {"07": 7, "-2147483648": -(2**31)}
+    cases |= dict.fromkeys(["2147483648", "+1", " 1", "1.0", "-"])
     assert_maps(apply, lambda cell: numbers.parse_integer(cell, "int"), cases)
 
 

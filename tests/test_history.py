@@ -78,6 +78,19 @@ def test_a_run_stopped_at_every_step_shows_nothing_and_then_resumes(
     assert_rows(history.scores(), stamped(FIRST) + stamped(SECOND))
 
 
+def test_a_run_that_is_not_approved_stays_hidden_and_can_be_redone(spark, inputs, tmp_path):
+    def expect_two_projects(scores) -> None:
+        if scores.select("project_id").distinct().count() < 2:
+            raise ValueError("a project is missing")
+
+    incomplete = inputs.replace(projects=inputs.projects.where("project_id = 4"))
+    with pytest.raises(ValueError, match="a project is missing"):
+        run_weekly(incomplete, FIRST, str(tmp_path), approve=expect_two_projects)
+    assert_rows(History(spark, str(tmp_path)).scores(), [])
+    redone = run_weekly(inputs, FIRST, str(tmp_path), approve=expect_two_projects, again=True)
+    assert_rows(redone, stamped(FIRST))
+
+
 def test_a_mistyped_input_stops_the_run_before_anything_is_written(spark, tmp_path):
     folder = hand_traced().write(tmp_path / "inputs")
     mistyped = spark.read.parquet(f"{folder}/categories.parquet").toPandas().astype({"upload": str})
@@ -101,7 +114,8 @@ def test_backfill_decides_each_week_alone_and_can_replace_one(spark, inputs, sec
 
 def test_rescoring_updates_inserts_and_deletes_and_may_be_repeated(spark, second_week, tmp_path):
     table = current.project_table(spark, str(tmp_path))
-    earlier = second_week.replace(model_files=second_week.model_files.where("file_id not in (15, 41)"))
+    first_files = second_week.model_files.where("file_id not in (15, 41)")
+    earlier = second_week.replace(model_files=first_files)
     current.score_all(earlier, FIRST, table)
     expected = stamped(FIRST, [QUIET]) + stamped(SECOND, [TRACED_SCORES[-1], NEW_SECTION])
     for _ in range(2):
@@ -112,7 +126,8 @@ def test_rescoring_updates_inserts_and_deletes_and_may_be_repeated(spark, second
 def test_exported_findings_are_read_per_project_and_vanish_when_gone(spark, inputs, tmp_path):
     table = current.project_table(spark, str(tmp_path), buckets=64)
     current.export_findings(Audit.of_all_files(inputs, FIRST), table)
-    of_delta = [(4, "ОВ", 40, "level_name", 4, "L1"), (4, "ОВ", 40, "level_name", 5, "АР_+3.048_L2")]
+    unknown_levels = [(4, "L1"), (5, "АР_+3.048_L2")]
+    of_delta = [(4, "ОВ", 40, "level_name", *level) for level in unknown_levels]
     assert_rows(table.read_one(4), of_delta)
     assert len(table.read_one(4).inputFiles()) < len(table.read().inputFiles())
 

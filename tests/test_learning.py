@@ -34,8 +34,10 @@ def trades(tmp_path_factory) -> str:
         p.add("parameter_defs", file_id, LENGTH, "Length", 0, "0")
         for element_id in range(6):
             category = TRADES[trade][element_id % 2]
-            p.element(file_id, element_id, f"{family} {category}/{rng.randrange(2)}", None, category)
-            p.values(file_id, element_id, {LENGTH: rng.choice([1.0, 2.0]) * scale ** (element_id < 2)})
+            family_name = f"{family} {category}/{rng.randrange(2)}"
+            p.element(file_id, element_id, family_name, None, category)
+            length = rng.choice([1.0, 2.0]) * (scale if element_id < 2 else 1)
+            p.values(file_id, element_id, {LENGTH: length})
 
     for file_id in range(120):
         trade = list(TRADES)[file_id % 3]
@@ -51,7 +53,8 @@ def test_sections_are_learnt_from_content_and_the_model_is_kept(spark, trades, t
     predictions = statistics.section_prediction(spark, trades, str(tmp_path))
     assert json.loads((tmp_path / "accuracy.json").read_text()) == {"test_files": 24, "accuracy": 1}
     planted = predictions.where(f"file_id in ({MISFILED}, {UNNAMED})")
-    assert_rows(planted.select("split", "predicted_section"), [("train", "ОВ"), ("unlabelled", "КР")])
+    expected = [("train", "ОВ"), ("unlabelled", "КР")]
+    assert_rows(planted.select("split", "predicted_section"), expected)
 
     audit = audit_of(spark, trades)
     features = sections.file_features(audit.named_types, audit.rules).repartition(5)

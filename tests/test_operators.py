@@ -41,7 +41,9 @@ def test_the_nearest_point_is_found_across_ranges(spark):
 
     def positions(count: int, groups: int) -> list[tuple[int, int]]:
         steps = (1, 2**15, 2**16, 10**16)
-        return [(rng.randrange(groups), rng.randint(-9, 9) * rng.choice(steps)) for _ in range(count)]
+        return [
+            (rng.randrange(groups), rng.randint(-9, 9) * rng.choice(steps)) for _ in range(count)
+        ]
 
     def closest(group: int, at: int) -> int | None:
         candidates = (point for its_group, point in points if its_group == group)
@@ -83,7 +85,8 @@ def test_roots_are_reached_from_any_depth(spark):
 
 
 def test_ancestors_survive_cycles_and_several_parents(spark):
-    edges = [(node, node + 1) for node in range(20)] + [(20, 18), (3, 30), (30, 10), (40, 40), (0, 1)]
+    edges = [(node, node + 1) for node in range(20)]
+    edges += [(20, 18), (3, 30), (30, 10), (40, 40), (0, 1)]
     expected = {(node, up) for node, parent in edges for up in distances_from(parent, edges)}
     assert_rows(graphs.ancestors(spark.createDataFrame(edges, "node int, parent int")), expected)
 
@@ -96,7 +99,7 @@ def test_components_of_a_shuffled_chain_a_hub_and_random_edges(spark):
     both_ways = edges + [(b, a) for a, b in edges]
     lowest = {node: min(distances_from(node, both_ways)) for node in {a for a, _ in both_ways}}
     found = graphs.connected_components(spark.createDataFrame(edges, "node bigint, other bigint"))
-    assert_rows(found, [(node, component) for node, component in lowest.items() if node != component])
+    assert_rows(found, [(node, first) for node, first in lowest.items() if node != first])
 
 
 @pytest.mark.parametrize("edges_per_task", [1000, 30], ids=["in tasks", "large groups by layers"])
@@ -112,7 +115,8 @@ def test_hops_to_the_smallest_nearest_goal(spark, monkeypatch, edges_per_task):
     expected = []
     for name, edges in groups.items():
         for node in {node for node, _ in edges}:
-            reached = [(hops, to) for to, hops in distances_from(node, edges).items() if to in goals]
+            distances = distances_from(node, edges)
+            reached = [(distances[goal], goal) for goal in goals if goal in distances]
             expected += [(name, node, *min(reached))] if reached else []
     rows = [(name, node, to, to in goals) for name, edges in groups.items() for node, to in edges]
     frame = spark.createDataFrame(rows, "key string, node bigint, target bigint, is_goal boolean")

@@ -56,7 +56,7 @@ def stage_plans(monkeypatch) -> list[str]:
     return plans
 
 
-def test_the_scorecard_needs_no_broadcast_window_or_python(nothing_fits, unruly_folder, stage_plans):
+def test_scores_need_no_broadcast_window_or_python(nothing_fits, unruly_folder, stage_plans):
     scores = Audit.of_all_files(Inputs.from_folder(nothing_fits, unruly_folder), RUN_TIME).scorecard
     assert_table(scores, by_sql("weekly_scorecard", unruly_folder))
     unwanted = "Broadcast|Cartesian|Window|Python|Arrow|SinglePartition|collect_"
@@ -68,7 +68,8 @@ def test_the_values_are_read_once_in_full_and_once_for_their_ids(spark, traced_f
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     reports.scorecard_trend(session, traced_folder)
     lines = "".join(stage_plans).splitlines()
-    ids_only, in_full = sorted((line for line in lines if "instance_values.parquet" in line), key=len)
+    scans = [line for line in lines if "instance_values.parquet" in line]
+    ids_only, in_full = sorted(scans, key=len)
     assert "ReadSchema: struct<parameter_id:bigint,file_id:bigint>" in ids_only
     assert re.search(r"PushedFilters: \[Or\(.*In\(parameter_id.*In\(value_str", in_full)
 
@@ -84,7 +85,8 @@ def test_the_ways_around_every_size_limit_give_the_same_rows(nothing_fits, unrul
 
 
 def test_counting_usage_reads_no_values(spark, traced_folder):
-    assert "value_str" not in plan_of(values.usage_per_file(Inputs.from_folder(spark, traced_folder)))
+    usage = values.usage_per_file(Inputs.from_folder(spark, traced_folder))
+    assert "value_str" not in plan_of(usage)
 
 
 def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(nothing_fits):
@@ -92,7 +94,8 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(nothing_fits):
         nothing_fits.conf.set(f"spark.sql.adaptive.{setting}", "16k")
     nothing_fits.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     nothing_fits.conf.set("spark.sql.shuffle.partitions", "32")
-    rows = nothing_fits.range(0, 90_000, 1, 16).selectExpr("id", "if(id % 3 = 0, 0, id % 997) as key")
+    rows = nothing_fits.range(0, 90_000, 1, 16)
+    rows = rows.withColumn("key", F.expr("if(id % 3 = 0, 0, id % 997)"))
     counted = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
     per_task = counted.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
     assert per_task.sum() == 90_000 and per_task.max() < 9_000

@@ -90,7 +90,8 @@ class Case:
 
 def set_value(file_id: int, element_id: int, parameter_id: int, value: object) -> Callable:
     def change(p: Portfolio) -> None:
-        p.remove("instance_values", file_id=file_id, element_id=element_id, parameter_id=parameter_id)
+        key = {"file_id": file_id, "element_id": element_id, "parameter_id": parameter_id}
+        p.remove("instance_values", **key)
         p.values(file_id, element_id, {parameter_id: value})
 
     return change
@@ -200,7 +201,7 @@ def all_rejections(all_cases) -> list[tuple]:
 
 def moved_scores(moves: dict[tuple[str, str], float]) -> list[tuple]:
     return [
-        (project, section, *(moves.get((section, m), s) for m, s in zip(METRICS, scores, strict=True)))
+        (project, section, *map(moves.get, [(section, metric) for metric in METRICS], scores))
         for project, section, *scores in TRACED_SCORES
     ]
 

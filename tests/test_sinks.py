@@ -75,16 +75,16 @@ def database(spark):
 def test_appending_skips_delivered_keys_and_rows_doubled_by_a_retry(spark, rows, database):
     assert append_once(rows((1, "АР", 0), (1, "АР", 0)), database, "results", ["id", "name"]) == 1
     assert append_once(rows((1, "АР", 9), (1, "КР", 2)), database, "results", ["id", "name"]) == 1
-    assert_rows(database.reader(spark, "results").load(), [(1, "АР", 0), (1, "КР", 2)])
+    assert_rows(database.read(spark, "results"), [(1, "АР", 0), (1, "КР", 2)])
 
 
 def test_a_failed_append_is_raised_and_leaves_nothing_behind(spark, rows, database):
     one_refused = rows(*((number, "x", 50 - number) for number in range(52)))
     with pytest.raises(Py4JJavaError, match="check constraint"):
         append_once(one_refused, database, "results", ["id"])
-    assert_rows(database.reader(spark, "results").load(), [])
+    assert_rows(database.read(spark, "results"), [])
     tables = "(SELECT CAST(tablename AS VARCHAR(128)) AS t, tabletype FROM sys.systables) listed"
-    listed = database.reader(spark, tables).load().collect()
+    listed = database.read(spark, tables).collect()
     assert [name for name, kind in listed if kind == "T"] == ["RESULTS"]
 
 
@@ -97,6 +97,6 @@ def test_times_and_fractions_come_back_as_sent(spark, database):
     sent = [(datetime(2024, 3, 10, 2, 30), "Прочее", 0.07)]
     frame = spark.createDataFrame(sent, "datetime timestamp_ntz, section string, share double")
     append_once(frame, database, "history", ["datetime", "section"])
-    stored = database.reader(spark, "history").load()
+    stored = database.read(spark, "history")
     assert stored.dtypes == frame.dtypes
     assert_rows(stored, sent)

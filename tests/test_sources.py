@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PythonException
 
-from plumbline import DatabaseSource, FolderSource, Inputs, SchemaError, schemas
+from plumbline import Database, DatabaseSource, FolderSource, Inputs, SchemaError, schemas
 from plumbline.plans import extract, integrity
 from plumbline.plans.standards import import_workbooks
 from plumbline.sinks.database import embedded_database
@@ -47,10 +47,26 @@ def test_other_file_formats_give_the_same_table(spark, unruly_folder, tmp_path,
         assert_rows(source.read(table), rows_of(original))
 
 
-def test_a_csv_file_that_lacks_a_column_is_refused_on_opening(spark, tmp_path):
+@pytest.mark.parametrize("way", ["read", "stream"])
+def test_a_csv_file_that_lacks_a_column_is_refused_on_opening(spark, tmp_path, way):
     (tmp_path / "projects.csv").write_text("status,project_id\nactive,1\n")
     with pytest.raises(SchemaError, match="project_name is missing"):
-        FolderSource(spark, str(tmp_path), "csv").read("projects")
+        getattr(FolderSource(spark, str(tmp_path), "csv"), way)("projects")
+
+
+@pytest.mark.parametrize(
+    ("name", "reader", "table"),
+    [
+        ("parameter_registry", registry.registered_parameters, "registry_lines"),
+        ("system_families", workbooks.system_families, "workbook_rows"),
+        ("workbook_catalog", workbooks.workbook_catalog, "workbook_rows"),
+        ("project_assignments", workbooks.project_assignments, "workbook_rows"),
+        ("section_family_lists", workbooks.section_family_lists, "workbook_rows"),
+    ],
+)
+def test_standards_given_as_tables(spark, sample_folder, unruly_folder, name, reader, table):
+    for folder in (sample_folder, unruly_folder):
+        assert_table(reader(FolderSource(spark, folder).read(table)), by_sql(name, folder))
 
 
 @pytest.mark.parametrize("ending", ["\r\n", "\n"])
@@ -94,7 +110,8 @@ def test_cells_are_unpacked_however_they_are_stored(spark, tmp_path):
         '<c r="B3" t="s"><v>0</v></c><c r="C3" t="s"><v>1</v></c><c r="D3" s="1"/>'
         '<c r="E3" t="str"><f>A1</f><v>result</v></c><c r="AA3"><v>42</v></c>'
     )
-    write_workbook(tmp_path / "a b.xlsx", {"Лист": f'<row r="3">{cells}</row>', "Empty": ""}, shared)
+    sheets = {"Лист": f'<row r="3">{cells}</row>', "Empty": ""}
+    write_workbook(tmp_path / "a b.xlsx", sheets, shared)
     (tmp_path / "~$a b.xlsx").write_text("lock file of an open workbook")
     (tmp_path / "notes.txt").write_text("not a workbook")
     row = [None, "Стена", "rich text\r_x0041_", None, "result", *[None] * 21, "42"]
@@ -146,12 +163,14 @@ def test_a_database_with_its_own_names_is_staged_unchanged(spark, traced_folder,
         rows.coalesce(1).write.jdbc(database.url, f"export_{table}")
     source = DatabaseSource(
         spark,
-        type(database)(database.url, {"pushDownPredicate": "false"}),
+        Database(database.url, {"pushDownPredicate": "false"}),
         table_names={table: f"export_{table}" for table in schemas.RELATIONAL_TABLES},
         column_names=dict.fromkeys(schemas.RELATIONAL_TABLES, {"file_id": "ModelKey"}),
         connections=4,
+        predicates={"instance_values": [f'MOD("element_id", 3) = {rest}' for rest in range(3)]},
     )
-    assert source.read("instance_values").rdd.getNumPartitions() == 4
+    assert source.read("type_values").rdd.getNumPartitions() == 4
+    assert source.read("instance_values").rdd.getNumPartitions() == 3
     inputs = Inputs(source)
     staged = extract.extract(inputs, str(tmp_path))
     assert_rows(extract.reconcile(inputs, staged), rows_of(by_sql("source_extract", traced_folder)))

@@ -55,7 +55,7 @@ def crash_after_publishing(job: StreamingJob, monkeypatch, table: str = "") -> N
 
 
 @pytest.mark.parametrize("feed", [name for name in FEEDS if name != "snapshots"])
-def test_order_batches_and_restarts_do_not_matter(spark, unruly_folder, tmp_path, monkeypatch, feed):
+def test_order_batches_and_restarts_dont_matter(spark, unruly_folder, tmp_path, monkeypatch, feed):
     landing = Landing(spark, feed, unruly_folder, tmp_path)
     random.Random(0).shuffle(landing.all_rows)
     pieces = [landing.all_rows[start::3] for start in range(3)]
@@ -78,9 +78,10 @@ def test_a_job_can_be_read_before_anything_has_landed(spark, traced_folder, tmp_
 
 def test_a_verdict_follows_the_values_as_they_arrive(spark, traced_folder, tmp_path):
     landing, traced = Landing(spark, "view-verdicts", traced_folder, tmp_path), hand_traced()
-    name, flag = (traced.find("instance_values", file_id=11, parameter_id=p) for p in (VIEW_NAME, CROP))
+    name = traced.find("instance_values", file_id=11, parameter_id=VIEW_NAME)
+    flag = traced.find("instance_values", file_id=11, parameter_id=CROP)
     job = landing.job()
-    for rows, expected in ((flag, (0, "missing")), (name, (1, "cropped")), (name, (2, "duplicate"))):
+    for rows, *expected in ((flag, 0, "missing"), (name, 1, "cropped"), (name, 2, "duplicate")):
         landing.land(rows)
         query = job.follow("1 second")
         query.processAllAvailable()
@@ -88,7 +89,7 @@ def test_a_verdict_follows_the_values_as_they_arrive(spark, traced_folder, tmp_p
         assert_rows(job.read().where("file_id = 11").select("view_rows", "verdict"), [expected])
 
 
-def test_each_week_is_scored_once_however_the_weeks_land(spark, unruly_folder, tmp_path, monkeypatch):
+def test_each_week_is_scored_once_however_weeks_land(spark, unruly_folder, tmp_path, monkeypatch):
     landing = Landing(spark, "snapshots", unruly_folder, tmp_path)
     by_week = defaultdict(list)
     for row in landing.all_rows:
