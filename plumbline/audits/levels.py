@@ -63,7 +63,8 @@ def states_height(rules: Rules) -> Column:
 
 
 def _named_mm() -> Column:
-    return _millimetres(F.split_part("level_name", F.lit("_"), F.lit(2)), _MM_PER_METRE)
+    second_piece = F.substring_index(F.substring_index("level_name", "_", 2), "_", -1)
+    return _millimetres(second_piece, _MM_PER_METRE)
 
 
 def with_height_verdicts(named: DataFrame, rules: Rules) -> DataFrame:

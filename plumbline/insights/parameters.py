@@ -64,15 +64,13 @@ def name_conflicts(definitions: DataFrame, parameter_names: DataFrame) -> DataFr
 
 def fill_rates(inputs: Inputs, named_elements: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per section and registered parameter, the share of scored elements that have a value."""
-    rules = inputs.rules
     scored = named_elements.where("is_scorable").select(*FILE, "element_id").distinct()
     scored = materialize(scored, "scored-elements")
-    may_be_shared = F.col("parameter_id") > rules.last_built_in_parameter_id
     filled = (
-        values.selected_values(inputs, may_be_shared & values.is_filled(rules))
+        values.filled_custom_values(inputs)
         .select(*_ELEMENT_PARAMETER)
-        .distinct()
         .join(scored, ELEMENT)
+        .distinct()
         .groupBy(*SECTION, "parameter_id")
         .agg(F.count("*").alias("filled_count"))
     )

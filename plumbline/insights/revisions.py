@@ -43,6 +43,7 @@ def export_changes(inputs: Inputs, files: DataFrame) -> DataFrame:
     exports = models.selectExpr(
         "latest_file_id", "explode(array(latest_file_id, previous_file_id)) as file_id"
     )
+    inputs = inputs.narrowed_to(exports)
     fingerprints = (
         stack(_row_hashes(getattr(inputs, table), table) for table in _COMPARED_TABLES)
         .groupBy("file_id", "element_id")

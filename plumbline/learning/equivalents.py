@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.audits.parameters import NONE, NONSTANDARD_ORIGINS
-from plumbline.operators.joins import lookup, stack
+from plumbline.operators.joins import COPIES, lookup, stack
 from plumbline.runtime.scratch import materialize
 
 WEIGHTS = {"name_similarity": 0.5, "value_overlap": 0.35, "format_similarity": 0.15}
@@ -30,6 +30,7 @@ _REGISTERED = ["registered_name", "registered_guid"]
 def propose(dictionary: DataFrame, registry: DataFrame, named_values: DataFrame) -> DataFrame:
     """One row per project or foreign parameter, with its best match; nulls if none is good enough.
 
+    ``named_values`` are the `operators.values.filled_custom_values` with their dictionary entries.
     A registered parameter of exactly the same name always wins, and otherwise the highest score.
     """
     unregistered = dictionary.where(F.col("origin").isin(*NONSTANDARD_ORIGINS)).select(
@@ -88,13 +89,13 @@ def _value_shares(named_values: DataFrame) -> DataFrame:
     is_registered = F.col("origin") == "registered_shared"
     owner = ["is_registered", "owner"]
     counted = (
-        named_values.where((F.col("origin") != "system") & (F.trim("value") != ""))
+        named_values.where(F.col("origin").isNotNull())
         .groupBy(
             is_registered.alias("is_registered"),
             F.when(is_registered, F.col("guid")).otherwise(F.col("parameter_name")).alias("owner"),
             "value",
         )
-        .count()
+        .agg(F.sum(COPIES).alias("count"))
     )
     counted = materialize(counted, "value-counts")
     totals = counted.groupBy(*owner).agg(F.sum("count").alias("total"))

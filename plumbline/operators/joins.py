@@ -7,7 +7,7 @@ multiply it, metrics sum it, and only row-level reports turn it back into rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def row_counts(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
+    """A table of row counts: one row per name, under ``label``, and one column per keyword."""
+    counted = (
+        rows.agg(F.lit(name).alias(label), F.count("*").alias(column))
+        for column, frames in columns.items()
+        for name, rows in frames.items()
+    )
+    return stack(counted).groupBy(label).agg(*(F.sum(column).alias(column) for column in columns))
+
+
 def tally(rows: DataFrame) -> DataFrame:
     """Merge equal rows into one that carries their total ``copies``."""
     total = F.sum(COPIES) if COPIES in rows.columns else F.count("*")

@@ -64,6 +64,12 @@ def selected_values(inputs: Inputs, wanted: Column) -> DataFrame:
     return _with_inherited(own, of_types, inputs.element_instances)
 
 
+def filled_custom_values(inputs: Inputs) -> DataFrame:
+    """The `selected_values` that aren't blank, of the parameters that aren't built in."""
+    is_custom = F.col("parameter_id") > inputs.rules.last_built_in_parameter_id
+    return selected_values(inputs, is_custom & is_filled(inputs.rules))
+
+
 def _with_inherited(own: DataFrame, of_types: DataFrame, element_instances: DataFrame) -> DataFrame:
     heirs = typed(element_instances).select(*TYPE, "element_id")
     inherited = heirs.join(of_types, TYPE).drop("type_id").withColumn("inherited", F.lit(True))

@@ -7,9 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from plumbline import schemas
 from plumbline.audits import (
     coordinates,
     families,
@@ -67,20 +65,9 @@ class Audit:
 
     @classmethod
     def of_some_files(cls, inputs: Inputs, files: DataFrame) -> Audit:
-        """Audit part of the portfolio.
-
-        If the files' ids can be broadcast, all other content is dropped right at the scans. If
-        not, it falls away at the first join with the files, as in any audit.
-        """
+        """Audit part of the portfolio, doing as little as possible on the other files' content."""
         audit = cls(inputs, files)
-        ids = audit.files.select("file_id")
-        if fits_broadcast(ids):
-            audit.inputs = inputs.replace(
-                **{
-                    table: getattr(inputs, table).join(F.broadcast(ids), "file_id", "left_semi")
-                    for table in schemas.CONTENT_TABLES
-                }
-            )
+        audit.inputs = inputs.narrowed_to(audit.files)
         return audit
 
     @once

@@ -5,12 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline import schemas
 from plumbline.operators import elements
 from plumbline.operators.files import active_projects, of_active_projects
-from plumbline.operators.joins import stack
+from plumbline.operators.joins import row_counts
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Manifest, new_folder
 from plumbline.sources.inputs import Inputs
@@ -65,17 +64,8 @@ def extract(inputs: Inputs, location: str) -> StagingArea:
 def reconcile(inputs: Inputs, staged: StagingArea) -> DataFrame:
     """Per table, the rows in the source (``rows_read``) and in the staged copy (``rows_kept``)."""
     tables = schemas.RELATIONAL_TABLES
-    names = inputs.spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    rows = [
-        frame.select(F.lit(table).alias("table_name"), F.lit(is_staged).alias("is_staged"))
-        for table in tables
-        for frame, is_staged in ((getattr(inputs, table), False), (staged.read(table), True))
-    ]
-    return (
-        stack([names, *rows])
-        .groupBy("table_name")
-        .agg(
-            F.count_if(~F.col("is_staged")).alias("rows_read"),
-            F.count_if("is_staged").alias("rows_kept"),
-        )
+    return row_counts(
+        "table_name",
+        rows_read={table: getattr(inputs, table) for table in tables},
+        rows_kept={table: staged.read(table) for table in tables},
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline import schemas
 from plumbline.keys import ELEMENT, FILE_PARAMETER, LOCAL_FAMILY, TYPE
 from plumbline.operators import elements
-from plumbline.operators.joins import lookup, stack
+from plumbline.operators.joins import lookup, row_counts
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Manifest, new_folder
 from plumbline.sources.inputs import Inputs
@@ -63,23 +63,10 @@ def check_source(inputs: Inputs, location: str) -> DataFrame:
 
     side_by_side(spark, *(partial(store, name) for name in CHECKS))
     previous.supersede(spark, location, parts)
-
-    names = spark.range(1).select(F.explode(F.lit(list(CHECKS))).alias("check_name"))
-    rows = [
-        frame.select(F.lit(name).alias("check_name"), F.lit(failed).alias("failed"))
-        for name, check in CHECKS.items()
-        for frame, failed in (
-            (getattr(inputs, check.table), False),
-            (read_failures(spark, location, name), True),
-        )
-    ]
-    return (
-        stack([names, *rows])
-        .groupBy("check_name")
-        .agg(
-            F.count_if(~F.col("failed")).alias("rows_checked"),
-            F.count_if("failed").alias("rows_failed"),
-        )
+    return row_counts(
+        "check_name",
+        rows_checked={name: getattr(inputs, check.table) for name, check in CHECKS.items()},
+        rows_failed={name: read_failures(spark, location, name) for name in CHECKS},
     )
 
 

@@ -69,7 +69,7 @@ def _sheet_rows(
     for row in _elements(archive, member, "row"):
         row_no = int(row.get("r", row_no + 1))
         cells: Cells = []
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall(_sibling_tag(row, "c")):
             cells += [None] * (_column_no(cell.get("r", "")) - 1 - len(cells))
             cells.append(_cell_text(cell, shared) or None)
         yield row_no, cells
@@ -93,15 +93,21 @@ def _column_no(address: str) -> int:
     return number
 
 
+def _sibling_tag(element: Element, name: str) -> str:
+    """A tag in the element's namespace, which differs between editions of the format."""
+    return element.tag[: element.tag.rfind("}") + 1] + name
+
+
 def _cell_text(cell: Element, shared: list[str]) -> str | None:
-    inline = cell.find("{*}is")
-    if inline is not None:
-        return _text(inline)
-    stored = cell.findtext("{*}v")
-    return shared[int(stored)] if stored and cell.get("t") == "s" else stored
+    kind = cell.get("t")
+    if kind == "inlineStr":
+        return "".join(map(_text, cell))
+    stored = cell.findtext(_sibling_tag(cell, "v"))
+    return shared[int(stored)] if stored and kind == "s" else stored
 
 
 def _text(item: Element) -> str:
     """Plain or rich text, without phonetic guides and with ``_x000D_``-style escapes undone."""
-    pieces = (piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.iterfind(path))
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(pieces))
+    text_tag, runs = _sibling_tag(item, "t"), item.findall(_sibling_tag(item, "r"))
+    text = "".join([run.findtext(text_tag, "") for run in (item, *runs)])
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
