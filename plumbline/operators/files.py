@@ -17,7 +17,7 @@ def active_projects(projects: DataFrame, rules: Rules) -> DataFrame:
 
 
 def of_active_projects(rows: DataFrame, projects: DataFrame, rules: Rules) -> DataFrame:
-    """The rows, batch or streaming, whose ``project_id`` is an active project's."""
+    """The rows whose ``project_id`` is an active project's."""
     return rows.join(active_projects(projects, rules), "project_id", "left_semi")
 
 
@@ -39,7 +39,7 @@ def is_datum(rules: Rules) -> Column:
 
 
 def audited_files(projects: DataFrame, model_files: DataFrame, rules: Rules) -> DataFrame:
-    """The files of active projects, batch or streaming, with their ``section``."""
+    """The files of active projects, with their ``section``."""
     return of_active_projects(model_files, projects, rules).withColumn(
         "section", section_of(F.col("file_name"), rules)
     )

@@ -22,7 +22,7 @@ _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
 def fits_broadcast(narrow_rows: DataFrame) -> bool:
-    """Whether a stored frame of a few ids per row is small enough to send to every executor."""
+    """Whether a stored frame of a few short columns is small enough to send to every executor."""
     return narrow_rows.count() <= MAX_BROADCAST_ROWS
 
 

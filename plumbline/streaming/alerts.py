@@ -12,6 +12,7 @@ from plumbline.operators.joins import join_nulls_equal, lookup
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.inputs import Inputs
 from plumbline.streaming.job import StreamingJob
+from plumbline.streaming.salting import SALT, join_static, with_salt
 
 
 def forbidden_families(element_instances: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
@@ -19,7 +20,8 @@ def forbidden_families(element_instances: DataFrame, inputs: Inputs, location: s
 
     The static tables are cut down beforehand to the types that bear a forbidden version's name and
     to their files' families, so micro-batches join against little. The stream's state remembers the
-    alerts raised, and Spark's file sink appends each exactly once.
+    alerts raised, first per salt so that no task gets all of one version's elements, and Spark's
+    file sink appends each exactly once.
     """
     rules = inputs.rules
     forbidden = inputs.family_catalog.where(F.col("status") == rules.forbidden_status)
@@ -32,15 +34,16 @@ def forbidden_families(element_instances: DataFrame, inputs: Inputs, location: s
     suspect_types = materialize(suspect_types.distinct(), "suspect-types")
     suspect_files = suspect_types.select("file_id").distinct()
     versions = lookup(inputs.file_families, suspect_files, ["file_id"], "inner").distinct()
+    versions = materialize(versions, "suspect-versions")
 
-    described = (
-        elements.typed(element_instances)
-        .join(suspect_types, TYPE)
-        .join(materialize(versions, "suspect-versions"), LOCAL_FAMILY, "left")
-    )
+    placed = with_salt(elements.typed(element_instances), "element_id")
+    named = join_static(placed, suspect_types, TYPE, "inner")
+    described = join_static(named, versions, LOCAL_FAMILY, "left")
     alerts = (
         join_nulls_equal(described, forbidden, NAMED_VERSION, "left_semi")
-        .select("project_id", "section", "file_id", *NAMED_VERSION)
+        .select("project_id", "section", "file_id", *NAMED_VERSION, SALT)
+        .dropDuplicates()
+        .drop(SALT)
         .dropDuplicates()
     )
     table = f"{location}/table"

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.weeks import week_start
 from plumbline.operators import snapshots
-from plumbline.operators.files import audited_files, of_active_projects
+from plumbline.operators.files import active_projects, section_of
 from plumbline.plans.history import History, snapshot_totals
 from plumbline.sinks.bucketed import BucketedTable
 from plumbline.sinks.published import PublishedTable
 from plumbline.sources.inputs import Inputs
 from plumbline.streaming.job import StreamingJob, detach, for_each_batch
+from plumbline.streaming.salting import join_static, with_salt
 
 
 def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
@@ -41,7 +42,8 @@ def export_activity(model_files: DataFrame, inputs: Inputs, location: str) -> St
     """Count the files that each section exported per week, and those loaded in a later week."""
     exported = week_start(F.col("exported_at"))
     weeks = (
-        audited_files(inputs.projects, model_files, inputs.rules)
+        _of_active_projects(model_files, inputs)
+        .withColumn("section", section_of(F.col("file_name"), inputs.rules))
         .groupBy(exported.alias("week_start"), "section")
         .agg(
             F.count("*").alias("file_count"),
@@ -56,7 +58,7 @@ def latest_exports(model_files: DataFrame, inputs: Inputs, location: str) -> Str
     """Keep each model's latest export. An older one that arrives late never replaces it."""
     latest = F.max(F.struct("exported_at", "file_id"))
     models = (
-        of_active_projects(model_files, inputs.projects, inputs.rules)
+        _of_active_projects(model_files, inputs)
         .where(F.col("file_name").isNotNull())
         .groupBy("project_id", "file_name")
         .agg(
@@ -68,6 +70,11 @@ def latest_exports(model_files: DataFrame, inputs: Inputs, location: str) -> Str
     return _upserting(models, ["project_id", "file_name"], inputs, location)
 
 
+def _of_active_projects(model_files: DataFrame, inputs: Inputs) -> DataFrame:
+    active = active_projects(inputs.projects, inputs.rules).select("project_id")
+    return join_static(with_salt(model_files, "file_id"), active, ["project_id"], "left_semi")
+
+
 def _upserting(groups: DataFrame, key: list[str], inputs: Inputs, location: str) -> StreamingJob:
     """Mirror a streaming aggregation's changed groups in a table. A replay writes the same rows."""
     table = BucketedTable(inputs.spark, f"{location}/table", by=key[0])

@@ -1,0 +1,26 @@
+"""Spreading hot keys by hand: stateful streams run without the adaptive execution that does it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.operators.joins import fits_broadcast
+
+SALT = "salt"
+SALTS = 32
+
+
+def with_salt(stream: DataFrame, spread_by: str) -> DataFrame:
+    """Add a `SALT` column. It comes from an id, not from chance, so a retried task repeats it."""
+    return stream.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(SALTS)))
+
+
+def join_static(salted: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join a salted stream to a table: broadcast if it is small, else copied once per salt."""
+    if fits_broadcast(table):
+        return salted.join(F.broadcast(table), list(on), how)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    return salted.join(table.withColumn(SALT, every_salt).hint("merge"), [*on, SALT], how)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from plumbline import Audit, Inputs
 from plumbline.operators import evidence, joins, values
 from plumbline.plans import audit as audit_plan
-from plumbline.plans import current
 from plumbline.queries import exports, reports, streams
 from plumbline.runtime import scratch
 from plumbline.runtime.session import side_by_side, tune
@@ -74,13 +73,22 @@ def test_the_values_are_read_once_in_full_and_once_for_their_ids(spark, traced_f
     assert re.search(r"PushedFilters: \[Or\(.*In\(parameter_id.*In\(value_str", in_full)
 
 
-def test_the_ways_around_every_size_limit_give_the_same_rows(nothing_fits, unruly_folder):
-    named = exports.named_values(nothing_fits, unruly_folder)
-    assert_table(named, by_sql("named_values", unruly_folder))
-    verdicts = streams.stream_view_verdicts(nothing_fits, unruly_folder)
-    assert_table(verdicts, by_sql("stream_view_verdicts", unruly_folder))
-    inputs = Inputs.from_folder(nothing_fits, unruly_folder)
-    changes = current.findings_changes(inputs, since=datetime(2024, 3, 18))
+@pytest.mark.parametrize(
+    "query",
+    [
+        exports.named_values,
+        exports.export_changes,
+        streams.stream_view_verdicts,
+        streams.stream_export_activity,
+        streams.stream_forbidden_families,
+    ],
+)
+def test_the_way_around_a_size_limit_gives_the_same_rows(nothing_fits, unruly_folder, query):
+    assert_table(query(nothing_fits, unruly_folder), by_sql(query.__name__, unruly_folder))
+
+
+def test_changed_projects_may_be_too_many_to_broadcast(nothing_fits, unruly_folder):
+    changes = reports.findings_changes(nothing_fits, unruly_folder)
     brute_force.check_findings_changes(changes, unruly_folder)
 
 
