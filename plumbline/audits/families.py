@@ -17,7 +17,6 @@ from plumbline.operators.joins import (
     join_nulls_equal,
     lookup,
     stack,
-    tally,
 )
 from plumbline.rules import Rules
 
@@ -100,7 +99,7 @@ def with_status(
     match missing ids. The rows must have their `FLAG_COUNTS` and cover whole projects.
     """
     records = catalog.select(*NAMED_VERSION, "version_number", "status").distinct()
-    exact = tally(records.select(*NAMED_VERSION, F.col("status").alias("catalog_status")))
+    exact = records.selectExpr(*NAMED_VERSION, "status as catalog_status", f"1 as {COPIES}")
     known_ids = (
         catalog.where(F.col("family_name").isNotNull())
         .select(*VERSION, F.lit(True).alias("known_ids"))

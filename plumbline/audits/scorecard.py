@@ -26,7 +26,8 @@ SCHEMA = (
 
 def from_totals(totals: DataFrame) -> DataFrame:
     """The scorecard rows of all projects that aren't rejected."""
-    return totals.join(faults.rejected_projects(totals), PROJECT, "left_anti").select(
+    faulty = totals.where(F.greatest(*faults.REASONS) > 0)
+    return totals.join(faulty, PROJECT, "left_anti").select(
         F.col("snapshot").alias("datetime"),
         "project_id",
         "section",

@@ -1,4 +1,4 @@
-"""What changed in a model between its last two exports."""
+"""Models that were exported more than once: which export counts, and what it changed."""
 
 from __future__ import annotations
 
@@ -14,16 +14,25 @@ _MODEL = ["project_id", "file_name"]
 _COMPARED_TABLES = ("element_instances", "instance_values")
 
 
-def last_two_exports(files: DataFrame) -> DataFrame:
-    """Each model that has several exports, with its ``latest_file_id`` and ``previous_file_id``.
+def _newest_exports(files: DataFrame, count: int) -> DataFrame:
+    """Each named model's newest files, with their ``age`` from 1.
 
-    Spark keeps only two files per model in each task, however often one was exported.
+    Spark keeps only that many per model in each task, however often one was exported.
     """
     newest_first = Window.partitionBy(*_MODEL).orderBy(F.desc("exported_at"), F.desc("file_id"))
+    named = files.where(F.col("file_name").isNotNull())
+    return named.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count)
+
+
+def without_superseded(files: DataFrame) -> DataFrame:
+    """The files of which their project has no newer export under the same name."""
+    return _newest_exports(files, 1).drop("age").unionByName(files.where("file_name is null"))
+
+
+def last_two_exports(files: DataFrame) -> DataFrame:
+    """Each model with several exports, and its ``latest_file_id`` and ``previous_file_id``."""
     return (
-        files.where(F.col("file_name").isNotNull())
-        .withColumn("age", F.row_number().over(newest_first))
-        .where("age <= 2")
+        _newest_exports(files, 2)
         .groupBy(*_MODEL)
         .agg(
             F.min_by("file_id", "age").alias("latest_file_id"),

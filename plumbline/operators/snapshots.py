@@ -33,7 +33,10 @@ def changed_projects(files: DataFrame, since: datetime) -> DataFrame:
 
 
 def weekly_times(model_files: DataFrame) -> list[datetime]:
-    """For each calendar week in which a file was loaded, the Monday that closes it."""
+    """For each calendar week in which a file was loaded, the Monday that closes it.
+
+    The list grows with the calendar, by 52 entries a year, and not with the data.
+    """
     mondays = model_files.select(a_week_after(week_start(F.col("loaded_at")))).dropna().distinct()
     return sorted(monday for (monday,) in mondays.collect())
 

@@ -49,6 +49,8 @@ class Audit:
     """
 
     def __init__(self, inputs: Inputs, files: DataFrame, checks: Collection[str] = CHECKS) -> None:
+        if unknown := set(checks) - set(CHECKS):
+            raise ValueError(f"Unknown checks {sorted(unknown)}; choose from {CHECKS}")
         self.inputs = inputs
         self.rules = inputs.rules
         self.spark = inputs.spark

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.insights import content, parameters, revisions
 from plumbline.keys import ELEMENT, NAMED_VERSION
-from plumbline.operators import elements, values
-from plumbline.operators.files import is_datum
+from plumbline.operators import elements, files, values
 from plumbline.operators.joins import repeat_rows
 from plumbline.plans import extract, integrity
 from plumbline.queries.defaults import audit_of, files_of
@@ -28,12 +27,17 @@ def source_integrity(spark: SparkSession, folder: str, location: str | None = No
     return integrity.check_source(inputs, location or scratch_path(spark, "integrity"))
 
 
+def active_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """The projects that are audited."""
+    inputs = Inputs.from_folder(spark, folder)
+    return files.active_projects(inputs.projects, inputs.rules)
+
+
 def file_sections(spark: SparkSession, folder: str) -> DataFrame:
     """The files of active projects, with the design section and datum role their names give."""
     inputs = Inputs.from_folder(spark, folder)
-    return files_of(inputs).select(
-        "project_id", "file_id", "file_name", "section", is_datum(inputs.rules).alias("is_datum")
-    )
+    is_datum = files.is_datum(inputs.rules).alias("is_datum")
+    return files_of(inputs).select("project_id", "file_id", "file_name", "section", is_datum)
 
 
 def categorized_elements(spark: SparkSession, folder: str) -> DataFrame:

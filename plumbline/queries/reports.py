@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.audits import findings, scorecard
 from plumbline.functions.weeks import wall_clock
-from plumbline.insights import reports
+from plumbline.insights import reports, revisions
 from plumbline.operators.snapshots import weekly_times
 from plumbline.plans import current
+from plumbline.plans.audit import Audit
 from plumbline.plans.history import audit_snapshots, snapshot_totals
 from plumbline.queries.defaults import RUN_TIME, WEEK, audit_of
 from plumbline.runtime.scratch import materialize, scratch_path
@@ -52,6 +53,13 @@ def scorecard_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return audit_of(spark, folder).totals.drop("snapshot")
 
 
+def scorecard_latest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard of each model's latest export alone, in which fixed errors stop counting."""
+    inputs = Inputs.from_folder(spark, folder)
+    latest = inputs.replace(model_files=revisions.without_superseded(inputs.model_files))
+    return Audit.of_all_files(latest.open(), RUN_TIME).scorecard
+
+
 def portfolio_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard totalled by project, by section and over the whole portfolio."""
     audit = audit_of(spark, folder)

@@ -114,16 +114,20 @@ class PublishedTable:
 
         A named part without rows becomes empty. Large parts are written by several tasks.
         """
-        base, folder = self.manifest(), new_folder()
+        base, folder, emptied = self.manifest(), new_folder(), dict.fromkeys(names)
         path = f"{self.location}/{folder}"
-        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        labelled = rows.withColumn(_PART, part)
+        if len(emptied) > 1:
+            # Otherwise every task would write a small file into every part.
+            labelled = labelled.hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).parquet(path)
         written = {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in storage.list_names(self.spark, path)
             if name.startswith(f"{_PART}=")
         }
         schema = rows.schema.toNullable().toDDL()
-        return Draft(self, base, {**dict.fromkeys(names), **written}, schema)
+        return Draft(self, base, {**emptied, **written}, schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -17,8 +17,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny stages, on which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         # A zone whose clocks change within the test weeks, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

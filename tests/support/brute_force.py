@@ -76,6 +76,16 @@ def check_scorecard_upsert(result: DataFrame, folder: str) -> None:
     assert_rows(result, kept + rescored)
 
 
+def check_scorecard_latest_exports(result: DataFrame, folder: str) -> None:
+    oldest_first = _query(folder, "FROM model_files ORDER BY exported_at NULLS FIRST, file_id")
+    latest = {
+        (project, file_id if name is None else name): file_id
+        for file_id, project, name, *_ in oldest_first
+    }
+    only_latest = f"list_contains({list(latest.values())}, file_id)"
+    assert_rows(result, rows_of(by_sql("weekly_scorecard", folder, only_latest)))
+
+
 def check_scorecard_trend(result: DataFrame, folder: str) -> None:
     expected = []
     for rows in _series(folder).values():
