@@ -11,7 +11,7 @@ from plumbline import Audit, History, Inputs, SchemaError, backfill, run_weekly
 from plumbline.plans import current
 from plumbline.sinks.published import Draft
 from tests.support.compare import assert_rows
-from tests.support.portfolios import MONDAY, TRACED_SCORES, hand_traced
+from tests.support.portfolios import MONDAY, TRACED_SCORES, Portfolio, hand_traced
 
 WEEK = timedelta(weeks=1)
 FIRST, SECOND = MONDAY + WEEK, MONDAY + 2 * WEEK
@@ -91,6 +91,12 @@ def test_a_run_that_is_not_approved_stays_hidden_and_can_be_redone(spark, inputs
     assert_rows(redone, stamped(FIRST))
 
 
+def test_a_run_over_empty_tables_finishes_without_rows(spark, tmp_path):
+    nothing = Inputs.from_folder(spark, Portfolio().write(tmp_path / "inputs"))
+    assert_rows(run_weekly(nothing, FIRST, str(tmp_path)), [])
+    assert History(spark, str(tmp_path)).finished_runs() == [FIRST]
+
+
 def test_a_mistyped_input_stops_the_run_before_anything_is_written(spark, tmp_path):
     folder = hand_traced().write(tmp_path / "inputs")
     mistyped = spark.read.parquet(f"{folder}/categories.parquet").toPandas().astype({"upload": str})
