@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline import schemas
+from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import stack
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.inputs import Inputs
@@ -52,7 +53,7 @@ def export_changes(inputs: Inputs, files: DataFrame) -> DataFrame:
     exports = models.selectExpr(
         "latest_file_id", "explode(array(latest_file_id, previous_file_id)) as file_id"
     )
-    inputs = inputs.narrowed_to(exports)
+    inputs = narrowed_to(exports, inputs)
     fingerprints = (
         stack(_row_hashes(getattr(inputs, table), table) for table in _COMPARED_TABLES)
         .groupBy("file_id", "element_id")

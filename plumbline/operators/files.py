@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline import schemas
 from plumbline.functions.text import contains_any
 from plumbline.keys import SECTION
-from plumbline.operators.joins import stack
+from plumbline.operators.joins import fits_broadcast, stack
 from plumbline.rules import Rules
+from plumbline.sources.inputs import Inputs
 
 
 def active_projects(projects: DataFrame, rules: Rules) -> DataFrame:
@@ -45,6 +47,21 @@ def audited_files(projects: DataFrame, model_files: DataFrame, rules: Rules) ->
     )
 
 
+def narrowed_to(files: DataFrame, inputs: Inputs) -> Inputs:
+    """Drop other files' content right at the scans, if these files' ids can be broadcast.
+
+    This only saves work. Beyond that size nothing is dropped, so callers still join the files.
+    """
+    ids = files.select("file_id")
+    if not fits_broadcast(ids):
+        return inputs
+    content = {
+        table: getattr(inputs, table).join(F.broadcast(ids), "file_id", "left_semi")
+        for table in schemas.CONTENT_TABLES
+    }
+    return inputs.replace(**content)
+
+
 def sum_per_section(*counts: DataFrame) -> DataFrame:
     """One row per project section that occurs in any frame, with the sum of every count column.
 

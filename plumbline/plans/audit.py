@@ -21,7 +21,7 @@ from plumbline.audits import (
 from plumbline.keys import FILE, FILE_PARAMETER, NAMED_VERSION, SECTION
 from plumbline.operators import elements, snapshots, values
 from plumbline.operators.evidence import Sieve, Subject
-from plumbline.operators.files import audited_files, section_totals, sum_per_section
+from plumbline.operators.files import audited_files, narrowed_to, section_totals, sum_per_section
 from plumbline.operators.joins import COPIES, fits_broadcast, stack, tally
 from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import once, side_by_side
@@ -69,7 +69,7 @@ class Audit:
     def of_some_files(cls, inputs: Inputs, files: DataFrame) -> Audit:
         """Audit part of the portfolio, doing as little as possible on the other files' content."""
         audit = cls(inputs, files)
-        audit.inputs = inputs.narrowed_to(audit.files)
+        audit.inputs = narrowed_to(audit.files, inputs)
         return audit
 
     @once

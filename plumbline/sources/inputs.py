@@ -6,10 +6,8 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumbline import schemas
-from plumbline.operators.joins import fits_broadcast
 from plumbline.rules import DEFAULT_RULES, Rules
 from plumbline.runtime.session import once, side_by_side, tune
 from plumbline.sources import registry, workbooks
@@ -79,24 +77,9 @@ class Inputs:
         return self.replace(**files)
 
     def replace(self, **given: DataFrame) -> Inputs:
-        """The same inputs with some tables swapped."""
+        """The same inputs with some tables swapped. The source's own are opened afresh."""
         return Inputs(self.source, self.rules, **{**self._given, **given})
 
-    def narrowed_to(self, files: DataFrame) -> Inputs:
-        """Drop other files' content right at the scans, if these files' ids can be broadcast.
-
-        This only saves work. Beyond that size nothing is dropped, so callers still join the files.
-        """
-        ids = files.select("file_id")
-        if not fits_broadcast(ids):
-            return self
-        return self.replace(
-            **{
-                table: getattr(self, table).join(F.broadcast(ids), "file_id", "left_semi")
-                for table in schemas.CONTENT_TABLES
-            }
-        )
-
     def open(self, tables: Iterable[str] = AUDIT_INPUTS) -> Inputs:
         """Open tables now, so that a missing or mistyped column stops a job before it works."""
         side_by_side(self.spark, *(partial(getattr, self, name) for name in tables))

@@ -29,12 +29,16 @@ _VIEW_COUNTS = ("names", "crop_flags", "crops")
 
 
 def parameter_usage(instance_values: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
-    """Count each project's value rows, and those with no value at all, per parameter."""
+    """Count each project's value rows, and those with no value at all, per parameter.
+
+    Projects and files are read afresh for each batch, so a file need only land before its values.
+    """
     key = ["project_id", "parameter_id"]
-    files = of_active_projects(inputs.model_files, inputs.projects, inputs.rules)
     table = BucketedTable(inputs.spark, f"{location}/table", by="project_id")
 
     def counts(rows: DataFrame) -> DataFrame:
+        now = inputs.replace()
+        files = of_active_projects(now.model_files, now.projects, now.rules)
         is_blank = values.stored_text().isNull() & values.stored_number().isNull()
         return (
             rows.groupBy(*FILE_PARAMETER)

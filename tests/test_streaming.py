@@ -18,7 +18,7 @@ from plumbline.streaming.feeds import FEEDS
 from plumbline.streaming.job import StreamingJob
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_table, by_sql, rows_of
-from tests.support.portfolios import CROP, MONDAY, VIEW_NAME, arrow_table, hand_traced
+from tests.support.portfolios import CROP, MONDAY, VIEW_NAME, Portfolio, arrow_table, hand_traced
 
 
 class Landing:
@@ -89,6 +89,30 @@ def test_a_verdict_follows_the_values_as_they_arrive(spark, traced_folder, tmp_p
         assert_rows(job.read().where("file_id = 11").select("view_rows", "verdict"), [expected])
 
 
+@pytest.mark.parametrize(
+    ("feed", "expected"),
+    [
+        ("snapshots", (MONDAY + timedelta(weeks=2), 5, "ОВ", 0, 0, 0, 0, 0, 0.0)),
+        ("parameter-usage", (5, VIEW_NAME, 1, 0)),
+    ],
+)
+def test_a_running_job_sees_a_project_that_lands_later(spark, tmp_path, feed, expected):
+    def land(portfolio: Portfolio) -> None:
+        for table, rows in portfolio.tables.items():
+            pq.write_to_dataset(arrow_table(table, rows), tmp_path / f"{table}.parquet")
+
+    land(hand_traced())
+    job = FEEDS[feed].job(Inputs.from_folder(spark, str(tmp_path)), str(tmp_path / "job"))
+    job.catch_up()
+    newcomer = Portfolio()
+    newcomer.add("projects", 5, "New", "active")
+    newcomer.add("model_files", 50, 5, "N_ОВ.rvt", loaded_at=MONDAY + timedelta(weeks=1))
+    newcomer.add("parameter_defs", 50, VIEW_NAME, "Имя вида", 0, "0")
+    newcomer.view(50, 2, "navis")
+    land(newcomer)
+    assert_rows(job.catch_up().where("project_id = 5"), [expected])
+
+
 def test_each_week_is_scored_once_however_weeks_land(spark, unruly_folder, tmp_path, monkeypatch):
     landing = Landing(spark, "snapshots", unruly_folder, tmp_path)
     by_week = defaultdict(list)
