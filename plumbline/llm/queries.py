@@ -7,9 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import bpe, line_quality, packing, secret_scan, substring_dedup
+from plumbline.llm import (
+    bpe,
+    line_quality,
+    main_text,
+    packing,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+)
 from plumbline.llm.columns import single_spaced, text_or_empty
 from plumbline.llm.jaccard_join import JaccardJoin
+from plumbline.llm.neighbours import PartitionIndex
 
 END_OF_DOCUMENT = 2
 
@@ -29,12 +38,32 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin(_texts(spark, folder)).classes().drop("text")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return PartitionIndex(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics, and whether it survives its source's boilerplate."""
     documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     return line_quality.assess(documents).drop("source", "text")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of the third that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = _texts(spark, folder)
+    model = toxicity.train(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat earlier text, and a digest of the others."""
     kept = F.sha2(single_spaced(text_or_empty()), 256).alias("kept_sha256")

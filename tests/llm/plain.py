@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SECRETS = (
     (
@@ -82,9 +84,10 @@ def links(
             sets[doc_id] = {" ".join(words[at : at + size]) for at in starts}
     similar = {}
     for one, other in combinations(sorted(sets), 2):
-        if not sets[one].isdisjoint(sets[other]):
-            similarity = len(sets[one] & sets[other]) / len(sets[one] | sets[other])
-            if similarity >= threshold:
+        smaller, larger = sorted((sets[one], sets[other]), key=len)
+        if len(smaller) / len(larger) >= threshold:
+            shared = len(smaller & larger)
+            if (similarity := shared / (len(smaller) + len(larger) - shared)) >= threshold:
                 similar[one, other] = similarity
     return similar
 
@@ -102,3 +105,20 @@ def classes(documents: Sequence[Sequence], **settings: float) -> list[tuple[int,
             class_of.update(dict.fromkeys(reached, doc_id))
             reached = {other for one in reached for other in partners[one]} - class_of.keys()
     return [(doc_id, class_id, len(partners[doc_id])) for doc_id, class_id in class_of.items()]
+
+
+def nearest(vectors: dict[int, Sequence[float]], queries: Iterable[int], k: int) -> list[tuple]:
+    """Query id, rank, id and cosine of each query's nearest other vectors."""
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float64)
+    norms, rows = np.sqrt((matrix * matrix).sum(axis=1)), []
+    for query in queries:
+        scores = (matrix * matrix[ids == query]).sum(axis=1) / (norms * norms[ids == query])
+        order = [row for row in np.lexsort([ids, -scores])[: k + 1] if ids[row] != query][:k]
+        rows += [(query, at + 1, int(ids[row]), float(scores[row])) for at, row in enumerate(order)]
+    return rows
+
+
+def recall(found: Sequence[tuple], exact: Sequence[tuple]) -> float:
+    """The share of true neighbours that were found, with their exact score."""
+    wanted = {(query, *rest) for query, _, *rest in exact}
+    return len(wanted & {(query, *rest) for query, _, *rest in found}) / len(wanted)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import html
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -32,6 +34,36 @@ def test_jaccard_join(spark, sample_folder, documents):
     assert_rows(queries.jaccard_join(spark, sample_folder), expected)
 
 
+def test_nearest_neighbours(spark, sample_folder):
+    table = pq.read_table(f"{sample_folder}/embeddings.parquet", columns=["vec_id", "embedding"])
+    vectors = dict(rows_of(table))
+    exact = plain.nearest(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0], 5)
+    found = rows_of(queries.nearest_neighbours(spark, sample_folder))
+    assert len(found) == len(exact)
+    assert plain.recall(found, exact) >= 0.95
+
+
+def test_page_texts(spark, sample_folder):
+    expected = []
+    for page_id, url, page in rows_of(pq.read_table(f"{sample_folder}/pages.parquet")):
+        article = page.partition("<article>")[2].partition("</article>")[0]
+        blocks = (re.sub("<[^>]*>", "", block) for block in re.split("<p>", article))
+        text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+        expected.append((page_id, url, text, len(text)))
+    assert_rows(queries.page_texts(spark, sample_folder), expected)
+
+
+def test_toxicity_scores(spark, sample_folder, documents):
+    labels = pq.read_table(f"{sample_folder}/labels.parquet", columns=["doc_id", "toxic"])
+    toxic = dict(rows_of(labels))
+    scores = queries.toxicity_scores(spark, sample_folder).collect()
+    assert len(scores) == len(documents)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scores)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores)
+    unseen = Counter((toxic.get(row.doc_id), row.predicted) for row in scores if row.held_out)
+    assert unseen[1, 1] >= 2 * unseen[1, 0] and unseen[0, 1] <= 1, unseen
+
+
 def test_quality_rules(spark, sample_folder, documents):
     expected = []
     for doc_id, text in documents:
