@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.columns import WORD, carried, let, single_spaced, text_or_empty
+from plumbline.operators.joins import lookup
 from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import tune
 
@@ -139,14 +140,13 @@ def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
     limits = texts.groupBy("host").agg(
         F.least(by_share, F.lit(rules.highest_line_limit)).alias("limit")
     )
-    frequent = (
+    shared = (
         texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("*").alias("texts"))
         .where(F.col("texts") > min(rules.lowest_line_limit, rules.highest_line_limit))
-        .join(limits, "host")
-        .where(F.col("texts") > F.col("limit"))
     )
+    frequent = lookup(shared, limits, ["host"], "inner").where(F.col("texts") > F.col("limit"))
     all_chars = F.aggregate("lines.chars", F.lit(0), lambda total, chars: total + chars)
     chars_left = F.col("all_chars") - F.sum("chars")
     return (

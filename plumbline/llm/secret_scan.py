@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.columns import carried, let, text_or_empty
+from plumbline.operators.joins import lookup
 from plumbline.runtime import storage
 from plumbline.runtime.scratch import materialize, scratch_path
 from plumbline.runtime.session import tune
@@ -145,10 +146,9 @@ def scan(
     spark = versions.sparkSession
     record = Ledger(spark, ledger or scratch_path(spark, "secret-ledger"))
     record.update(versions, rules, path)
-    return (
-        versions.select(_blob_id(), carried(versions, "secrets"))
-        .join(record.findings(rules), "blob_id", "left")
-        .select("carried.*", F.coalesce("secrets", F.array()).alias("secrets"))
+    addressed = versions.select(_blob_id(), carried(versions, "secrets"))
+    return lookup(addressed, record.findings(rules), ["blob_id"]).select(
+        "carried.*", F.coalesce("secrets", F.array()).alias("secrets")
     )
 
 
