@@ -9,6 +9,8 @@ from plumbline.llm.batches import enumerate_groups
 ORDER = 3
 SYMBOL_BITS = 16
 START = 0
+# The one symbol that stands for many different words.
+OTHER = 1
 _DISCOUNT = 0.75
 
 
@@ -41,18 +43,21 @@ class _Totals:
 class ClassModels:
     """One model per column of ``counts``, which says how often that class holds each trigram.
 
-    Below trigrams, a count is the number of different symbols seen before the n-gram. Below
-    unigrams, all classes back off to the same distribution, from their pooled counts. So an
-    expression that a class has rarely or never shown gets its share of what all have shown.
+    Below trigrams, a count is the number of different symbols seen before the n-gram, where every
+    `OTHER` is a different one. Below unigrams, all classes back off to the same distribution, from
+    their pooled counts. So an expression that a class has rarely or never shown gets its share of
+    what all have shown.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, alphabet: int) -> None:
         self._levels = []
         for order in range(ORDER, 0, -1):
             seen = _Totals(_last(grams, order), counts)
-            grams, counts = seen.keys, (seen.counts > 0).astype(float)
+            grams, kinds = seen.keys, np.sign(seen.counts)
             contexts = grams >> SYMBOL_BITS
-            self._levels.insert(0, (seen, _Totals(contexts, seen.counts), _Totals(contexts, counts)))
+            self._levels.insert(0, (seen, _Totals(contexts, seen.counts), _Totals(contexts, kinds)))
+            after_other = grams >> (order - 1) * SYMBOL_BITS == OTHER
+            counts = np.where(after_other[:, None], seen.counts, kinds)
         pooled = seen[np.arange(alphabet)].sum(axis=1, keepdims=True) + 1
         self._shared = pooled / pooled.sum()
 
