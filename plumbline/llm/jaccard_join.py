@@ -66,7 +66,7 @@ class JaccardJoin:
         self._documents, self._settings = documents, settings
 
     def classes(self) -> DataFrame:
-        """Every row with ``n_links``, its number of similar rows, copies included, and ``class_id``.
+        """Every row with ``n_links``, how many others it resembles or copies, and ``class_id``.
 
         That is the smallest ``doc_id`` that a chain of links reaches.
         """
@@ -75,8 +75,9 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """The input with one row left of each class: that with the smallest ``doc_id``."""
+        rank = id_nulls_last().alias("rank")
         return (
-            self._documents.select(_text_id(), id_nulls_last().alias("rank"), carried(self._documents))
+            self._documents.select(_text_id(), rank, carried(self._documents))
             .groupBy("text_id")
             .agg(F.min_by("carried", "rank").alias("carried"))
             .join(self._classified.where("leads"), "text_id", "left_semi")
@@ -118,7 +119,8 @@ class JaccardJoin:
         )
         seats = F.collect_list(F.struct("tile", "side", "earlier")).alias("seats")
         named = sets.select("set_id", "text_id", "first_id", "copies")
-        return materialize(screened.groupBy("set_id").agg(seats).join(named, "set_id"), "candidates")
+        candidates = screened.groupBy("set_id").agg(seats).join(named, "set_id")
+        return materialize(candidates, "candidates")
 
     def _verify(self, report: Callable[..., Batches], schema: str) -> DataFrame:
         texts = self._documents.select(_text_id(), "text").dropDuplicates(["text_id"])
@@ -130,7 +132,8 @@ class JaccardJoin:
     @cached_property
     def _classified(self) -> DataFrame:
         """Per distinct text: its class, its links, and whether it ``leads`` the class."""
-        found = materialize(self._verify(_count_links, "node long, other long, links long"), "links")
+        found = self._verify(_count_links, "node long, other long, links long")
+        found = materialize(found, "links")
         linked = (
             found.groupBy("node")
             .agg(F.sum("links").alias("links"))

@@ -57,7 +57,8 @@ def extract(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     A page that is null, empty or all furniture has an empty text. Pages of any length and depth are
     read whole. Each row is treated alone, so null and repeated keys don't matter.
     """
-    rows = pages.select(carried(pages, "html", "text", "n_chars"), text_or_empty("html").alias("text"))
+    others = carried(pages, "html", "text", "n_chars")
+    rows = pages.select(others, text_or_empty("html").alias("text"))
 
     def extract_rows(batch: pa.RecordBatch) -> batches.Batches:
         texts = [main_text(html, threshold) for html in batch["text"].to_pylist()]
@@ -93,7 +94,8 @@ def _settings(paths: Iterable[TagPath]) -> dict[TagPath, _Setting]:
             unknown.append(path)
             path = path.parent
         for step in reversed(unknown):
-            settings[step] = _step_in(settings[step.parent], step) if step.parent else _Setting(step)
+            outer = settings.get(step.parent)
+            settings[step] = _step_in(outer, step) if outer else _Setting(step)
     return settings
 
 
@@ -133,7 +135,9 @@ def _fused_score(blocks: Sequence[Block], setting: _Setting) -> float:
     return 0 if setting.furniture and score < _MIN_FURNITURE_SCORE else score
 
 
-def _smoothed(fused: dict[TagPath, float], settings: dict[TagPath, _Setting]) -> dict[TagPath, float]:
+def _smoothed(
+    fused: dict[TagPath, float], settings: dict[TagPath, _Setting]
+) -> dict[TagPath, float]:
     """Each path's smoothed score as a share of the best.
 
     The paths of a container pool their scores. Containers inside the best one borrow from it, as
@@ -162,6 +166,7 @@ def _smoothed(fused: dict[TagPath, float], settings: dict[TagPath, _Setting]) ->
             return 0
         if setting.container is best or (path.tag == "h1" and setting.container is around):
             return 1
-        return max(borrowed.get(path, 0), _DISTANT_WEIGHT * pooled[setting.container] / pooled[best])
+        own = pooled[setting.container] / pooled[best]
+        return max(borrowed.get(path, 0), _DISTANT_WEIGHT * own)
 
     return {path: share(path) for path in fused}

@@ -60,7 +60,7 @@ class PartitionIndex:
 
     A vector that is null, empty or zero, or has a null or non-finite component, takes no part,
     as a row or as a query. Nor does one with a null id, or whose length is not the commonest among
-    the rows. Of the vectors under one id, the first in sort order counts. Other columns are ignored.
+    the rows. Of the vectors under one id, the first in sort order counts. Other columns are unread.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> None:
@@ -73,7 +73,8 @@ class PartitionIndex:
         usable = materialize(_one_per_id(usable, self._dimensions), "vectors")
         sample = _unit(_sample(usable, settings.sample_rows))
         parts = min(2 * math.sqrt(rows), len(sample) / _MIN_SAMPLES_PER_PART)
-        self._router = router = Router(sample, int(math.log2(max(parts, 1))), settings.graph_neighbours)
+        halvings = int(math.log2(max(parts, 1)))
+        self._router = router = Router(sample, halvings, settings.graph_neighbours)
 
         def assign(partition: Batches) -> Batches:
             for batch in filter(len, partition):
@@ -99,10 +100,11 @@ class PartitionIndex:
             return _nearest(some_queries, some_rows, k)
 
         tile = ["part", "query_block", "row_block"]
+        rows = _tiled(self._rows, row_block=row_blocks, query_block=query_blocks)
         matches = (
             _tiled(routed, query_block=query_blocks, row_block=row_blocks)
             .groupBy(tile)
-            .cogroup(_tiled(self._rows, row_block=row_blocks, query_block=query_blocks).groupBy(tile))
+            .cogroup(rows.groupBy(tile))
             .applyInArrow(rerank, _MATCHES)
         )
         return _best(matches, k).select("query_id", "rank", "vec_id", "score")

@@ -65,10 +65,8 @@ def cut_pieces(
     ``doc_tokens``, in place of ``text``. A null or empty text is one piece that holds ``end_id``.
     Every row is a document of its own, whether its ``doc_id`` is null or repeated.
     """
-    encoded = bpe.encode(
-        documents.select(carried(documents, "text", "start", "length", "ids", "doc_tokens"), "text"),
-        tokenizer_file,
-    )
+    others = carried(documents, "text", "start", "length", "ids", "doc_tokens")
+    encoded = bpe.encode(documents.select(others, "text"), tokenizer_file)
     ids, tokens = F.col("ids"), F.col("n_tokens") + 1
 
     def piece(start: Column) -> Column:

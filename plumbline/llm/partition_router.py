@@ -91,7 +91,9 @@ class Router:
         hidden = np.maximum(unit.astype(np.float32) @ into_hidden + hidden_bias, 0)
         return hidden, hidden @ into_parts + part_bias
 
-    def _train(self, sample: np.ndarray, near_parts: np.ndarray, chance: np.random.Generator) -> None:
+    def _train(
+        self, sample: np.ndarray, near_parts: np.ndarray, chance: np.random.Generator
+    ) -> None:
         """Minimise by Adam the cross-entropy with the parts of each vector's neighbours."""
         means = [np.zeros_like(weight) for weight in self._weights]
         squares = [np.zeros_like(weight) for weight in self._weights]
@@ -100,7 +102,8 @@ class Router:
             rate = _LEARNING_RATE * (1 - step / _TRAINING_STEPS)
             rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
             slopes = self._slopes(sample[batch], near_parts[batch])
-            for weight, mean, square, slope in zip(self._weights, means, squares, slopes, strict=True):
+            layers = zip(self._weights, means, squares, slopes, strict=True)
+            for weight, mean, square, slope in layers:
                 mean += 0.1 * (slope - mean)
                 square += 0.001 * (slope**2 - square)
                 weight -= rate * mean / (np.sqrt(square) + 1e-8)
@@ -111,4 +114,4 @@ class Router:
         error /= error.sum(axis=1, keepdims=True)
         np.subtract.at(error, (np.arange(len(unit))[:, None], near_parts), 1 / near_parts.shape[1])
         hidden_error = error @ self._weights[2].T * (hidden > 0)
-        return [unit.T @ hidden_error, hidden_error.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
+        return [unit.T @ hidden_error, hidden_error.sum(0), hidden.T @ error, error.sum(0)]

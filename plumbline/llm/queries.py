@@ -106,7 +106,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 4096 tokens, with a checksum in place of each piece's ids."""
+    """Pack documents into sequences of 4096 tokens, with a checksum for each piece's ids."""
     pieces = packing.cut_pieces(
         documents.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT
     )

@@ -77,7 +77,7 @@ def remove_repeats(
 def _suspects(keyed: DataFrame, window: int, max_anchor_uses: int) -> DataFrame:
     """Per document, the runs of windows that may repeat. A null route marks a crowded anchor."""
     runs = batches.map_texts(
-        keyed.select(*_DOCUMENT, "text"), partial(_anchor_runs, window=window), f"{_RUN}, anchor long"
+        keyed.drop("carried"), partial(_anchor_runs, window=window), f"{_RUN}, anchor long"
     )
     stretch = F.hash("rank", "variant", F.floor(F.col("start") / _ROUTE_WORDS))
     routes = (

@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary, read from a file of the ``tokenizers`` library, over Arrow batches."""
+"""Encoding Arrow batches with a byte-level BPE vocabulary file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ class Vocabulary:
         described, library = json.loads(source), Tokenizer.from_str(source)
         model = described["model"]
         if model["type"] != "BPE" or any(
-            model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")
+            map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
         ):
             raise ValueError(f"{path} is not a plain BPE vocabulary")
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer

@@ -43,7 +43,7 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc*")
     copies = (
         reader.load(folder).select(
-            F.lit(replica).alias("replica"), F.col("_metadata.file_name").alias("archive"), "content"
+            F.lit(replica).alias("replica"), F.expr("_metadata.file_name as archive"), "content"
         )
         for replica, folder in folders.items()
     )
@@ -73,7 +73,8 @@ def _hash_records(content: bytes) -> Iterator[tuple]:
     for start, end, fields in _stretches(content):
         digest = hashlib.sha256(memoryview(content)[start:end]).hexdigest()
         names = (fields.get(name) for name in (b"warc-record-id", b"warc-target-uri"))
-        yield start, end - start, digest, *(name and name.decode(errors="replace") for name in names)
+        names = (name and name.decode(errors="replace") for name in names)
+        yield start, end - start, digest, *names
 
 
 def _stretches(content: bytes) -> Iterator[tuple[int, int, Fields]]:

@@ -19,7 +19,7 @@ _GOLDEN, _MIX_1, _MIX_2 = np.array(
 
 @dataclass(frozen=True)
 class Words:
-    """Word i is ``data[starts[i]:ends[i]]``; text t has words ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Word i is ``data[starts[i]:ends[i]]``. Text t has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     byte_bounds: np.ndarray

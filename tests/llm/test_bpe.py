@@ -30,7 +30,7 @@ def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
     ranks = {merge[:2]: rank for rank, merge in enumerate(merges)}
 
     def merged(ids: list[int]) -> list[int]:
-        while found := [(ranks[pair], at) for at, pair in enumerate(pairwise(ids)) if pair in ranks]:
+        while found := [(ranks[two], at) for at, two in enumerate(pairwise(ids)) if two in ranks]:
             rank, at = min(found)
             ids = [*ids[:at], merges[rank][2], *ids[at + 2 :]]
         return ids
@@ -47,7 +47,8 @@ def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
 def test_awkward_texts_are_encoded_as_the_library_does(name):
     chance = random.Random(0)
     parts = [" ", " ", " ", "\n", "\t", "\0", "\x1c", "\x85", "\xa0", " ", "the", "É", "é"]
-    parts += ["ΟΣ", "İ", "'s", "'LL", "12", "²", "漢字", "😀", "<", "?!", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts += ["ΟΣ", "İ", "'s", "'LL", "12", "²", "漢字", "😀", "<", "?!"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(2000)]
     characters = map(chr, [*range(0x600), *range(0x600, 0xD800, 37), *range(0x10000, 0x32000, 97)])
     texts += [f"a{one} 1{one}{one}! {one} b {one}" for one in characters]

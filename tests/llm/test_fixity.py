@@ -28,7 +28,8 @@ def flipped(content: bytes, at: int) -> bytes:
 
 def test_every_byte_is_in_one_leaf(table):
     nested, very_long = record(1, record(2)), record(5, bytes(5_000_000))
-    stretches = [b"junk", nested, record(3)[:-9], gzip.compress(very_long), record(6, b""), b"\x1f\x8b\x08"]
+    stretches = [b"junk", nested, record(3)[:-9], gzip.compress(very_long), record(6, b"")]
+    stretches.append(b"\x1f\x8b\x08")
     ids = [None, "<urn:1>", None, "<urn:5>", "<urn:6>", None]
     offsets = accumulate(map(len, stretches), initial=0)
     leaves = warc.hashed_records(table([("a", "x", b"".join(stretches))], COLUMNS))
@@ -52,7 +53,12 @@ def test_damage_in_files_is_located_by_descending_to_it_alone(spark, tmp_path, n
         (tmp_path / replica / name).write_bytes(content)
     copies = warc.read_replicas(spark, {replica: str(tmp_path / replica) for replica in contents})
     trees = MerkleTrees.of(copies, range_bytes=1024, fanout=4)
-    expected = [("a", 200, "unexpected"), ("b", 50, "altered"), ("b", 120, "altered"), ("c", 199, "missing")]
+    expected = [
+        ("a", 200, "unexpected"),
+        ("b", 50, "altered"),
+        ("b", 120, "altered"),
+        ("c", 199, "missing"),
+    ]
     assert_rows(
         trees.damage().select("replica", "offset", "record_id", "problem"),
         [(replica, offsets[n], f"<urn:{n}>", problem) for replica, n, problem in expected],

@@ -50,13 +50,15 @@ def test_odd_rows_ties_and_clashing_columns(table):
         (10, f"{long_text} more", None),
         (11, long_text[: len(long_text) // 2], None),
     ]
-    documents = table([(*row, 0) for row in rows], "doc_id long, text string, rank string, n_links int")
+    columns = "doc_id long, text string, rank string, n_links int"
+    documents = table([(*row, 0) for row in rows], columns)
     join = JaccardJoin(documents)
     linked = [(1, 1), (2, 1), (3, 3), (None, 3), (4, 4), (4, 4), (9, 9), (10, 9)]
     alone = [5, 6, 7, 8, 11]
     assert join.classes().columns == ["doc_id", "text", "rank", "class_id", "n_links"]
     assert_rows(
-        join.classes().drop("text", "rank"), [(*row, 1) for row in linked] + [(n, n, 0) for n in alone]
+        join.classes().drop("text", "rank"),
+        [(*row, 1) for row in linked] + [(n, n, 0) for n in alone],
     )
     kept = {(*row, 0) for row in rows if row[0] in (1, 3, 4, 9, *alone)}
     assert_rows(join.representatives(), kept)

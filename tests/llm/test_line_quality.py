@@ -44,7 +44,7 @@ def test_lines_count_once_per_distinct_text_and_host(table):
 
 def test_the_base_rules_at_their_limits_with_clashing_columns(table):
     repeated = "x y z " * 10
-    texts = [plain.prose(1, 49), plain.prose(2, 50), *(repeated + plain.prose(n, n) for n in (29, 30))]
+    texts = [plain.prose(n, n) for n in (49, 50)] + [repeated + plain.prose(n, n) for n in (29, 30)]
     rows = [(n, "a", text, "mine", "old") for n, text in enumerate(texts)]
     assessed = assess(table(rows, f"{COLUMNS}, host string, Kept string"))
     assert_rows(

@@ -38,7 +38,7 @@ PAGES = {
     "a form around everything": (
         f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>"
     ),
-    "no wrapper": f"<body class=has-sidebar><div>{LINKS}</div><h1>Title</h1>{STORY}<div>© Site</div>",
+    "no wrapper": f"<body class=has-sidebar><div>{LINKS}</div><h1>Title</h1>{STORY}<div>© Site",
 }
 
 
@@ -51,7 +51,7 @@ def test_the_article_is_found(make):
     ("html", "text"),
     [
         ("<p> a &amp;amp; <b>b</b>c\n\t&#x1F600;<br>d &lt;p&gt; </p>", "a &amp; bc 😀 d <p>"),
-        ("<title>t</title><script>x='<p>'</script><STYLE>p{}</STYLE><!-- <p>c --><p>1 < 2", "1 < 2"),
+        ("<title>t</title><script>'<p>'</script><STYLE>p{}</STYLE><!-- <p>c --><p>1 < 2", "1 < 2"),
         ("<p title='a>b'>x<span hidden><span>y</span>z</span><button>Buy</button>!", "x!"),
         ("<div><p><b>open<p>ended</i></div></div></p>", "open\n\nended"),
         ("<p>cut<a href='", "cut"),

@@ -40,9 +40,10 @@ def test_few_probes_reach_the_recall_on_queries_beyond_the_calibration_sample(ta
 
 
 def test_a_vector_that_a_third_of_the_rows_share_ties_by_id(table):
-    vectors = {n: vector if n % 3 else [0.1] * 24 for n, vector in enumerate(clustered(900).tolist())}
+    vectors = {n: own if n % 3 else [0.1] * 24 for n, own in enumerate(clustered(900).tolist())}
     rows = table(vectors.items(), COLUMNS)
-    found = PartitionIndex(rows, IndexSettings(block_rows=32)).search(rows.where("vec_id % 3 = 0"), 3)
+    index = PartitionIndex(rows, IndexSettings(block_rows=32))
+    found = index.search(rows.where("vec_id % 3 = 0"), 3)
     assert_rows(found, plain.nearest(vectors, range(0, 900, 3), 3))
 
 
@@ -53,7 +54,11 @@ def test_odd_vectors_take_no_part(table):
     vectors = table([(*row, "x", 1) for row in rows], f"{COLUMNS}, vector string, part int")
     assert_rows(
         PartitionIndex(vectors).search(vectors, 5),
-        [(1, 1, 2, 0.8), (1, 2, 3, -0.6), (2, 1, 1, 0.8), (2, 2, 3, 0.0), (3, 1, 2, 0.0), (3, 2, 1, -0.6)],
+        [
+            *((1, 1, 2, 0.8), (1, 2, 3, -0.6)),
+            *((2, 1, 1, 0.8), (2, 2, 3, 0.0)),
+            *((3, 1, 2, 0.0), (3, 2, 1, -0.6)),
+        ],
     )
 
 

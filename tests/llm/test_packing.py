@@ -36,7 +36,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(table):
     documents = [(n, plain.prose(n, n % 17)) for n in range(150)]
     documents += [(200, None), (None, "no id"), (201, "twice"), (201, "twice")]
     documents += [(202, "a " * 63), (203, "a " * 64), (204, plain.prose(0, 20_000))]
-    rows = table([(*row, "mine", 9) for row in documents], "doc_id long, text string, lane string, start int")
+    columns = "doc_id long, text string, lane string, start int"
+    rows = table([(*row, "mine", 9) for row in documents], columns)
     placed = packing.place(packing.cut_pieces(rows, file, END, capacity), capacity, lane_pieces=500)
 
     content = {}
@@ -46,7 +47,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(table):
         assert set(ids[sequence.n_tokens :]) <= {PAD}
     read_back = defaultdict(list)
     for piece in sorted(placed.collect(), key=lambda piece: piece.start):
-        read_back[piece.doc_id, piece.lane] += content[piece.sequence_id][piece.offset :][: piece.length]
+        ids = content[piece.sequence_id][piece.offset :][: piece.length]
+        read_back[piece.doc_id, piece.lane] += ids
     library, expected = Tokenizer.from_file(file), defaultdict(list)
     for doc_id, text in documents:
         expected[doc_id, "mine"] += [*library.encode(text or "", add_special_tokens=False).ids, END]

@@ -27,7 +27,7 @@ def test_the_wavelet_tree_ranks_every_symbol_at_every_position():
 @pytest.mark.parametrize(("alphabet", "depth"), [(1, 4), (2, 1), (2, 7), (3, 20), (40, 2)])
 def test_matching_statistics_are_the_longest_repeats(alphabet, depth):
     chance = random.Random(depth)
-    text = [chance.randint(1, alphabet) if chance.random() > 0.02 else SEPARATOR for _ in range(700)]
+    text = chance.choices(range(alphabet + 1), [alphabet, *[50] * alphabet], k=700)
     text += [*text[100:400], SEPARATOR]
     places = defaultdict(list)
     for start in range(len(text)):
@@ -57,7 +57,8 @@ def test_a_small_vocabulary_with_shared_passages(table, window, max_anchor_uses)
     documents = [(doc_id, text()) for doc_id in chance.sample(range(-200, 200), 150)]
     documents += [(300 + copy, documents[0][1]) for copy in range(5)] + [(400, "x y " * 3000)]
     cleaned = remove_repeats(table(documents), window, max_anchor_uses, shard_words=2000).collect()
-    assert {r.doc_id: plain.words_of(r.text) for r in cleaned} == plain.kept_words(documents, window)
+    kept = {row.doc_id: plain.words_of(row.text) for row in cleaned}
+    assert kept == plain.kept_words(documents, window)
     assert all(r.n_removed == r.n_words - len(plain.words_of(r.text)) for r in cleaned)
 
 
@@ -70,7 +71,8 @@ def test_odd_rows_and_clashing_columns(table):
         (3, None, None, None),
         (4, "", None, None),
     ]
-    cleaned = remove_repeats(table(rows, "doc_id long, text string, rank string, N_Words string"), 3)
+    columns = "doc_id long, text string, rank string, N_Words string"
+    cleaned = remove_repeats(table(rows, columns), window=3)
     assert cleaned.columns == ["doc_id", "rank", "text", "n_words", "n_removed", "removed"]
     assert_rows(
         cleaned.withColumn("removed", cleaned["removed"].cast("string")),
