@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.operators.joins import lookup, stack
 from plumbline.runtime.scratch import materialize
 
-MAX_EDGES_PER_TASK = 200_000
-_LAYERS_PER_UNION = 32
-
 
 def follow_to_roots(parents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From one ``parent`` per ``node`` of a forest, each such node's ``root`` and ``depth``.
@@ -98,58 +94,32 @@ def hops_to_goals(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fewest ``hops`` from each ``node`` to a goal, and the smallest ``goal`` that near.
 
     ``edges`` lead from a ``node`` that is no goal to a ``target``, marked ``is_goal`` if it is one,
-    and stay within a group of ``keys``. Nodes that reach no goal are left out. Groups of up to
-    `MAX_EDGES_PER_TASK` edges are each searched inside a task, at any depth in a single shuffle.
-    Larger groups are searched by the whole cluster, one layer per pass.
+    and stay within a group of ``keys``. Nodes that reach no goal are left out.
+
+    In every pass each edge learns the best route from its target, until none improves. An edge also
+    skips over a target that has only one way on, so a chain of n nodes takes about log2(n) passes.
     """
-    sizes = edges.groupBy(*keys).agg((F.count("*") <= MAX_EDGES_PER_TASK).alias("fits_task"))
-    sized = materialize(lookup(edges, sizes, keys, "inner"), "edges")
-    layers = _search_by_layers(sized.where("not fits_task"), keys)
-    return stack([_search_in_tasks(sized.where("fits_task"), keys), *layers])
-
-
-def _search_in_tasks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def search(group: pa.Table) -> pa.Table:
-        sources: dict[int, list[int]] = {}
-        nodes, targets = group["node"].to_pylist(), group["target"].to_pylist()
-        for node, target in zip(nodes, targets, strict=True):
-            sources.setdefault(target, []).append(node)
-        frontier = {goal: goal for goal in group["target"].filter(group["is_goal"]).to_pylist()}
-        hops, goals, distance = {}, {}, 0
-        while frontier:
-            distance, reached = distance + 1, {}
-            for target, goal in frontier.items():
-                for node in sources.get(target, ()):
-                    if node not in goals:
-                        reached[node] = min(goal, reached.get(node, goal))
-            goals.update(reached)
-            hops.update(dict.fromkeys(reached, distance))
-            frontier = reached
-        return pa.table(
-            {
-                **{key: pa.repeat(group[key][0], len(goals)) for key in keys},
-                "node": pa.array(list(goals), pa.int64()),
-                "hops": pa.array(list(hops.values()), pa.int32()),
-                "goal": pa.array(list(goals.values()), pa.int64()),
-            }
+    direct = "if(is_goal, named_struct('hops', 1, 'goal', target), null) as route"
+    edges = edges.selectExpr(*keys, "node", "target", "1 as length", direct)
+    onward = "if(best is null, null, named_struct('hops', best.hops + length, 'goal', best.goal))"
+    while True:
+        only_way = F.count("*") == 1
+        ahead = edges.groupBy(*keys, "node").agg(
+            F.min("route").alias("best"),
+            F.when(only_way, F.min("target")).alias("beyond"),
+            F.when(only_way, F.min("length")).otherwise(0).alias("further"),
         )
-
-    schema = edges.selectExpr(*keys, "node", "0 as hops", "target as goal").schema.toNullable()
-    return edges.groupBy(*keys).applyInArrow(search, schema)
-
-
-def _search_by_layers(edges: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Breadth-first search in which each pass drops the edges of the nodes it has reached."""
-    layers: list[DataFrame] = []
-    open_edges = edges.selectExpr(*keys, "node", "target", "if(is_goal, target, null) as goal")
-    distance = 0
-    while not (arriving := open_edges.where(F.col("goal").isNotNull())).isEmpty():
-        distance += 1
-        layer = arriving.groupBy(*keys, "node").agg(F.min("goal").alias("goal"))
-        layers.append(layer.withColumn("hops", F.lit(distance)))
-        if len(layers) == _LAYERS_PER_UNION:
-            layers = [materialize(stack(layers), "layers")]
-        unreached = lookup(open_edges.drop("goal"), layer, [*keys, "node"], "left_anti")
-        onward = lookup(unreached, layer.withColumnRenamed("node", "target"), [*keys, "target"])
-        open_edges = materialize(onward, "edges")
-    return layers
+        ahead = ahead.withColumnRenamed("node", "target")
+        # Around a cycle without exit the length doubles for ever, and is never needed.
+        edges = lookup(edges, ahead, [*keys, "target"]).selectExpr(
+            *keys,
+            "node",
+            "coalesce(beyond, target) as target",
+            "try_add(length, coalesce(further, 0)) as length",
+            f"least(route, {onward}) as route",
+            f"not (route <=> least(route, {onward})) as improved",
+        )
+        edges = materialize(edges, "routes")
+        if edges.where("improved").isEmpty():
+            routed = edges.where(F.col("route").isNotNull()).groupBy(*keys, "node")
+            return routed.agg(F.min("route").alias("best")).select(*keys, "node", "best.*")
