@@ -17,14 +17,14 @@ log = logging.getLogger(__name__)
 def import_workbooks(
     spark: SparkSession, folder: str, layout: Layout, problems_location: str
 ) -> DataFrame:
-    """Unpack a folder of workbooks once, report their missing sheets and headers, return the rows.
+    """Unpack a folder of workbooks once, report what is wrong with them, and return the rows.
 
-    The report is a table at ``problems_location``. Pass the rows on to the function in
-    `sources.workbooks` that belongs to the layout.
+    Missing sheets and headers, and damaged workbooks, go to a table at ``problems_location``
+    and stop nothing. Pass the rows on to the layout's function in `sources.workbooks`.
     """
-    rows = materialize(read_workbooks(spark, folder, layout), "workbook-rows")
+    rows = materialize(read_workbooks(spark, folder, layout, skip_damaged=True), "workbook-rows")
     report = PublishedTable(spark, problems_location)
     report.replace(sheet_report(rows, layout).where(F.col("outcome").isin(*PROBLEMS)))
     if any(report.manifest().parts.values()):
-        log.warning("Workbooks in %s lack sheets or headers; see %s", folder, problems_location)
+        log.warning("Workbooks in %s have problems; see %s", folder, problems_location)
     return rows

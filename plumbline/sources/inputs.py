@@ -65,14 +65,21 @@ class Inputs:
         return workbooks.system_families(self.workbook_rows)
 
     def with_standards(
-        self, registry_file: str | None = None, system_workbooks: str | None = None
+        self,
+        registry_file: str | None = None,
+        system_workbooks: str | None = None,
+        skip_damaged: bool = False,
     ) -> Inputs:
-        """Take the standards from their own text and workbook files instead of from tables."""
+        """Take the standards from their own text and workbook files instead of from tables.
+
+        A damaged workbook would lower scores unnoticed, so it stops a job unless ``skip_damaged``.
+        """
         files = {}
         if registry_file:
             files["parameter_registry"] = registry.read_registry(self.spark, registry_file)
         if system_workbooks:
-            rows = workbooks.read_workbooks(self.spark, system_workbooks, workbooks.SYSTEM_FAMILIES)
+            layout = workbooks.SYSTEM_FAMILIES
+            rows = workbooks.read_workbooks(self.spark, system_workbooks, layout, skip_damaged)
             files["system_families"] = workbooks.system_families(rows)
         return self.replace(**files)
 

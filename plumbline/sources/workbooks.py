@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,8 @@ from plumbline.sources import xlsx
 # Ship the unpacking code with each job, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
-PROBLEMS = ("missing_sheet", "missing_header")
+PROBLEMS = ("missing_sheet", "missing_header", "unreadable")
+_VOLUME_MARK = r"\.part\d+(?=\.xlsx\z)"
 _SHEET = ["workbook", "sheet_no"]
 _HEADER_ROW_NO = 1
 
@@ -92,14 +94,17 @@ LAYOUTS = (SYSTEM_FAMILIES, CATALOG, ASSIGNMENTS, SCOPE)
 _NO_FAMILY = ("–", "-", "/xa0", "\N{NO-BREAK SPACE}")
 
 
-def read_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, path: str, layout: Layout, skip_damaged: bool = False
+) -> DataFrame:
     """The rows of one .xlsx file, or of all those in a folder, as a ``workbook_rows`` table.
 
-    Cells come as the text they store. Lock files of open workbooks (``~$…``) are skipped.
+    Cells come as the text they store. Lock files of open workbooks (``~$…``) are skipped. A damaged
+    workbook is an error, or with ``skip_damaged`` gives no data and is listed by `sheet_report`.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(path)
     rows = files.select(F.substring_index("path", "/", -1).alias("workbook"), "content").mapInArrow(
-        xlsx.unpack,
+        partial(xlsx.unpack, skip_damaged=skip_damaged),
         "workbook string, sheet_no int, sheet_name string, row_no int, cells array<string>",
     )
     return schemas.conform(rows.withColumn("folder", F.lit(layout.folder)), "workbook_rows")
@@ -135,13 +140,15 @@ def sheet_table(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
 def sheet_report(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
     """Every sheet that a workbook has or should have, with its ``data_rows`` and their fate.
 
-    The ``outcome`` is ``read``, ``ignored`` or one of the `PROBLEMS`.
+    The ``outcome`` is ``read``, ``ignored`` or one of the `PROBLEMS`. A long workbook may go on in
+    volumes named like ``list.part2.xlsx``, with the same sheets, which count as ``list.xlsx``.
     """
     needed = F.lit(list(layout.headers.values()))
     headers = F.max(F.when(F.col("row_no") == _HEADER_ROW_NO, F.col("cells")))
     missing = F.array_join(F.coalesce(F.array_except(needed, headers), needed), ", ")
     outcome = (
-        F.when(~layout.holds_table(), "ignored")
+        F.when(F.col("sheet_no") == xlsx.UNREADABLE_SHEET_NO, "unreadable")
+        .when(~layout.holds_table(), "ignored")
         .when(missing != "", "missing_header")
         .otherwise("read")
     )
@@ -153,13 +160,17 @@ def sheet_report(workbook_rows: DataFrame, layout: Layout) -> DataFrame:
             F.when(outcome == "missing_header", missing).alias("missing_headers"),
             F.count_if(_is_data_row()).alias("data_rows"),
         )
+        .withColumn("workbook", F.regexp_replace("workbook", _VOLUME_MARK, ""))
+        .groupBy("folder", *_SHEET, "sheet_name", "outcome", "missing_headers")
+        .agg(F.sum("data_rows").alias("data_rows"))
         .drop("sheet_no")
     )
     if not layout.sheets:
         return sheets
     present = F.collect_set(F.when(F.col("outcome") != "ignored", F.col("sheet_name")))
     absent = (
-        sheets.groupBy("folder", "workbook")
+        sheets.where(F.col("outcome") != "unreadable")
+        .groupBy("folder", "workbook")
         .agg(F.array_except(F.lit(list(layout.sheets)), present).alias("absent"))
         .selectExpr("folder", "workbook", "explode(absent)", "'missing_sheet'", "null", "0")
     )

@@ -6,13 +6,16 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
-from itertools import islice
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, ParseError
 
 import pyarrow as pa
 
+UNREADABLE_SHEET_NO = 0
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError)
 _ROWS_PER_BATCH = 10_000
 _ROW_SCHEMA = pa.schema(
     [
@@ -28,26 +31,34 @@ _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 Cells = list[str | None]
 
 
-def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (workbook, content) into bounded batches of sheet rows."""
+def unpack(files: Iterator[pa.RecordBatch], skip_damaged: bool) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (workbook, content) into batches of sheet rows: all of a workbook's, or none.
+
+    A skipped workbook leaves one row on the sheet `UNREADABLE_SHEET_NO`, to be reported.
+    """
     for batch in files:
-        for name, content in zip(batch["workbook"], batch["content"], strict=True):
-            rows = _workbook_rows(name.as_py(), content.as_py())
-            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW_SCHEMA)
+        for name, content in zip(batch["workbook"].to_pylist(), batch["content"], strict=True):
+            try:
+                yield from _in_batches(_workbook_rows(name, content.as_py()))
+            except _DAMAGE as error:
+                if not skip_damaged:
+                    raise ValueError(f"{name} is not a readable .xlsx workbook: {error}") from error
+                yield from _in_batches([(name, UNREADABLE_SHEET_NO, "", 1, [])])
+
+
+def _in_batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
+    columns = (list(zip(*chunk, strict=True)) for chunk in batched(rows, _ROWS_PER_BATCH))
+    return [pa.record_batch(chunk, schema=_ROW_SCHEMA) for chunk in columns]
 
 
 def _workbook_rows(workbook: str, content: bytes) -> Iterator[tuple[str, int, str, int, Cells]]:
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            shared = []
-            if "xl/sharedStrings.xml" in archive.namelist():
-                shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
-            for sheet_no, (sheet_name, member) in enumerate(_sheets(archive), start=1):
-                for row_no, cells in _sheet_rows(archive, member, shared):
-                    yield workbook, sheet_no, sheet_name, row_no, cells
-    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError) as error:
-        raise ValueError(f"{workbook} is not a readable .xlsx workbook: {error}") from error
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        shared = []
+        if "xl/sharedStrings.xml" in archive.namelist():
+            shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+        for sheet_no, (sheet_name, member) in enumerate(_sheets(archive), start=1):
+            for row_no, cells in _sheet_rows(archive, member, shared):
+                yield workbook, sheet_no, sheet_name, row_no, cells
 
 
 def _sheets(archive: zipfile.ZipFile) -> Iterator[tuple[str, str]]:
