@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +100,10 @@ class DatabaseSource:
     """Tables in a relational database.
 
     ``table_names`` and ``column_names`` map our names to the database's where they differ. Tables
-    of file content are read over ``connections`` parallel connections, by ranges of file id. Where
-    a few files hold much of a table, give it ``predicates`` instead: conditions in the database's
-    SQL, one per connection, of which every row meets exactly one.
+    of file content are read over ``connections`` parallel connections. Each takes a range of file
+    ids, and of those files one of ``shares_per_file`` shares by the id of the element, type, family
+    or parameter, so that no connection reads all of a very large file. A table may be given its own
+    ``predicates`` instead: conditions in the database's SQL, of which every row meets exactly one.
     """
 
     spark: SparkSession
@@ -110,23 +112,49 @@ class DatabaseSource:
     column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     connections: int = 16
     predicates: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    shares_per_file: int = 4
 
     def read(self, table: str) -> DataFrame:
         """The table under our column names. Filters and column choices reach the database."""
-        theirs = self.column_names.get(table, {})
-        partitioning = self._partitioning(table, theirs.get("file_id", "file_id"))
-        rows = self.database.read(self.spark, self.table_names.get(table, table), **partitioning)
+        name, theirs = self.table_names.get(table, table), self.column_names.get(table, {})
+        rows = self.database.read(self.spark, name)
+        if predicates := self.predicates.get(table) or self._shares(table, rows.columns):
+            rows = self.database.read(self.spark, name, predicates=list(predicates))
         renamed = rows.withColumnsRenamed({old: new for new, old in theirs.items()})
         return schemas.conform(renamed, table)
 
-    def _partitioning(self, table: str, file_id: str) -> dict[str, Any]:
-        if table in self.predicates:
-            return {"predicates": list(self.predicates[table])}
+    def _shares(self, table: str, columns: Sequence[str]) -> list[str]:
         if table not in schemas.CONTENT_TABLES:
-            return {}
-        return {"column": file_id, "numPartitions": self.connections, **self._file_id_bounds}
+            return []
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        spelt, theirs = {name.lower(): name for name in columns}, self.column_names.get(table, {})
+
+        def quoted(ours: str) -> str:
+            name = theirs.get(ours, ours)
+            return dialects.get(self.database.url).quoteIdentifier(spelt.get(name.lower(), name))
+
+        file_id = quoted("file_id")
+        local_id = quoted(next(name for name in schemas.COLUMNS[table] if name != "file_id"))
+        shares = min(self.shares_per_file, self.connections)
+        # Databases disagree on how to write a remainder, but all of them can do this.
+        share = f"ABS({local_id} - FLOOR({local_id} / {shares}) * {shares})"
+        count, (lowest, highest) = self.connections // shares, self._file_id_bounds
+        cuts = [lowest + (highest - lowest + 1) * step // count for step in range(1, count)]
+        return [
+            f"{files} AND {part}"
+            for files in _ranges(file_id, cuts)
+            for part in _ranges(share, range(1, shares))
+        ]
 
     @once
-    def _file_id_bounds(self) -> dict[str, int]:
+    def _file_id_bounds(self) -> tuple[int, int]:
         lowest, highest = self.read("model_files").agg(F.min("file_id"), F.max("file_id")).first()
-        return {"lowerBound": lowest or 0, "upperBound": highest or 0}
+        return lowest or 0, highest or 0
+
+
+def _ranges(value: str, cuts: Sequence[int]) -> list[str]:
+    """SQL conditions of which every ``value``, null included, meets exactly one."""
+    if not cuts:
+        return ["1 = 1"]
+    inner = (f"{value} >= {low} AND {value} < {high}" for low, high in pairwise(cuts))
+    return [f"({value} < {cuts[0]} OR {value} IS NULL)", *inner, f"{value} >= {cuts[-1]}"]

@@ -127,6 +127,18 @@ def test_a_damaged_workbook_is_named(spark, tmp_path):
         workbooks.read_workbooks(spark, str(tmp_path), workbooks.SCOPE).collect()
 
 
+def test_an_import_reports_a_damaged_workbook_and_reads_the_others(spark, tmp_path):
+    sound = text_row(1, KIND, FAMILY, SECTION) + text_row(2, "Basic", "Wall", "АР")
+    write_workbook(tmp_path / "sound.xlsx", {"List": sound})
+    # Made up for the test: a sheet whose XML breaks off after a good row.
+    write_workbook(tmp_path / "torn.xlsx", {"List": sound.replace("Wall", "Roof") + "<row"})
+    report = str(tmp_path.with_name(f"{tmp_path.name}-report"))
+    rows = import_workbooks(spark, str(tmp_path), workbooks.SYSTEM_FAMILIES, report)
+    assert_rows(workbooks.system_families(rows), [("Basic", "Wall", "АР")])
+    problems = PublishedTable(spark, report).read()
+    assert_rows(problems.select("workbook", "outcome"), [("torn.xlsx", "unreadable")])
+
+
 def test_columns_are_found_by_header_and_missing_headers_reported(spark, tmp_path):
     first = text_row(1, KIND, FAMILY, SECTION) + text_row(2, "Basic", "Wall", "АР")
     reordered = (
@@ -166,11 +178,13 @@ def test_a_database_with_its_own_names_is_staged_unchanged(spark, traced_folder,
         Database(database.url, {"pushDownPredicate": "false"}),
         table_names={table: f"export_{table}" for table in schemas.RELATIONAL_TABLES},
         column_names=dict.fromkeys(schemas.RELATIONAL_TABLES, {"file_id": "ModelKey"}),
-        connections=4,
+        connections=8,
         predicates={"instance_values": [f'MOD("element_id", 3) = {rest}' for rest in range(3)]},
     )
-    assert source.read("type_values").rdd.getNumPartitions() == 4
+    assert source.read("type_values").rdd.getNumPartitions() == 8
     assert source.read("instance_values").rdd.getNumPartitions() == 3
+    one_file = source.read("element_types").where("file_id = 11")
+    assert len(list(filter(None, one_file.rdd.glom().collect()))) == 4
     inputs = Inputs(source)
     staged = extract.extract(inputs, str(tmp_path))
     assert_rows(extract.reconcile(inputs, staged), rows_of(by_sql("source_extract", traced_folder)))
