@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.audits.findings import of_problem
+from plumbline.functions.counts import failing_combinations, product
 from plumbline.functions.numbers import parse_decimal, round_to_hundredths
 from plumbline.functions.text import all_of, any_of
 from plumbline.keys import FILE, PROJECT, SECTION
-from plumbline.operators.evidence import Subject, marked, with_attribute
+from plumbline.operators.evidence import Subject, marked, with_attributes
 from plumbline.operators.files import is_datum
 from plumbline.operators.joins import COPIES, copies_if, lookup
 from plumbline.rules import Rules
@@ -37,10 +38,11 @@ def base_points(evidence: DataFrame, rules: Rules) -> DataFrame:
     point ``malformed``.
     """
     number = parse_decimal(F.col("value"))
-    points = marked(evidence, rules.base_point_marker)
-    for axis, attribute in zip(AXES, subject(rules).attributes, strict=True):
-        readings = {axis: round_to_hundredths(number), f"bad_{axis}": number.isNull()}
-        points = with_attribute(points, evidence, attribute, **readings)
+    readings = {
+        attribute: {axis: round_to_hundredths(number), f"bad_{axis}": number.isNull()}
+        for axis, attribute in zip(AXES, subject(rules).attributes, strict=True)
+    }
+    points = with_attributes(marked(evidence, rules.base_point_marker), evidence, readings)
     malformed = any_of(F.col(f"bad_{axis}") for axis in AXES).eqNullSafe(True)
     return points.select(*FILE, "element_id", *AXES, malformed.alias("malformed"), COPIES)
 
@@ -67,17 +69,63 @@ def findings(points: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def counts(checked_points: DataFrame) -> list[DataFrame]:
-    """Base points, and misplaced ones."""
-    return [
-        checked_points.select(
-            *SECTION,
-            F.col(COPIES).alias("base_point_rows"),
-            copies_if(F.col("flagged")).alias("errors_coordinates"),
+def counted_points(evidence: DataFrame, rules: Rules) -> DataFrame:
+    """One row per marked element, with how many `base_points` it makes, without making them.
+
+    Of its ``point_rows``, ``malformed_rows`` are malformed and `findings` flags ``flagged_rows``.
+    """
+    attributes = dict(zip(AXES, subject(rules).attributes, strict=True))
+    on_axis = {axis: F.col("parameter_name") == name for axis, name in attributes.items()}
+    is_marker, number = F.col("value") == rules.base_point_marker, F.col("number")
+    readings = evidence.where(is_marker | any_of(on_axis.values())).withColumn(
+        "number", round_to_hundredths(parse_decimal(F.col("value")))
+    )
+
+    def per_element(rows: DataFrame, *more: Column) -> DataFrame:
+        held = (F.sum(copies_if(on)).alias(f"{axis}_held") for axis, on in on_axis.items())
+        markers = F.sum(copies_if(is_marker)).alias("markers")
+        return rows.groupBy(*FILE, "element_id").agg(markers, *held, *more).where("markers > 0")
+
+    # An element without a value on some axis still makes points, with a null there.
+    markers, choices = F.col("markers"), [F.greatest(f"{axis}_held", F.lit(1)) for axis in AXES]
+    positions = (F.min(F.when(on, number)).alias(axis) for axis, on in on_axis.items())
+    sole_datums = (
+        per_element(readings.where(is_datum(rules)), *positions)
+        .groupBy(*PROJECT)
+        .agg(
+            ((F.count("*") == 1) & (F.max(F.greatest(markers, *choices)) == 1)).alias("checked"),
+            *(F.min(axis).alias(axis) for axis in AXES),
         )
-    ]
+        .where("checked")
+    )
+    tallied = per_element(
+        lookup(readings, sole_datums, PROJECT),
+        F.bool_or("checked").alias("checked"),
+        *(F.sum(copies_if(on & number.isNull())).alias(f"{a}_bad") for a, on in on_axis.items()),
+        *(
+            F.sum(copies_if(on & (number == F.col(axis)))).alias(f"{axis}_same")
+            for axis, on in on_axis.items()
+        ),
+    )
+    readable = [held - F.col(f"{axis}_bad") for axis, held in zip(AXES, choices, strict=True)]
+    misplaced = failing_combinations(
+        [markers, *choices], [markers, *(F.col(f"{axis}_same") for axis in AXES)]
+    )
+    return tallied.select(
+        *FILE,
+        "element_id",
+        product(markers, *choices).alias("point_rows"),
+        failing_combinations([markers, *choices], [markers, *readable]).alias("malformed_rows"),
+        F.when(F.col("checked"), misplaced).otherwise(0).alias("flagged_rows"),
+    )
+
+
+def counts(counted: DataFrame) -> list[DataFrame]:
+    """Base points, and misplaced ones."""
+    columns = ("point_rows as base_point_rows", "flagged_rows as errors_coordinates")
+    return [counted.selectExpr(*SECTION, *columns)]
 
 
-def problems(checked_points: DataFrame) -> DataFrame:
+def problems(counted: DataFrame) -> DataFrame:
     """Misplaced base points."""
-    return of_problem("coordinates", checked_points.where("flagged"), subject=None)
+    return of_problem("coordinates", counted.where("flagged_rows > 0"), subject=None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.keys import PROJECT, SECTION
-from plumbline.operators.joins import COPIES, copies_if
+from plumbline.operators.joins import COPIES, stack
 
 REASONS = [
     "null_file_name",
@@ -31,25 +31,31 @@ def of_elements(described: DataFrame) -> DataFrame:
     )
 
 
-def of_base_points(points: DataFrame) -> DataFrame:
+def of_base_points(counted_points: DataFrame) -> DataFrame:
     """Base points with a coordinate that is no number."""
-    return points.where("malformed").select(*SECTION, F.col(COPIES).alias("bad_coordinate"))
+    malformed = counted_points.where("malformed_rows > 0")
+    return malformed.selectExpr(*SECTION, "malformed_rows as bad_coordinate")
 
 
-def of_levels(checked_levels: DataFrame) -> DataFrame:
+def of_levels(checked_names: DataFrame, heights: DataFrame) -> DataFrame:
     """Levels whose elevation, or the height in whose name, is no number."""
-    return checked_levels.select(
-        *SECTION,
-        copies_if(F.col("malformed")).alias("bad_elevation"),
-        copies_if(F.col("verdict") == "unreadable").alias("bad_level_name"),
+    return stack(
+        [
+            heights.where("malformed").selectExpr(*SECTION, f"{COPIES} as bad_elevation"),
+            checked_names.where("unreadable").selectExpr(*SECTION, f"{COPIES} as bad_level_name"),
+        ]
     )
 
 
 def rejected_projects(totals: DataFrame) -> DataFrame:
-    """One row per project and ``reason`` that has ``bad_rows``, from the section totals."""
+    """One row per project and ``reason`` that has ``bad_rows``, from the section totals.
+
+    There as here, a count that doesn't fit a bigint is null.
+    """
+    bad_rows = F.col("bad_rows")
     return (
         totals.unpivot(PROJECT, REASONS, "reason", "bad_rows")
-        .where(F.col("bad_rows") > 0)
+        .where(~bad_rows.eqNullSafe(0))
         .groupBy(*PROJECT, "reason")
-        .agg(F.sum("bad_rows").alias("bad_rows"))
+        .agg(F.when(F.every(bad_rows.isNotNull()), F.try_sum(bad_rows)).alias("bad_rows"))
     )

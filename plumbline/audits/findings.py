@@ -42,13 +42,26 @@ def file_readiness(files: DataFrame, findings: DataFrame, rejected: DataFrame) -
     )
 
 
-def ages(findings: DataFrame, latest: Column) -> DataFrame:
-    """From weekly snapshots' findings, when each was first and last seen, and if it is open."""
-    return findings.groupBy(*COLUMNS).agg(
-        F.min("snapshot").alias("first_seen"),
-        F.max("snapshot").alias("last_seen"),
-        F.count("*").alias("snapshot_count"),
-        (F.max("snapshot") == latest).alias("is_open"),
+def ages(findings: DataFrame, files: DataFrame, calendar: DataFrame, latest: Column) -> DataFrame:
+    """Per model, problem and subject: when it was first and last seen, and whether it is open.
+
+    A model goes by its file name, since ids change with every export. The ``findings`` are those of
+    each project's revisions, and the ``calendar`` says for which snapshots a revision stood.
+    """
+    key = ["project_id", "section", "file_name", "problem", "subject"]
+    spans = calendar.groupBy(*PROJECT).agg(
+        F.max("seen_at").alias("until"), F.count("*").alias("snapshots")
+    )
+    seen = findings.drop("element_id").distinct().join(files, FILE).select("snapshot", *key)
+    return (
+        lookup(seen.distinct(), spans, PROJECT, "inner")
+        .groupBy(*key)
+        .agg(
+            F.min("snapshot").alias("first_seen"),
+            F.max("until").alias("last_seen"),
+            F.sum("snapshots").alias("snapshot_count"),
+            (F.max("until") == latest).alias("is_open"),
+        )
     )
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.audits.findings import of_problem
+from plumbline.functions.counts import as_bigint, product
 from plumbline.functions.numbers import parse_decimal, round_to_integer
 from plumbline.functions.text import starts_with_any
-from plumbline.keys import FILE, PROJECT, SECTION, SNAPSHOT_FILE
-from plumbline.operators.evidence import Subject, marked, with_attribute
+from plumbline.keys import FILE, PROJECT, SECTION, SNAPSHOT_ELEMENT, SNAPSHOT_FILE
+from plumbline.operators.evidence import Subject, marked, with_attributes
 from plumbline.operators.files import is_datum
-from plumbline.operators.joins import COPIES, copies_if, lookup, stack
+from plumbline.operators.joins import COPIES, copies_if, lookup, stack, tally
 from plumbline.rules import Rules
 
-WRONG_ELEVATIONS = ("missing_point", "above_name", "below_name")
 _MM_PER_FOOT = 304.8
 _MM_PER_METRE = 1000
 _LENGTHS_BELOW = 1e15
@@ -32,24 +32,68 @@ def _millimetres(length: Column, per_unit: float) -> Column:
     return round_to_integer(number * per_unit)
 
 
+def _elevation_readings() -> dict[str, Column]:
+    elevation = _millimetres(F.col("value"), _MM_PER_FOOT)
+    return {"elevation_mm": elevation, "malformed": F.col("value").isNotNull() & elevation.isNull()}
+
+
 def model_levels(evidence: DataFrame, rules: Rules) -> DataFrame:
     """Every level with its name and ``elevation_mm``; ``malformed`` if that is no number."""
-    value = F.col("value")
-    elevation = _millimetres(value, _MM_PER_FOOT)
-    levels = marked(evidence, rules.level_marker)
-    named = with_attribute(levels, evidence, rules.level_name_attribute, level_name=value)
-    placed = with_attribute(
-        named,
-        evidence,
-        rules.level_elevation_attribute,
-        elevation_mm=elevation,
-        malformed=value.isNotNull() & elevation.isNull(),
-    )
+    readings = {
+        rules.level_name_attribute: {"level_name": F.col("value")},
+        rules.level_elevation_attribute: _elevation_readings(),
+    }
+    placed = with_attributes(marked(evidence, rules.level_marker), evidence, readings)
     return placed.fillna(False, "malformed").select(
         *FILE, "element_id", "level_name", "elevation_mm", "malformed", COPIES
     )
 
 
+def unpaired_levels(evidence: DataFrame, rules: Rules) -> DataFrame:
+    """The names (``is_name``) and the elevations of `model_levels`, without pairing them up.
+
+    A row's ``copies`` are all the levels that it is part of. A name is in ``pairings`` levels with
+    each elevation value of its element, of which ``raised`` are neither null nor zero. An elevation
+    stands for ``values`` such values.
+    """
+    is_marker = F.col("value") == rules.level_marker
+    is_name = F.col("parameter_name") == rules.level_name_attribute
+    is_elevation = F.col("parameter_name") == rules.level_elevation_attribute
+    read = evidence.where(is_marker | is_name | is_elevation).withColumns(_elevation_readings())
+    kinds = {
+        "markers": is_marker,
+        "names": is_name,
+        "elevations": is_elevation,
+        "raised": is_elevation & (F.col("elevation_mm") != 0),
+    }
+    elements = (
+        read.groupBy(*FILE, "element_id")
+        .agg(*(F.sum(copies_if(kind)).alias(name) for name, kind in kinds.items()))
+        .where("markers > 0")
+    )
+    names = read.where(is_name).selectExpr(*SNAPSHOT_ELEMENT, "value as level_name", COPIES)
+    heights = read.where(is_elevation).select(*SNAPSHOT_ELEMENT, *_elevation_readings(), COPIES)
+    markers, values = F.col("markers"), F.coalesce(COPIES, F.lit(1))
+    named = elements.join(names, SNAPSHOT_ELEMENT, "left").select(
+        *FILE,
+        "element_id",
+        F.lit(True).alias("is_name"),
+        "level_name",
+        "raised",
+        product(markers, values).alias("pairings"),
+        product(markers, values, F.greatest("elevations", F.lit(1))).alias(COPIES),
+    )
+    placed = elements.join(tally(heights), SNAPSHOT_ELEMENT).select(
+        *FILE,
+        "element_id",
+        F.lit(False).alias("is_name"),
+        *_elevation_readings(),
+        values.alias("values"),
+        product(markers, values, F.greatest("names", F.lit(1))).alias(COPIES),
+    )
+    return stack([named, placed])
+
+
 def name_findings(levels: DataFrame, rules: Rules) -> DataFrame:
     """Flag the levels whose name is in none of the project's datum files, or that have none."""
     key = [*PROJECT, "level_name"]
@@ -98,6 +142,7 @@ def duplicate_groups(levels: DataFrame, files: DataFrame, rules: Rules) -> DataF
         .agg(F.sum(COPIES).alias("level_count"))
         .where(F.col("level_count") > 1)
         .join(files, SNAPSHOT_FILE)
+        .withColumn("level_count", as_bigint(F.col("level_count")))
         .select(*FILE, "elevation_mm", "level_count", message.alias("message"))
     )
 
@@ -107,15 +152,34 @@ def duplicate_findings(levels: DataFrame, groups: DataFrame) -> DataFrame:
     return levels.join(groups, [*FILE, "elevation_mm"])
 
 
-def counts(checked: DataFrame, groups: DataFrame) -> list[DataFrame]:
-    """Unknown names, wrong heights and shared elevations.
+def checked_names(names: DataFrame, heights: DataFrame, rules: Rules) -> DataFrame:
+    """Judge the names of `unpaired_levels` as `name_findings` and `with_height_verdicts` would.
+
+    A name is ``flagged`` or ``unreadable`` in all its levels, and wrong in ``wrong_rows`` of them:
+    those whose elevation is neither null, zero nor the height that it states.
+    """
+    stated = F.col("named_mm")
+    agreeing = heights.where("elevation_mm != 0").selectExpr(
+        *SNAPSHOT_ELEMENT, "elevation_mm as named_mm", "values as agreeing"
+    )
+    others = F.when(stated.isNull(), 0).otherwise(F.expr("raised - coalesce(agreeing, 0)"))
+    return (
+        name_findings(names, rules)
+        .withColumn("named_mm", F.when(states_height(rules), _named_mm()))
+        .join(agreeing, [*SNAPSHOT_ELEMENT, "named_mm"], "left")
+        .withColumn("unreadable", states_height(rules) & stated.isNull())
+        .withColumn("wrong_rows", product(as_bigint(F.col("pairings")), others))
+    )
+
+
+def counts(names: DataFrame, groups: DataFrame) -> list[DataFrame]:
+    """From `checked_names`: unknown names, wrong heights, and shared elevations.
 
     Shared elevations count by message, so two exports under one file name count once.
     """
-    unknown = copies_if(F.col("flagged"))
-    wrong = copies_if(F.col("verdict").isin(*WRONG_ELEVATIONS))
+    unknown, wrong = copies_if(F.col("flagged")), F.col("wrong_rows")
     return [
-        checked.select(
+        names.select(
             *SECTION,
             unknown.alias("unknown_names"),
             wrong.alias("wrong_elevations"),
@@ -127,11 +191,11 @@ def counts(checked: DataFrame, groups: DataFrame) -> list[DataFrame]:
     ]
 
 
-def problems(checked: DataFrame, duplicates: DataFrame) -> DataFrame:
+def problems(names: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Unknown, duplicated and misnamed levels, by name."""
     offenders = {
-        "level_name": checked.where("flagged"),
-        "level_duplicate": duplicates,
-        "level_elevation": checked.where(F.col("verdict").isNotNull()),
+        "level_name": names.where("flagged"),
+        "level_duplicate": names.join(duplicates, SNAPSHOT_ELEMENT, "left_semi"),
+        "level_elevation": names.where("unreadable or wrong_rows > 0"),
     }
     return stack(of_problem(problem, rows, "level_name") for problem, rows in offenders.items())

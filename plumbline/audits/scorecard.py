@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.audits import families, faults
+from plumbline.functions.text import any_of
 from plumbline.keys import PROJECT
 
 KEY = ["datetime", "project_id", "section"]
@@ -24,10 +25,20 @@ SCHEMA = (
 )
 
 
+def lacks_a_score() -> Column:
+    """Whether a section's totals miss an error count, as when it doesn't fit a bigint."""
+    return any_of(F.col(metric).isNull() for metric in ERROR_METRICS)
+
+
+def of_scorable_projects(totals: DataFrame) -> DataFrame:
+    """The totals of the projects that have no data fault and all their error counts."""
+    has_fault = any_of(~F.col(reason).eqNullSafe(0) for reason in faults.REASONS)
+    return totals.join(totals.where(has_fault | lacks_a_score()), PROJECT, "left_anti")
+
+
 def from_totals(totals: DataFrame) -> DataFrame:
-    """The scorecard rows of all projects that aren't rejected."""
-    faulty = totals.where(F.greatest(*faults.REASONS) > 0)
-    return totals.join(faulty, PROJECT, "left_anti").select(
+    """The scorecard rows of all projects that can be scored."""
+    return of_scorable_projects(totals).select(
         F.col("snapshot").alias("datetime"),
         "project_id",
         "section",

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.audits.findings import of_problem
+from plumbline.functions.counts import as_bigint, product
 from plumbline.functions.text import contains_in_any_case
 from plumbline.keys import FILE, SECTION
-from plumbline.operators.evidence import Subject, with_attribute
-from plumbline.operators.joins import COPIES, lookup, stack
+from plumbline.operators.evidence import Subject, with_attributes
+from plumbline.operators.joins import COPIES, copies_if, lookup, stack
 from plumbline.operators.values import FLAG_SET
 from plumbline.rules import Rules
 
@@ -21,36 +22,60 @@ def subject(rules: Rules) -> Subject:
     return Subject((rules.view_name_attribute, rules.view_crop_attribute))
 
 
-def is_export_view(rules: Rules) -> Column:
-    """Whether a named value is the name of an export view."""
-    return (F.col("parameter_name") == rules.view_name_attribute) & contains_in_any_case(
-        F.col("value"), rules.export_view_keyword
-    )
+def _has_keyword(rules: Rules) -> Column:
+    return contains_in_any_case(F.col("value"), rules.export_view_keyword)
 
 
 def export_views(evidence: DataFrame, rules: Rules) -> DataFrame:
     """Every export view's ``view_name``, once for each ``crop_flag`` it has."""
-    views = evidence.where(is_export_view(rules)).select(
+    is_name = F.col("parameter_name") == rules.view_name_attribute
+    views = evidence.where(is_name & _has_keyword(rules)).select(
         *FILE, "element_id", F.col("value").alias("view_name"), COPIES
     )
-    return with_attribute(views, evidence, rules.view_crop_attribute, crop_flag=F.col("value"))
+    readings = {rules.view_crop_attribute: {"crop_flag": F.col("value")}}
+    return with_attributes(views, evidence, readings)
+
+
+def value_counts(rules: Rules) -> dict[str, Column]:
+    """All that the audit needs of a ``value``, as counts that add up whatever the parameter is."""
+    return {
+        COPIES: F.col(COPIES),
+        "with_keyword": copies_if(_has_keyword(rules)),
+        "switched_on": copies_if(F.col("value") == FLAG_SET),
+    }
+
 
+def counted_views(named_counts: DataFrame, rules: Rules) -> DataFrame:
+    """Per export view: how many `export_views` rows it makes, and whether any is ``cropped``."""
 
-def verdict(view_rows: Column, cropped: Column) -> Column:
-    """What is wrong with a file that has this many export view rows; null if nothing."""
+    def total(count: str, attribute: str) -> Column:
+        return F.sum(F.when(F.col("parameter_name") == attribute, F.col(count)).otherwise(0))
+
+    names = total("with_keyword", rules.view_name_attribute)
+    flags = total(COPIES, rules.view_crop_attribute)
     return (
-        F.when(view_rows > 1, "duplicate").when(view_rows == 0, "missing").when(cropped, "cropped")
+        named_counts.where(F.col("parameter_name").isin(*subject(rules).attributes))
+        .groupBy(*FILE, "element_id")
+        .agg(
+            product(names, F.greatest(flags, F.lit(1))).alias(COPIES),
+            (total("switched_on", rules.view_crop_attribute) > 0).alias("cropped"),
+        )
+        .where(F.col(COPIES) > 0)
     )
 
 
-def file_verdicts(views: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per file, with its number of ``view_rows`` and its ``verdict``."""
+def file_verdicts(counted: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per file, with its number of ``view_rows`` and its ``verdict``; null if it passes."""
     view_rows = F.coalesce(F.sum(COPIES), F.lit(0))
-    cropped = F.bool_or(F.col("crop_flag") == FLAG_SET)
+    verdict = (
+        F.when(view_rows > 1, "duplicate")
+        .when(view_rows == 0, "missing")
+        .when(F.bool_or("cropped"), "cropped")
+    )
     return (
-        stack([files.select(*FILE), views])
+        stack([files.select(*FILE), counted])
         .groupBy(*FILE)
-        .agg(view_rows.alias("view_rows"), verdict(view_rows, cropped).alias("verdict"))
+        .agg(as_bigint(view_rows).alias("view_rows"), verdict.alias("verdict"))
     )
 
 

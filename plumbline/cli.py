@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from plumbline.audits import scorecard
-from plumbline.plans import current, extract, history
+from plumbline.plans import current, extract, history, project, reporting
 from plumbline.plans.audit import Audit
 from plumbline.queries import all_queries
 from plumbline.rules import Rules
@@ -22,6 +22,7 @@ from plumbline.runtime.session import build_session
 from plumbline.schemas import SchemaError
 from plumbline.sinks.bucketed import DEFAULT_BUCKETS
 from plumbline.sinks.database import append_once
+from plumbline.sources import workbooks
 from plumbline.sources.inputs import Inputs
 from plumbline.sources.tables import Database, DatabaseSource, FolderSource
 from plumbline.streaming.feeds import FEEDS
@@ -43,9 +44,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _weekly(spark: SparkSession, args: Namespace) -> None:
-    """Audit all files and add the run to the history."""
-    scores = history.run_weekly(_inputs(spark, args), args.run_time, args.history, again=args.again)
-    log.info("Run %s has %d scorecard rows", args.run_time, scores.count())
+    """Audit all files, add the run to the history, and log what became of each project."""
+    inputs = _inputs(spark, args)
+    scores = history.run_weekly(inputs, args.run_time, args.history, again=args.again)
+    outcomes = history.log_run(inputs, args.run_time, args.history).groupBy("outcome").count()
+    log.info("Projects in run %s: %s", args.run_time, dict(outcomes.collect()))
     if args.deliver:
         added = append_once(scores, _database(args.deliver), args.deliver["table"], scorecard.KEY)
         log.info("Appended %d rows to %s", added, args.deliver["table"])
@@ -58,7 +61,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _current(spark: SparkSession, args: Namespace) -> None:
     """Fill the current-scorecard table, or rescore the projects changed --since a time."""
-    inputs, table = _inputs(spark, args), current.project_table(spark, args.output, args.buckets)
+    inputs, table = _inputs(spark, args), current.scorecard_table(spark, args.output)
     if args.since:
         current.rescore_changed(inputs, args.since, args.run_time, table)
     else:
@@ -68,7 +71,26 @@ def _current(spark: SparkSession, args: Namespace) -> None:
 def _findings(spark: SparkSession, args: Namespace) -> None:
     """Replace the table of everything that needs fixing."""
     audit = Audit.of_all_files(_inputs(spark, args).open(), _this_monday())
-    current.export_findings(audit, current.project_table(spark, args.output, args.buckets))
+    current.export_findings(audit, current.findings_table(spark, args.output, args.buckets))
+
+
+def _worklists(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table of findings routed to the people who answer for them."""
+    audit = Audit.of_all_files(_inputs(spark, args).open(), _this_monday())
+    current.export_worklists(audit, current.worklist_table(spark, args.output, args.buckets))
+
+
+def _project(spark: SparkSession, args: Namespace) -> None:
+    """Audit one project by name, and store its scores, findings and data faults."""
+    summary = project.audit_project(_inputs(spark, args), args.name, args.run_time, args.output)
+    summary.show(truncate=False)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the reports from the history. Of the inputs, only names and regions are read."""
+    inputs, stored = _inputs(spark, args), history.History(spark, args.history)
+    assignments = workbooks.project_assignments(inputs.workbook_rows)
+    reporting.refresh_reports(stored, inputs.projects, assignments, args.output, inputs.rules)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +126,7 @@ def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
         layout = {k: v for k, v in args.database.items() if k not in ("url", "options")}
         source = DatabaseSource(spark, _database(args.database), **layout)
     inputs = Inputs(source, Rules.from_mapping(args.rules))
-    return inputs.with_standards(args.registry_file, args.system_workbooks)
+    return inputs.with_standards(args.registry_file, args.system_workbooks, args.skip_damaged)
 
 
 def _database(settings: dict) -> Database:
@@ -135,22 +157,25 @@ def _parser() -> ArgumentParser:
     weekly, backfill, scores, findings, staging, stream, query = map(
         command, (_weekly, _backfill, _current, _findings, _extract, _stream, _query)
     )
-    for options in (weekly, backfill, scores, findings, staging, stream):
+    worklists, one_project, report = map(command, (_worklists, _project, _report))
+    storing = (scores, findings, worklists, one_project, report, staging, stream)
+    for options in (weekly, backfill, *storing):
         _add_input_options(options, folder_only=options is stream)
-    for options in (weekly, backfill):
+    for options in (weekly, backfill, report):
         options.add_argument("--history", required=True, help="location of the history tables")
-    for options in (scores, findings, staging, stream):
+    for options in storing:
         options.add_argument("--output", required=True, help="location of the stored result")
-    for options in (weekly, scores):
+    for options in (weekly, scores, one_project):
         options.add_argument(
             "--run-time", **moment, default=_this_monday(), help="default: this Monday 00:00"
         )
-    for options in (scores, findings):
+    for options in (findings, worklists):
         options.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of a new table")
     weekly.add_argument("--again", action="store_true", help="replace the run even if it is stored")
     weekly.add_argument("--deliver", type=_json_file, help="JSON: url, options and result table")
     backfill.add_argument("--snapshot", **moment, action="append", help="may be repeated")
     scores.add_argument("--since", **moment, help="time of the previous run")
+    one_project.add_argument("name", help="the project's exact name")
     stream.add_argument("name", choices=FEEDS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
     query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
@@ -168,4 +193,5 @@ def _add_input_options(options: ArgumentParser, folder_only: bool) -> None:
     options.add_argument("--format", choices=("parquet", "orc", "csv"), default="parquet")
     options.add_argument("--registry-file", help="UTF-16LE parameter registry; default: its table")
     options.add_argument("--system-workbooks", help="system-family workbooks; default: their table")
+    options.add_argument("--skip-damaged", action="store_true", help="omit unreadable workbooks")
     options.add_argument("--rules", type=_json_file, default={}, help="JSON: rules to override")

@@ -64,13 +64,14 @@ def name_suggestions(named_rows: DataFrame, name_standings: DataFrame) -> DataFr
     return unknown.join(suggestions, "family_name", "left")
 
 
-def fix_priorities(statuses: DataFrame) -> DataFrame:
+def fix_priorities(statuses: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per family that lowers a score, where it does so and the ``score_gain`` of approving it.
 
     The gain is the total by which the sections' shares of correct families would rise. Its terms
-    are added as whole millionths, so that their order can't matter.
+    are added as whole millionths, so that their order can't matter. The ``rejected`` projects have
+    no score to raise, and don't count.
     """
-    keys = materialize(scored_keys(statuses), "scored-keys")
+    keys = materialize(scored_keys(statuses).join(rejected, PROJECT, "left_anti"), "scored-keys")
     worth = keys.groupBy(*SECTION).agg(F.expr("1000000 div count(*) as millionths"))
     return (
         lookup(keys.where("not is_correct"), worth, SECTION, "inner")

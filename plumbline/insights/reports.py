@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.audits.scorecard import ERROR_METRICS, KEY, METRICS, total_errors
 from plumbline.functions.numbers import unsigned_zero
-from plumbline.functions.weeks import a_week_after, weeks_between
+from plumbline.functions.weeks import a_week_after, wall_clock, weeks_between
 from plumbline.operators.joins import stack
 from plumbline.rules import Rules
 
@@ -55,6 +57,34 @@ def forecast(history: DataFrame) -> DataFrame:
     )
 
 
+def movements(history: DataFrame) -> DataFrame:
+    """Per run and section, its totals and how its projects moved since the run before.
+
+    Projects ``entered`` or ``dropped`` out. Those in both runs ``improved`` or ``worsened``, by
+    ``like_for_like_change`` errors in all. The list of runs grows only with the calendar.
+    """
+    runs = sorted(time for (time,) in history.select("datetime").distinct().collect())
+    steps = [wall_clock(time) for pair in pairwise(runs) for time in pair]
+    next_run = F.create_map(*steps)[F.col("datetime")] if steps else F.lit(None)
+    scores = history.select(*KEY, "correct_family", total_errors().alias("now"))
+    earlier = scores.select(next_run.alias("datetime"), *_SERIES, F.col("now").alias("before"))
+    now, before = F.col("now"), F.col("before")
+    return (
+        scores.join(earlier.dropna(), KEY, "full")
+        .groupBy("datetime", "section")
+        .agg(
+            F.count(now).alias("project_count"),
+            F.zeroifnull(F.sum(now)).alias("total_errors"),
+            F.avg("correct_family").alias("mean_correct_family"),
+            F.count_if(before.isNull()).alias("entered"),
+            F.count_if(now.isNull()).alias("dropped"),
+            F.count_if(now < before).alias("improved"),
+            F.count_if(now > before).alias("worsened"),
+            F.zeroifnull(F.sum(now - before)).alias("like_for_like_change"),
+        )
+    )
+
+
 def rollup(scores: DataFrame, rules: Rules) -> DataFrame:
     """One run's totals per project, per section and, even if it has no rows, overall."""
     is_scored = ~F.col("section").isin(*rules.unscored_sections)

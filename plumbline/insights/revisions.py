@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline import schemas
+from plumbline.keys import ELEMENT, FILE_PARAMETER, LOCAL_FAMILY, NAMED_VERSION, TYPE
+from plumbline.operators import values
 from plumbline.operators.files import narrowed_to
-from plumbline.operators.joins import stack
+from plumbline.operators.joins import lookup, stack
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.inputs import Inputs
 
 _MODEL = ["project_id", "file_name"]
-_COMPARED_TABLES = ("element_instances", "instance_values")
 
 
-def _newest_exports(files: DataFrame, count: int) -> DataFrame:
+def _newest_exports(files: DataFrame, count: int, *within: str) -> DataFrame:
     """Each named model's newest files, with their ``age`` from 1.
 
     Spark keeps only that many per model in each task, however often one was exported.
     """
-    newest_first = Window.partitionBy(*_MODEL).orderBy(F.desc("exported_at"), F.desc("file_id"))
+    models = Window.partitionBy(*within, *_MODEL)
+    newest_first = models.orderBy(F.desc("exported_at"), F.desc("file_id"))
     named = files.where(F.col("file_name").isNotNull())
     return named.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count)
 
 
-def without_superseded(files: DataFrame) -> DataFrame:
-    """The files of which their project has no newer export under the same name."""
-    return _newest_exports(files, 1).drop("age").unionByName(files.where("file_name is null"))
+def without_superseded(files: DataFrame, *within: str) -> DataFrame:
+    """The files with no newer namesake in their project, among those equal in ``within``."""
+    newest = _newest_exports(files, 1, *within).drop("age")
+    return newest.unionByName(files.where("file_name is null"))
 
 
 def last_two_exports(files: DataFrame) -> DataFrame:
@@ -46,34 +48,34 @@ def last_two_exports(files: DataFrame) -> DataFrame:
 def export_changes(inputs: Inputs, files: DataFrame) -> DataFrame:
     """Per re-exported model, its elements counted as added, removed, changed or unchanged.
 
-    An element has changed if its type, category, family or any own value has. Its rows are folded
-    into a sum of 64-bit hashes before the shuffle, so the values themselves are never moved.
+    Ids mean nothing outside their file, so elements are compared by what they are: their category,
+    family, type name and catalogue ids, and their own and inherited values by parameter name. Those
+    that the other export has too are unchanged. Within a category, one that went and one that came
+    make a changed element, and the surplus was added or removed.
     """
     models = materialize(last_two_exports(files), "re-exports")
     exports = models.selectExpr(
         "latest_file_id", "explode(array(latest_file_id, previous_file_id)) as file_id"
     )
-    inputs = narrowed_to(exports, inputs)
-    fingerprints = (
-        stack(_row_hashes(getattr(inputs, table), table) for table in _COMPARED_TABLES)
-        .groupBy("file_id", "element_id")
-        .agg(F.sum("hash").alias("content"))
-    )
     is_latest = F.col("file_id") == F.col("latest_file_id")
-    now, before = F.col("now"), F.col("before")
+    same, changed = F.least("now", "before"), F.least("came", "went")
     counts = (
-        fingerprints.join(exports, "file_id")
-        .groupBy("latest_file_id", "element_id")
+        _element_contents(narrowed_to(exports, inputs))
+        .join(exports, "file_id")
+        .groupBy("latest_file_id", "category_id", "content")
+        .agg(F.count_if(is_latest).alias("now"), F.count_if(~is_latest).alias("before"))
+        .groupBy("latest_file_id", "category_id")
         .agg(
-            F.max(F.when(is_latest, F.col("content"))).alias("now"),
-            F.max(F.when(~is_latest, F.col("content"))).alias("before"),
+            F.sum(same).alias("same"),
+            F.sum(F.col("now") - same).alias("came"),
+            F.sum(F.col("before") - same).alias("went"),
         )
         .groupBy("latest_file_id")
         .agg(
-            F.count_if(before.isNull()).alias("added"),
-            F.count_if(now.isNull()).alias("removed"),
-            F.count_if(now != before).alias("changed"),
-            F.count_if(now == before).alias("unchanged"),
+            F.sum(F.col("came") - changed).alias("added"),
+            F.sum(F.col("went") - changed).alias("removed"),
+            F.sum(changed).alias("changed"),
+            F.sum("same").alias("unchanged"),
         )
     )
     return models.join(counts, "latest_file_id", "left").select(
@@ -81,8 +83,26 @@ def export_changes(inputs: Inputs, files: DataFrame) -> DataFrame:
     )
 
 
-def _row_hashes(rows: DataFrame, table: str) -> DataFrame:
+def _element_contents(inputs: Inputs) -> DataFrame:
+    """Each element's category, and as its ``content`` a sum of hashes of all that describes it."""
+    described = inputs.element_instances.join(inputs.element_types.distinct(), TYPE, "left").join(
+        inputs.file_families.distinct(), LOCAL_FAMILY, "left"
+    )
+    smallest_name = F.min("parameter_name").alias("name")
+    names = inputs.parameter_defs.groupBy(*FILE_PARAMETER).agg(smallest_name)
+    identity = _hash("category_id", "type_name", *NAMED_VERSION)
+    named = lookup(values.element_values(inputs), names, FILE_PARAMETER)
+    facts = [
+        described.select(*ELEMENT, "category_id", identity),
+        named.select(*ELEMENT, _hash("name", "value")),
+    ]
+    return (
+        stack(facts)
+        .groupBy(*ELEMENT)
+        .agg(F.min("category_id").alias("category_id"), F.sum("hash").alias("content"))
+    )
+
+
+def _hash(*names: str) -> Column:
     """Spark's hash skips nulls, so each column goes in together with whether it is null."""
-    content = [F.col(name) for name in schemas.COLUMNS[table] if name != "file_id"]
-    row_hash = F.xxhash64(*content, *(column.isNull() for column in content))
-    return rows.select("file_id", "element_id", row_hash.cast("decimal(20,0)").alias("hash"))
+    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)").alias("hash")

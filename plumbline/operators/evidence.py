@@ -7,7 +7,7 @@ to files and dictionaries to learn its real name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.text import any_of
 from plumbline.keys import FILE, SNAPSHOT_ELEMENT
-from plumbline.operators.joins import COPIES, join_copies
-from plumbline.runtime.scratch import materialize
+from plumbline.operators.joins import COPIES, lookup, spread
 
-MAX_IDS_IN_FILTER = 10_000
+_SIEVE_WORDS = 4096
+_SIEVE_WORD = f"pmod(hash(parameter_id) >> 6, {_SIEVE_WORDS})"
+_SIEVE_BIT = "shiftleft(1L, hash(parameter_id) & 63)"
+_COMBINATIONS_PER_ROW = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -32,28 +34,45 @@ class Subject:
 class Sieve:
     """Filters that pass at least every value that some of the given subjects read.
 
-    Up to `MAX_IDS_IN_FILTER` parameter ids are written into the filter, so that it reaches the
-    source. More than that stay in a table, which the filter joins.
+    However many parameter ids bear a name, they are summed up in two things of fixed size: their
+    range, which the source itself can test, and a bitmap of their hashes.
     """
 
     def __init__(self, parameter_defs: DataFrame, subjects: Sequence[Subject]) -> None:
-        named = parameter_defs.where(F.col("parameter_name").isin(_attributes(subjects)))
-        ids = named.select("parameter_name", "parameter_id").distinct()
-        self._listed = ids.take(MAX_IDS_IN_FILTER + 1)
-        self._table = materialize(ids, "ids") if len(self._listed) > MAX_IDS_IN_FILTER else None
+        self._words = (
+            parameter_defs.where(F.col("parameter_name").isin(_attributes(subjects)))
+            .groupBy(F.col("parameter_name").alias("name"), F.expr(f"{_SIEVE_WORD} as place"))
+            .agg(
+                F.expr(f"bit_or({_SIEVE_BIT}) as bits"),
+                F.min("parameter_id").alias("lowest"),
+                F.max("parameter_id").alias("highest"),
+            )
+            .collect()
+        )
 
     def passes(self, subjects: Sequence[Subject], *text_columns: str) -> Column:
         """The filter for some subjects, over rows with a ``parameter_id`` and these texts."""
-        markers = [subject.marker for subject in subjects if subject.marker]
-        is_marker = [F.col(text).isin(markers) for text in text_columns if markers]
-        return any_of([self._may_be_named(_attributes(subjects)), *is_marker])
+        return self.passes_or(is_marker(subjects, *text_columns), subjects)
 
-    def _may_be_named(self, names: list[str]) -> Column:
-        if self._table is not None:
-            ids = self._table.where(F.col("parameter_name").isin(names)).select("parameter_id")
-            return F.col("parameter_id").isin(ids)
-        listed = sorted({parameter_id for name, parameter_id in self._listed if name in names})
-        return F.expr(f"parameter_id in ({', '.join(map(str, listed))})" if listed else "false")
+    def passes_or(self, other: Column, subjects: Sequence[Subject]) -> Column:
+        """The subjects' attributes or ``other``, arranged so that the ranges reach the source."""
+        names, bitmap, ranges = _attributes(subjects), [0] * _SIEVE_WORDS, []
+        for name in names:
+            if words := [word for word in self._words if word.name == name]:
+                lowest, highest = min(w.lowest for w in words), max(w.highest for w in words)
+                ranges.append(F.col("parameter_id").between(lowest, highest))
+            for word in words:
+                bitmap[word.place] |= word.bits
+        listed = f"cast(split('{','.join(map(str, bitmap))}', ',') as array<bigint>)"
+        in_bitmap = F.expr(f"({listed}[{_SIEVE_WORD}] & {_SIEVE_BIT}) != 0")
+        # Given a second OR, the optimizer would factor `other` out and so undo the arrangement.
+        return any_of([*ranges, other]) & F.greatest(in_bitmap, other)
+
+
+def is_marker(subjects: Sequence[Subject], *text_columns: str) -> Column:
+    """Whether one of these texts marks an element of some subject."""
+    markers = [subject.marker for subject in subjects if subject.marker]
+    return any_of(F.col(text).isin(markers) for text in text_columns if markers)
 
 
 def _attributes(subjects: Sequence[Subject]) -> list[str]:
@@ -65,14 +84,34 @@ def marked(evidence: DataFrame, marker: str) -> DataFrame:
     return evidence.where(F.col("value") == marker).select(*FILE, "element_id", COPIES)
 
 
-def with_attribute(
-    rows: DataFrame, evidence: DataFrame, attribute: str, **readings: Column
+def with_attributes(
+    rows: DataFrame, evidence: DataFrame, readings: Mapping[str, Mapping[str, Column]]
 ) -> DataFrame:
-    """Add columns read from the ``value`` of each element's attribute; null where it has none.
+    """Add, for each attribute, columns read from its ``value``; null where an element has none.
 
-    An element that holds the attribute several times gets a row for each.
+    An element that holds attributes several times gets a row for each combination, so a few rows
+    can make very many. Values are therefore joined in blocks, which are spread over the cluster
+    before they are unpacked. Counts should multiply the numbers of values instead.
     """
-    held = evidence.where(F.col("parameter_name") == attribute).select(
-        *SNAPSHOT_ELEMENT, COPIES, *(reading.alias(name) for name, reading in readings.items())
+    key = [*SNAPSHOT_ELEMENT, "parameter_name"]
+    held = evidence.where(F.col("parameter_name").isin(*readings))
+    per_block = _COMBINATIONS_PER_ROW ** (1 / len(readings))
+    sizes = held.groupBy(*key).agg(F.ceil(F.count("*") / per_block).alias("blocks"))
+    blocks = (
+        lookup(held, sizes, key, "inner")
+        .groupBy(*key, F.pmod(F.hash("value"), "blocks"))
+        .agg(F.sort_array(F.collect_list(F.struct("value", COPIES))).alias("block"))
     )
-    return join_copies(rows, held, SNAPSHOT_ELEMENT)
+    for place, attribute in enumerate(readings):
+        own = blocks.where(F.col("parameter_name") == attribute)
+        own = own.select(*SNAPSHOT_ELEMENT, F.col("block").alias(f"block_{place}"))
+        rows = rows.join(own, SNAPSHOT_ELEMENT, "left")
+    rows, present = spread(rows), F.col("matches").isNotNull()
+    for place, columns in enumerate(readings.values()):
+        rows = (
+            rows.select("*", F.inline_outer(f"block_{place}").alias("value", "matches"))
+            .withColumns({name: F.when(present, reading) for name, reading in columns.items()})
+            .withColumn(COPIES, F.expr(f"{COPIES} * coalesce(matches, 1)"))
+            .drop(f"block_{place}", "value", "matches")
+        )
+    return rows

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline import schemas
+from plumbline.functions.counts import as_bigint
 from plumbline.functions.text import contains_any
 from plumbline.keys import SECTION
 from plumbline.operators.joins import fits_broadcast, stack
@@ -74,5 +75,9 @@ def sum_per_section(*counts: DataFrame) -> DataFrame:
 
 
 def section_totals(files: DataFrame, *counts: DataFrame) -> DataFrame:
-    """Like `sum_per_section`, with a row of zeros for each further section that has a file."""
-    return sum_per_section(files.select(*SECTION), *counts)
+    """Like `sum_per_section`, with a row of zeros for each further section that has a file.
+
+    The sums are bigints, and null where they don't fit one.
+    """
+    sums = sum_per_section(files.select(*SECTION), *counts)
+    return sums.withColumns({n: as_bigint(F.col(n)) for n in sums.columns if n not in SECTION})

@@ -17,7 +17,7 @@ from plumbline.functions.text import all_of
 
 COPIES = "copies"
 MAX_BROADCAST_ROWS = 500_000
-_COPIES_PER_BLOCK = 4096
+_COPIES_PER_BLOCK = 1 << 16
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
@@ -80,12 +80,15 @@ def copies_if(condition: Column) -> Column:
     return F.when(condition, F.col(COPIES)).otherwise(0)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply. By their size, one task would get them all."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def repeat_rows(rows: DataFrame) -> DataFrame:
-    """Write each row out ``copies`` times, in blocks so that no large count needs a large array."""
-    starts = F.expr(f"sequence(0, {COPIES} - 1, {_COPIES_PER_BLOCK})")
-    block = F.expr(f"array_repeat(true, int(least({COPIES} - _start, {_COPIES_PER_BLOCK})))")
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn("_copy", F.explode(block))
-        .drop(COPIES, "_start", "_copy")
-    )
+    """Write each row out ``copies`` times: a first block in place, and further blocks elsewhere."""
+    copies, block = F.col(COPIES), F.lit(_COPIES_PER_BLOCK)
+    still_due = F.explode(F.sequence(copies - block, F.lit(1), -block))
+    further = spread(rows.where(copies > block).withColumn(COPIES, still_due))
+    each_copy = F.explode(F.array_repeat(F.lit(True), F.least(copies, block).cast("int")))
+    return rows.unionByName(further).withColumn(COPIES, each_copy).drop(COPIES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +33,21 @@ def changed_projects(files: DataFrame, since: datetime) -> DataFrame:
     return files.where(F.col("loaded_at") >= wall_clock(since)).select("project_id").distinct()
 
 
-def weekly_times(model_files: DataFrame) -> list[datetime]:
-    """For each calendar week in which a file was loaded, the Monday that closes it.
+def weekly_sizes(model_files: DataFrame) -> dict[datetime, int]:
+    """For each week in which a file was loaded, the Monday that closes it and the files it sees.
 
-    The list grows with the calendar, by 52 entries a year, and not with the data.
+    The result grows with the calendar, by 52 entries a year, and not with the data.
     """
-    mondays = model_files.select(a_week_after(week_start(F.col("loaded_at")))).dropna().distinct()
-    return sorted(monday for (monday,) in mondays.collect())
+    monday = a_week_after(week_start(F.col("loaded_at")))
+    loaded = dict(model_files.groupBy(monday).count().collect())
+    undated, mondays = loaded.pop(None, 0), sorted(loaded)
+    so_far = accumulate(loaded[monday] for monday in mondays)
+    return {monday: undated + files for monday, files in zip(mondays, so_far, strict=True)}
+
+
+def weekly_times(model_files: DataFrame) -> list[datetime]:
+    """The Mondays of `weekly_sizes`, in order."""
+    return list(weekly_sizes(model_files))
 
 
 def revision_calendar(files: DataFrame, times: Sequence[datetime]) -> DataFrame:

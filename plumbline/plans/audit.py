@@ -6,7 +6,8 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.audits import (
     coordinates,
@@ -18,11 +19,12 @@ from plumbline.audits import (
     scorecard,
     views,
 )
-from plumbline.keys import FILE, FILE_PARAMETER, NAMED_VERSION, SECTION
+from plumbline.audits.findings import file_readiness
+from plumbline.keys import ELEMENT, FILE, FILE_PARAMETER, NAMED_VERSION, SECTION
 from plumbline.operators import elements, snapshots, values
-from plumbline.operators.evidence import Sieve, Subject
+from plumbline.operators.evidence import Sieve, Subject, is_marker
 from plumbline.operators.files import audited_files, narrowed_to, section_totals, sum_per_section
-from plumbline.operators.joins import COPIES, fits_broadcast, stack, tally
+from plumbline.operators.joins import COPIES, lookup, stack, tally
 from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import once, side_by_side
 from plumbline.sources.inputs import Inputs
@@ -111,12 +113,13 @@ class Audit:
     def with_names(self, value_rows: DataFrame) -> DataFrame:
         """Add file and dictionary entry to a large share of the values, in at most one shuffle.
 
-        With too many files to broadcast, the two are first joined to each file's parameter ids.
+        The two are first joined to each file's parameter ids, so that the values meet one table.
         """
-        if fits_broadcast(self.files):
-            return parameters.with_names(value_rows, self.files, self.parameter_names)
         in_use = values.usage_per_file(self.inputs).select(*FILE_PARAMETER)
-        names = parameters.with_names(in_use, self.files, self.parameter_names)
+        in_use, entries = side_by_side(
+            self.spark, lambda: materialize(in_use, "ids-in-use"), lambda: self.parameter_names
+        )
+        names = materialize(parameters.with_names(in_use, self.files, entries), "file-names")
         return value_rows.join(names, FILE_PARAMETER)
 
     @once
@@ -144,19 +147,35 @@ class Audit:
 
     @once
     def _sifted(self) -> DataFrame:
-        wanted = self._sieve.passes(self._subjects(*_SUBJECTS), *values.TEXT_COLUMNS)
-        if "families" in self.checks:
-            wanted |= families.is_in_place_flag(self.rules)
-        return materialize(values.selected_values(self.inputs, wanted).drop("inherited"), "sifted")
+        """The values that the checks read. Every element has a workset; only links' are kept."""
+        subjects, steps = self._subjects(*_SUBJECTS), [lambda: self._sieve]
+        if "links" in self.checks:
+            steps.append(lambda: self.links.select(*ELEMENT, F.lit(True).alias("is_link")))
+        sieve, *links_if_checked = side_by_side(self.spark, *steps)
+        is_flag = families.is_in_place_flag(self.rules) & F.lit("families" in self.checks)
+        wanted = sieve.passes_or(is_flag | is_marker(subjects, *values.TEXT_COLUMNS), subjects)
+        sifted = values.selected_values(self.inputs, wanted).drop("inherited")
+        for found in links_if_checked:
+            needed = F.col("is_link") | is_flag | self._is_evidence()
+            sifted = lookup(sifted, found.distinct(), ELEMENT).where(needed).drop("is_link")
+        return materialize(sifted, "sifted")
+
+    def _is_evidence(self) -> Column:
+        return self._sieve.passes(self._subjects("coordinates", "levels", "views"), "value")
 
     @once
     def _evidence(self) -> DataFrame:
         sifted, names = side_by_side(self.spark, lambda: self._sifted, lambda: self.parameter_names)
-        wanted = self._sieve.passes(self._subjects("coordinates", "levels", "views"), "value")
-        merged = tally(sifted.where(wanted))
+        merged = tally(sifted.where(self._is_evidence()))
         named = parameters.with_names(merged, self.files, names)
         return materialize(named.drop("parameter_id", "origin", "guid"), "evidence")
 
+    @once
+    def counted_points(self) -> DataFrame:
+        """Per marked element, its numbers of `checked_base_points`, without listing them."""
+        self._require("coordinates")
+        return materialize(coordinates.counted_points(self._evidence, self.rules), "point-counts")
+
     @once
     def base_points(self) -> DataFrame:
         """Base points with their rounded coordinates."""
@@ -180,10 +199,26 @@ class Audit:
         named = levels.name_findings(self.levels, self.rules)
         return levels.with_height_verdicts(named, self.rules)
 
+    @once
+    def _unpaired_levels(self) -> DataFrame:
+        self._require("levels")
+        return materialize(levels.unpaired_levels(self._evidence, self.rules), "level-counts")
+
+    @once
+    def level_heights(self) -> DataFrame:
+        """Each level element's elevations, with the number of `levels` at each."""
+        return self._unpaired_levels.where("not is_name")
+
+    @once
+    def level_names(self) -> DataFrame:
+        """Each level element's names, with its numbers of `checked_levels` under each."""
+        names = self._unpaired_levels.where("is_name")
+        return levels.checked_names(names, self.level_heights, self.rules)
+
     @once
     def shared_elevations(self) -> DataFrame:
         """Elevations at which a working file has several levels."""
-        return levels.duplicate_groups(self.levels, self.files, self.rules)
+        return levels.duplicate_groups(self.level_heights, self.files, self.rules)
 
     @once
     def duplicate_levels(self) -> DataFrame:
@@ -196,10 +231,16 @@ class Audit:
         self._require("views")
         return views.export_views(self._evidence, self.rules)
 
+    @once
+    def _counted_views(self) -> DataFrame:
+        self._require("views")
+        counts = self._evidence.withColumns(views.value_counts(self.rules))
+        return views.counted_views(counts, self.rules)
+
     @once
     def view_verdicts(self) -> DataFrame:
         """Each file's verdict on its export view."""
-        return views.file_verdicts(self.export_views, self.files)
+        return views.file_verdicts(self._counted_views, self.files)
 
     @once
     def checked_views(self) -> DataFrame:
@@ -286,24 +327,32 @@ class Audit:
         per_audit = self._store_each(
             "counts",
             lambda: sum_per_section(
-                *coordinates.counts(self.checked_base_points),
-                faults.of_base_points(self.base_points),
+                *coordinates.counts(self.counted_points),
+                faults.of_base_points(self.counted_points),
             ),
             lambda: sum_per_section(
-                *levels.counts(self.checked_levels, self.shared_elevations),
-                faults.of_levels(self.checked_levels),
+                *levels.counts(self.level_names, self.shared_elevations),
+                faults.of_levels(self.level_names, self.level_heights),
             ),
             lambda: sum_per_section(*views.counts(self.view_verdicts)),
             lambda: sum_per_section(*links.counts(self.checked_links)),
             lambda: sum_per_section(
                 *parameters.counts(self.nonstandard_parameters, self.duplicate_parameters)
             ),
-            lambda: sum_per_section(
-                *families.counts(self.section_statuses), faults.of_elements(self._section_families)
-            ),
+            self._family_counts,
         )
         return section_totals(self.files, *per_audit, faults.of_files(self.files))
 
+    def _family_counts(self) -> DataFrame:
+        """Without the families check, only the fault of elements that have no family."""
+        if "families" not in self.checks:
+            return sum_per_section(faults.of_elements(self._described_types()))
+        scored = families.counts(self.section_statuses)
+        return sum_per_section(*scored, faults.of_elements(self._section_families))
+
+    def _described_types(self) -> DataFrame:
+        return elements.describe(elements.by_type(self.placements), self.files, self.inputs)
+
     @once
     def scorecard(self) -> DataFrame:
         """One row per snapshot, project and section, except for rejected projects."""
@@ -312,25 +361,36 @@ class Audit:
     @once
     def rejected_projects(self) -> DataFrame:
         """The unscorable projects and why, without running the audits that can't reject one."""
-        described = elements.describe(elements.by_type(self.placements), self.files, self.inputs)
+        return self._rejections(self._described_types())
+
+    def _rejections(self, described: DataFrame) -> DataFrame:
         bad_rows = side_by_side(
             self.spark,
-            lambda: faults.of_base_points(self.base_points),
-            lambda: faults.of_levels(self.checked_levels),
+            lambda: faults.of_base_points(self.counted_points),
+            lambda: faults.of_levels(self.level_names, self.level_heights),
             lambda: materialize(faults.of_elements(described), "unnamed-elements"),
         )
-        return faults.rejected_projects(stack([faults.of_files(self.files), *bad_rows]))
+        totals = section_totals(self.files, faults.of_files(self.files), *bad_rows)
+        return faults.rejected_projects(totals)
 
     @once
     def findings(self) -> DataFrame:
         """Everything that needs fixing: one row per file, ``problem``, element and ``subject``."""
         per_audit = self._store_each(
             "findings",
-            lambda: coordinates.problems(self.checked_base_points),
-            lambda: levels.problems(self.checked_levels, self.duplicate_levels),
-            lambda: views.problems(self.checked_views),
+            lambda: coordinates.problems(self.counted_points),
+            lambda: levels.problems(
+                self.level_names,
+                levels.duplicate_findings(self.level_heights, self.shared_elevations),
+            ),
+            lambda: views.problems(views.findings(self._counted_views, self.view_verdicts)),
             lambda: links.problems(self.checked_links),
             lambda: parameters.problems(self.nonstandard_parameters, self.duplicate_parameters),
             lambda: families.problems(self.element_statuses),
         )
         return stack(per_audit).distinct()
+
+    @once
+    def file_readiness(self) -> DataFrame:
+        """Each file's `findings` counted by audit, and whether it is ready."""
+        return file_readiness(self.files, self.findings, self._rejections(self._element_families))

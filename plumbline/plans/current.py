@@ -6,21 +6,36 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.audits import findings
+from plumbline.audits import findings, scorecard
 from plumbline.functions.weeks import wall_clock
+from plumbline.insights import worklists
 from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
 from plumbline.operators.joins import lookup
 from plumbline.plans.audit import Audit
 from plumbline.runtime.scratch import scratch_scope
 from plumbline.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
+from plumbline.sinks.deltas import KeyedTable
+from plumbline.sources import workbooks
 from plumbline.sources.inputs import Inputs
 
 
-def project_table(
+def scorecard_table(spark: SparkSession, location: str) -> KeyedTable:
+    """The stored current scorecard, in which a project's rows are replaced together."""
+    return KeyedTable(spark, location, scorecard.SCHEMA, ["project_id"])
+
+
+def worklist_table(
+    spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS
+) -> BucketedTable:
+    """The stored worklists. ``read_one`` reads one person's, or for `None` the unassigned."""
+    return BucketedTable(spark, location, "person", buckets)
+
+
+def findings_table(
     spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS
 ) -> BucketedTable:
-    """A stored scorecard or findings table, from which ``read_one`` reads a single project."""
+    """The stored findings, from which ``read_one`` reads a single project's."""
     return BucketedTable(spark, location, "project_id", buckets)
 
 
@@ -31,15 +46,13 @@ def _changed_files(inputs: Inputs, since: datetime) -> DataFrame:
     return lookup(files, changed, ["project_id"], "inner")
 
 
-def score_all(inputs: Inputs, run_time: datetime, table: BucketedTable) -> None:
+def score_all(inputs: Inputs, run_time: datetime, table: KeyedTable) -> None:
     """Fill the current-scorecard table from scratch."""
     with scratch_scope(inputs.spark):
         table.replace(Audit.of_all_files(inputs.open(), run_time).scorecard)
 
 
-def rescore_changed(
-    inputs: Inputs, since: datetime, run_time: datetime, table: BucketedTable
-) -> None:
+def rescore_changed(inputs: Inputs, since: datetime, run_time: datetime, table: KeyedTable) -> None:
     """Rescore only the projects that received a file at or after ``since``, and merge them in.
 
     Their rows are replaced, so new sections appear and a project that is now rejected disappears.
@@ -48,7 +61,7 @@ def rescore_changed(
     files = snapshots.stamp(_changed_files(inputs.open(), since), run_time)
     with scratch_scope(inputs.spark):
         scores = Audit.of_some_files(inputs, files).scorecard
-        table.replace_keys(snapshots.changed_projects(inputs.model_files, since), scores)
+        table.upsert(scores, also_delete=snapshots.changed_projects(inputs.model_files, since))
 
 
 def export_findings(audit: Audit, table: BucketedTable) -> None:
@@ -56,6 +69,13 @@ def export_findings(audit: Audit, table: BucketedTable) -> None:
     table.replace(audit.findings.select(*findings.COLUMNS))
 
 
+def export_worklists(audit: Audit, table: BucketedTable) -> None:
+    """Replace the stored worklists with this audit's findings, routed to their owners."""
+    assignments = workbooks.project_assignments(audit.inputs.workbook_rows)
+    owners = worklists.owners(audit.files, audit.inputs.projects, assignments)
+    table.replace(worklists.route(audit.findings.select(*findings.COLUMNS), owners))
+
+
 def findings_changes(inputs: Inputs, since: datetime) -> DataFrame:
     """The findings that are ``new`` or ``resolved`` since the snapshot at ``since``.
 

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.audits import faults, scorecard
+from plumbline.functions.weeks import wall_clock
 from plumbline.operators import snapshots
-from plumbline.operators.files import audited_files
+from plumbline.operators.files import active_projects, audited_files
+from plumbline.operators.joins import stack
 from plumbline.plans.audit import Audit
+from plumbline.plans.isolation import isolate_failures
 from plumbline.runtime.scratch import materialize, scratch_scope
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Draft, PublishedTable
@@ -22,16 +25,18 @@ from plumbline.sources.inputs import Inputs
 log = logging.getLogger(__name__)
 
 Approval = Callable[[DataFrame], None]
+Review = Callable[[DataFrame], DataFrame]
 Auditor = Callable[[Sequence[datetime]], DataFrame]
 _QUARANTINE_SCHEMA = "datetime timestamp_ntz, project_id bigint, reason string, bad_rows bigint"
 
 
 class History:
-    """Three tables under one location, each with a part per run that can be replaced alone.
+    """The tables under one location, each with a part per run that can be replaced alone.
 
     ``totals`` holds every count behind the scorecard, ``quarantine`` the rejected projects and
     ``scorecard`` the scores. They are published in that order: a run is finished once its scorecard
     is visible, and a run that stopped earlier resumes from its totals without auditing again.
+    ``run_log`` is added by `log_run`.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -39,11 +44,16 @@ class History:
         self.totals = PublishedTable(spark, f"{location}/totals")
         self.quarantine = PublishedTable(spark, f"{location}/quarantine", _QUARANTINE_SCHEMA)
         self.scorecard = PublishedTable(spark, f"{location}/scorecard", scorecard.SCHEMA)
+        self.run_log = PublishedTable(spark, f"{location}/run_log")
 
     def scores(self, *times: datetime) -> DataFrame:
         """The scorecard rows of these runs, or of all runs."""
         return self.scorecard.read(map(_part_name, times) if times else None)
 
+    def latest_scores(self) -> DataFrame:
+        """The scorecard rows of the latest finished run; none without one."""
+        return self.scorecard.read(map(_part_name, self.finished_runs()[-1:]))
+
     def rejections(self, *times: datetime) -> DataFrame:
         """The rejected projects of these runs, or of all runs."""
         return self.quarantine.read(map(_part_name, times) if times else None)
@@ -119,6 +129,7 @@ def run_weekly(
     *,
     approve: Approval | None = None,
     again: bool = False,
+    review: Review | None = None,
 ) -> DataFrame:
     """Audit all files, add the run to the history at ``location``, and return its scorecard.
 
@@ -126,17 +137,82 @@ def run_weekly(
     once; a run that was stopped can be started again, and repeating a finished one changes nothing.
     ``approve`` is shown the written rows before anyone else sees them, and may raise to stop.
     ``again`` discards whatever the run has stored so far, as after correcting the inputs.
+
+    A project that raises any other error is left out too; see `plans.isolation` and `log_run`. That
+    includes errors from ``review``, a step of the caller's that the section totals pass through.
     """
     history = History(inputs.spark, location)
     store = history.replace if again else history.add
-    store([run_time], lambda _: Audit.of_all_files(inputs.open(), run_time).totals, approve)
+    store([run_time], lambda _: _surviving_totals(inputs.open(), run_time, review), approve)
     return history.scores(run_time)
 
 
-def audit_snapshots(
-    inputs: Inputs, times: Sequence[datetime], result: Callable[[Audit], DataFrame]
-) -> DataFrame:
-    """One ``result`` of auditing every project as it stood at each of these times.
+def _surviving_totals(inputs: Inputs, run_time: datetime, review: Review | None) -> DataFrame:
+    """The section totals, in which a failed project has one row: its ``failure``, and no counts."""
+    files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
+    files = snapshots.stamp(files, run_time)
+
+    def audit(chosen: Column | None) -> DataFrame:
+        if chosen is None:
+            return Audit(inputs, files).totals
+        return Audit.of_some_files(inputs, files.where(chosen)).totals
+
+    def reviewed(chosen: Column | None) -> DataFrame:
+        return materialize(review(totals if chosen is None else totals.where(chosen)), "reviewed")
+
+    parts, failures = isolate_failures(files, audit)
+    if review:
+        totals = materialize(stack(parts), "totals")
+        parts, more_failures = isolate_failures(totals, reviewed)
+        failures |= more_failures
+    parts = [_without_failure(stack(parts))]
+    if failures:
+        failed = inputs.spark.createDataFrame(failures.items(), "project_id bigint, failure string")
+        faultless = failed.withColumns(dict.fromkeys(faults.REASONS, F.lit(0)))
+        parts.append(snapshots.stamp(faultless, run_time))
+    return stack(parts)
+
+
+def log_run(inputs: Inputs, run_time: datetime, location: str) -> DataFrame:
+    """Store and return what became of every project in a finished run.
+
+    Its ``outcome`` is ``inactive``, ``no_files``, ``rejected``, ``failed`` or ``published``, with
+    its ``published_rows`` and, if it was rejected or failed, the cause as ``detail``.
+    """
+    history = History(inputs.spark, location)
+    totals = history.totals.read([_part_name(run_time)])
+    too_large = F.when(scorecard.lacks_a_score(), "An error count doesn't fit a bigint")
+    facts = [
+        inputs.projects.select("project_id"),
+        active_projects(inputs.projects, inputs.rules).selectExpr("project_id", "1 as active"),
+        totals.select("project_id", "snapshot", F.coalesce("failure", too_large).alias("failure")),
+        history.rejections(run_time).select("project_id", "reason"),
+        history.scores(run_time).select("project_id", "section"),
+    ]
+    reasons = F.nullif(F.array_join(F.sort_array(F.collect_set("reason")), ", "), F.lit(""))
+    outcome = (
+        F.when(F.count("active") == 0, "inactive")
+        .when(F.count("snapshot") == 0, "no_files")
+        .when(F.count("reason") > 0, "rejected")
+        .when(F.count("failure") > 0, "failed")
+        .otherwise("published")
+    )
+    entries = (
+        stack(facts)
+        .groupBy(wall_clock(run_time).alias("datetime"), "project_id")
+        .agg(
+            outcome.alias("outcome"),
+            F.count("section").alias("published_rows"),
+            F.coalesce(reasons, F.min("failure")).alias("detail"),
+        )
+    )
+    draft = _draft(history.run_log, entries, "datetime", [run_time])
+    draft.publish()
+    return draft.read().drop("datetime")
+
+
+def snapshot_totals(inputs: Inputs, times: Sequence[datetime]) -> DataFrame:
+    """The section totals of every project as it stood at each of these times.
 
     The large tables are read as often as for a single run, and each project is audited only at
     the times by which it had changed.
@@ -145,12 +221,11 @@ def audit_snapshots(
     files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
     calendar = materialize(snapshots.revision_calendar(files, times), "calendar")
     audit = Audit(inputs, snapshots.revisions(files, calendar))
-    return snapshots.carry_forward(result(audit), calendar)
+    return _without_failure(snapshots.carry_forward(audit.totals, calendar))
 
 
-def snapshot_totals(inputs: Inputs, times: Sequence[datetime]) -> DataFrame:
-    """The section totals at each of these times."""
-    return audit_snapshots(inputs, times, lambda audit: audit.totals)
+def _without_failure(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("failure", F.lit(None).cast("string"))
 
 
 def backfill(inputs: Inputs, location: str, times: Sequence[datetime] | None = None) -> DataFrame:

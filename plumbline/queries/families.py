@@ -61,7 +61,8 @@ def family_correctness(spark: SparkSession, folder: str) -> DataFrame:
 
 def family_fix_priorities(spark: SparkSession, folder: str) -> DataFrame:
     """The families that lower scores, with how much approving or replacing each would gain."""
-    return content.fix_priorities(audit_of(spark, folder, "families").section_statuses)
+    audit = audit_of(spark, folder, "coordinates", "levels", "families")
+    return content.fix_priorities(audit.section_statuses, audit.rejected_projects)
 
 
 def family_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def coordinate_findings(spark: SparkSession, folder: str) -> DataFrame:
 def coordinate_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Misplaced base points per project and section."""
     audit = audit_of(spark, folder, "coordinates")
-    counts = coordinates.counts(audit.checked_base_points)
+    counts = coordinates.counts(audit.counted_points)
     return section_totals(audit.files, *counts).drop("snapshot")
 
 
@@ -72,7 +72,7 @@ def level_elevation_findings(spark: SparkSession, folder: str) -> DataFrame:
 def level_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown, misnamed and duplicated levels per project and section."""
     audit = audit_of(spark, folder, "levels")
-    counts = levels.counts(audit.checked_levels, audit.shared_elevations)
+    counts = levels.counts(audit.level_names, audit.shared_elevations)
     return section_totals(audit.files, *counts).select(
         "project_id",
         "section",

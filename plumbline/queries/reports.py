@@ -1,4 +1,7 @@
-"""What the report shows: findings, readiness, totals, rankings and trends."""
+"""What the report shows: findings, readiness, totals, rankings and trends.
+
+Given the location of a stored ``history``, the reports on scores read it and audit nothing.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.audits import findings, scorecard
 from plumbline.functions.weeks import wall_clock
-from plumbline.insights import reports, revisions
-from plumbline.operators.snapshots import weekly_times
+from plumbline.insights import reports, revisions, worklists
+from plumbline.operators import snapshots
+from plumbline.operators.files import audited_files
 from plumbline.plans import current
 from plumbline.plans.audit import Audit
-from plumbline.plans.history import audit_snapshots, snapshot_totals
+from plumbline.plans.history import History, backfill, snapshot_totals
+from plumbline.plans.reporting import refresh_reports
 from plumbline.queries.defaults import RUN_TIME, WEEK, audit_of
 from plumbline.runtime.scratch import materialize, scratch_path
 from plumbline.sources import workbooks
@@ -21,11 +26,18 @@ from plumbline.sources.inputs import Inputs
 
 def findings_export(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Publish all audits' findings in one table, from which a project's can be read alone."""
-    table = current.project_table(spark, location or scratch_path(spark, "findings"))
+    table = current.findings_table(spark, location or scratch_path(spark, "findings"))
     current.export_findings(audit_of(spark, folder), table)
     return table.read()
 
 
+def lead_worklists(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Route every finding to those who answer for it, store the worklists, and count them."""
+    table = current.worklist_table(spark, location or scratch_path(spark, "worklists"))
+    current.export_worklists(audit_of(spark, folder), table)
+    return worklists.workloads(table.read())
+
+
 def findings_changes(
     spark: SparkSession, folder: str, since: datetime = RUN_TIME - 4 * WEEK
 ) -> DataFrame:
@@ -34,18 +46,22 @@ def findings_changes(
 
 
 def finding_ages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every finding of any weekly snapshot: since when it has stood, and whether it still does."""
-    inputs = Inputs.from_folder(spark, folder)
-    times = weekly_times(inputs.model_files)
-    weekly = audit_snapshots(inputs, times, lambda audit: audit.findings)
-    return findings.ages(weekly, wall_clock(max(times, default=datetime.max)))
+    """Each problem that a model has had: since when, for how many weeks, and if it still does.
+
+    Every week, only a model's latest export counts, so exporting a fixed model closes its findings.
+    """
+    inputs = Inputs.from_folder(spark, folder).open()
+    times = snapshots.weekly_times(inputs.model_files)
+    files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
+    calendar = materialize(snapshots.revision_calendar(files, times), "calendar")
+    latest = revisions.without_superseded(snapshots.revisions(files, calendar), "snapshot")
+    audit, last = Audit(inputs, latest), wall_clock(max(times, default=datetime.max))
+    return findings.ages(audit.findings, audit.files, calendar, last)
 
 
 def file_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's findings counted by audit, and whether the model is ready."""
-    audit = audit_of(spark, folder)
-    readiness = findings.file_readiness(audit.files, audit.findings, audit.rejected_projects)
-    return readiness.drop("snapshot")
+    return audit_of(spark, folder).file_readiness.drop("snapshot")
 
 
 def scorecard_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,36 +76,60 @@ def scorecard_latest_exports(spark: SparkSession, folder: str) -> DataFrame:
     return Audit.of_all_files(latest.open(), RUN_TIME).scorecard
 
 
-def portfolio_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def portfolio_rollup(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """The scorecard totalled by project, by section and over the whole portfolio."""
-    audit = audit_of(spark, folder)
-    return reports.rollup(audit.scorecard, audit.rules)
+    inputs = Inputs.from_folder(spark, folder)
+    return reports.rollup(_latest_scores(inputs, history), inputs.rules)
 
 
-def worst_projects(spark: SparkSession, folder: str) -> DataFrame:
+def worst_projects(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """The ten projects with the most errors in each design section."""
-    audit = audit_of(spark, folder)
-    return reports.worst_projects(audit.scorecard, audit.inputs.projects)
+    inputs = Inputs.from_folder(spark, folder)
+    return reports.worst_projects(_latest_scores(inputs, history), inputs.projects)
 
 
-def scorecard_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_by_region(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Model quality per region and section, by the regions in the assignment workbooks."""
-    audit = audit_of(spark, folder)
-    assignments = workbooks.project_assignments(audit.inputs.workbook_rows)
-    return reports.by_region(audit.scorecard, audit.inputs.projects, assignments)
+    inputs = Inputs.from_folder(spark, folder)
+    assignments = workbooks.project_assignments(inputs.workbook_rows)
+    return reports.by_region(_latest_scores(inputs, history), inputs.projects, assignments)
 
 
-def scorecard_trend(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_trend(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """How each metric moved between consecutive weekly snapshots."""
-    return reports.trend(_weekly_scores(spark, folder))
+    return reports.trend(_weekly_scores(Inputs.from_folder(spark, folder), history))
 
 
-def scorecard_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_forecast(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
     """Each project section's error trend, and the total it predicts for next week."""
-    return reports.forecast(_weekly_scores(spark, folder))
+    return reports.forecast(_weekly_scores(Inputs.from_folder(spark, folder), history))
 
 
-def _weekly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def published_history_report(
+    spark: SparkSession, folder: str, history: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Store all reports on a history, and show how each section's projects moved between runs.
+
+    Without a ``history``, one is backfilled and published first.
+    """
     inputs = Inputs.from_folder(spark, folder)
-    totals = snapshot_totals(inputs, weekly_times(inputs.model_files))
-    return scorecard.from_totals(materialize(totals, "totals"))
+    if history is None:
+        history = scratch_path(spark, "history")
+        backfill(inputs, history)
+    assignments = workbooks.project_assignments(inputs.workbook_rows)
+    location = location or scratch_path(spark, "reports")
+    stored = refresh_reports(History(spark, history), inputs.projects, assignments, location)
+    return stored["movements"]
+
+
+def _latest_scores(inputs: Inputs, history: str | None) -> DataFrame:
+    if history is None:
+        return Audit.of_all_files(inputs, RUN_TIME).scorecard
+    return History(inputs.spark, history).latest_scores()
+
+
+def _weekly_scores(inputs: Inputs, history: str | None) -> DataFrame:
+    if history is None:
+        totals = snapshot_totals(inputs, snapshots.weekly_times(inputs.model_files))
+        return scorecard.from_totals(materialize(totals, "totals"))
+    return History(inputs.spark, history).scores()

@@ -1,4 +1,4 @@
--- uses: file_sections
+-- uses: file_sections, element_values
 WITH models AS (
     SELECT
         project_id, file_name,
@@ -11,25 +11,47 @@ WITH models AS (
     )
     QUALIFY row_number() OVER newest_first = 1 AND previous_file_id IS NOT NULL
 ),
+names AS (SELECT file_id, parameter_id, min(parameter_name) AS name FROM parameter_defs GROUP BY ALL),
+facts AS (
+    SELECT
+        file_id, element_id, category_id,
+        [category_id::VARCHAR, family_name, type_name, family_id::VARCHAR, family_version_id::VARCHAR]
+            AS fact
+    FROM element_instances
+    LEFT JOIN (SELECT DISTINCT * FROM element_types) USING (file_id, type_id)
+    LEFT JOIN (SELECT DISTINCT * FROM file_families) USING (file_id, local_family_id)
+    UNION ALL
+    SELECT file_id, element_id, NULL, [name, value]
+    FROM element_values LEFT JOIN names USING (file_id, parameter_id)
+),
 elements AS (
-    SELECT file_id, element_id, list_sort(list(struct_pack(*COLUMNS(* EXCLUDE file_id)))) AS content
-    FROM (FROM element_instances UNION ALL BY NAME FROM instance_values)
+    SELECT file_id, element_id, min(category_id) AS category_id, list_sort(list(fact)) AS content
+    FROM facts
     GROUP BY file_id, element_id
 ),
-compared AS (
+contents AS (
     SELECT
-        latest_file_id, element_id,
-        any_value(content) FILTER (file_id = latest_file_id) AS latest,
-        any_value(content) FILTER (file_id = previous_file_id) AS previous
+        latest_file_id, category_id, content,
+        count(*) FILTER (file_id = latest_file_id) AS latest,
+        count(*) FILTER (file_id = previous_file_id) AS previous
     FROM (SELECT *, unnest([latest_file_id, previous_file_id]) AS file_id FROM models)
     JOIN elements USING (file_id)
     GROUP BY ALL
+),
+per_category AS (
+    SELECT
+        latest_file_id, category_id,
+        sum(least(latest, previous)) AS same,
+        sum(greatest(latest - previous, 0)) AS came,
+        sum(greatest(previous - latest, 0)) AS went
+    FROM contents
+    GROUP BY ALL
 )
 SELECT
     project_id, file_name, latest_file_id, previous_file_id,
-    count(element_id) FILTER (previous IS NULL) AS added,
-    count(element_id) FILTER (latest IS NULL) AS removed,
-    count(latest) FILTER (previous IS NOT NULL AND latest IS DISTINCT FROM previous) AS changed,
-    count(latest) FILTER (latest IS NOT DISTINCT FROM previous) AS unchanged
-FROM models LEFT JOIN compared USING (latest_file_id)
+    coalesce(sum(greatest(came - went, 0)), 0)::BIGINT AS added,
+    coalesce(sum(greatest(went - came, 0)), 0)::BIGINT AS removed,
+    coalesce(sum(least(came, went)), 0)::BIGINT AS changed,
+    coalesce(sum(same), 0)::BIGINT AS unchanged
+FROM models LEFT JOIN per_category USING (latest_file_id)
 GROUP BY ALL

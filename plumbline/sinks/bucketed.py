@@ -1,24 +1,20 @@
-"""Published tables in hash buckets, so that a change rewrites only the buckets it touches."""
+"""Published tables from which the rows of one project, or one person, can be read alone."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from plumbline.operators.joins import join_nulls_equal
 from plumbline.sinks.published import PublishedTable
 
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 64
 
 
 class BucketedTable:
-    """A table bucketed by the column ``by``. A table that exists keeps its number of buckets.
+    """A table in hash buckets of the column ``by``, and sorted by it within them.
 
-    The merging methods read their arguments more than once, so pass stored or cheap frames.
+    One value's rows are found by skipping the other buckets' folders, and in its own bucket the row
+    groups of other values. A table that exists keeps its number of buckets.
     """
 
     def __init__(
@@ -28,63 +24,23 @@ class BucketedTable:
         self.by = by
         self.table = PublishedTable(spark, location)
         self.buckets = self.table.manifest().notes.get("buckets", buckets)
-        self._bucket = F.pmod(F.xxhash64(by), F.lit(self.buckets)).cast("string")
-
-    def create(self, schema: StructType) -> None:
-        """Publish an empty table, unless there is one already."""
-        manifest = self.table.manifest()
-        if not manifest.number:
-            notes = {"schema": schema.toNullable().toDDL(), "buckets": self.buckets}
-            manifest.supersede(self.spark, self.table.location, {}, **notes)
 
     def read(self) -> DataFrame:
         """All rows."""
         return self.table.read()
 
-    def read_one(self, value: int) -> DataFrame:
-        """The rows with one id in the bucket column, read from its bucket alone."""
-        wanted = self.spark.range(value, value + 1, numPartitions=1).toDF(self.by)
-        return self.read_near(wanted).where(F.col(self.by) == value)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The content of the buckets that ``rows`` fall into."""
-        return self.table.read(self._buckets_of(rows))
+    def read_one(self, value: object) -> DataFrame:
+        """The rows with this value, which may be null, in the column ``by``."""
+        wanted = F.lit(value).cast(self.table.read([]).schema[self.by].dataType)
+        bucket = self.spark.range(1, numPartitions=1).select(self._bucket(wanted)).first()
+        return self.table.read(bucket).where(F.col(self.by).eqNullSafe(wanted))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. Tasks write even ranges of rows, sharing a frequent value."""
+        order = [self.by, *(name for name in rows.columns if name != self.by)]
         names = map(str, range(self.buckets))
-        self.table.draft(rows, self._bucket, names).publish(buckets=self.buckets)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows that match ``keys`` in all its columns and add ``rows``, in one step."""
-        self.create(rows.schema)
-        self._rewrite(
-            keys, lambda old: join_nulls_equal(old, keys, keys.columns, "anti").unionByName(rows)
-        )
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert the rows, replacing those with the same key."""
-        self.replace_keys(rows.select(*key), rows)
+        draft = self.table.draft(rows, self._bucket(F.col(self.by)), names, order)
+        draft.publish(buckets=self.buckets)
 
-    def add_counts(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
-        """Add the other columns to those stored under each key, once per increasing ``batch_id``.
-
-        The id is published together with the sums, so a batch replayed after a crash is skipped.
-        """
-        self.create(rows.schema)
-        if batch_id <= self.table.manifest().notes.get("batch_id", -1):
-            return
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
-        self._rewrite(
-            rows, lambda old: old.unionByName(rows).groupBy(*key).agg(*sums), batch_id=batch_id
-        )
-
-    def _buckets_of(self, rows: DataFrame) -> list[str]:
-        return [name for (name,) in rows.select(self._bucket).distinct().collect()]
-
-    def _rewrite(
-        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> None:
-        names = self._buckets_of(touching)
-        if names:
-            self.table.draft(change(self.table.read(names)), self._bucket, names).publish(**notes)
+    def _bucket(self, value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("string")

@@ -13,7 +13,7 @@ Nothing is ever deleted. `PublishedTable.retired_folders` lists what a retention
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -25,6 +25,7 @@ from plumbline.runtime import storage
 
 _PART = "part"
 _WHOLE = "all"
+_SORTED_GROUP_ROWS = 20_000
 
 Folders = Mapping[str, str | None]
 
@@ -109,18 +110,32 @@ class PublishedTable:
         paths = [f"{self.location}/{folder}" for folder in folders if folder]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def draft(self, rows: DataFrame, part: Column, names: Iterable[str]) -> Draft:
+    def draft(
+        self,
+        rows: DataFrame,
+        part: Column,
+        names: Iterable[str],
+        order: Sequence[str] = (),
+        columns: Sequence[str] = ("*",),
+    ) -> Draft:
         """Write the new content of the parts ``names``; ``part`` gives each row's part name.
 
-        A named part without rows becomes empty. Large parts are written by several tasks.
+        A named part without rows becomes empty. Large parts are written by several tasks. Of each
+        row, the ``columns`` are stored. Given an ``order``, parts are sorted by it in short row
+        groups, so that a filter on its first column skips nearly all others.
         """
         base, folder, emptied = self.manifest(), new_folder(), dict.fromkeys(names)
-        path = f"{self.location}/{folder}"
-        labelled = rows.withColumn(_PART, part)
-        if len(emptied) > 1:
+        path, options = f"{self.location}/{folder}", {}
+        labelled, rows = rows.select(*columns, part.alias(_PART)), rows.select(*columns)
+        if order:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            labelled = labelled.repartitionByRange(tasks, _PART, *order)
+            labelled = labelled.sortWithinPartitions(_PART, *order)
+            options = {"parquet.block.row.count.limit": _SORTED_GROUP_ROWS}
+        elif len(emptied) > 1:
             # Otherwise every task would write a small file into every part.
             labelled = labelled.hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(path)
+        labelled.write.options(**options).partitionBy(_PART).parquet(path)
         written = {
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in storage.list_names(self.spark, path)

@@ -8,45 +8,43 @@ from pyspark.sql import functions as F
 from plumbline.keys import LOCAL_FAMILY, NAMED_VERSION, TYPE
 from plumbline.operators import elements
 from plumbline.operators.files import audited_files
-from plumbline.operators.joins import join_nulls_equal, lookup
-from plumbline.runtime.scratch import materialize
+from plumbline.operators.joins import join_nulls_equal
+from plumbline.sinks.deltas import FoldedTable
 from plumbline.sources.inputs import Inputs
-from plumbline.streaming.job import StreamingJob
-from plumbline.streaming.salting import SALT, join_static, with_salt
+from plumbline.streaming.job import StreamingJob, for_each_batch
+from plumbline.streaming.waiting import admit, known_files
+
+_ALERT = (
+    "project_id bigint, section string, file_id bigint, "
+    "family_name string, family_id bigint, family_version_id bigint"
+)
 
 
 def forbidden_families(element_instances: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
-    """Append one alert per file and forbidden family version, as soon as an element of it loads.
-
-    The static tables are cut down beforehand to the types that bear a forbidden version's name and
-    to their files' families, so micro-batches join against little. The stream's state remembers the
-    alerts raised, first per salt so that no task gets all of one version's elements, and Spark's
-    file sink appends each exactly once.
-    """
-    rules = inputs.rules
-    forbidden = inputs.family_catalog.where(F.col("status") == rules.forbidden_status)
-    files = audited_files(inputs.projects, inputs.model_files, rules)
-    suspect_types = (
-        inputs.element_types.join(forbidden, "family_name", "left_semi")
-        .join(files, "file_id")
-        .select("project_id", "section", *TYPE, "family_name")
+    """Append one alert per file and forbidden family version, as soon as an element of it loads."""
+    table = FoldedTable(inputs.spark, f"{location}/table", _ALERT)
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        now = inputs.replace()
+        kinds = elements.typed(batch).select(*TYPE, "local_family_id").distinct()
+        found = _forbidden(admit(kinds, known_files(now), location, batch_id), now)
+        new = join_nulls_equal(found, table.read(), ["file_id", *NAMED_VERSION], "left_anti")
+        table.add(new, batch_id)
+
+    return StreamingJob(for_each_batch(element_instances, alert), location, table.read)
+
+
+def _forbidden(kinds: DataFrame, inputs: Inputs) -> DataFrame:
+    """Only types that bear a forbidden version's name are followed up."""
+    forbidden = inputs.family_catalog.where(F.col("status") == inputs.rules.forbidden_status)
+    suspects = inputs.element_types.join(forbidden, "family_name", "left_semi")
+    described = kinds.join(suspects.select(*TYPE, "family_name").distinct(), TYPE).join(
+        inputs.file_families.distinct(), LOCAL_FAMILY, "left"
     )
-    suspect_types = materialize(suspect_types.distinct(), "suspect-types")
-    suspect_files = suspect_types.select("file_id").distinct()
-    versions = lookup(inputs.file_families, suspect_files, ["file_id"], "inner").distinct()
-    versions = materialize(versions, "suspect-versions")
-
-    placed = with_salt(elements.typed(element_instances), "element_id")
-    named = join_static(placed, suspect_types, TYPE, "inner")
-    described = join_static(named, versions, LOCAL_FAMILY, "left")
-    alerts = (
+    return (
         join_nulls_equal(described, forbidden, NAMED_VERSION, "left_semi")
-        .select("project_id", "section", "file_id", *NAMED_VERSION, SALT)
-        .dropDuplicates()
-        .drop(SALT)
-        .dropDuplicates()
+        .select("file_id", *NAMED_VERSION)
+        .distinct()
+        .join(audited_files(inputs.projects, inputs.model_files, inputs.rules), "file_id")
+        .select("project_id", "section", "file_id", *NAMED_VERSION)
     )
-    table = f"{location}/table"
-    writer = alerts.writeStream.format("parquet").option("path", table)
-    reader = inputs.spark.read.schema(alerts.schema)
-    return StreamingJob(writer, location, lambda: reader.parquet(table))

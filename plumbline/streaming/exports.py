@@ -2,85 +2,117 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline import schemas
 from plumbline.functions.weeks import week_start
 from plumbline.operators import snapshots
-from plumbline.operators.files import active_projects, section_of
+from plumbline.operators.files import audited_files
 from plumbline.plans.history import History, snapshot_totals
-from plumbline.sinks.bucketed import BucketedTable
-from plumbline.sinks.published import PublishedTable
+from plumbline.sinks.deltas import FoldedTable
+from plumbline.sinks.published import Manifest
 from plumbline.sources.inputs import Inputs
-from plumbline.streaming.job import StreamingJob, detach, for_each_batch
-from plumbline.streaming.salting import join_static, with_salt
+from plumbline.streaming.job import StreamingJob, for_each_batch
+from plumbline.streaming.waiting import admit, known_projects
 
 
 def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
-    """Score each newly landed week once, and add it to the `History` at ``location``.
+    """Score each landed week once, and add it to the `History` at ``location``.
 
-    A week's files must land together, so the stream must not cap its batches; several weeks may
-    land at once and are then scored in one audit. A file that lands after its week was scored
-    counts from the next snapshot on. The files landed so far are kept in a table of their own.
+    A week is scored when a file of a later week lands, or when the stream has caught up and stops.
+    Weeks that are due together share one audit. Should files of a scored week land after all, the
+    snapshots that see them are replaced, so the history always equals a backfill of what landed.
     """
-    history = History(inputs.spark, location)
-    landed = PublishedTable(inputs.spark, f"{location}/landed_files")
+    spark, history = inputs.spark, History(inputs.spark, location)
+    landed = FoldedTable(spark, f"{location}/landed_files", schemas.ddl("model_files"))
+    record = f"{location}/scored_weeks"
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        part = str(batch_id)
-        landed.draft(batch, F.lit(part), [part]).publish()
+    def note(sizes: dict[datetime, int]) -> None:
+        manifest, notes = Manifest.latest(spark, record), {str(w): n for w, n in sizes.items()}
+        if not notes.items() <= manifest.notes.items():
+            manifest.supersede(spark, record, {}, **notes)
+
+    def score(including_latest: bool) -> None:
         so_far = inputs.replace(model_files=landed.read())
-        weeks = snapshots.weekly_times(landed.read([part]))
-        history.add(weeks, partial(snapshot_totals, so_far))
+        sizes = snapshots.weekly_sizes(so_far.model_files)
+        if sizes and not including_latest:
+            del sizes[max(sizes)]
+        noted, audit = Manifest.latest(spark, record).notes, partial(snapshot_totals, so_far)
+        if grown := [week for week, size in sizes.items() if noted.get(str(week), size) != size]:
+            history.replace(grown, audit)
+        # Noted after replacing and before adding, so that a stop at any point is made up for.
+        note(sizes)
+        history.add(list(sizes), audit)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landed.add(batch, batch_id)
+        score(including_latest=False)
 
-    return StreamingJob(for_each_batch(model_files, score), location, history.scores)
+    writer = for_each_batch(model_files, land)
+    return StreamingJob(writer, location, history.scores, partial(score, including_latest=True))
 
 
 def export_activity(model_files: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
     """Count the files that each section exported per week, and those loaded in a later week."""
     exported = week_start(F.col("exported_at"))
-    weeks = (
-        _of_active_projects(model_files, inputs)
-        .withColumn("section", section_of(F.col("file_name"), inputs.rules))
-        .groupBy(exported.alias("week_start"), "section")
-        .agg(
-            F.count("*").alias("file_count"),
-            F.count_if(week_start(F.col("loaded_at")) > exported).alias("late_files"),
-            F.max("loaded_at").alias("last_loaded_at"),
+    is_late = (week_start(F.col("loaded_at")) > exported).eqNullSafe(True)
+
+    def per_file(files: DataFrame) -> DataFrame:
+        return files.select(
+            exported.alias("week_start"),
+            "section",
+            F.lit(1).alias("file_count"),
+            is_late.cast("int").alias("late_files"),
+            F.col("loaded_at").alias("last_loaded_at"),
+        )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("week_start", "section").agg(
+            *(F.sum(count).alias(count) for count in ("file_count", "late_files")),
+            F.max("last_loaded_at").alias("last_loaded_at"),
         )
-    )
-    return _upserting(weeks, ["week_start", "section"], inputs, location)
+
+    return _folding(model_files, per_file, fold, inputs, location)
 
 
 def latest_exports(model_files: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
     """Keep each model's latest export. An older one that arrives late never replaces it."""
     latest = F.max(F.struct("exported_at", "file_id"))
-    models = (
-        _of_active_projects(model_files, inputs)
-        .where(F.col("file_name").isNotNull())
-        .groupBy("project_id", "file_name")
-        .agg(
+
+    def per_file(files: DataFrame) -> DataFrame:
+        return files.where(F.col("file_name").isNotNull()).withColumn("export_count", F.lit(1))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("project_id", "file_name").agg(
             latest["file_id"].alias("file_id"),
             latest["exported_at"].alias("exported_at"),
-            F.count("*").alias("export_count"),
+            F.sum("export_count").alias("export_count"),
         )
-    )
-    return _upserting(models, ["project_id", "file_name"], inputs, location)
 
+    return _folding(model_files, per_file, fold, inputs, location)
 
-def _of_active_projects(model_files: DataFrame, inputs: Inputs) -> DataFrame:
-    active = active_projects(inputs.projects, inputs.rules).select("project_id")
-    return join_static(with_salt(model_files, "file_id"), active, ["project_id"], "left_semi")
 
+def _folding(
+    model_files: DataFrame,
+    per_file: Callable[[DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
+    inputs: Inputs,
+    location: str,
+) -> StreamingJob:
+    """Maintain ``fold(per_file(audited files))`` by adding that of each batch as a delta."""
 
-def _upserting(groups: DataFrame, key: list[str], inputs: Inputs, location: str) -> StreamingJob:
-    """Mirror a streaming aggregation's changed groups in a table. A replay writes the same rows."""
-    table = BucketedTable(inputs.spark, f"{location}/table", by=key[0])
-    table.create(groups.schema)
+    def delta(files: DataFrame, now: Inputs) -> DataFrame:
+        return fold(per_file(audited_files(now.projects, files, now.rules)))
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        table.upsert(detach(changed, inputs.spark), key)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        now = inputs.replace()
+        table.add(delta(admit(batch, known_projects(now), location, batch_id), now), batch_id)
 
-    return StreamingJob(for_each_batch(groups, upsert).outputMode("update"), location, table.read)
+    schema = delta(model_files, inputs).schema.toNullable().toDDL()
+    table = FoldedTable(inputs.spark, f"{location}/table", schema, fold)
+    return StreamingJob(for_each_batch(model_files, add), location, table.read)

@@ -21,15 +21,14 @@ class Feed:
 
     table: str
     build: Callable[[DataFrame, Inputs, str], StreamingJob]
-    max_batch_bytes: int | None = MAX_BATCH_BYTES
 
     def job(self, inputs: Inputs, location: str) -> StreamingJob:
         """The job over the files that land in the table's folder of a `FolderSource`."""
-        return self.build(inputs.source.stream(self.table, self.max_batch_bytes), inputs, location)
+        return self.build(inputs.source.stream(self.table, MAX_BATCH_BYTES), inputs, location)
 
 
 FEEDS = {
-    "snapshots": Feed("model_files", exports.snapshot_refresh, max_batch_bytes=None),
+    "snapshots": Feed("model_files", exports.snapshot_refresh),
     "export-activity": Feed("model_files", exports.export_activity),
     "latest-exports": Feed("model_files", exports.latest_exports),
     "parameter-usage": Feed("instance_values", values.parameter_usage),

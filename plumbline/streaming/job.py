@@ -5,23 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.runtime.scratch import materialize, scratch_scope
+from plumbline.runtime.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A stream that is ready to start, and the way to ``read`` the table that it maintains."""
+    """A stream that is ready to start, and the way to ``read`` the table that it maintains.
+
+    ``finish`` does what is due once the stream has caught up, even if no batch arrived.
+    """
 
     writer: DataStreamWriter
     location: str
     read: Callable[[], DataFrame]
+    finish: Callable[[], None] | None = None
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, stop, and return the table."""
         self._start(availableNow=True).awaitTermination()
+        if self.finish:
+            self.finish()
         return self.read()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
@@ -41,11 +47,3 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_and_free)
-
-
-def detach(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """Store what was made of a micro-batch, and hand it to the job's own session.
-
-    It can then be read repeatedly, and with the adaptive execution that streams may switch off.
-    """
-    return materialize(batch, "batch", spark)

@@ -1,110 +1,104 @@
-"""Jobs on the stream of parameter values.
-
-This is the largest stream, so each micro-batch is reduced to counts before it meets any join, and
-the running counts live in bucketed tables rather than in executor memory.
-"""
+"""Jobs on the stream of parameter values, the largest of the streams."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.audits import parameters, views
 from plumbline.keys import ELEMENT, FILE_PARAMETER
-from plumbline.operators import values
+from plumbline.operators import snapshots, values
 from plumbline.operators.evidence import Sieve
-from plumbline.operators.files import of_active_projects
-from plumbline.operators.joins import copies_if, lookup, stack, tally
+from plumbline.operators.files import audited_files, of_active_projects
+from plumbline.operators.joins import COPIES, lookup
 from plumbline.plans.audit import Audit
-from plumbline.runtime.scratch import materialize
-from plumbline.sinks.bucketed import BucketedTable
+from plumbline.runtime.scratch import materialize, scratch_scope
+from plumbline.sinks.deltas import FoldedTable, KeyedTable
 from plumbline.sources.inputs import Inputs
-from plumbline.streaming.job import StreamingJob, detach, for_each_batch
+from plumbline.streaming.job import StreamingJob, for_each_batch
+from plumbline.streaming.waiting import admit, known_files
 
-_FILE = ["project_id", "section", "file_id"]
-_VIEW = [*_FILE, "element_id"]
-_VIEW_COUNTS = ("names", "crop_flags", "crops")
+_USAGE = ["project_id", "parameter_id"]
+_USAGE_COUNTS = ["value_rows", "blank_rows"]
+_VIEW_VALUE = [*ELEMENT, "parameter_id"]
+_VERDICT = "project_id bigint, section string, file_id bigint, view_rows bigint, verdict string"
 
 
 def parameter_usage(instance_values: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
-    """Count each project's value rows, and those with no value at all, per parameter.
-
-    Projects and files are read afresh for each batch, so a file need only land before its values.
-    """
-    key = ["project_id", "parameter_id"]
-    table = BucketedTable(inputs.spark, f"{location}/table", by="project_id")
+    """Count each project's value rows, and those with no value at all, per parameter."""
+    table = _table_of_sums(inputs.spark, f"{location}/table", _USAGE, _USAGE_COUNTS)
+    is_blank = values.stored_text().isNull() & values.stored_number().isNull()
 
-    def counts(rows: DataFrame) -> DataFrame:
+    def add(batch: DataFrame, batch_id: int) -> None:
         now = inputs.replace()
-        files = of_active_projects(now.model_files, now.projects, now.rules)
-        is_blank = values.stored_text().isNull() & values.stored_number().isNull()
-        return (
-            rows.groupBy(*FILE_PARAMETER)
-            .agg(F.count("*").alias("value_rows"), F.count_if(is_blank).alias("blank_rows"))
-            .join(files, "file_id")
-            .groupBy(*key)
-            .agg(*(F.sum(name).alias(name) for name in ("value_rows", "blank_rows")))
+        per_file = batch.groupBy(*FILE_PARAMETER).agg(
+            F.count("*").alias("value_rows"), F.count_if(is_blank).alias("blank_rows")
         )
+        audited = admit(per_file, known_files(now), location, batch_id).join(
+            of_active_projects(now.model_files, now.projects, now.rules), "file_id"
+        )
+        table.add(_sums(audited, _USAGE, _USAGE_COUNTS), batch_id)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        table.add_counts(detach(counts(batch), inputs.spark), key, batch_id)
-
-    table.create(counts(instance_values).schema)
     return StreamingJob(for_each_batch(instance_values, add), location, table.read)
 
 
 def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
     """Keep each file's export-view verdict current, in whatever order its values arrive.
 
-    Files, parameter names and inherited values are taken from ``inputs`` at each start. A view's
-    name and its crop flag may be batches apart, so they are counted per element in a second table;
-    each batch then recomputes only the verdicts of the files it touched.
+    A view's name and its crop flag may be batches apart, and a new file may change what its project
+    calls a parameter. So the values are counted per element and parameter id in a second table, and
+    the projects that gain values or files are judged anew. Only changed verdicts are written.
     """
     spark, rules = inputs.spark, inputs.rules
-    audit = Audit.of_all_files(inputs, datetime.max)
-    subjects = [views.subject(rules)]
-    wanted = Sieve(inputs.parameter_defs, subjects).passes(subjects)
-    inherited = values.selected_values(inputs, wanted).where("inherited")
-    inherited = materialize(_view_counts(inherited, audit), "inherited-views")
-    streamed = BucketedTable(spark, f"{location}/views", by="project_id")
-    verdicts = BucketedTable(spark, f"{location}/table", by="project_id")
-    streamed.create(inherited.schema)
-    verdicts.replace(_verdicts(stack([audit.files.select(*_FILE), inherited, streamed.read()])))
+    counts, subjects = views.value_counts(rules), [views.subject(rules)]
+    streamed = _table_of_sums(spark, f"{location}/views", _VIEW_VALUE, list(counts))
+    verdicts = KeyedTable(spark, f"{location}/table", _VERDICT, ["file_id"])
+
+    def judge(now: Inputs, sieve: Sieve, touched: DataFrame) -> None:
+        files, stored = audited_files(now.projects, now.model_files, rules), verdicts.read()
+        settled = stored.join(touched.select("file_id").distinct(), "file_id", "left_anti")
+        projects = files.join(settled, "file_id", "left_anti").select("project_id").distinct()
+        due = snapshots.stamp(lookup(files, projects, ["project_id"], "inner"), datetime.max)
+        audit = Audit.of_some_files(now, due)
+        if audit.files.isEmpty():
+            return
+        inherited = values.selected_values(audit.inputs, sieve.passes(subjects)).where("inherited")
+        own = streamed.read()
+        held = own.unionByName(inherited.withColumns(counts).select(own.columns))
+        named = parameters.with_names(held, audit.files, audit.parameter_names)
+        judged = views.file_verdicts(views.counted_views(named, rules), audit.files)
+        verdicts.upsert(judged.select(stored.columns).subtract(stored))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = detach(_view_counts(tally(batch), audit), spark)
-        streamed.add_counts(arrived, _VIEW, batch_id)
-        touched = arrived.select("project_id", "file_id").distinct()
-        known = stack([inherited, streamed.read_near(touched)])
-        verdicts.replace_keys(touched, _verdicts(lookup(known, touched, touched.columns, "inner")))
-
-    value = values.rendered(rules).alias("value")
-    rendered = instance_values.where(wanted).select(*ELEMENT, "parameter_id", value)
-    return StreamingJob(for_each_batch(rendered, update), location, verdicts.read)
-
-
-def _view_counts(rendered: DataFrame, audit: Audit) -> DataFrame:
-    """Per element: its export-view ``names``, its ``crop_flags``, and those that are set."""
-    is_name = views.is_export_view(audit.rules)
-    is_flag = F.col("parameter_name") == audit.rules.view_crop_attribute
-    conditions = (is_name, is_flag, is_flag & (F.col("value") == values.FLAG_SET))
-    counted = zip(_VIEW_COUNTS, conditions, strict=True)
-    return (
-        parameters.with_names(rendered, audit.files, audit.parameter_names)
-        .where(is_name | is_flag)
-        .groupBy(*_VIEW)
-        .agg(*(F.sum(copies_if(condition)).alias(name) for name, condition in counted))
-    )
-
-
-def _verdicts(view_counts: DataFrame) -> DataFrame:
-    view_rows = F.coalesce(F.sum(F.col("names") * F.greatest("crop_flags", F.lit(1))), F.lit(0))
-    cropped = F.bool_or((F.col("names") > 0) & (F.col("crops") > 0))
-    return (
-        view_counts.groupBy(*_VIEW)
-        .agg(*(F.sum(name).alias(name) for name in _VIEW_COUNTS))
-        .groupBy(*_FILE)
-        .agg(view_rows.alias("view_rows"), views.verdict(view_rows, cropped).alias("verdict"))
-    )
+        now = inputs.replace()
+        sieve = Sieve(now.parameter_defs, subjects)
+        rendered = batch.where(sieve.passes(subjects)).withColumns(
+            {"value": values.rendered(rules), COPIES: F.lit(1)}
+        )
+        arrived = _sums(rendered.withColumns(counts), _VIEW_VALUE, list(counts))
+        arrived = materialize(arrived, "view-values", spark)
+        streamed.add(arrived, batch_id)
+        judge(now, sieve, arrived)
+
+    def judge_new_files() -> None:
+        now = inputs.replace()
+        with scratch_scope(spark):
+            judge(now, Sieve(now.parameter_defs, subjects), now.model_files.limit(0))
+
+    writer = for_each_batch(instance_values, update)
+    return StreamingJob(writer, location, verdicts.read, judge_new_files)
+
+
+def _sums(rows: DataFrame, key: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+
+
+def _table_of_sums(
+    spark: SparkSession, location: str, key: Sequence[str], counts: Sequence[str]
+) -> FoldedTable:
+    schema = ", ".join(f"{name} bigint" for name in (*key, *counts))
+    return FoldedTable(spark, location, schema, partial(_sums, key=key, counts=counts))

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -76,14 +77,17 @@ def check_scorecard_upsert(result: DataFrame, folder: str) -> None:
     assert_rows(result, kept + rescored)
 
 
-def check_scorecard_latest_exports(result: DataFrame, folder: str) -> None:
-    oldest_first = _query(folder, "FROM model_files ORDER BY exported_at NULLS FIRST, file_id")
+def _latest_exports(folder: str, among: str = "true") -> str:
+    oldest_first = f"FROM model_files WHERE {among} ORDER BY exported_at NULLS FIRST, file_id"
     latest = {
         (project, file_id if name is None else name): file_id
-        for file_id, project, name, *_ in oldest_first
+        for file_id, project, name, *_ in _query(folder, oldest_first)
     }
-    only_latest = f"list_contains({list(latest.values())}, file_id)"
-    assert_rows(result, rows_of(by_sql("weekly_scorecard", folder, only_latest)))
+    return f"list_contains({list(latest.values())}, file_id)"
+
+
+def check_scorecard_latest_exports(result: DataFrame, folder: str) -> None:
+    assert_rows(result, rows_of(by_sql("weekly_scorecard", folder, _latest_exports(folder))))
 
 
 def check_scorecard_trend(result: DataFrame, folder: str) -> None:
@@ -121,14 +125,65 @@ def check_findings_changes(result: DataFrame, folder: str) -> None:
 
 
 def check_finding_ages(result: DataFrame, folder: str) -> None:
-    times, seen = _snapshot_times(folder), defaultdict(list)
+    times, seen = _snapshot_times(folder), defaultdict(set)
+    names = dict(_query(folder, "SELECT file_id, file_name FROM model_files"))
     for time in times:
-        for finding in rows_of(by_sql("findings_export", folder, _seen_by(time))):
-            seen[finding].append(time)
-    ages = [(*row, at[0], at[-1], len(at), at[-1] == times[-1]) for row, at in seen.items()]
+        found = by_sql("findings_export", folder, _latest_exports(folder, _seen_by(time)))
+        for project, section, file_id, problem, _, subject in rows_of(found):
+            seen[project, section, names[file_id], problem, subject].add(time)
+    ages = [(*row, min(at), max(at), len(at), times[-1] in at) for row, at in seen.items()]
     assert_rows(result, ages)
 
 
+def check_published_history_report(result: DataFrame, folder: str) -> None:
+    runs, expected = defaultdict(lambda: defaultdict(dict)), []
+    for time, project, section, *errors, correct in history(folder):
+        runs[time][section][project] = (sum(errors), correct)
+    for earlier, time in pairwise([None, *sorted(runs)]):
+        for section in {s for run in (earlier, time) for s, rows in runs[run].items() if rows}:
+            before, now = runs[earlier][section], runs[time][section]
+            moves = [now[project][0] - before[project][0] for project in now.keys() & before]
+            total = sum(errors for errors, _ in now.values())
+            mean = sum(correct for _, correct in now.values()) / len(now) if now else None
+            turnover = (len(now) - len(moves), len(before) - len(moves))
+            trend = (sum(move < 0 for move in moves), sum(move > 0 for move in moves), sum(moves))
+            expected.append((time, section, len(now), total, mean, *turnover, *trend))
+    assert_rows(result, expected)
+
+
+def check_audit_run_log(result: DataFrame, folder: str) -> None:
+    published = Counter(row[1] for row in rows_of(by_sql("weekly_scorecard", folder)))
+    outcomes = {project: "inactive" for project, *_ in _query(folder, "FROM projects")}
+    for outcome, name in (("no_files", "active_projects"), ("rejected", "rejected_projects")):
+        outcomes |= dict.fromkeys(by_sql(name, folder)["project_id"].to_pylist(), outcome)
+    outcomes |= dict.fromkeys(published, "published") | {min(published): "failed"}
+    del published[min(published)]
+    assert_rows(
+        result.withColumn("detail", result["detail"].isNotNull()),
+        [(p, fate, published[p], fate in ("rejected", "failed")) for p, fate in outcomes.items()],
+    )
+
+
+def check_project_audit(result: DataFrame, folder: str, name: str = "Квартал Раюнбэ-0") -> None:
+    statement = f"""
+        SELECT project_id, section, file_count, coalesce(finding_count, 0), reasons,
+            {", ".join(METRICS)}
+        FROM (SELECT project_id, section, count(*) AS file_count FROM {{files}} GROUP BY ALL)
+        JOIN projects USING (project_id)
+        NATURAL LEFT JOIN
+            (SELECT project_id, section, count(*) AS finding_count FROM {{findings}} GROUP BY ALL)
+        NATURAL LEFT JOIN (
+            SELECT project_id, string_agg(reason, ', ' ORDER BY reason) AS reasons
+            FROM {{rejected}} GROUP BY ALL
+        )
+        NATURAL LEFT JOIN {{scores}}
+        WHERE project_name = $${name}$$
+    """
+    results = {"files": "file_sections", "findings": "findings_export"}
+    results |= {"scores": "weekly_scorecard", "rejected": "rejected_projects"}
+    assert_rows(result, _query(folder, statement, **results))
+
+
 def edit_distance(one: str, other: str) -> int:
     """Insertions, deletions and substitutions of code points, by the textbook table."""
     row = list(range(len(other) + 1))

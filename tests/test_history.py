@@ -6,10 +6,16 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline import Audit, History, Inputs, SchemaError, backfill, run_weekly
 from plumbline.plans import current
-from plumbline.sinks.published import Draft
+from plumbline.plans.history import log_run
+from plumbline.plans.isolation import isolate_failures
+from plumbline.plans.project import audit_project
+from plumbline.queries import reports
+from plumbline.sinks.published import Draft, PublishedTable
+from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tests.support.portfolios import MONDAY, TRACED_SCORES, Portfolio, hand_traced
 
@@ -119,7 +125,7 @@ def test_backfill_decides_each_week_alone_and_can_replace_one(spark, inputs, sec
 
 
 def test_rescoring_updates_inserts_and_deletes_and_may_be_repeated(spark, second_week, tmp_path):
-    table = current.project_table(spark, str(tmp_path))
+    table = current.scorecard_table(spark, str(tmp_path))
     first_files = second_week.model_files.where("file_id not in (15, 41)")
     earlier = second_week.replace(model_files=first_files)
     current.score_all(earlier, FIRST, table)
@@ -130,7 +136,7 @@ def test_rescoring_updates_inserts_and_deletes_and_may_be_repeated(spark, second
 
 
 def test_exported_findings_are_read_per_project_and_vanish_when_gone(spark, inputs, tmp_path):
-    table = current.project_table(spark, str(tmp_path), buckets=64)
+    table = current.findings_table(spark, str(tmp_path))
     current.export_findings(Audit.of_all_files(inputs, FIRST), table)
     unknown_levels = [(4, "L1"), (5, "АР_+3.048_L2")]
     of_delta = [(4, "ОВ", 40, "level_name", *level) for level in unknown_levels]
@@ -153,3 +159,51 @@ def test_a_late_datum_file_resolves_findings(spark, tmp_path):
             (4, "РФ", 41, "view", None, "missing", "new"),
         ],
     )
+
+
+def test_an_error_in_auditing_one_project_leaves_the_others(spark, inputs, tmp_path, monkeypatch):
+    family_counts = Audit._family_counts
+
+    def fail_on_project_1(audit: Audit):
+        return family_counts(audit).where(F.assert_true(F.col("project_id") != 1, "torn").isNull())
+
+    monkeypatch.setattr(Audit, "_family_counts", fail_on_project_1)
+    assert_rows(run_weekly(inputs, FIRST, str(tmp_path)), stamped(FIRST, TRACED_SCORES[-1:]))
+    log = log_run(inputs, FIRST, str(tmp_path)).where("project_id in (1, 4)")
+    assert_rows(
+        log.withColumn("detail", F.col("detail").contains("torn")),
+        [(1, "failed", 0, True), (4, "published", 1, None)],
+    )
+
+
+def test_an_error_that_no_project_causes_is_raised(spark):
+    with pytest.raises(ZeroDivisionError):
+        isolate_failures(spark.range(5).toDF("project_id"), lambda _: 1 / 0)
+
+
+def test_reports_on_a_stored_history_read_nothing_else(spark, second_week, tmp_path):
+    history, nowhere = tmp_path / "history", str(tmp_path / "nowhere")
+    backfill(second_week, str(history))
+    before = files_under(history)
+    trend = reports.scorecard_trend(spark, nowhere, str(history))
+    assert trend.where("project_id = 5 and delta = 0").count() == 6
+
+    folder, location = second_week.source.root, str(tmp_path / "reports")
+    moves = reports.published_history_report(spark, folder, str(history), location)
+    assert_rows(
+        moves.where("section in ('КР', 'ВК')").select("datetime", "section", "entered", "dropped"),
+        [(FIRST, "КР", 1, 0), (SECOND, "КР", 0, 1), (SECOND, "ВК", 1, 0)],
+    )
+    ranking = PublishedTable(spark, f"{location}/ranking").read()
+    assert_rows(ranking.select("section", "project_id"), [("ОВ", 4), ("ОВ", 5), ("ВК", 4)])
+    assert files_under(history) == before
+
+
+def test_projects_audited_alone_score_as_in_the_full_run(spark, second_week, tmp_path):
+    names = dict(second_week.projects.select("project_id", "project_name").collect())
+    for name in (names[4], names[1]):
+        summary = audit_project(second_week, name, FIRST, str(tmp_path))
+        brute_force.check_project_audit(summary, second_week.source.root, name)
+    scores, faults = (PublishedTable(spark, f"{tmp_path}/{n}").read() for n in ("scores", "faults"))
+    assert_rows(scores, stamped(FIRST, [TRACED_SCORES[-1], NEW_SECTION]))
+    assert_rows(faults, [(FIRST, 1, "null_file_name", 1)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumbline.operators import graphs, joins, nearest
 from tests.support.brute_force import closest_term
@@ -31,11 +32,17 @@ def test_counting_copies_equals_joining_them(spark):
 
 
 def test_rows_are_repeated_across_block_borders(spark):
-    counts = [(name, copies) for name, copies in enumerate((1, 4095, 4096, 4097, 10_000))]
+    counts = [(name, copies) for name, copies in enumerate((1, 65_535, 65_536, 65_537, 200_000))]
     repeated = joins.repeat_rows(spark.createDataFrame(counts, "name int, copies bigint"))
     assert_rows(joins.tally(repeated), counts)
 
 
+def test_the_copies_of_one_row_are_made_by_several_tasks(spark):
+    repeated = joins.repeat_rows(spark.createDataFrame([(1, 10**6)], "name int, copies bigint"))
+    per_task = [count for _, count in repeated.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10**6 and max(per_task) < 200_000
+
+
 def test_the_nearest_point_is_found_across_ranges(spark):
     rng = random.Random(0)
 
@@ -102,14 +109,12 @@ def test_components_of_a_shuffled_chain_a_hub_and_random_edges(spark):
     assert_rows(found, [(node, first) for node, first in lowest.items() if node != first])
 
 
-@pytest.mark.parametrize("edges_per_task", [1000, 30], ids=["in tasks", "large groups by layers"])
-def test_hops_to_the_smallest_nearest_goal(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(graphs, "MAX_EDGES_PER_TASK", edges_per_task)
-    monkeypatch.setattr(graphs, "_LAYERS_PER_UNION", 4)
+def test_hops_to_the_smallest_nearest_goal(spark):
     rng, goals = random.Random(0), (0, 1, 2)
     groups = {
         "ladder": [(node, node + step) for node in range(3, 22) for step in (-1, -2, 1)],
         "random": [(rng.randrange(3, 50), rng.randrange(50)) for _ in range(90)],
+        "chain": [(node, node - 1) for node in range(3, 300)] + [(200, 50)],
         "small": [(3, 2), (3, 1), (4, 3), (5, 6), (6, 5)],
     }
     expected = []

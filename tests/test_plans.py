@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import Audit, Inputs
-from plumbline.operators import evidence, joins, values
+from plumbline.operators import joins, values
+from plumbline.operators.evidence import Sieve, Subject
 from plumbline.plans import audit as audit_plan
 from plumbline.queries import exports, reports, streams
 from plumbline.runtime import scratch
@@ -38,7 +39,6 @@ def nothing_fits(spark, monkeypatch) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(evidence, "MAX_IDS_IN_FILTER", 1)
     return tune(session)
 
 
@@ -70,7 +70,23 @@ def test_the_values_are_read_once_in_full_and_once_for_their_ids(spark, traced_f
     scans = [line for line in lines if "instance_values.parquet" in line]
     ids_only, in_full = sorted(scans, key=len)
     assert "ReadSchema: struct<parameter_id:bigint,file_id:bigint>" in ids_only
-    assert re.search(r"PushedFilters: \[Or\(.*In\(parameter_id.*In\(value_str", in_full)
+    pushed = r"PushedFilters: \[Or\(.*LessThanOrEqual\(parameter_id.*In\(value_str"
+    assert re.search(pushed, in_full)
+
+
+def test_the_sieve_needs_no_shuffle_however_many_ids_bear_a_name(nothing_fits):
+    ids = nothing_fits.range(-300_000, 300_000).toDF("parameter_id")
+    named, subjects = ids.where("parameter_id % 30 = 0"), [Subject(("Name",))]
+    sieve = Sieve(named.withColumn("parameter_name", F.lit("Name")), subjects)
+    passing = ids.where(sieve.passes(subjects))
+    assert not re.search("Exchange|Join", plan_of(passing))
+    assert passing.where("parameter_id % 30 = 0").count() == 20_000 and passing.count() < 75_000
+
+
+def test_naming_values_shuffles_them_once(nothing_fits, traced_folder):
+    audit = Audit.of_all_files(Inputs.from_folder(nothing_fits, traced_folder), RUN_TIME)
+    plan = plan_of(audit.with_names(audit.inputs.instance_values))
+    assert plan.count("Join") == 1 and plan.count("Exchange") == 2
 
 
 @pytest.mark.parametrize(

@@ -17,8 +17,11 @@ from tests.support.portfolios import (
     ANGLE,
     APPROVED,
     BASE_POINT,
+    CROP,
     DOORS,
+    EAST,
     ELEVATION,
+    HEIGHT,
     IN_PLACE,
     KIND,
     LEVEL,
@@ -26,13 +29,14 @@ from tests.support.portfolios import (
     NORTH,
     TRACED_SCORES,
     TRACED_STATUSES,
+    VIEW_NAME,
     Portfolio,
     hand_traced,
     stored,
 )
 
 RUN_TIME = datetime(2024, 4, 15)
-COORDINATES, LEVELS, _, LINKS, PARAMETERS, FAMILIES = METRICS
+COORDINATES, LEVELS, VIEWS, LINKS, PARAMETERS, FAMILIES = METRICS
 _IDS_PER_CASE = 100
 
 
@@ -85,7 +89,8 @@ class Case:
 
     change: Callable[[Portfolio], object]
     moves: dict[tuple[str, str], float] = field(default_factory=dict)
-    rejections: dict[str, int] = field(default_factory=dict)
+    rejections: dict[str, int | None] = field(default_factory=dict)
+    overflows: bool = False
 
 
 def set_value(file_id: int, element_id: int, parameter_id: int, value: object) -> Callable:
@@ -118,9 +123,29 @@ def lose_the_type_of_a_twice_flagged_element(p: Portfolio) -> None:
     p.values(11, 26, {IN_PLACE: 0})
 
 
-def repeat_a_base_point_and_its_values(p: Portfolio) -> None:
-    for _ in range(999):
-        p.base_point(12, 100.01, 200.0, 0.0, 15.0)
+def repeat_base_point(file_id: int, times: int, north: object = None) -> Callable:
+    def change(p: Portfolio) -> None:
+        if north is not None:
+            set_value(file_id, 1, NORTH, north)(p)
+        rows = p.find("instance_values", file_id=file_id, element_id=1)
+        p.tables["instance_values"] += [dict(row) for row in rows * (times - 1)]
+
+    return change
+
+
+def give_a_base_point_1000_values_per_axis(p: Portfolio) -> None:
+    for step in range(1, 1000):
+        p.values(11, 1, dict.fromkeys((NORTH, EAST, HEIGHT, ANGLE), 1000.0 + step))
+
+
+def give_a_level_1000_names_and_elevations(p: Portfolio) -> None:
+    for step in range(1, 1000):
+        p.values(13, 4, {NAME: f"Unknown {step}", ELEVATION: float(step)})
+
+
+def give_a_view_1000_names_and_flags(p: Portfolio) -> None:
+    for step in range(1000):
+        p.values(10, 2, {VIEW_NAME: f"navis {step}", CROP: step})
 
 
 CASES = {
@@ -136,7 +161,21 @@ CASES = {
         {("РФ", COORDINATES): 1, ("АР", COORDINATES): 2},
     ),
     "copies are multiplied and never paired up": Case(
-        repeat_a_base_point_and_its_values, {("АР", COORDINATES): 1000**5}
+        repeat_base_point(12, 1000), {("АР", COORDINATES): 1000**5}
+    ),
+    "different coordinates are multiplied too": Case(
+        give_a_base_point_1000_values_per_axis, {("АР", COORDINATES): 1000**4}
+    ),
+    "so are the names and elevations of a level": Case(
+        give_a_level_1000_names_and_elevations, {("КР", LEVELS): 999 * 1000 + 1000 + 1000}
+    ),
+    "and the names and flags of a view": Case(give_a_view_1000_names_and_flags, {("РФ", VIEWS): 1}),
+    "more points in place than a bigint holds are no error": Case(repeat_base_point(11, 6300)),
+    "more misplaced points than that leave the project out": Case(
+        repeat_base_point(12, 6300), overflows=True
+    ),
+    "more malformed points than that reject it without a count": Case(
+        repeat_base_point(11, 6300, north="x"), rejections={"bad_coordinate": None}
     ),
     "an elevation may have a decimal comma": Case(
         set_value(13, 4, ELEVATION, "-5,0"), {("КР", LEVELS): 0}
@@ -210,7 +249,8 @@ def moved_scores(moves: dict[tuple[str, str], float]) -> list[tuple]:
 def test_edge_case(all_cases, all_rejections, name):
     case, offset = CASES[name], (list(CASES).index(name) + 1) * _IDS_PER_CASE
     scores = all_cases.scorecard.withColumn("project_id", F.col("project_id") - offset)
-    expected = [row for row in moved_scores(case.moves) if row[0] != 1 or not case.rejections]
+    is_scored = not (case.rejections or case.overflows)
+    expected = [row for row in moved_scores(case.moves) if row[0] != 1 or is_scored]
     assert_rows(scores.where("project_id between 1 and 4").drop("datetime"), expected)
     reasons = {reason: rows for _, project, reason, rows in all_rejections if project == offset + 1}
     assert reasons == case.rejections

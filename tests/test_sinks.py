@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -11,13 +12,20 @@ from pyspark.sql import functions as F
 from plumbline import SchemaError
 from plumbline.sinks.bucketed import BucketedTable
 from plumbline.sinks.database import append_once, embedded_database
+from plumbline.sinks.deltas import FoldedTable, KeyedTable
 from plumbline.sinks.published import PublishedTable
 from tests.support.compare import assert_rows
 
+SCHEMA = "id bigint, name string, n bigint"
+
+
+def stored_rows(files) -> list[int]:
+    return [pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files]
+
 
 @pytest.fixture
 def rows(spark):
-    return lambda *data: spark.createDataFrame(list(data), "id bigint, name string, n bigint")
+    return lambda *data: spark.createDataFrame(list(data), SCHEMA)
 
 
 def test_parts_are_invisible_until_published_and_replaced_alone(spark, rows, tmp_path):
@@ -42,22 +50,37 @@ def test_the_slower_of_two_writers_fails_and_its_folder_is_retired(spark, rows,
     assert f"{tmp_path}/{slower.parts['a']}".startswith(retired)
 
 
-def test_an_upsert_matches_null_keys_and_rewrites_only_its_buckets(spark, rows, tmp_path):
+def test_an_upsert_matches_null_keys_and_writes_only_the_change(spark, rows, tmp_path):
     before = [(number, "old", 0) for number in [None, *range(40)]]
-    BucketedTable(spark, str(tmp_path), "id", buckets=16).replace(rows(*before))
-    table = BucketedTable(spark, str(tmp_path), "id", buckets=3)
-    files = set(table.read().inputFiles())
-    changes = [(None, "new", 1), (0, "new", 1), (99, "new", 1)]
-    table.upsert(rows(*changes), ["id"])
-    assert_rows(table.read(), before[2:] + changes)
-    assert 1 <= len(files - set(table.read().inputFiles())) <= 3 < len(files)
-
-
-def test_a_replayed_batch_is_not_counted_again(spark, rows, tmp_path):
-    table = BucketedTable(spark, str(tmp_path), "id")
-    for batch_id in (0, 1, 1):
-        table.add_counts(rows((1, None, 5), (batch_id + 2, "x", 1)), ["id", "name"], batch_id)
-    assert_rows(table.read(), [(1, None, 10), (2, "x", 1), (3, "x", 1)])
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
+    table.replace(rows(*before))
+    changes = [(None, "new", 1), (0, "new", 1), (0, "newer", 2), (99, "new", 1)]
+    table.upsert(rows(*changes), also_delete=rows((0, "", 0), (1, "", 0)))
+    assert_rows(table.read(), before[3:] + changes)
+    assert sum(stored_rows(tmp_path.rglob("*.parquet"))) == len(before) + len(changes) + 2
+    table.replace(rows(*before))
+    assert_rows(table.read(), before)
+
+
+def test_deltas_are_merged_now_and_then_and_a_replay_is_skipped(spark, rows, tmp_path):
+    def summed(counts):
+        return counts.groupBy("id", "name").agg(F.sum("n").alias("n"))
+
+    table = FoldedTable(spark, str(tmp_path), SCHEMA, summed)
+    assert_rows(table.read(), [])
+    for batch_id in (0, 1, 1, *range(2, 8), 7, 8):
+        table.add(rows((1, None, 5), (batch_id + 2, "x", 1)).coalesce(1), batch_id)
+    assert_rows(table.read(), [(1, None, 45), *((number, "x", 1) for number in range(2, 11))])
+    assert sum(folder is not None for folder in table.table.manifest().parts.values()) == 2
+
+
+def test_one_value_is_read_alone_and_a_frequent_one_is_written_by_several_tasks(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "key")
+    table.replace(spark.range(9000).selectExpr("if(id % 3 = 0, null, id % 50) as key", "id"))
+    assert table.read_one(7).count() == 120
+    assert sum(stored_rows(table.read_one(7).inputFiles())) <= 3 * 120
+    assert table.read_one(None).count() == 3000
+    assert max(stored_rows(table.read_one(None).inputFiles())) < 1500
 
 
 @pytest.fixture

@@ -8,11 +8,12 @@ from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plumbline import FolderSource, History, Inputs
+from plumbline import FolderSource, History, Inputs, schemas
 from plumbline.sinks.published import Draft
 from plumbline.streaming.feeds import FEEDS
 from plumbline.streaming.job import StreamingJob
@@ -20,6 +21,8 @@ from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_table, by_sql, rows_of
 from tests.support.portfolios import CROP, MONDAY, VIEW_NAME, Portfolio, arrow_table, hand_traced
 
+_CRASHES = (StreamingQueryException, InterruptedError)
+
 
 class Landing:
     """One feed's folder, in which rows land piece by piece while all other tables stand still."""
@@ -49,7 +52,7 @@ def crash_after_publishing(job: StreamingJob, monkeypatch, table: str = "") -> N
         if draft.table.location.endswith(table):
             raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(_CRASHES):
         patch.setattr(Draft, "publish", crash)
         job.catch_up()
 
@@ -63,8 +66,8 @@ def test_order_batches_and_restarts_dont_matter(spark, unruly_folder, tmp_path,
     landing.job().catch_up()
     landing.land(pieces[1])
     landing.land(pieces[2])
-    if feed != "forbidden-families":
-        crash_after_publishing(landing.job(max_batch_bytes=1), monkeypatch)
+    for table in ("", "table"):
+        crash_after_publishing(landing.job(max_batch_bytes=1), monkeypatch, table)
     result = landing.job(max_batch_bytes=1).catch_up()
     assert_table(result, by_sql(f"stream_{feed.replace('-', '_')}", unruly_folder))
 
@@ -113,6 +116,41 @@ def test_a_running_job_sees_a_project_that_lands_later(spark, tmp_path, feed, ex
     assert_rows(job.catch_up().where("project_id = 5"), [expected])
 
 
+@pytest.mark.parametrize("feed", [name for name in FEEDS if name != "snapshots"])
+def test_nothing_is_lost_that_lands_under_a_running_job(spark, sample_folder, tmp_path, feed):
+    """Half of the files land later, and so do half of the projects, some after their files."""
+
+    def land(half: int) -> None:
+        for table in sorted(schemas.COLUMNS, key=lambda name: name == FEEDS[feed].table):
+            rows = pq.read_table(f"{sample_folder}/{table}.parquet")
+            if ids := [name for name in ("file_id", "project_id") if name in rows.column_names]:
+                rows = rows.filter(pc.equal(pc.bit_wise_and(rows[ids[0]], 1), half))
+            elif half:
+                continue
+            (folder := tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(rows, folder / ".landing")
+            (folder / ".landing").rename(folder / f"{half}.parquet")
+
+    land(0)
+    job = FEEDS[feed].job(Inputs.from_folder(spark, str(tmp_path)), str(tmp_path / "job"))
+    query = job.follow("1 second")
+    try:
+        query.processAllAvailable()
+        land(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_table(job.catch_up(), by_sql(f"stream_{feed.replace('-', '_')}", sample_folder))
+
+
+def test_weeks_may_be_split_over_batches_and_runs(spark, unruly_folder, tmp_path):
+    landing = Landing(spark, "snapshots", unruly_folder, tmp_path)
+    for half in range(2):
+        landing.land(landing.all_rows[half::2])
+        history = landing.job().catch_up()
+    assert_rows(history, brute_force.history(unruly_folder))
+
+
 def test_each_week_is_scored_once_however_weeks_land(spark, unruly_folder, tmp_path, monkeypatch):
     landing = Landing(spark, "snapshots", unruly_folder, tmp_path)
     by_week = defaultdict(list)
