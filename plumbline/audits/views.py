@@ -22,14 +22,15 @@ def subject(rules: Rules) -> Subject:
     return Subject((rules.view_name_attribute, rules.view_crop_attribute))
 
 
-def _has_keyword(rules: Rules) -> Column:
+def has_keyword(rules: Rules) -> Column:
+    """Whether a ``value`` would make an export view, if it is the name of a view."""
     return contains_in_any_case(F.col("value"), rules.export_view_keyword)
 
 
 def export_views(evidence: DataFrame, rules: Rules) -> DataFrame:
     """Every export view's ``view_name``, once for each ``crop_flag`` it has."""
     is_name = F.col("parameter_name") == rules.view_name_attribute
-    views = evidence.where(is_name & _has_keyword(rules)).select(
+    views = evidence.where(is_name & has_keyword(rules)).select(
         *FILE, "element_id", F.col("value").alias("view_name"), COPIES
     )
     readings = {rules.view_crop_attribute: {"crop_flag": F.col("value")}}
@@ -40,7 +41,7 @@ def value_counts(rules: Rules) -> dict[str, Column]:
     """All that the audit needs of a ``value``, as counts that add up whatever the parameter is."""
     return {
         COPIES: F.col(COPIES),
-        "with_keyword": copies_if(_has_keyword(rules)),
+        "with_keyword": copies_if(has_keyword(rules)),
         "switched_on": copies_if(F.col("value") == FLAG_SET),
     }
 

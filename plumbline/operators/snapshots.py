@@ -50,17 +50,25 @@ def weekly_times(model_files: DataFrame) -> list[datetime]:
     return list(weekly_sizes(model_files))
 
 
+def _listed(times: Sequence[datetime]) -> Column:
+    return F.array(*map(wall_clock, sorted(times))).cast("array<timestamp_ntz>")
+
+
+def arrivals(files: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """Each file with the first ``snapshot`` among ``times`` that sees it, if there is one."""
+    first_seen = F.get(F.filter(_listed(times), loaded_before), 0)
+    return files.withColumn("snapshot", first_seen).dropna(subset="snapshot")
+
+
 def revision_calendar(files: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """For each project and time (``seen_at``), the ``snapshot`` at which it last gained a file.
 
     A project scores the same until its next file arrives, so only those snapshots need an audit.
     """
-    all_times = F.array(*map(wall_clock, sorted(times))).cast("array<timestamp_ntz>")
-    first_seen = F.get(F.filter(all_times, loaded_before), 0)
-    arrivals = files.select("project_id", first_seen.alias("snapshot")).dropna().distinct()
-    seen_at = F.explode(F.filter(all_times, lambda time: time >= F.col("snapshot")))
+    changes = arrivals(files, times).select(*PROJECT).distinct()
+    seen_at = F.explode(F.filter(_listed(times), lambda time: time >= F.col("snapshot")))
     return (
-        arrivals.withColumn("seen_at", seen_at)
+        changes.withColumn("seen_at", seen_at)
         .groupBy("project_id", "seen_at")
         .agg(F.max("snapshot").alias("snapshot"))
     )

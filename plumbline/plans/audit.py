@@ -37,7 +37,7 @@ _SUBJECTS = {
 }
 # The audits that read values. The parameter audit only counts them, and is always available.
 CHECKS = (*_SUBJECTS, "families")
-_FAMILY_COLUMNS = [*NAMED_VERSION, "is_scorable", *families.FLAG_COUNTS, COPIES]
+FAMILY_COLUMNS = [*NAMED_VERSION, "is_scorable", *families.FLAG_COUNTS, COPIES]
 
 
 class Audit:
@@ -97,8 +97,13 @@ class Audit:
     @once
     def parameter_names(self) -> DataFrame:
         """One name and origin per project and parameter id, whether it is used or not."""
-        variants = parameters.variants(elements.in_files(self.inputs.parameter_defs, self.files))
-        return materialize(parameters.settled(self._ranked(variants)), "parameter-names")
+        return materialize(parameters.settled(self._ranked(self._variants())), "parameter-names")
+
+    def _variants(self) -> DataFrame:
+        return parameters.variants(elements.in_files(self.inputs.parameter_defs, self.files))
+
+    def _used_parameters(self) -> DataFrame:
+        return self.parameter_usage
 
     @once
     def dictionary(self) -> DataFrame:
@@ -106,7 +111,7 @@ class Audit:
         entries, used = side_by_side(
             self.spark,
             lambda: self.parameter_names,
-            lambda: materialize(self.parameter_usage, "parameter-usage"),
+            lambda: materialize(self._used_parameters(), "parameter-usage"),
         )
         return parameters.dictionary(entries, used)
 
@@ -163,10 +168,12 @@ class Audit:
     def _is_evidence(self) -> Column:
         return self._sieve.passes(self._subjects("coordinates", "levels", "views"), "value")
 
+    def _evidence_rows(self) -> DataFrame:
+        return tally(self._sifted.where(self._is_evidence()))
+
     @once
     def _evidence(self) -> DataFrame:
-        sifted, names = side_by_side(self.spark, lambda: self._sifted, lambda: self.parameter_names)
-        merged = tally(sifted.where(self._is_evidence()))
+        merged, names = side_by_side(self.spark, self._evidence_rows, lambda: self.parameter_names)
         named = parameters.with_names(merged, self.files, names)
         return materialize(named.drop("parameter_id", "origin", "guid"), "evidence")
 
@@ -289,13 +296,13 @@ class Audit:
     @once
     def _element_families(self) -> DataFrame:
         described = elements.describe(self._flagged_elements(), self.files, self.inputs)
-        return materialize(described.select(*FILE, "element_id", *_FAMILY_COLUMNS), "elements")
+        return materialize(described.select(*FILE, "element_id", *FAMILY_COLUMNS), "elements")
 
     @once
     def _section_families(self) -> DataFrame:
         merged = elements.by_type(self._flagged_elements())
         described = elements.describe(merged, self.files, self.inputs)
-        return materialize(tally(described.select(*SECTION, *_FAMILY_COLUMNS)), "families")
+        return materialize(tally(described.select(*SECTION, *FAMILY_COLUMNS)), "families")
 
     def _with_status(self, described: Callable[[], DataFrame]) -> DataFrame:
         rows, standings = side_by_side(self.spark, described, lambda: self.name_standings)

@@ -16,6 +16,7 @@ from plumbline.operators import snapshots
 from plumbline.operators.files import active_projects, audited_files
 from plumbline.operators.joins import stack
 from plumbline.plans.audit import Audit
+from plumbline.plans.growth import GrowthAudit
 from plumbline.plans.isolation import isolate_failures
 from plumbline.runtime.scratch import materialize, scratch_scope
 from plumbline.runtime.session import side_by_side
@@ -217,11 +218,8 @@ def snapshot_totals(inputs: Inputs, times: Sequence[datetime]) -> DataFrame:
     The large tables are read as often as for a single run, and each project is audited only at
     the times by which it had changed.
     """
-    inputs.open()
-    files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
-    calendar = materialize(snapshots.revision_calendar(files, times), "calendar")
-    audit = Audit(inputs, snapshots.revisions(files, calendar))
-    return _without_failure(snapshots.carry_forward(audit.totals, calendar))
+    audit = GrowthAudit(inputs.open(), times)
+    return _without_failure(snapshots.carry_forward(audit.totals, audit.calendar))
 
 
 def _without_failure(totals: DataFrame) -> DataFrame:
