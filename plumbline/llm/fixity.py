@@ -34,16 +34,17 @@ class MerkleTrees:
 
     @classmethod
     def of(
-        cls, copies: DataFrame, range_bytes: int = 1 << 15, fanout: int = 32, height: int = 3
+        cls, extents: DataFrame, range_bytes: int = 1 << 15, fanout: int = 32, height: int = 3
     ) -> MerkleTrees:
-        """Build trees over (``replica``, ``archive``, ``content``) rows, as `warc` reads them.
+        """Build trees over extents of archives, such as `warc.read_replicas` gives.
 
         ``height`` levels of ranges lie beneath a root, which should leave it about ``fanout``
         children or fewer: the defaults suit archives of up to a few gigabytes. A record belongs to
-        the range it starts in. Repeated rows count once, and other columns are ignored.
+        the range it starts in. Repeated rows count once, other columns are ignored, and nulls are
+        read as `warc.hashed_records` says.
         """
-        tune(copies.sparkSession)
-        records = warc.hashed_records(copies).withColumnRenamed("offset", "node")
+        tune(extents.sparkSession)
+        records = warc.hashed_records(extents).withColumnRenamed("offset", "node")
         levels = [materialize(_with_parent(records, range_bytes), "records")]
         for depth in range(height, -1, -1):
             children = F.sort_array(F.collect_set(F.struct("node", "digest")))

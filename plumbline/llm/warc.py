@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import posixpath
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumbline.llm import batches
+from plumbline.operators.joins import spread
 
 _START = re.compile(rb"WARC/\d\.\d+\r\n|\x1f\x8b\x08")
 _FIELD = re.compile(
@@ -23,6 +27,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 1 << 16
 _MAX_LENGTH_DIGITS = 18
 _INFLATE_BYTES = 1 << 13
+_EXTENT = pa.schema(
+    {"replica": pa.string(), "archive": pa.string(), "position": pa.int64(), "content": pa.binary()}
+)
 _RECORD = pa.schema(
     {
         "replica": pa.string(),
@@ -38,43 +45,59 @@ _RECORD = pa.schema(
 Fields = dict[bytes, bytes]
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The ``replica``, ``archive`` name and ``content`` of the WARC files in each named folder."""
+def read_replicas(
+    spark: SparkSession, folders: Mapping[str, str], extent_bytes: int = 1 << 25
+) -> DataFrame:
+    """The WARC files in each replica's folder, as extents that are read in parallel.
+
+    An extent has the ``replica``, the ``archive`` name, and the ``content`` from ``position`` on.
+    Spark lists the files, and tasks read ranges of them through PyArrow's file systems.
+    """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc*")
-    copies = (
-        reader.load(folder).select(
-            F.lit(replica).alias("replica"), F.expr("_metadata.file_name as archive"), "content"
-        )
+    positions = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(extent_bytes)))
+    listings = (
+        reader.load(folder).select(F.lit(replica).alias("replica"), "path", positions.alias("at"))
         for replica, folder in folders.items()
     )
-    return reduce(DataFrame.unionByName, copies)
+
+    def read(partition: batches.Batches) -> batches.Batches:
+        for extent in (row for batch in partition for row in batch.to_pylist()):
+            uri = quote(extent["path"].replace("s3a://", "s3://"), safe=":/@")
+            file_system, path = FileSystem.from_uri(uri)
+            with file_system.open_input_file(path) as file:
+                content = file.read_at(min(extent_bytes, file.size() - extent["at"]), extent["at"])
+            values = (extent["replica"], posixpath.basename(path), extent["at"], content)
+            yield pa.record_batch([[value] for value in values], schema=_EXTENT)
+
+    extents = spread(reduce(DataFrame.unionByName, listings))
+    return batches.map_partitions(extents, read, from_arrow_schema(_EXTENT))
 
 
-def hashed_records(copies: DataFrame) -> DataFrame:
-    """A row for each record of each copy, with its ``offset``, ``length`` and SHA-256 ``digest``.
+def hashed_records(extents: DataFrame) -> DataFrame:
+    """A row for each record in the extents, with its ``offset``, ``length`` and SHA-256 ``digest``.
 
     The stored bytes are hashed, and each lies in exactly one row: whatever can't be read as a
-    record becomes a row without ``record_id``. Null or empty content is one row of no bytes, and a
-    null replica or archive name counts as empty.
+    record, such as either half of one that two extents share, becomes a row without ``record_id``.
+    So all copies must be cut at the same positions. Null or empty content is one row of no bytes.
+    A null position counts as 0, and a null replica or archive name as empty.
     """
 
     def split(partition: batches.Batches) -> batches.Batches:
-        for batch in partition:
-            for replica, archive, content in zip(*batch.columns, strict=True):
-                copy = (replica.as_py() or "", archive.as_py() or "")
-                rows = [(*copy, *record) for record in _hash_records(content.as_py() or b"")]
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=_RECORD)
+        for extent in (row for batch in partition for row in batch.to_pylist()):
+            copy = (extent["replica"] or "", extent["archive"] or "")
+            records = _hash_records(extent["content"] or b"", extent["position"] or 0)
+            rows = [(*copy, *record) for record in records]
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_RECORD)
 
-    rows = copies.select("replica", "archive", "content")
-    return batches.map_partitions(rows, split, from_arrow_schema(_RECORD))
+    return batches.map_partitions(extents.select(_EXTENT.names), split, from_arrow_schema(_RECORD))
 
 
-def _hash_records(content: bytes) -> Iterator[tuple]:
+def _hash_records(content: bytes, position: int) -> Iterator[tuple]:
     for start, end, fields in _stretches(content):
         digest = hashlib.sha256(memoryview(content)[start:end]).hexdigest()
         names = (fields.get(name) for name in (b"warc-record-id", b"warc-target-uri"))
         names = (name and name.decode(errors="replace") for name in names)
-        yield start, end - start, digest, *names
+        yield position + start, end - start, digest, *names
 
 
 def _stretches(content: bytes) -> Iterator[tuple[int, int, Fields]]:

@@ -13,7 +13,7 @@ from plumbline.llm.fixity import MerkleTrees
 from tests.llm import plain
 from tests.support.compare import assert_rows
 
-COLUMNS = "replica string, archive string, content binary"
+COLUMNS = "replica string, archive string, content binary, position long"
 
 
 def record(number: int, block: bytes | None = None) -> bytes:
@@ -32,7 +32,7 @@ def test_every_byte_is_in_one_leaf(table):
     stretches.append(b"\x1f\x8b\x08")
     ids = [None, "<urn:1>", None, "<urn:5>", "<urn:6>", None]
     offsets = accumulate(map(len, stretches), initial=0)
-    leaves = warc.hashed_records(table([("a", "x", b"".join(stretches))], COLUMNS))
+    leaves = warc.hashed_records(table([("a", "x", b"".join(stretches), 0)], COLUMNS))
     assert_rows(
         leaves.select("offset", "digest", "record_id"),
         zip(offsets, (hashlib.sha256(part).hexdigest() for part in stretches), ids, strict=False),
@@ -67,6 +67,17 @@ def test_damage_in_files_is_located_by_descending_to_it_alone(spark, tmp_path, n
     assert_rows(trees.differing_ranges().select("node"), ranges)
 
 
+def test_a_large_file_is_read_in_extents(spark, tmp_path):
+    content = b"".join(map(record, range(100)))
+    (tmp_path / "100% é.warc").write_bytes(content)
+    extents = warc.read_replicas(spark, {"a": str(tmp_path)}, extent_bytes=10_000)
+    positions = range(0, len(content), 10_000)
+    assert_rows(extents, [("a", "100% é.warc", at, content[at:][:10_000]) for at in positions])
+    leaves = sorted(warc.hashed_records(extents).select("offset", "length").collect())
+    ends = list(accumulate(length for _, length in leaves))
+    assert [offset for offset, _ in leaves] == [0, *ends[:-1]] and ends[-1] == len(content)
+
+
 def test_ties_lost_copies_and_odd_rows(table):
     one, other = record(1), record(2)
     rows = [
@@ -79,7 +90,7 @@ def test_ties_lost_copies_and_odd_rows(table):
         (None, "emptied", one),
         ("b", "emptied", None),
     ]
-    copies = table([(*row, 1, "x") for row in rows], f"{COLUMNS}, node int, digest string")
+    copies = table([(*row, None, 1, "x") for row in rows], f"{COLUMNS}, node int, digest string")
     audit = MerkleTrees.of(copies).audit(["a", "b"])
     assert_rows(
         audit.select("archive", "replica", "status", "problem"),
