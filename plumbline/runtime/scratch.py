@@ -68,3 +68,11 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that nothing refers to any more, before a large stage.
+
+    It notices them only on a garbage collection, which it otherwise asks for twice an hour.
+    """
+    spark._jvm.System.gc()
