@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 _BEYOND_BIGINT = f"{2**63}BD"
 
 
+def widened(count: Column) -> Column:
+    """A bigint as such a count."""
+    return count.cast("decimal(19,0)")
+
+
 def product(*factors: Column) -> Column:
     """The product of bigint counts, where null is one that didn't fit."""
     exact = F.coalesce(reduce(F.try_multiply, factors), F.expr(_BEYOND_BIGINT))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.audits.coordinates import AXES
+from plumbline.functions.counts import as_bigint
 from plumbline.keys import FILE, PROJECT, SNAPSHOT_FILE
 from plumbline.operators.files import is_datum
 from plumbline.operators.graphs import hops_to_goals
-from plumbline.operators.joins import COPIES, lookup, stack
+from plumbline.operators.joins import lookup, stack
 from plumbline.operators.nearest import with_nearest_point
 from plumbline.rules import Rules
 from plumbline.runtime.scratch import materialize
@@ -44,9 +45,9 @@ def coverage(
 ) -> DataFrame:
     """Per project of one snapshot, the datum files, base points and level names it can check by."""
     per_file = (
-        stack([files.select(*FILE), points.select(*FILE, COPIES)])
+        stack([files.select(*FILE), points.select(*FILE, "point_rows")])
         .groupBy(*FILE)
-        .agg(F.sum(COPIES).alias("points"))
+        .agg(F.sum("point_rows").alias("points"))
         .select(
             "project_id",
             F.lit(1).alias("file_count"),
@@ -70,8 +71,7 @@ def coverage(
     return (
         stack([projects.select("project_id"), per_file, per_name])
         .groupBy("project_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .fillna(0, counts)
+        .agg(*(as_bigint(F.zeroifnull(F.sum(name))).alias(name) for name in counts))
         .withColumn("coordinates_checked", F.col("datum_rows") == 1)
     )
 

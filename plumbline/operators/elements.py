@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.counts import widened
 from plumbline.keys import FILE, LOCAL_FAMILY, TYPE
 from plumbline.operators.joins import COPIES, join_copies, tally
 from plumbline.rules import Rules
@@ -83,6 +84,11 @@ def describe(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame
     return _place(with_versions(named, inputs.file_families), files, inputs)
 
 
+def describe_by_type(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
+    """`describe` the elements merged `by_type`, with ``copies`` that can't overflow."""
+    return describe(by_type(elements).withColumn(COPIES, widened(F.col(COPIES))), files, inputs)
+
+
 def _place(named: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
     categorized = with_categories(in_files(named, files), inputs.categories, inputs.rules)
     return with_scorable(categorized, inputs.rules)

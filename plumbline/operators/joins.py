@@ -12,7 +12,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from plumbline.functions.counts import as_bigint, product
 from plumbline.functions.text import all_of
 
 COPIES = "copies"
@@ -69,10 +71,16 @@ def tally(rows: DataFrame) -> DataFrame:
 def join_copies(
     rows: DataFrame, table: DataFrame, on: Sequence[str], *, nulls_equal: bool = False
 ) -> DataFrame:
-    """Left-join two frames that carry ``copies``. A row without a match keeps its own count."""
+    """Left-join two frames that carry ``copies``. A row without a match keeps its own count.
+
+    Counts that ``rows`` hold as `functions.counts.widened` can't overflow.
+    """
     table = table.withColumnRenamed(COPIES, "_matches")
     joined = join_nulls_equal(rows, table, on) if nulls_equal else rows.join(table, on, "left")
-    return joined.withColumn(COPIES, F.expr(f"{COPIES} * coalesce(_matches, 1)")).drop("_matches")
+    copies, matches = F.col(COPIES), F.coalesce("_matches", F.lit(1))
+    is_widened = isinstance(rows.schema[COPIES].dataType, DecimalType)
+    total = product(as_bigint(copies), matches) if is_widened else copies * matches
+    return joined.withColumn(COPIES, total).drop("_matches")
 
 
 def copies_if(condition: Column) -> Column:

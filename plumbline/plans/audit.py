@@ -153,16 +153,15 @@ class Audit:
     @once
     def _sifted(self) -> DataFrame:
         """The values that the checks read. Every element has a workset; only links' are kept."""
-        subjects, steps = self._subjects(*_SUBJECTS), [lambda: self._sieve]
-        if "links" in self.checks:
-            steps.append(lambda: self.links.select(*ELEMENT, F.lit(True).alias("is_link")))
-        sieve, *links_if_checked = side_by_side(self.spark, *steps)
+        has_links, subjects = "links" in self.checks, self._subjects(*_SUBJECTS)
+        sieve, _ = side_by_side(self.spark, lambda: self._sieve, lambda: has_links and self.links)
         is_flag = families.is_in_place_flag(self.rules) & F.lit("families" in self.checks)
         wanted = sieve.passes_or(is_flag | is_marker(subjects, *values.TEXT_COLUMNS), subjects)
         sifted = values.selected_values(self.inputs, wanted).drop("inherited")
-        for found in links_if_checked:
+        if has_links:
+            found = self.links.select(*ELEMENT, F.lit(True).alias("is_link")).distinct()
             needed = F.col("is_link") | is_flag | self._is_evidence()
-            sifted = lookup(sifted, found.distinct(), ELEMENT).where(needed).drop("is_link")
+            sifted = lookup(sifted, found, ELEMENT).where(needed).drop("is_link")
         return materialize(sifted, "sifted")
 
     def _is_evidence(self) -> Column:
@@ -300,8 +299,7 @@ class Audit:
 
     @once
     def _section_families(self) -> DataFrame:
-        merged = elements.by_type(self._flagged_elements())
-        described = elements.describe(merged, self.files, self.inputs)
+        described = elements.describe_by_type(self._flagged_elements(), self.files, self.inputs)
         return materialize(tally(described.select(*SECTION, *FAMILY_COLUMNS)), "families")
 
     def _with_status(self, described: Callable[[], DataFrame]) -> DataFrame:
@@ -358,7 +356,7 @@ class Audit:
         return sum_per_section(*scored, faults.of_elements(self._section_families))
 
     def _described_types(self) -> DataFrame:
-        return elements.describe(elements.by_type(self.placements), self.files, self.inputs)
+        return elements.describe_by_type(self.placements, self.files, self.inputs)
 
     @once
     def scorecard(self) -> DataFrame:

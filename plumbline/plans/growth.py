@@ -77,8 +77,7 @@ class GrowthAudit(Audit):
     @once
     def _section_families(self) -> DataFrame:
         """Only elements without a family name are counted, so only they are kept per arrival."""
-        merged = elements.by_type(self._flagged_elements())
-        described = elements.describe(merged, self._arrivals, self.inputs)
+        described = elements.describe_by_type(self._flagged_elements(), self._arrivals, self.inputs)
         family = [name for name in (*SECTION, *FAMILY_COLUMNS) if name not in ("snapshot", COPIES)]
         arrival = F.when(F.col("family_name").isNull(), F.col("snapshot")).alias("arrival")
         first_seen = described.groupBy(*family, arrival).agg(

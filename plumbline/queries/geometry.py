@@ -41,9 +41,9 @@ def coordinate_consensus(spark: SparkSession, folder: str) -> DataFrame:
 def datum_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which projects lack a usable datum, so that their audits pass silently or fail wholesale."""
     audit = audit_of(spark, folder, "coordinates", "levels")
-    points, all_levels = side_by_side(spark, lambda: audit.base_points, lambda: audit.levels)
+    points, names = side_by_side(spark, lambda: audit.counted_points, lambda: audit.level_names)
     projects = active_projects(audit.inputs.projects, audit.rules)
-    return datum.coverage(projects, audit.files, points, all_levels, audit.rules)
+    return datum.coverage(projects, audit.files, points, names, audit.rules)
 
 
 def model_levels(spark: SparkSession, folder: str) -> DataFrame:

@@ -269,6 +269,25 @@ def test_repeated_guids_and_null_ids_in_the_standards(spark, tmp_path):
     assert_rows(audit_of(spark, p.write(tmp_path)).scorecard.drop("datetime"), moved_scores(moves))
 
 
+def test_an_element_repeated_in_four_tables_overflows_nothing(spark, tmp_path):
+    p = hand_traced()
+    for table in ("element_instances", "element_types", "file_families"):
+        p.tables[table] += p.find(table, file_id=40) * 60_000
+    p.tables["categories"] += p.find("categories", category_id=DOORS) * 60_000
+    audit = audit_of(spark, p.write(tmp_path))
+    assert_rows(audit.scorecard.drop("datetime"), TRACED_SCORES)
+    assert_rows(audit.rejected_projects, [])
+
+
+def test_the_combinations_of_one_base_point_are_listed_by_several_tasks(spark, tmp_path):
+    p = hand_traced()
+    for step in range(1, 33):
+        p.values(11, 1, dict.fromkeys((NORTH, EAST, HEIGHT, ANGLE), 1000.0 + step))
+    points = audit_of(spark, p.write(tmp_path)).base_points.where("file_id = 11")
+    per_task = [count for _, count in points.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 33**4 and max(per_task) < 33**4 / 3
+
+
 def test_rules_can_be_changed(spark, tmp_path):
     p = hand_traced()
     p.change("instance_values", stored("Storey"), value_str=LEVEL)
