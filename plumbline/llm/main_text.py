@@ -25,11 +25,14 @@ _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 # The tags, and the words in a class, id or role, that usually mark the furniture of a page.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_LABELS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog discussion footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion "
+    "foot footer masthead menu menubar modal nav navbar navigation newsletter notice pagination "
+    "popup promo recommended related replies reply share side sidebar signup social sponsor "
+    "sponsored subscribe teaser toolbar topbar widget".split()
 )
+# Words that turn such a label into a remark on the layout, as in "with-sidebar".
+_LAYOUT_LABELS = {"free", "has", "no", "with", "without"}
 _CONTAINER_TAGS = {"article", "div", "main", "section", "td"}
 
 _FURNITURE_WEIGHT = 0.01
@@ -101,9 +104,11 @@ def _settings(paths: Iterable[TagPath]) -> dict[TagPath, _Setting]:
 
 def _step_in(outer: _Setting, path: TagPath) -> _Setting:
     """An article is one container whatever it nests, and its own header is no furniture."""
+    if path.tag == "main":
+        return _Setting(path)
     is_furniture = (
         path.tag in _FURNITURE_TAGS
-        or not path.labels.isdisjoint(_FURNITURE_LABELS)
+        or (bool(path.labels & _FURNITURE_LABELS) and not path.labels & _LAYOUT_LABELS)
         or (not outer.in_article and "header" in {path.tag, *path.labels})
     )
     is_article = path.tag == "article"

@@ -38,6 +38,10 @@ PAGES = {
     "a form around everything": (
         f"<form><div class=menu>{LINKS}</div><div><h1>Title</h1>{STORY}</div></form>"
     ),
+    "misleading wrappers": (
+        f"<div class=ad-wrapper><main><div class='post has-comments'><h1>Title</h1>{STORY}</div>"
+        f"</main></div><div>{OTHER}</div>"
+    ),
     "no wrapper": f"<body class=has-sidebar><div>{LINKS}</div><h1>Title</h1>{STORY}<div>© Site",
 }
 
