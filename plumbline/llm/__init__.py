@@ -9,5 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from plumbline.runtime import session
+
 # Tasks carry the code they need, so executors don't have to have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(session)
