@@ -73,13 +73,13 @@ def _map(
     results: Callable[[Vocabulary, pa.Array], Iterable[pa.Array]],
     result_columns: str,
 ) -> DataFrame:
-    """Replace ``column`` by ``results``. What is broadcast is no larger than the vocabulary."""
-    vocabulary = rows.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_file))
+    """Replace ``column`` by ``results``. The file is read here, and tasks get it parsed."""
+    vocabulary = Vocabulary(tokenizer_file)
     names = StructType.fromDDL(result_columns).names
     packed = rows.select(carried(rows, column, *names), F.col(column).alias("text"))
 
     def convert(batch: pa.RecordBatch) -> batches.Batches:
-        converted = results(vocabulary.value, batch["text"])
+        converted = results(vocabulary, batch["text"])
         yield pa.record_batch([batch["carried"], *converted], ["carried", *names])
 
     schema = batches.with_carried(packed, result_columns)
