@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm.shingles import TOKENS
+from plumbline.operators.joins import lookup
 from plumbline.runtime.scratch import materialize
 
 # The expected number of children that two sets exactly at the threshold share.
@@ -50,14 +51,14 @@ def runs_for(threshold: float, recall: float) -> int:
 def leaf_buckets(sets: DataFrame, threshold: float, runs: int, bucket_limit: int) -> DataFrame:
     """Split ``sets`` until each bucket is small, or too alike to gain from splitting.
 
-    ``sets`` has ``set_id``, ``size``, ``tokens``, and in ``bits`` one bit each of 64 tokens. The
-    result has a row per set and leaf of two or more sets, with the leaf's ``members`` and their
-    summed ``weight``. A ``bucket`` is named after its members, so equal leaves of different runs
-    are one. All runs descend together, one level per pass; nothing is dropped from a large leaf.
+    ``sets`` has ``set_id``, ``tokens``, and in ``bits`` one bit each of 64 tokens. The result has a
+    row per set and leaf of two or more sets, with the leaf's number of ``members``. A ``bucket`` is
+    named after its members, so equal leaves of different runs are one. All runs descend together,
+    one level per pass; nothing is dropped from a large leaf.
     """
     samples = _SHARED_CHILDREN / threshold
     roots = F.sequence(F.lit(1).cast("long"), F.lit(runs))
-    frontier = sets.select("set_id", "size", "bits", "tokens", roots.alias("paths"))
+    frontier = sets.select("set_id", "bits", "tokens", roots.alias("paths"))
     leaves = []
     for depth in count(1):
         placed = materialize(_children(frontier, samples), "buckets")
@@ -75,7 +76,7 @@ def leaf_buckets(sets: DataFrame, threshold: float, runs: int, bucket_limit: int
         paths = placed.join(to_split, "path", "left_semi").groupBy("set_id")
         paths = paths.agg(F.collect_list("path").alias("paths"))
         frontier = materialize(frontier.drop("paths").join(paths, "set_id"), "frontier")
-    return reduce(DataFrame.unionByName, leaves).select("set_id", "bucket", "members", "weight")
+    return reduce(DataFrame.unionByName, leaves).select("set_id", "bucket", "members")
 
 
 def _children(frontier: DataFrame, samples: float) -> DataFrame:
@@ -86,14 +87,12 @@ def _children(frontier: DataFrame, samples: float) -> DataFrame:
     nodes = (
         frontier.withColumn("parent", F.explode("paths"))
         .withColumn("draw", F.explode(draws))
-        .select("set_id", "size", "bits", F.xxhash64("parent", "draw", token).alias("path"))
+        .select("set_id", "bits", F.xxhash64("parent", "draw", token).alias("path"))
     )
     buckets = nodes.groupBy("path").agg(
-        F.count("*").alias("members"),
-        F.sum("size").alias("weight"),
-        F.bit_xor(F.xxhash64("set_id")).alias("bucket"),
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("bucket")
     )
-    return nodes.drop("size").join(buckets.where("members > 1"), "path")
+    return lookup(nodes, buckets.where("members > 1"), ["path"], "inner")
 
 
 def _mean_similarity() -> Column:

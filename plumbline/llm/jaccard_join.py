@@ -26,6 +26,7 @@ from plumbline.llm.batches import Batches
 from plumbline.llm.columns import WORD, carried, id_nulls_last
 from plumbline.llm.shingles import TOKENS
 from plumbline.operators.graphs import connected_components
+from plumbline.operators.joins import lookup
 from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import tune
 
@@ -113,7 +114,7 @@ class JaccardJoin:
         runs = chosen_paths.runs_for(settings.threshold, settings.recall)
         leaves = chosen_paths.leaf_buckets(sets, settings.threshold, runs, settings.block_sets)
         screened = _map_tiles(
-            _seats(leaves, sets.select("set_id", "sketch"), settings),
+            _seats(leaves, sets.select("set_id", "size", "sketch"), settings),
             partial(_screen, threshold=settings.threshold),
             "tile long, side int, earlier array<long>, set_id long",
         )
@@ -148,7 +149,7 @@ class JaccardJoin:
         )
         sets = materialize(sets, "components")
         leaders = sets.groupBy("component").agg(F.min("claim").alias("leader"))
-        return sets.join(leaders, "component").select(
+        return lookup(sets, leaders, ["component"], "inner").select(
             "text_id",
             "n_links",
             F.col("leader.first_id").alias("class_id"),
@@ -183,22 +184,28 @@ def _sketch(rows: pa.RecordBatch, shingle_words: int) -> Batches:
 def _seats(leaves: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
     """A row per set and tile, with the set's ``earlier`` buckets and its ``side`` of the tile.
 
-    Larger buckets come first, so that one bucket settles most pairs of a group. Sides are -1 and 1
-    where two blocks meet, and 0 where a block meets itself.
+    Larger buckets come first, so that one bucket settles most pairs of a group. In a later bucket,
+    the members of that one are ``settled``: their blocks need to meet only the others' blocks.
+    Sides are -1 and 1 where two blocks meet, and 0 where a block meets itself.
     """
-    share = F.greatest(
-        F.col("members") / settings.block_sets, F.col("weight") / settings.block_shingles
+    largest_first = F.sort_array(F.collect_set(F.struct("members", "bucket")), asc=False)
+    listed = leaves.groupBy("set_id").agg(largest_first.alias("leaves")).join(sketches, "set_id")
+    members = (
+        materialize(listed, "leaves")
+        .select("*", F.posexplode("leaves.bucket").alias("place", "bucket"))
+        .withColumn("first", F.col("leaves")[0])
     )
-    leaf = F.struct("members", "bucket", F.least(F.ceil(share), "members").alias("blocks"))
-    own, other = F.pmod(F.xxhash64("set_id"), F.col("leaf.blocks")), F.col("other")
+    layouts = _block_layouts(members, settings)
+    settled = (F.col("place") > 0) & (F.col("first") == F.col("settler"))
+    ticket, open_blocks = F.xxhash64("set_id"), F.col("open_blocks")
+    own = F.when(settled, open_blocks + F.pmod(ticket, "settled_blocks"))
+    own, other = own.otherwise(F.pmod(ticket, open_blocks)), F.col("other")
+    met = open_blocks + F.when(settled, 0).otherwise(F.col("settled_blocks"))
     return (
-        leaves.groupBy("set_id")
-        .agg(F.sort_array(F.collect_set(leaf), asc=False).alias("leaves"))
-        .join(sketches, "set_id")
-        .select("*", F.posexplode("leaves").alias("place", "leaf"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.blocks") - 1)))
+        lookup(members, layouts.where(open_blocks > 0), ["bucket"], "inner")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(
-            F.xxhash64("leaf.bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
             F.slice("leaves.bucket", 1, F.col("place")).alias("earlier"),
             "set_id",
@@ -207,6 +214,28 @@ def _seats(leaves: DataFrame, sketches: DataFrame, settings: JoinSettings) -> Da
     )
 
 
+def _block_layouts(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per bucket, the largest that any member is in (``settler``), and its numbers of blocks."""
+
+    def blocks(sets: Column, weight: Column) -> Column:
+        needed = F.greatest(sets / settings.block_sets, weight / settings.block_shingles)
+        return F.least(F.ceil(needed), sets)
+
+    largest = F.max(F.struct("first", "sets", "weight"))
+    is_earlier = (largest["first"]["bucket"] != F.col("bucket")).cast("int")
+    sets, weight = largest["sets"] * is_earlier, largest["weight"] * is_earlier
+    return (
+        members.groupBy("bucket", "first")
+        .agg(F.count("*").alias("sets"), F.sum("size").alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            largest["first"].alias("settler"),
+            blocks(sets, weight).alias("settled_blocks"),
+            blocks(F.sum("sets") - sets, F.sum("weight") - weight).alias("open_blocks"),
+        )
+    )
+
+
 def _map_tiles(seats: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Most tiles hold two sets, so they are streamed in order instead of being one call each."""
     return batches.map_partitions(
