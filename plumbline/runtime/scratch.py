@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.runtime.storage import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _application_folders: dict[str, TemporaryFolder] = {}
 _application_folders_lock = Lock()
 _scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
@@ -70,9 +71,15 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def free_finished_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files that nothing refers to any more, before a large stage.
+@contextmanager
+def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each table stored in the block as soon as it is written.
 
-    It notices them only on a garbage collection, which it otherwise asks for twice an hour.
+    Otherwise they stay on the executors' disks until some garbage collection happens to find them.
     """
-    spark._jvm.System.gc()
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
