@@ -28,7 +28,8 @@ from plumbline.llm.batches import Batches
 from plumbline.llm.columns import carried, id_nulls_last, single_spaced
 from plumbline.llm.fm_index import SEPARATOR, FMIndex
 from plumbline.llm.words import Words, gram_hashes
-from plumbline.runtime.scratch import materialize
+from plumbline.operators.joins import lookup
+from plumbline.runtime.scratch import discarding_shuffles, materialize
 from plumbline.runtime.session import tune
 
 _DOCUMENT = ["rank", "variant"]
@@ -64,7 +65,8 @@ def remove_repeats(
         "text",
         carried(documents, "text", "n_words", "n_removed", "removed"),
     )
-    suspects = materialize(_suspects(keyed, window, max_anchor_uses), "suspects")
+    with discarding_shuffles(documents.sparkSession):
+        suspects = materialize(_suspects(keyed, window, max_anchor_uses), "suspects")
     # Both joins take every column of `keyed`, so that they share one shuffle of the texts.
     passages = _distinct_passages(keyed.join(suspects, _DOCUMENT), window)
     reports = _search_shards(passages, window, _shard_count(suspects, shard_words))
@@ -88,7 +90,7 @@ def _suspects(keyed: DataFrame, window: int, max_anchor_uses: int) -> DataFrame:
     )
     words_sent = F.col("windows") * F.when(F.col("route").isNull(), window).otherwise(1)
     return (
-        runs.join(routes, "anchor")
+        lookup(runs, routes, ["anchor"], "inner")
         .groupBy(*_DOCUMENT)
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "windows", "route"))).alias("suspects"),
