@@ -27,11 +27,16 @@ def subject(rules: Rules) -> Subject:
     return Subject((rules.workset_attribute,))
 
 
+def link_elements(inputs: Inputs) -> DataFrame:
+    """The elements of all files that are links."""
+    categories = inputs.categories.where(F.col("category_name") == inputs.rules.link_category)
+    return elements.typed(inputs.element_instances).join(categories, "category_id", "left_semi")
+
+
 def model_links(inputs: Inputs, files: DataFrame) -> DataFrame:
     """The distinct links of audited files. A link's ``type_name`` is the linked file's name."""
-    categories = inputs.categories.where(F.col("category_name") == inputs.rules.link_category)
-    placed = elements.typed(inputs.element_instances).join(categories, "category_id", "left_semi")
-    named = placed.select(*TYPE, "element_id").distinct().join(inputs.element_types, TYPE, "left")
+    placed = link_elements(inputs).select(*TYPE, "element_id").distinct()
+    named = placed.join(inputs.element_types, TYPE, "left")
     return elements.in_files(named.select(*ELEMENT, "type_name").distinct(), files)
 
 

@@ -153,15 +153,14 @@ class Audit:
     @once
     def _sifted(self) -> DataFrame:
         """The values that the checks read. Every element has a workset; only links' are kept."""
-        has_links, subjects = "links" in self.checks, self._subjects(*_SUBJECTS)
-        sieve, _ = side_by_side(self.spark, lambda: self._sieve, lambda: has_links and self.links)
+        sieve, subjects = self._sieve, self._subjects(*_SUBJECTS)
         is_flag = families.is_in_place_flag(self.rules) & F.lit("families" in self.checks)
         wanted = sieve.passes_or(is_flag | is_marker(subjects, *values.TEXT_COLUMNS), subjects)
         sifted = values.selected_values(self.inputs, wanted).drop("inherited")
-        if has_links:
-            found = self.links.select(*ELEMENT, F.lit(True).alias("is_link")).distinct()
+        if "links" in self.checks:
+            found = links.link_elements(self.inputs).selectExpr(*ELEMENT, "true as is_link")
             needed = F.col("is_link") | is_flag | self._is_evidence()
-            sifted = lookup(sifted, found, ELEMENT).where(needed).drop("is_link")
+            sifted = lookup(sifted, found.distinct(), ELEMENT).where(needed).drop("is_link")
         return materialize(sifted, "sifted")
 
     def _is_evidence(self) -> Column:
