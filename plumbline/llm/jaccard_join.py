@@ -27,7 +27,7 @@ from plumbline.llm.columns import WORD, carried, id_nulls_last
 from plumbline.llm.shingles import TOKENS
 from plumbline.operators.graphs import connected_components
 from plumbline.operators.joins import lookup
-from plumbline.runtime.scratch import materialize
+from plumbline.runtime.scratch import discarding_shuffles, materialize
 from plumbline.runtime.session import tune
 
 # Sketches rule a pair out only this many standard deviations below the threshold.
@@ -133,8 +133,9 @@ class JaccardJoin:
     @cached_property
     def _classified(self) -> DataFrame:
         """Per distinct text: its class, its links, and whether it ``leads`` the class."""
-        found = self._verify(_count_links, "node long, other long, links long")
-        found = materialize(found, "links")
+        with discarding_shuffles(self._documents.sparkSession):
+            found = self._verify(_count_links, "node long, other long, links long")
+            found = materialize(found, "links")
         linked = (
             found.groupBy("node")
             .agg(F.sum("links").alias("links"))
