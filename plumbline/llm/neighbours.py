@@ -41,7 +41,7 @@ class IndexSettings:
     """
 
     sample_rows: int = 16_384
-    graph_neighbours: int = 10
+    graph_neighbours: int = 30
     recall: float = 0.97
     calibration_queries: int = 512
     block_rows: int = 8192

@@ -13,11 +13,11 @@ from plumbline.llm.batches import enumerate_groups
 
 _GRAPH_ROWS_AT_ONCE = 256
 _DIFFUSION_STEPS = 40
-_REFINEMENT_STEPS = 8
+_REFINEMENT_STEPS = 30
 _HIDDEN_UNITS = 256
 _TRAINING_STEPS = 600
 _BATCH_SIZE = 256
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.003
 
 
 def neighbour_graph(unit: np.ndarray, neighbours: int) -> np.ndarray:
