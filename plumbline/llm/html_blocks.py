@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -25,12 +26,14 @@ _RAW_TEXT_ENDS = {
 _UNSHOWN = set("audio button canvas datalist object select svg template video".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = {"body", "head", "html"}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = _HEADINGS | set(
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = HEADINGS | set(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
     "table td th tr ul".split()
 )
+# Each of these is a step of its own, since alike siblings hold menus as well as articles.
+_WRAPPERS = {"article", "div", "form", "section", "td"}
 # What a start tag ends, besides an open paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -39,9 +42,14 @@ _ENDED_BY = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    "p": _HEADINGS,
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    "p": HEADINGS,
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# The words in a class or id that mark an advert, even in the middle of a paragraph.
+ADVERT_LABELS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsored".split()
+)
+_LINK_ROW_SHARE = 0.8
 
 
 @dataclass(eq=False)
@@ -55,8 +63,10 @@ class TagPath:
     children: dict[tuple, TagPath] = field(default_factory=dict, repr=False)
 
     def child(self, tag: str, labels: frozenset[str], shown: bool) -> TagPath:
-        """The one object for this path with another step."""
+        """This path with another step. Alike elements share it, unless they are wrappers."""
         step = (tag, labels, self.shown and shown)
+        if tag in _WRAPPERS:
+            return TagPath(self, *step)
         if step not in self.children:
             self.children[step] = TagPath(self, *step)
         return self.children[step]
@@ -71,10 +81,19 @@ class Block:
     text: str
     link_chars: int
 
+    @property
+    def prose_chars(self) -> int:
+        """The number of characters outside links."""
+        return len(self.text) - self.link_chars
+
+
+def read_blocks(html: str, block_names: Set[str] = frozenset()) -> list[Block]:
+    """The page's visible blocks in order. Missing and stray end tags are tolerated.
 
-def read_blocks(html: str) -> list[Block]:
-    """The page's visible blocks in order. Missing and stray end tags are tolerated."""
-    page, position = _Page(), 0
+    Inline adverts are left out. A custom element is a block if its name has one of ``block_names``.
+    Two line breaks in a row end a block. The path of a mere row of links ends in ``a``.
+    """
+    page, position = _Page(block_names), 0
     while markup := _MARKUP.search(html, position):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -92,33 +111,40 @@ def read_blocks(html: str) -> list[Block]:
 
 
 class _Page:
-    def __init__(self) -> None:
+    def __init__(self, block_names: Set[str]) -> None:
         self.blocks: list[Block] = []
+        self._block_names = block_names
         root = (TagPath(), 0)
         self._stack, self._open_tags, self._elements = [root, root], Counter(), 0
         self._parts: list[str] = []
-        self._in_link, self._link_chars = False, 0
+        self._in_link, self._links, self._link_chars = False, 0, 0
+        self._after_break = False
 
     def add_text(self, text: str) -> None:
         if text and self._stack[-1][0].shown:
             text = unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
             self._parts.append(text)
+            self._after_break &= text.isspace()
             if self._in_link:
                 self._link_chars += len(" ".join(text.split()))
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             (_, holder), (path, _) = self._stack[-2:]
+            if self._links > 1 and self._link_chars >= _LINK_ROW_SHARE * len(text):
+                path = path if path.tag == "h1" else path.child("a", frozenset(), True)
             self.blocks.append(Block(path, holder, text, self._link_chars))
             self._in_link = False
-        self._parts, self._link_chars = [], 0
+        self._parts, self._links, self._link_chars = [], 0, 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif tag == "br":
+            self._links += self._in_link
+        elif tag == "br" and not self._after_break:
             self.add_text(" ")
-        elif tag == "hr":
+            self._after_break = self._stack[-1][0].shown
+        elif tag in ("br", "hr"):
             self.end_block()
         elif tag in _BLOCKS:
             self.end_block()
@@ -127,18 +153,24 @@ class _Page:
             self._push(tag, *_describe(attributes))
         elif tag not in _EMPTY and not attributes.endswith("/"):
             labels, shown = _describe(attributes)
-            if tag in _UNSHOWN or not shown or self._open_tags[tag]:
+            if tag in _UNSHOWN or not shown or self._open_tags[tag] or labels & ADVERT_LABELS:
                 self._push(tag, labels, shown=False)
+            elif self._is_custom_block(tag):
+                self.end_block()
+                self._push(tag, labels.union(tag.split("-")), shown)
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or self._is_custom_block(tag):
             self.end_block()
         if self._open_tags.get(tag):
             while self._pop() != tag:
                 pass
 
+    def _is_custom_block(self, tag: str) -> bool:
+        return "-" in tag and not self._block_names.isdisjoint(tag.split("-"))
+
     def _push(self, tag: str, labels: frozenset[str], shown: bool) -> None:
         self._elements += 1
         self._open_tags[tag] += 1

@@ -2,16 +2,18 @@
 
 After Wu, Li, Hu and Wu, "Web news extraction via path ratios" (CIKM 2013). The blocks of an article
 share a few tag paths, which carry much text and punctuation per element. Those figures are summed
-per path and fused into one score. Scores are then smoothed among related paths, so that headings
-and short lists stay with their article, and paths that come near the best one are the content.
+per path and fused into one score. Scores are then smoothed among related paths and along the page,
+so that headings, lists and tables stay with their article, and paths that come near the best one
+are the content.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,38 +22,19 @@ from pyspark.sql import functions as F
 from plumbline.llm import batches
 from plumbline.llm.columns import carried, text_or_empty
 from plumbline.llm.html_blocks import Block, TagPath, read_blocks
+from plumbline.llm.page_layout import FURNITURE_LABELS, settings_of
 
 _PUNCTUATION = ".,;:!?。，、；：！？،؟।"
-# The tags, and the words in a class, id or role, that usually mark the furniture of a page.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_LABELS = set(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion "
-    "foot footer masthead menu menubar modal nav navbar navigation newsletter notice pagination "
-    "popup promo recommended related replies reply share side sidebar signup social sponsor "
-    "sponsored subscribe teaser toolbar topbar widget".split()
-)
-# Words that turn such a label into a remark on the layout, as in "with-sidebar".
-_LAYOUT_LABELS = {"free", "has", "no", "with", "without"}
-_CONTAINER_TAGS = {"article", "div", "main", "section", "td"}
-
 _FURNITURE_WEIGHT = 0.01
 # Furniture is content only with this score, as when a form is wrapped around a whole long page.
 _MIN_FURNITURE_SCORE = 15
-_ARTICLE_WEIGHT = 4
-_NESTED_SHARE = 0.6
+_HEADLINE_WEIGHT = 12
+_CONTENT_WEIGHT = 12
+_DECLARED_WEIGHT = 25
+_BORROWED_SHARE = 0.6
 _DISTANT_WEIGHT = 0.6
 
 
-@dataclass(frozen=True)
-class _Setting:
-    """Where a path lies: in which container, and under how many elements marked as furniture."""
-
-    container: TagPath
-    in_article: bool = False
-    furniture: int = 0
-
-
 def extract(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Replace each row's ``html`` by its main ``text`` and that text's ``n_chars``.
 
@@ -73,105 +56,169 @@ def extract(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page. Of equally good containers, the first is the best."""
-    blocks = read_blocks(html)
-    by_path: dict[TagPath, list[Block]] = defaultdict(list)
-    for block in blocks:
-        by_path[block.path].append(block)
-    settings = _settings(by_path)
-    fused = {path: _fused_score(own, settings[path]) for path, own in by_path.items()}
-    smoothed = _smoothed(fused, settings)
-    content = {
-        path
-        for path, share in smoothed.items()
-        if share * (1 if path.tag == "h1" else _prose_share(by_path[path])) >= threshold
-    }
-    return "\n\n".join(block.text for block in blocks if block.path in content)
-
-
-def _settings(paths: Iterable[TagPath]) -> dict[TagPath, _Setting]:
-    """The setting of these paths and their ancestors, parents first."""
-    settings: dict[TagPath, _Setting] = {}
-    for path in paths:
-        unknown = []
-        while path is not None and path not in settings:
-            unknown.append(path)
-            path = path.parent
-        for step in reversed(unknown):
-            outer = settings.get(step.parent)
-            settings[step] = _step_in(outer, step) if outer else _Setting(step)
-    return settings
-
-
-def _step_in(outer: _Setting, path: TagPath) -> _Setting:
-    """An article is one container whatever it nests, and its own header is no furniture."""
-    if path.tag == "main":
-        return _Setting(path)
-    is_furniture = (
-        path.tag in _FURNITURE_TAGS
-        or (bool(path.labels & _FURNITURE_LABELS) and not path.labels & _LAYOUT_LABELS)
-        or (not outer.in_article and "header" in {path.tag, *path.labels})
-    )
-    is_article = path.tag == "article"
-    contains = is_furniture or is_article or (path.tag in _CONTAINER_TAGS and not outer.in_article)
-    return _Setting(
-        path if contains else outer.container,
-        outer.in_article or is_article,
-        outer.furniture + (is_furniture or (is_article and outer.in_article)),
-    )
-
-
-def _prose_share(blocks: Sequence[Block]) -> float:
-    """1 while up to half of the text is in links, falling to 0 where all of it is."""
-    linked = sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
-    return min(1, 2 * (1 - linked))
-
-
-def _fused_score(blocks: Sequence[Block], setting: _Setting) -> float:
-    """Fuse a path's text length, its length per holding element, and its punctuation ratio.
-
-    An article's paragraphs have one holder, whereas comments and teasers have one each.
-    """
-    text = "".join(block.text for block in blocks)
-    length = len(text) - sum(block.link_chars for block in blocks)
-    length_ratio = length / len({block.holder for block in blocks})
-    punctuation_ratio = sum(map(text.count, _PUNCTUATION)) / len(blocks)
-    score = math.sqrt(length * length_ratio) * (1 + math.log1p(punctuation_ratio))
-    score *= _FURNITURE_WEIGHT**setting.furniture
-    return 0 if setting.furniture and score < _MIN_FURNITURE_SCORE else score
-
-
-def _smoothed(
-    fused: dict[TagPath, float], settings: dict[TagPath, _Setting]
-) -> dict[TagPath, float]:
-    """Each path's smoothed score as a share of the best.
-
-    The paths of a container pool their scores. Containers inside the best one borrow from it, as
-    does a headline above it, and all others are marked down.
-    """
-    pooled: dict[TagPath, float] = defaultdict(float)
-    headed = {settings[path].container for path in fused if path.tag == "h1"}
-    for path, score in fused.items():
-        container = settings[path].container
-        is_article = settings[path].in_article or container in headed
-        pooled[container] += score * (_ARTICLE_WEIGHT if is_article else 1)
-    if not any(pooled.values()):
-        return {}
-    best = max(pooled, key=pooled.get)
-
-    borrowed = {best: 1.0}
-    for path, setting in settings.items():
-        if best.parent is not None and path.parent in borrowed:
-            starts_container = setting.container is path and path.tag != "section"
-            borrowed[path] = borrowed[path.parent] * (_NESTED_SHARE if starts_container else 1)
-    around = settings[best.parent].container if best.parent and best not in headed else None
-
-    def share(path: TagPath) -> float:
-        setting = settings[path]
-        if setting.furniture > settings[best].furniture:
-            return 0
-        if setting.container is best or (path.tag == "h1" and setting.container is around):
-            return 1
-        own = pooled[setting.container] / pooled[best]
-        return max(borrowed.get(path, 0), _DISTANT_WEIGHT * own)
-
-    return {path: share(path) for path in fused}
+    blocks = read_blocks(html, FURNITURE_LABELS)
+    scored = zip(blocks, _PathScores(blocks).by_block(), strict=True)
+    return "\n\n".join(block.text for block, share in scored if share >= threshold)
+
+
+@dataclass(frozen=True)
+class _Ratios:
+    """One path's figures. ``prose_share`` falls from 1 to 0 as links take the second half."""
+
+    fused: float
+    text_per_block: float
+    prose_share: float
+
+    @classmethod
+    def of(cls, blocks: Sequence[Block], furniture: int) -> _Ratios:
+        """Fuse the text length, the length per holding element, and the punctuation per block.
+
+        An article's paragraphs have one holder, whereas comments and teasers have one each.
+        """
+        text = "".join(block.text for block in blocks)
+        length = sum(block.prose_chars for block in blocks)
+        length_ratio = length / len({block.holder for block in blocks})
+        punctuation_ratio = sum(map(text.count, _PUNCTUATION)) / len(blocks)
+        fused = math.sqrt(length * length_ratio) * (1 + math.log1p(punctuation_ratio))
+        fused *= _FURNITURE_WEIGHT**furniture
+        if furniture and fused < _MIN_FURNITURE_SCORE:
+            fused = 0
+        return cls(fused, length / len(blocks), min(1, 2 * length / len(text)))
+
+
+class _PathScores:
+    """The scores of one page's paths, and their smoothing."""
+
+    def __init__(self, blocks: Sequence[Block]) -> None:
+        self._paths = [block.path for block in blocks]
+        self._settings = settings = settings_of(blocks)
+        by_path: dict[TagPath, list[Block]] = defaultdict(list)
+        for block in blocks:
+            by_path[block.path].append(block)
+        self._ratios = {
+            path: _Ratios.of(own, settings[path].furniture) for path, own in by_path.items()
+        }
+        self._headlines = [p for p in by_path if p.tag == "h1" and not settings[p].furniture]
+        self._headed = {settings[path].container for path in self._headlines}
+        self._pooled = self._pool()
+
+    def by_block(self) -> list[float]:
+        """Each block's smoothed score as a share of the best.
+
+        A block borrows from the article if there is some of that both before and after it.
+        """
+        if not any(self._pooled.values()):
+            return [0.0] * len(self._paths)
+        best = self._best_container()
+        shares, most_furniture = self._smoothed(best), self._settings[best].furniture
+        weights = {
+            path: 1 if path.tag == "h1" else ratios.prose_share
+            for path, ratios in self._ratios.items()
+            if self._settings[path].furniture <= most_furniture
+        }
+        own = [shares[path] * weights.get(path, 0) for path in self._paths]
+        around = map(min, accumulate(own, max), reversed(list(accumulate(reversed(own), max))))
+        return [
+            max(share, _BORROWED_SHARE * lent * weights.get(path, 0))
+            for path, share, lent in zip(self._paths, own, around, strict=True)
+        ]
+
+    def _outer(self, container: TagPath) -> TagPath | None:
+        return container.parent and self._settings[container.parent].container
+
+    def _is_under_headline(self, container: TagPath) -> bool:
+        """Whether it has a headline, or lies in a container that has one and is not the root."""
+        outer = self._outer(container)
+        in_headed = outer in self._headed and outer.parent is not None
+        return container in self._headed or (in_headed and not self._settings[container].furniture)
+
+    def _pool(self) -> dict[TagPath, float]:
+        """The sum of each container's paths, raised where the markup says it is the article."""
+        pooled: dict[TagPath, float] = defaultdict(float)
+        for path, ratios in self._ratios.items():
+            container = self._settings[path].container
+            is_headed = path.tag != "h1" and self._is_under_headline(container)
+            pooled[container] += ratios.fused * (_HEADLINE_WEIGHT if is_headed else 1)
+        articles = {c for c in pooled if c.tag == "article" and not self._settings[c].furniture}
+        unrivalled = len(articles | self._headed) == 1
+        for container in pooled:
+            setting = self._settings[container]
+            if setting.furniture:
+                continue
+            if setting.in_content:
+                pooled[container] *= _CONTENT_WEIGHT
+            if setting.in_main:
+                pooled[container] *= _DECLARED_WEIGHT
+            if setting.in_article and (unrivalled or container in self._headed):
+                pooled[container] *= _DECLARED_WEIGHT
+        return pooled
+
+    def _best_container(self) -> TagPath:
+        """Alike siblings compete together, since an article may wrap each of its paragraphs."""
+        groups: dict[tuple, list[TagPath]] = defaultdict(list)
+        for container in self._pooled:
+            groups[self._outer(container), container.tag, container.labels].append(container)
+
+        def strength(group: list[TagPath]) -> float:
+            scores = [self._pooled[container] for container in group]
+            return max(*scores, sum(scores) / math.sqrt(len(scores)))
+
+        return max(max(groups.values(), key=strength), key=self._pooled.get)
+
+    def _smoothed(self, best: TagPath) -> dict[TagPath, float]:
+        """Each path's share: borrowed from a part of the article above it, or its own marked down.
+
+        The root lends nothing, since the whole page lies beneath it.
+        """
+        parts = {**self._continuations(best), best: 1.0}
+        borrowed = {part: share for part, share in parts.items() if part.parent is not None}
+        for path, setting in self._settings.items():
+            if path.parent in borrowed:
+                is_box = setting.container is path and path.tag not in ("section", "td")
+                borrowed[path] = borrowed[path.parent] * (_BORROWED_SHARE if is_box else 1)
+        shares = {}
+        for path in self._ratios:
+            container = self._settings[path].container
+            own = _DISTANT_WEIGHT * self._pooled[container] / self._pooled[best]
+            shares[path] = max(parts.get(container, 0), borrowed.get(path, 0), own)
+        if headline := self._headline_above(best):
+            shares[headline] = 1.0
+        return shares
+
+    def _continuations(self, best: TagPath) -> dict[TagPath, float]:
+        """Alike siblings that go on with the same kind of block, by how long those blocks are.
+
+        Sections, and siblings under a common headline, count in full.
+        """
+        outer = self._outer(best)
+        if outer is None or best in self._headed or self._settings[best].in_article:
+            return {}
+        in_best = (path for path in self._ratios if self._settings[path].container is best)
+        body = max(in_best, key=lambda path: self._ratios[path].fused)
+        in_full = best.tag == "section" or self._is_under_headline(best)
+        shares: dict[TagPath, float] = {}
+        for path, ratios in self._ratios.items():
+            sibling = self._settings[path].container
+            if _are_alike(sibling, best) and self._outer(sibling) is outer and path.tag == body.tag:
+                share = ratios.text_per_block / self._ratios[body].text_per_block
+                shares[sibling] = 1.0 if in_full else max(shares.get(sibling, 0), min(share, 1))
+        return shares
+
+    def _headline_above(self, best: TagPath) -> TagPath | None:
+        """The last headline before ``best`` in its parent or, if it is no link, in a sibling."""
+        outer, found = self._outer(best), None
+        if outer is None or best in self._headed:
+            return None
+        for path, setting in self._settings.items():
+            if path is best:
+                break
+            if path.tag == "h1" and path in self._ratios and not setting.furniture:
+                in_sibling = self._outer(setting.container) is outer and outer.parent is not None
+                if setting.container is outer or (in_sibling and self._ratios[path].prose_share):
+                    found = path
+        return found
+
+
+def _are_alike(one: TagPath, other: TagPath) -> bool:
+    same_kind = one.labels == other.labels or not one.labels.isdisjoint(other.labels)
+    return one.tag == other.tag and (same_kind or one.tag == "section")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from plumbline.llm.main_text import extract, main_text
@@ -42,6 +44,38 @@ PAGES = {
         f"<div class=ad-wrapper><main><div class='post has-comments'><h1>Title</h1>{STORY}</div>"
         f"</main></div><div>{OTHER}</div>"
     ),
+    "no class names": (
+        f"<div>{LINKS}</div><div><h1>Title</h1>{STORY}</div><div><p>{OTHER}</div><div>© Site</div>"
+    ),
+    "a table without class names": (
+        f"<table><tr><td><a href=/>Home</a><td><h1>Title</h1>{STORY}<td>{OTHER}<tr><td>© Site"
+    ),
+    "comments under a heading": (
+        f"<article><h1>Title</h1>{STORY}<section><h3>Comments (8)</h3>{REMARKS}</section></article>"
+    ),
+    "an article labelled like furniture": (
+        f"<article class='post tag-social'><h1>Title</h1>{STORY}</article><div>{OTHER}</div>"
+    ),
+    "a page labelled like furniture": (
+        f"<div class='page sidebar-left'><div><h1>Title</h1>{STORY}</div></div><div>{OTHER}</div>"
+    ),
+    "adverts and links inside the article": (
+        f"<article><h1>Title</h1><ins class=adsbygoogle>Buy</ins>{STORY}<p><a href=a>Share</a> "
+        f"<a href=b>Print</a></p><div><h3>Read on</h3><ul>{LINKS}</ul></div></article>"
+    ),
+    "custom elements": f"<cookie-banner>{OTHER}</cookie-banner><h1><x-y>Ti</x-y>tle</h1>{STORY}",
+    "a wrapper per paragraph": (
+        f"<div><h1>Title</h1><div><p>{FIRST}</div><h2>Part two</h2><div><p>{SECOND}</div>"
+        f"<ul><li>one<li>two</ul><div><p>{THIRD}</div></div><div><p>{OTHER}</div>"
+    ),
+    "named sections": (
+        f"<div><h1>Title</h1><section id=a><p>{FIRST}</section><section id=b><h2>Part two</h2>"
+        f"<p>{SECOND}<div><table><tr><td>one<td>two</table></div><p>{THIRD}</section></div>"
+    ),
+    "headline, lead and body apart": (
+        f"<div><div class=a><h1>Title</h1></div><div class=b>{FIRST}</div><div class=c>"
+        f"{STORY.partition('</p>')[2]}</div><div class=d>{OTHER}</div></div>"
+    ),
     "no wrapper": f"<body class=has-sidebar><div>{LINKS}</div><h1>Title</h1>{STORY}<div>© Site",
 }
 
@@ -60,6 +94,10 @@ def test_the_article_is_found(make):
         ("<div><p><b>open<p>ended</i></div></div></p>", "open\n\nended"),
         ("<p>cut<a href='", "cut"),
         ("no markup", "no markup"),
+        ("a<br>b<br> <br/><br>c", "a b\n\nc"),
+        ("<article>Hi</article><div>All rights reserved, now and ever.</div>", "Hi"),
+        ("<main>Hi</main><div>All rights reserved, now and ever.</div>", "Hi"),
+        ("<div id=content>Just a line</div><div>All rights reserved.</div>", "Just a line"),
         ("<nav>Home</nav><footer>All rights reserved.</footer>", ""),
         ("<div class=a>one</div><div class=b>two</div>", "one\n\ntwo"),
     ],
@@ -68,6 +106,36 @@ def test_markup_of_every_quality(html, text):
     assert main_text(html) == text
 
 
+def shuffled_page(seed: int) -> tuple[str, list[str]]:
+    """An article of any length amid furniture that is marked in any way, or not at all."""
+    choose = random.Random(seed)
+    blocks = [sentences(seed + n, choose.randint(1, 4)) for n in range(choose.randint(1, 8))]
+    wrap = choose.choice(["<p>{}</p>", "<p>{}", "<div class=para><p>{}</p></div>"]).format
+
+    def box(tag: str, label: str, inner: str) -> str:
+        start = choose.choice([tag, f"div class={label}", f"div class=c{choose.randrange(99)}"])
+        return f"<{start}>{inner}</{start.split()[0]}>"
+
+    article = box("article", "story", f"<h1>Title</h1>{''.join(map(wrap, blocks))}")
+    columns = [article, box("aside", "sidebar", f"<p>{OTHER}</p><ul>{LINKS}</ul>")]
+    choose.shuffle(columns)
+    page = (
+        box("nav", "menu", f"<ul>{LINKS}</ul>"),
+        box("dialog", "cookies", f"<p>{sentences(seed + 50, 1)}</p>"),
+        *columns,
+        box("section id=comments", "comments", REMARKS),
+        box("footer", "footer", sentences(seed + 60, 1)),
+    )
+    return "".join(page), ["Title", *blocks]
+
+
+def test_the_article_is_found_in_any_mix_of_markings():
+    for seed in range(300):
+        html, blocks = shuffled_page(seed)
+        assert main_text(html).split("\n\n") == blocks, seed
+        assert main_text(f"<div id=page>{html}</div>").split("\n\n") == blocks, seed
+
+
 def test_odd_rows_and_clashing_columns(table):
     cases = [
         (None, None, ""),
