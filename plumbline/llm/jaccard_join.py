@@ -3,8 +3,9 @@
 Copies of a text become one set. `chosen_paths` puts the sets into buckets, which are compared by
 brute force: first on small sketches, then, for the sets that pass, on all their shingles. A pair is
 compared only in the first bucket that its two sets share, so links can be counted where they are
-found and a large group of near copies never turns into a list of pairs. Buckets too large for one
-task are cut into blocks, and every two blocks form a tile.
+found and a large group of near copies never turns into a list of pairs. In crowded buckets, the
+pairs within `cliques` are counted without being compared. Buckets too large for one task are cut
+into blocks, and every two blocks with pairs left to compare form a tile.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm import batches, chosen_paths, shingles
+from plumbline.llm import batches, chosen_paths, cliques, shingles
 from plumbline.llm.batches import Batches
 from plumbline.llm.columns import WORD, carried, id_nulls_last
 from plumbline.llm.shingles import TOKENS
@@ -40,6 +41,7 @@ class JoinSettings:
 
     Every link is verified, and each is found with a probability of at least ``recall``. A task
     compares at most two blocks, of about ``block_sets`` sets or ``block_shingles`` shingles each.
+    Cliques are sought in buckets of more than ``crowd_sets`` sets.
     """
 
     shingle_words: int = 5
@@ -47,6 +49,7 @@ class JoinSettings:
     recall: float = 0.999
     block_sets: int = 1024
     block_shingles: int = 500_000
+    crowd_sets: int = 256
 
     def __post_init__(self) -> None:
         if not (self.shingle_words >= 1 and 0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -90,7 +93,8 @@ class JaccardJoin:
 
         Unlike the other results, this one grows with the square of a group of near copies.
         """
-        return self._verify(_list_pairs, "doc_id long, other_id long, jaccard double")
+        schema = "doc_id long, other_id long, jaccard double"
+        return self._verify(self._no_cliques(), _list_pairs, schema)
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -108,24 +112,48 @@ class JaccardJoin:
         return materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
     @cached_property
-    def _candidates(self) -> DataFrame:
-        """Per set, the ``seats`` in those tiles where its sketch resembles another."""
+    def _bucketed(self) -> DataFrame:
+        """Each set that shares a bucket, with its ``leaves``, the largest first."""
         settings, sets = self._settings, self._sets.where("size > 0")
         runs = chosen_paths.runs_for(settings.threshold, settings.recall)
         leaves = chosen_paths.leaf_buckets(sets, settings.threshold, runs, settings.block_sets)
+        largest_first = F.sort_array(F.collect_set(F.struct("members", "bucket")), asc=False)
+        listed = leaves.groupBy("set_id").agg(largest_first.alias("leaves"))
+        return materialize(listed.join(sets.select("set_id", "size", "sketch"), "set_id"), "leaves")
+
+    def _cliques(self) -> DataFrame:
+        settings, named = self._settings, self._sets.select("set_id", "text_id", "copies")
+        crowded = self._bucketed.where(F.col("leaves")[0]["members"] > settings.crowd_sets)
+        if crowded.isEmpty():
+            return self._no_cliques()
+        crowds = materialize(_crowds(crowded).join(named, "set_id"), "crowds")
+        texts = self._documents.select(_text_id(), "text").join(crowds, "text_id").drop("text_id")
+        texts = materialize(texts.distinct(), "crowd-texts")
+        found = cliques.members(texts, settings.shingle_words, settings.threshold)
+        return materialize(found, "cliques")
+
+    def _no_cliques(self) -> DataFrame:
+        return self._documents.sparkSession.createDataFrame([], cliques.MEMBERS).limit(0)
+
+    def _candidates(self, in_cliques: DataFrame) -> DataFrame:
+        """Per set, the ``seats`` in those tiles where its sketch resembles another."""
+        sets = self._bucketed.join(in_cliques.select("set_id", "clique"), "set_id", "left")
         screened = _map_tiles(
-            _seats(leaves, sets.select("set_id", "size", "sketch"), settings),
-            partial(_screen, threshold=settings.threshold),
+            _seats(sets, self._settings),
+            partial(_screen, threshold=self._settings.threshold),
             "tile long, side int, earlier array<long>, set_id long",
         )
         seats = F.collect_list(F.struct("tile", "side", "earlier")).alias("seats")
-        named = sets.select("set_id", "text_id", "first_id", "copies")
+        named = self._sets.select("set_id", "text_id", "first_id", "copies")
         candidates = screened.groupBy("set_id").agg(seats).join(named, "set_id")
         return materialize(candidates, "candidates")
 
-    def _verify(self, report: Callable[..., Batches], schema: str) -> DataFrame:
+    def _verify(
+        self, in_cliques: DataFrame, report: Callable[..., Batches], schema: str
+    ) -> DataFrame:
+        """Compare the pairs that share a bucket but no clique."""
         texts = self._documents.select(_text_id(), "text").dropDuplicates(["text_id"])
-        seated = texts.join(self._candidates, "text_id").select(
+        seated = texts.join(self._candidates(in_cliques), "text_id").select(
             "set_id", "first_id", "copies", "text", F.inline("seats")
         )
         return _map_tiles(seated, partial(report, settings=self._settings), schema)
@@ -134,8 +162,9 @@ class JaccardJoin:
     def _classified(self) -> DataFrame:
         """Per distinct text: its class, its links, and whether it ``leads`` the class."""
         with discarding_shuffles(self._documents.sparkSession):
-            found = self._verify(_count_links, "node long, other long, links long")
-            found = materialize(found, "links")
+            in_cliques = self._cliques()
+            found = self._verify(in_cliques, _count_links, "node long, other long, links long")
+            found = materialize(found.unionByName(cliques.links(in_cliques)), "links")
         linked = (
             found.groupBy("node")
             .agg(F.sum("links").alias("links"))
@@ -182,22 +211,35 @@ def _sketch(rows: pa.RecordBatch, shingle_words: int) -> Batches:
     )
 
 
-def _seats(leaves: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row per set and tile, with the set's ``earlier`` buckets and its ``side`` of the tile.
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """Each set's ``crowd``, named after the largest bucket that overlaps its own largest.
+
+    No one bucket holds all of a group of near copies, but their large buckets all overlap.
+    """
+    first = F.col("leaves")[0]
+    overlapping = (
+        crowded.select(first.alias("first"), F.explode("leaves.bucket").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.xxhash64(F.max("first")).alias("crowd"))
+    )
+    own = crowded.select("set_id", first["bucket"].alias("bucket"))
+    return lookup(own, overlapping, ["bucket"], "inner").drop("bucket")
+
+
+def _seats(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row per set and tile, with the set's ``earlier`` groups and its ``side`` of the tile.
 
-    Larger buckets come first, so that one bucket settles most pairs of a group. In a later bucket,
-    the members of that one are ``settled``: their blocks need to meet only the others' blocks.
+    Those groups are its clique and its larger buckets, whose pairs are dealt with there. Members of
+    a bucket's ``settler`` group are ``settled``: their blocks need to meet only the others' blocks.
     Sides are -1 and 1 where two blocks meet, and 0 where a block meets itself.
     """
-    largest_first = F.sort_array(F.collect_set(F.struct("members", "bucket")), asc=False)
-    listed = leaves.groupBy("set_id").agg(largest_first.alias("leaves")).join(sketches, "set_id")
-    members = (
-        materialize(listed, "leaves")
-        .select("*", F.posexplode("leaves.bucket").alias("place", "bucket"))
-        .withColumn("first", F.col("leaves")[0])
+    earlier = F.array_prepend(F.slice("leaves.bucket", 1, F.col("place")), F.col("clique"))
+    members = sets.select("*", F.posexplode("leaves.bucket").alias("place", "bucket"))
+    members = members.select(
+        "set_id", "size", "sketch", "bucket", F.array_compact(earlier).alias("earlier")
     )
     layouts = _block_layouts(members, settings)
-    settled = (F.col("place") > 0) & (F.col("first") == F.col("settler"))
+    settled = F.array_contains(_possible_settlers(), F.col("settler"))
     ticket, open_blocks = F.xxhash64("set_id"), F.col("open_blocks")
     own = F.when(settled, open_blocks + F.pmod(ticket, "settled_blocks"))
     own, other = own.otherwise(F.pmod(ticket, open_blocks)), F.col("other")
@@ -208,7 +250,7 @@ def _seats(leaves: DataFrame, sketches: DataFrame, settings: JoinSettings) -> Da
         .select(
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
-            F.slice("leaves.bucket", 1, F.col("place")).alias("earlier"),
+            "earlier",
             "set_id",
             "sketch",
         )
@@ -216,27 +258,34 @@ def _seats(leaves: DataFrame, sketches: DataFrame, settings: JoinSettings) -> Da
 
 
 def _block_layouts(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per bucket, the largest that any member is in (``settler``), and its numbers of blocks."""
+    """Per bucket, its numbers of blocks and its ``settler``: the earlier group that most are in."""
 
     def blocks(sets: Column, weight: Column) -> Column:
         needed = F.greatest(sets / settings.block_sets, weight / settings.block_shingles)
         return F.least(F.ceil(needed), sets)
 
-    largest = F.max(F.struct("first", "sets", "weight"))
-    is_earlier = (largest["first"]["bucket"] != F.col("bucket")).cast("int")
-    sets, weight = largest["sets"] * is_earlier, largest["weight"] * is_earlier
+    # The bucket itself is counted as one more group, which gives its totals.
+    groups = F.array_append(_possible_settlers(), F.col("bucket"))
+    fullest = F.max(F.when(F.col("group") != F.col("bucket"), F.struct("sets", "weight", "group")))
+    sets, weight = (F.coalesce(fullest[name], F.lit(0)) for name in ("sets", "weight"))
     return (
-        members.groupBy("bucket", "first")
+        members.withColumn("group", F.explode(groups))
+        .groupBy("bucket", "group")
         .agg(F.count("*").alias("sets"), F.sum("size").alias("weight"))
         .groupBy("bucket")
         .agg(
-            largest["first"].alias("settler"),
+            fullest["group"].alias("settler"),
             blocks(sets, weight).alias("settled_blocks"),
-            blocks(F.sum("sets") - sets, F.sum("weight") - weight).alias("open_blocks"),
+            blocks(F.max("sets") - sets, F.max("weight") - weight).alias("open_blocks"),
         )
     )
 
 
+def _possible_settlers() -> Column:
+    """A set's first two ``earlier`` groups, which include its clique and its largest bucket."""
+    return F.slice("earlier", 1, 2)
+
+
 def _map_tiles(seats: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Most tiles hold two sets, so they are streamed in order instead of being one call each."""
     return batches.map_partitions(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
-from plumbline.llm import chosen_paths
+from plumbline.llm import chosen_paths, cliques
 from plumbline.llm.jaccard_join import JaccardJoin, JoinSettings
 from tests.llm import plain
 from tests.support.compare import assert_rows
@@ -19,7 +20,8 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-def test_groups_chains_and_shared_boilerplate_in_small_blocks(table):
+@pytest.mark.parametrize("crowd", [2, 256])
+def test_groups_chains_and_shared_boilerplate_in_small_blocks(table, crowd):
     chance, boilerplate, scroll = random.Random(0), plain.prose(0, 40), plain.prose(1, 400).split()
     texts = [edited(plain.prose(2, 120), chance.randint(1, 2), chance) for _ in range(70)]
     texts += [f"{boilerplate} {plain.prose(100 + n, 50)}" for n in range(100)]
@@ -28,11 +30,30 @@ def test_groups_chains_and_shared_boilerplate_in_small_blocks(table):
     documents = list(zip(chance.sample(range(1000), len(texts)), texts, strict=True))
     copies = [(1000 + n, texts[n % 3 * 70]) for n in range(12)]
 
-    join = JaccardJoin(table(documents + copies), JoinSettings(block_sets=16))
+    join = JaccardJoin(table(documents + copies), JoinSettings(block_sets=16, crowd_sets=crowd))
     assert_rows(join.classes().drop("text"), plain.classes(documents + copies))
     assert_rows(join.pairs(), [(*pair, score) for pair, score in plain.links(documents).items()])
 
 
+def test_a_clique_holds_only_texts_that_are_all_alike(table):
+    chance = random.Random(1)
+    texts = [edited(plain.prose(4, 150), 1 if n % 4 else 4, chance) for n in range(80)]
+    rows = [(n, 1, 0, text) for n, text in enumerate(texts)]
+    rows += [(100 + n, 1, 1, plain.prose(100 + n, 30)) for n in range(30)]
+    crowds = table(rows, "set_id long, copies long, crowd long, text string")
+    members = sorted(row.set_id for row in cliques.members(crowds, 5, 0.8).collect())
+    assert set(members) >= {n for n in range(80) if n % 4}
+    assert set(combinations(members, 2)) <= plain.links(list(enumerate(texts))).keys()
+
+
+def test_every_link_of_a_large_group_of_near_copies_is_counted(table):
+    size, text = 30_000, plain.prose(5, 60)
+    documents = [(n, f"{text} page{n}") for n in range(size)]
+    documents += [(size, documents[0][1]), (size + 1, f"{text} {plain.prose(6, 9)}")]
+    classes = JaccardJoin(table(documents)).classes()
+    assert_rows(classes.groupBy("class_id", "n_links").count(), [(0, size + 1, size + 2)])
+
+
 def test_odd_rows_ties_and_clashing_columns(table):
     long_text = plain.prose(3, 200_000)
     rows = [
