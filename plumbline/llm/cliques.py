@@ -21,14 +21,13 @@ from plumbline.llm.batches import Batches
 from plumbline.operators.joins import lookup
 from plumbline.runtime.scratch import materialize
 
-MEMBERS = "set_id long, copies long, clique long"
 _VOTERS = 7
 # Sets that rounding could put on either side of the radius are left to the pairwise comparison.
 _ROUNDING = 1e-9
 
 
 def members(crowds: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The `MEMBERS` of each crowd's clique. Every two of a clique reach ``threshold``.
+    """The sets in each crowd's ``clique``, every two of which reach ``threshold``.
 
     ``crowds`` is a stored table with each set's ``set_id``, ``copies``, ``crowd`` and ``text``.
     """
@@ -41,7 +40,8 @@ def members(crowds: DataFrame, shingle_words: int, threshold: float) -> DataFram
         "crowd long, centre binary",
     )
     near = partial(_near_centre, shingle_words=shingle_words, least=(1 + threshold) / 2 + _ROUNDING)
-    return batches.map_texts(crowds.join(materialize(centres, "centres"), "crowd"), near, MEMBERS)
+    centred = crowds.join(materialize(centres, "centres"), "crowd")
+    return batches.map_texts(centred, near, "set_id long, copies long, clique long")
 
 
 def links(cliques: DataFrame) -> DataFrame:

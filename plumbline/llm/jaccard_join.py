@@ -33,6 +33,7 @@ from plumbline.runtime.session import tune
 
 # Sketches rule a pair out only this many standard deviations below the threshold.
 _SKETCH_MARGIN = 5
+_LINKS = "node long, other long, links long"
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,8 @@ class JaccardJoin:
 
         Unlike the other results, this one grows with the square of a group of near copies.
         """
-        schema = "doc_id long, other_id long, jaccard double"
-        return self._verify(self._no_cliques(), _list_pairs, schema)
+        seated = self._with_texts(self._candidates(self._bucketed))
+        return self._verify(seated, _list_pairs, "doc_id long, other_id long, jaccard double")
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -121,50 +122,56 @@ class JaccardJoin:
         listed = leaves.groupBy("set_id").agg(largest_first.alias("leaves"))
         return materialize(listed.join(sets.select("set_id", "size", "sketch"), "set_id"), "leaves")
 
-    def _cliques(self) -> DataFrame:
-        settings, named = self._settings, self._sets.select("set_id", "text_id", "copies")
-        crowded = self._bucketed.where(F.col("leaves")[0]["members"] > settings.crowd_sets)
-        if crowded.isEmpty():
-            return self._no_cliques()
-        crowds = materialize(_crowds(crowded).join(named, "set_id"), "crowds")
-        texts = self._documents.select(_text_id(), "text").join(crowds, "text_id").drop("text_id")
-        texts = materialize(texts.distinct(), "crowd-texts")
-        found = cliques.members(texts, settings.shingle_words, settings.threshold)
-        return materialize(found, "cliques")
-
-    def _no_cliques(self) -> DataFrame:
-        return self._documents.sparkSession.createDataFrame([], cliques.MEMBERS).limit(0)
-
-    def _candidates(self, in_cliques: DataFrame) -> DataFrame:
-        """Per set, the ``seats`` in those tiles where its sketch resembles another."""
-        sets = self._bucketed.join(in_cliques.select("set_id", "clique"), "set_id", "left")
+    def _candidates(self, sets: DataFrame, spared: str | None = None) -> DataFrame:
+        """Per set, the ``seats`` in those tiles where its sketch resembles another.
+
+        Two sets with the same value in the column ``spared`` are not compared.
+        """
+        group = F.col(spared) if spared else F.lit(None).cast("long")
         screened = _map_tiles(
-            _seats(sets, self._settings),
+            _seats(sets.withColumn("clique", group), self._settings),
             partial(_screen, threshold=self._settings.threshold),
             "tile long, side int, earlier array<long>, set_id long",
         )
         seats = F.collect_list(F.struct("tile", "side", "earlier")).alias("seats")
-        named = self._sets.select("set_id", "text_id", "first_id", "copies")
-        candidates = screened.groupBy("set_id").agg(seats).join(named, "set_id")
-        return materialize(candidates, "candidates")
-
-    def _verify(
-        self, in_cliques: DataFrame, report: Callable[..., Batches], schema: str
-    ) -> DataFrame:
-        """Compare the pairs that share a bucket but no clique."""
+        return screened.groupBy("set_id").agg(seats)
+
+    def _with_texts(self, sets: DataFrame) -> DataFrame:
+        """Add each set's ``first_id``, ``copies`` and ``text``. This shuffles all texts."""
+        named = sets.join(self._sets.select("set_id", "text_id", "first_id", "copies"), "set_id")
         texts = self._documents.select(_text_id(), "text").dropDuplicates(["text_id"])
-        seated = texts.join(self._candidates(in_cliques), "text_id").select(
-            "set_id", "first_id", "copies", "text", F.inline("seats")
+        return texts.join(materialize(named, "candidates"), "text_id")
+
+    def _verify(self, seated: DataFrame, report: Callable[..., Batches], schema: str) -> DataFrame:
+        seats = seated.select("set_id", "first_id", "copies", "text", F.inline("seats"))
+        return _map_tiles(seats, partial(report, settings=self._settings), schema)
+
+    def _links(self) -> DataFrame:
+        """Rows of `_LINKS`, which add up to each set's links and keep each class connected.
+
+        Texts are fetched once: those of crowds, and of sets that resemble another outside a crowd.
+        """
+        settings, sets = self._settings, self._bucketed
+        crowded = sets.where(F.col("leaves")[0]["members"] > settings.crowd_sets)
+        if crowded.isEmpty():
+            return self._verify(self._with_texts(self._candidates(sets)), _count_links, _LINKS)
+        crowds = materialize(_crowds(crowded), "crowds")
+        others = self._candidates(sets.join(crowds, "set_id", "left"), "crowd").select("set_id")
+        texts = materialize(self._with_texts(crowds.join(others, "set_id", "full")), "texts")
+        found = cliques.members(
+            texts.where("crowd is not null"), settings.shingle_words, settings.threshold
         )
-        return _map_tiles(seated, partial(report, settings=self._settings), schema)
+        found = materialize(found, "cliques")
+        sets = sets.join(texts, "set_id", "left_semi").join(found, "set_id", "left")
+        seats = self._candidates(materialize(sets, "suspects"), "clique")
+        compared = self._verify(texts.join(seats, "set_id"), _count_links, _LINKS)
+        return compared.unionByName(cliques.links(found))
 
     @cached_property
     def _classified(self) -> DataFrame:
         """Per distinct text: its class, its links, and whether it ``leads`` the class."""
         with discarding_shuffles(self._documents.sparkSession):
-            in_cliques = self._cliques()
-            found = self._verify(in_cliques, _count_links, "node long, other long, links long")
-            found = materialize(found.unionByName(cliques.links(in_cliques)), "links")
+            found = materialize(self._links(), "links")
         linked = (
             found.groupBy("node")
             .agg(F.sum("links").alias("links"))

@@ -20,8 +20,8 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("crowd", [2, 256])
-def test_groups_chains_and_shared_boilerplate_in_small_blocks(table, crowd):
+def groups_chains_and_boilerplate() -> tuple[list[tuple], list[tuple]]:
+    """Different texts, and further copies of some of them."""
     chance, boilerplate, scroll = random.Random(0), plain.prose(0, 40), plain.prose(1, 400).split()
     texts = [edited(plain.prose(2, 120), chance.randint(1, 2), chance) for _ in range(70)]
     texts += [f"{boilerplate} {plain.prose(100 + n, 50)}" for n in range(100)]
@@ -29,12 +29,22 @@ def test_groups_chains_and_shared_boilerplate_in_small_blocks(table, crowd):
     texts += [" ".join(scroll[start : start + 100]) for start in range(0, 200, 8)]
     documents = list(zip(chance.sample(range(1000), len(texts)), texts, strict=True))
     copies = [(1000 + n, texts[n % 3 * 70]) for n in range(12)]
+    return documents, copies
 
-    join = JaccardJoin(table(documents + copies), JoinSettings(block_sets=16, crowd_sets=crowd))
+
+def test_groups_chains_and_shared_boilerplate_in_small_blocks(table):
+    documents, copies = groups_chains_and_boilerplate()
+    join = JaccardJoin(table(documents + copies), JoinSettings(block_sets=16))
     assert_rows(join.classes().drop("text"), plain.classes(documents + copies))
     assert_rows(join.pairs(), [(*pair, score) for pair, score in plain.links(documents).items()])
 
 
+def test_cliques_change_no_class_and_no_count(table):
+    documents, copies = groups_chains_and_boilerplate()
+    join = JaccardJoin(table(documents + copies), JoinSettings(block_shingles=3000, crowd_sets=4))
+    assert_rows(join.classes().drop("text"), plain.classes(documents + copies))
+
+
 def test_a_clique_holds_only_texts_that_are_all_alike(table):
     chance = random.Random(1)
     texts = [edited(plain.prose(4, 150), 1 if n % 4 else 4, chance) for n in range(80)]
