@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,21 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import (
     bpe,
+    language_id,
     line_quality,
     main_text,
     packing,
     secret_scan,
     substring_dedup,
     toxicity,
+    vector_codes,
 )
 from plumbline.llm.columns import single_spaced, text_or_empty
+from plumbline.llm.dataset_manifest import DatasetManifest, row_digest
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.neighbours import PartitionIndex
+from plumbline.operators.joins import join_nulls_equal
+from plumbline.runtime.scratch import materialize
 
 END_OF_DOCUMENT = 2
 
@@ -57,8 +63,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learnt without the labels of the third that is ``held_out``."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    documents = _texts(spark, folder)
+    held_out, documents = _third() == 1, _texts(spark, folder)
     model = toxicity.train(documents, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -114,5 +119,66 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.place(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt without the third that is ``held_out``.
+
+    ``n_spans`` counts its runs of words in one language, so more than one means a switch.
+    """
+    held_out, documents = _third() == 1, read_table(spark, folder, "documents")
+    tagger = language_id.train(documents.where(~held_out))
+    return tagger.label(documents.select("doc_id", "text")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code and error, its label's total error, and a digest of the codebooks."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    compression = vector_codes.compress(embeddings)
+    codes = materialize(compression.codes, "codes")
+    per_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    listing = ",".join(map(str, compression.codebooks.ravel().tolist()))
+    return join_nulls_equal(codes, materialize(per_label, "label-errors"), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listing.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, folder: str, edits: DataFrame | None = None) -> DataFrame:
+    """Each document's place in the corpus's Merkle manifest, and whether its proof holds.
+
+    ``edits`` gives the `document_digest` of documents as they were and as they are now; see
+    `DatasetManifest.versions`.
+    """
+    manifest = DatasetManifest(read_table(spark, folder, "documents"), document_digest())
+    siblings = F.transform("proof", lambda level: F.concat(level["left"], level["right"]))
+    return manifest.versions(edits).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"),
+        (F.col("version_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_digest(text: Column | str = "text") -> Column:
+    """The leaf of a document that has this text."""
+    return row_digest("doc_id", "source", "lang", "n_chars", text)
+
+
+def _third() -> Column:
+    """Which third of the documents a ``doc_id`` is in: 0, 1 or 2."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

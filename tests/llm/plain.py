@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 
@@ -122,3 +122,57 @@ def recall(found: Sequence[tuple], exact: Sequence[tuple]) -> float:
     """The share of true neighbours that were found, with their exact score."""
     wanted = {(query, *rest) for query, _, *rest in exact}
     return len(wanted & {(query, *rest) for query, _, *rest in found}) / len(wanted)
+
+
+def lloyd(vectors: np.ndarray, parts: int, entries: int, rounds: int) -> tuple[np.ndarray, ...]:
+    """Codebooks, codes and errors of vectors in key order, comparing each with every entry."""
+    codebooks, codes, errors = [], [], 0
+    for points in np.split(np.floor(1024 * vectors).astype(np.int64), parts, axis=1):
+        codebook = points[:entries].copy()
+        for done in range(rounds + 1):
+            distances = np.array([((points - entry) ** 2).sum(axis=1) for entry in codebook])
+            chosen = distances.argmin(axis=0)
+            for entry in set(chosen) if done < rounds else ():
+                codebook[entry] = points[chosen == entry].sum(axis=0) // (chosen == entry).sum()
+        codebooks.append(codebook)
+        codes.append(chosen)
+        errors += distances.min(axis=0)
+    return np.array(codebooks), np.array(codes, np.uint8).T, errors
+
+
+def row_digest(*fields: object) -> str:
+    return sha256("".join("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
+
+
+def document_digest(row: dict) -> str:
+    return row_digest(*(row[name] for name in ("doc_id", "source", "lang", "n_chars", "text")))
+
+
+def merkle(digests: Sequence[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and each leaf's left and right siblings level by level."""
+    proofs, span = [[] for _ in digests], 1
+    while len(digests) > 1:
+        runs = [digests[at : at + fanout] for at in range(0, len(digests), fanout)]
+        for leaf, proof in enumerate(proofs):
+            run, slot = divmod(leaf // span, fanout)
+            proof.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+        digests, span = [sha256("".join(run)) for run in runs], span * fanout
+    return digests[0], proofs
+
+
+def manifest(leaves: Iterable[Sequence], fanout: int = 8) -> list[tuple]:
+    """Each (group, key, leaf) in order, followed by its subroot, the root and its proof."""
+    groups = defaultdict(list)
+    for row in sorted(leaves, key=lambda row: [(value is not None, value) for value in row]):
+        groups[row[0]].append(row)
+    trees = [merkle([leaf for _, _, leaf in rows], fanout) for rows in groups.values()]
+    root, upper = merkle([subroot for subroot, _ in trees], fanout)
+    return [
+        (*row, subroot, root, proof + above)
+        for rows, (subroot, proofs), above in zip(groups.values(), trees, upper, strict=True)
+        for row, proof in zip(rows, proofs, strict=True)
+    ]
+
+
+def ancestors(leaf: str, proof: Iterable[tuple[str, str]]) -> list[str]:
+    return list(accumulate(proof, lambda node, pair: sha256(node.join(pair)), initial=leaf))

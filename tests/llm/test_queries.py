@@ -119,3 +119,34 @@ def test_packed_pieces(spark, sample_folder, documents):
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert max(filled.values()) <= 4096
     assert sum(filled.values()) / (4096 * len(filled)) > 0.98
+
+
+def test_document_languages(spark, sample_folder):
+    columns = ["doc_id", "lang"]
+    truth = dict(rows_of(pq.read_table(f"{sample_folder}/documents.parquet", columns=columns)))
+    found = queries.document_languages(spark, sample_folder).collect()
+    assert sorted(row.doc_id for row in found) == sorted(truth)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
+    assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.98
+
+
+def test_compressed_vectors(spark, sample_folder):
+    embeddings = pq.read_table(f"{sample_folder}/embeddings.parquet").sort_by("vec_id").to_pydict()
+    codebooks, codes, errors = plain.lloyd(np.array(embeddings["embedding"]), 4, 256, 4)
+    labels, digest = np.array(embeddings["label"]), plain.sha256(",".join(map(str, codebooks.flat)))
+    expected = [
+        (vec_id, bytes(codes[n]).hex(), errors[n], errors[labels == labels[n]].sum(), digest)
+        for n, vec_id in enumerate(embeddings["vec_id"])
+    ]
+    assert_rows(queries.compressed_vectors(spark, sample_folder), expected)
+
+
+def test_manifest_proofs(spark, sample_folder):
+    documents = pq.read_table(f"{sample_folder}/documents.parquet").to_pylist()
+    leaves = [(row["lang"], row["doc_id"], plain.document_digest(row)) for row in documents]
+    expected = [
+        (doc_id, leaf, subroot, root, plain.sha256("".join(map("".join, proof))), root, True)
+        for _, doc_id, leaf, subroot, root, proof in plain.manifest(leaves)
+    ]
+    assert_rows(queries.manifest_proofs(spark, sample_folder), expected)
