@@ -66,7 +66,7 @@ class LanguageTagger:
     starts: np.ndarray
 
     def label(self, documents: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, its ``score``, and the ``spans`` of words in one language, to each row.
+        """Add ``lang_pred``, its ``score``, and the ``spans`` of words in one language.
 
         ``lang_pred`` is the language that most words are expected to be in, the first in order
         among equals, and ``score`` is that expected share. A span has the ``start`` and ``end``, in
@@ -153,7 +153,7 @@ def _sample(labelled: DataFrame, draws: DataFrame, per_language: int) -> DataFra
 
 
 def _passages(sample: DataFrame) -> DataFrame:
-    """Cut the texts before random words. Each passage gets a ``draw`` that shuffles it among all."""
+    """Cut the texts before random words. A passage's ``draw`` shuffles it among all others."""
 
     def cut(rows: pa.RecordBatch) -> Batches:
         words = Words.of(rows["text"])

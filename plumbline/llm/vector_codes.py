@@ -1,6 +1,6 @@
 """Compress vectors to a few bytes by product quantisation, with codebooks from Lloyd's algorithm.
 
-Every task builds a cover tree over each part of each block of its vectors, and the trees are stored.
+Each task builds a cover tree over each part of each block of its vectors, and the trees are stored.
 A round walks them with the current codebooks and adds up, per entry, the vectors that it won. Only
 those sums are shuffled, and only the codebooks reach the driver. All arithmetic is on integers, so
 the result doesn't depend on how the rows are partitioned.

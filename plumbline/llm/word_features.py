@@ -1,4 +1,4 @@
-"""What a language tagger sees of a word: its affixes, its letter n-grams and its lexicon entries."""
+"""What a language tagger sees of a word: its affixes, letter n-grams and lexicon entries."""
 
 from __future__ import annotations
 
@@ -80,7 +80,8 @@ class Features:
         per lexicon says that the word is in it.
         """
         data, _ = bytes_of(spellings.distinct)
-        letters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
+        code_points = data.tobytes().decode().encode("utf-32-le")
+        letters = np.frombuffer(code_points, "<u4").astype(np.uint64)
         lengths, hashes = pc.utf8_length(spellings.distinct).to_numpy(), spellings.hashes()
         word, offset = enumerate_groups(lengths)
         remaining = lengths[word] - offset

@@ -64,7 +64,8 @@ def test_odd_rows_and_clashing_columns(table):
     unusable = [None, [], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3, [1.0] * 4]
     rows = [(None, [3.0, 3.0]), (5, [2.0, -1e-9]), (5, [1.0, 0.0]), (5, [1.0, 0.0])]
     rows = table([*rows, *enumerate(unusable)], COLUMNS)
-    compression = compress(rows.selectExpr("*", "7 as Code", "8 as key", "string(null) as trees"), parts=2)
+    clashing = rows.selectExpr("*", "7 as Code", "8 as key", "string(null) as trees")
+    compression = compress(clashing, parts=2)
     assert compression.codebooks[..., 0].tolist() == [[1024, 1024, 2048, 3072], [0, 0, -1, 3072]]
     codes = [(None, b"\3\3"), (5, b"\2\2"), (5, b"\0\0"), (5, b"\0\0")]
     assert_rows(compression.codes, [(key, 8, None, code, 0) for key, code in codes])
