@@ -1,7 +1,7 @@
 """Quality audits of building information models, on Spark."""
 
 from plumbline.plans.audit import Audit
-from plumbline.plans.history import History, backfill, run_weekly
+from plumbline.plans.history import History, backfill, retry_failed, run_weekly
 from plumbline.rules import Rules
 from plumbline.runtime.session import build_session
 from plumbline.schemas import SchemaError
@@ -19,5 +19,6 @@ __all__ = [
     "SchemaError",
     "backfill",
     "build_session",
+    "retry_failed",
     "run_weekly",
 ]

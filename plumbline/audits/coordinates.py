@@ -9,10 +9,10 @@ from plumbline.audits.findings import of_problem
 from plumbline.functions.counts import failing_combinations, product
 from plumbline.functions.numbers import parse_decimal, round_to_hundredths
 from plumbline.functions.text import all_of, any_of
-from plumbline.keys import FILE, PROJECT, SECTION
+from plumbline.keys import FILE, PROJECT, SECTION, SNAPSHOT_ELEMENT
 from plumbline.operators.evidence import Subject, marked, with_attributes
 from plumbline.operators.files import is_datum
-from plumbline.operators.joins import COPIES, copies_if, lookup
+from plumbline.operators.joins import COPIES, copies_if, lookup, stack
 from plumbline.rules import Rules
 
 AXES = ["north", "east", "height", "angle"]
@@ -47,6 +47,23 @@ def base_points(evidence: DataFrame, rules: Rules) -> DataFrame:
     return points.select(*FILE, "element_id", *AXES, malformed.alias("malformed"), COPIES)
 
 
+def contending_points(evidence: DataFrame, rules: Rules) -> DataFrame:
+    """Those `base_points` that can be a project's commonest position, the least among equals.
+
+    A position that several files hold consists of values that several files hold. Failing one, the
+    least position consists of some element's least values. So no other values need be combined.
+    """
+    value, axis = [*PROJECT, "parameter_name", "number"], [*SNAPSHOT_ELEMENT, "parameter_name"]
+    readings = evidence.where(F.col("parameter_name").isin(*subject(rules).attributes)).withColumn(
+        "number", round_to_hundredths(parse_decimal(F.col("value")))
+    )
+    shared = readings.groupBy(*value).agg((F.min("file_id") < F.max("file_id")).alias("shared"))
+    least = readings.groupBy(*axis).agg(F.min("number").alias("least"))
+    kept = lookup(lookup(readings, shared, value), least, axis).where("shared or number = least")
+    markers = evidence.where(F.col("value") == rules.base_point_marker).drop("parameter_name")
+    return base_points(stack([markers, kept]).withColumn(COPIES, F.lit(1)), rules)
+
+
 def findings(points: DataFrame, rules: Rules) -> DataFrame:
     """Flag the points that differ from the datum's; a missing coordinate differs from anything.
 

@@ -108,9 +108,13 @@ def with_status(
     named = with_suffix_copies(described.where(F.col("family_name").isNotNull()))
     matched = join_copies(named, exact, NAMED_VERSION, nulls_equal=True)
     looked_up = join_nulls_equal(matched, known_ids, VERSION).join(standings, "family_name", "left")
+    return _per_flag(looked_up).withColumns({"family_key": family_key(), "status": _status(rules)})
+
+
+def family_key() -> Column:
+    """What counts as one family: its name and its two catalogue ids, a missing one as empty."""
     parts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in NAMED_VERSION)
-    verdicts = {"family_key": F.concat_ws("_", *parts), "status": _status(rules)}
-    return _per_flag(looked_up).withColumns(verdicts)
+    return F.concat_ws("_", *parts)
 
 
 def _status(rules: Rules) -> Column:
@@ -166,9 +170,9 @@ def counts(statuses: DataFrame) -> list[DataFrame]:
     return [keys.selectExpr(*SECTION, "int(is_correct) as correct_keys", "1 as scored_keys")]
 
 
-def correct_share() -> Column:
+def correct_share(correct: str = "correct_keys", scored: str = "scored_keys") -> Column:
     """A section's ``correct_family`` from its summed `counts`; 0 if nothing was scored."""
-    return round_to_hundredths(F.coalesce(F.try_divide("correct_keys", "scored_keys"), F.lit(0.0)))
+    return round_to_hundredths(F.coalesce(F.try_divide(correct, scored), F.lit(0.0)))
 
 
 def problems(statuses: DataFrame) -> DataFrame:

@@ -27,17 +27,21 @@ def subject(rules: Rules) -> Subject:
     return Subject((rules.workset_attribute,))
 
 
+def link_categories(inputs: Inputs) -> DataFrame:
+    """The categories whose elements are links."""
+    return inputs.categories.where(F.col("category_name") == inputs.rules.link_category)
+
+
 def link_elements(inputs: Inputs) -> DataFrame:
     """The elements of all files that are links."""
-    categories = inputs.categories.where(F.col("category_name") == inputs.rules.link_category)
-    return elements.typed(inputs.element_instances).join(categories, "category_id", "left_semi")
+    typed = elements.typed(inputs.element_instances)
+    return typed.join(link_categories(inputs), "category_id", "left_semi")
 
 
-def model_links(inputs: Inputs, files: DataFrame) -> DataFrame:
-    """The distinct links of audited files. A link's ``type_name`` is the linked file's name."""
+def model_links(inputs: Inputs) -> DataFrame:
+    """The distinct links of all files. A link's ``type_name`` is the linked file's name."""
     placed = link_elements(inputs).select(*TYPE, "element_id").distinct()
-    named = placed.join(inputs.element_types, TYPE, "left")
-    return elements.in_files(named.select(*ELEMENT, "type_name").distinct(), files)
+    return placed.join(inputs.element_types, TYPE, "left").select(*ELEMENT, "type_name").distinct()
 
 
 def findings(links: DataFrame, sifted: DataFrame, names: DataFrame, rules: Rules) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumbline.audits.findings import of_problem
 from plumbline.functions.counts import as_bigint, product
-from plumbline.functions.text import contains_in_any_case
+from plumbline.functions.text import any_of, contains_in_any_case
 from plumbline.keys import FILE, SECTION
 from plumbline.operators.evidence import Subject, with_attributes
 from plumbline.operators.joins import COPIES, copies_if, lookup, stack
@@ -22,9 +22,10 @@ def subject(rules: Rules) -> Subject:
     return Subject((rules.view_name_attribute, rules.view_crop_attribute))
 
 
-def has_keyword(rules: Rules) -> Column:
-    """Whether a ``value`` would make an export view, if it is the name of a view."""
-    return contains_in_any_case(F.col("value"), rules.export_view_keyword)
+def has_keyword(rules: Rules, *text_columns: str) -> Column:
+    """Whether the ``value``, or one of these texts, would make an export view as a view's name."""
+    texts = map(F.col, text_columns or ["value"])
+    return any_of(contains_in_any_case(text, rules.export_view_keyword) for text in texts)
 
 
 def export_views(evidence: DataFrame, rules: Rules) -> DataFrame:

@@ -14,13 +14,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from plumbline.audits import scorecard
-from plumbline.plans import current, extract, history, project, reporting
+from plumbline.plans import catalog_change, current, extract, history, project, reporting
 from plumbline.plans.audit import Audit
+from plumbline.plans.standards import read_catalog
 from plumbline.queries import all_queries
 from plumbline.rules import Rules
 from plumbline.runtime.session import build_session
 from plumbline.schemas import SchemaError
-from plumbline.sinks.bucketed import DEFAULT_BUCKETS
+from plumbline.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
 from plumbline.sinks.database import append_once
 from plumbline.sources import workbooks
 from plumbline.sources.inputs import Inputs
@@ -45,11 +46,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Audit all files, add the run to the history, and log what became of each project."""
+    history.run_weekly(_inputs(spark, args), args.run_time, args.history, again=args.again)
+    _conclude(spark, args)
+
+
+def _retry(spark: SparkSession, args: Namespace) -> None:
+    """Audit again only the projects that failed in a stored run."""
     inputs = _inputs(spark, args)
-    scores = history.run_weekly(inputs, args.run_time, args.history, again=args.again)
-    outcomes = history.log_run(inputs, args.run_time, args.history).groupBy("outcome").count()
+    inputs = history.as_loaded_by(inputs, args.run_time) if args.as_then else inputs
+    history.retry_failed(inputs, args.run_time, args.history)
+    _conclude(spark, args)
+
+
+def _conclude(spark: SparkSession, args: Namespace) -> None:
+    stored = history.History(spark, args.history)
+    outcomes = stored.outcomes(args.run_time).groupBy("outcome").count()
     log.info("Projects in run %s: %s", args.run_time, dict(outcomes.collect()))
     if args.deliver:
+        scores = stored.scores(args.run_time)
         added = append_once(scores, _database(args.deliver), args.deliver["table"], scorecard.KEY)
         log.info("Appended %d rows to %s", added, args.deliver["table"])
 
@@ -86,6 +100,16 @@ def _project(spark: SparkSession, args: Namespace) -> None:
     summary.show(truncate=False)
 
 
+def _impact(spark: SparkSession, args: Namespace) -> None:
+    """Show the scores that a change of family catalogue would move, and store what it touches."""
+    inputs, paths = _inputs(spark, args), (args.before, args.after)
+    before, after = (read_catalog(spark, path) if path else inputs.family_catalog for path in paths)
+    audit = Audit.of_all_files(inputs, _this_monday(), checks=["families"])
+    table = BucketedTable(spark, args.output, "project_id", args.buckets)
+    moved = catalog_change.assess_change(audit, before, after, table).where("changed_keys > 0")
+    moved.orderBy(moved.score_after - moved.score_before).show(truncate=False)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Refresh the reports from the history. Of the inputs, only names and regions are read."""
     inputs, stored = _inputs(spark, args), history.History(spark, args.history)
@@ -157,22 +181,28 @@ def _parser() -> ArgumentParser:
     weekly, backfill, scores, findings, staging, stream, query = map(
         command, (_weekly, _backfill, _current, _findings, _extract, _stream, _query)
     )
-    worklists, one_project, report = map(command, (_worklists, _project, _report))
-    storing = (scores, findings, worklists, one_project, report, staging, stream)
-    for options in (weekly, backfill, *storing):
+    retry, worklists, one_project, impact, report = map(
+        command, (_retry, _worklists, _project, _impact, _report)
+    )
+    storing = (scores, findings, worklists, one_project, impact, report, staging, stream)
+    for options in (weekly, retry, backfill, *storing):
         _add_input_options(options, folder_only=options is stream)
-    for options in (weekly, backfill, report):
+    for options in (weekly, retry, backfill, report):
         options.add_argument("--history", required=True, help="location of the history tables")
     for options in storing:
         options.add_argument("--output", required=True, help="location of the stored result")
-    for options in (weekly, scores, one_project):
+    for options in (weekly, retry, scores, one_project):
         options.add_argument(
             "--run-time", **moment, default=_this_monday(), help="default: this Monday 00:00"
         )
-    for options in (findings, worklists):
+    for options in (findings, worklists, impact):
         options.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of a new table")
     weekly.add_argument("--again", action="store_true", help="replace the run even if it is stored")
-    weekly.add_argument("--deliver", type=_json_file, help="JSON: url, options and result table")
+    for options in (weekly, retry):
+        options.add_argument("--deliver", type=_json_file, help="JSON: url, options, result table")
+    retry.add_argument("--as-then", action="store_true", help="ignore files loaded since the run")
+    for side in ("--before", "--after"):
+        impact.add_argument(side, help="Parquet table or workbooks; default: the source's table")
     backfill.add_argument("--snapshot", **moment, action="append", help="may be repeated")
     scores.add_argument("--since", **moment, help="time of the previous run")
     one_project.add_argument("name", help="the project's exact name")

@@ -73,27 +73,32 @@ def with_scorable(elements: DataFrame, rules: Rules) -> DataFrame:
     return elements.withColumn("is_scorable", scorable)
 
 
-def name(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
-    """Everything that `describe` adds, except the catalogue ids."""
-    return _place(with_types(elements, inputs.element_types), files, inputs)
+def with_families(elements: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add all that an element's own file says about its type and family."""
+    return with_versions(with_types(elements, inputs.element_types), inputs.file_families)
 
 
-def describe(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add type, family, category and file. A missing lookup leaves nulls; a repeated one counts."""
-    named = with_types(elements, inputs.element_types)
-    return _place(with_versions(named, inputs.file_families), files, inputs)
+def families_by_type(elements: DataFrame, inputs: Inputs) -> DataFrame:
+    """`with_families` for the elements merged `by_type`, with ``copies`` that can't overflow."""
+    return with_families(by_type(elements).withColumn(COPIES, widened(F.col(COPIES))), inputs)
 
 
-def describe_by_type(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
-    """`describe` the elements merged `by_type`, with ``copies`` that can't overflow."""
-    return describe(by_type(elements).withColumn(COPIES, widened(F.col(COPIES))), files, inputs)
-
-
-def _place(named: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
+def place(named: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the file, the category and ``is_scorable`` to elements that have their family name."""
     categorized = with_categories(in_files(named, files), inputs.categories, inputs.rules)
     return with_scorable(categorized, inputs.rules)
 
 
+def name(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
+    """Everything that `describe` adds, except the catalogue ids."""
+    return place(with_types(elements, inputs.element_types), files, inputs)
+
+
+def describe(elements: DataFrame, files: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add type, family, category and file. A missing lookup leaves nulls; a repeated one counts."""
+    return place(with_families(elements, inputs), files, inputs)
+
+
 def count_per_file(elements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``element_count`` of distinct elements per key and file.
 

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline import schemas
 from plumbline.functions.counts import as_bigint
 from plumbline.functions.text import contains_any
 from plumbline.keys import SECTION
-from plumbline.operators.joins import fits_broadcast, stack
+from plumbline.operators.joins import stack
 from plumbline.rules import Rules
 from plumbline.sources.inputs import Inputs
+from plumbline.sources.selection import FileSelection
+
+
+def is_active(rules: Rules) -> Column:
+    """Whether a project's status isn't the one that switches the audit off; null without one."""
+    return F.col("status") != rules.inactive_status
 
 
 def active_projects(projects: DataFrame, rules: Rules) -> DataFrame:
     """Projects that have a status, and not the one that switches the audit off."""
-    return projects.where(F.col("status") != rules.inactive_status)
+    return projects.where(is_active(rules))
 
 
 def of_active_projects(rows: DataFrame, projects: DataFrame, rules: Rules) -> DataFrame:
@@ -49,18 +54,8 @@ def audited_files(projects: DataFrame, model_files: DataFrame, rules: Rules) ->
 
 
 def narrowed_to(files: DataFrame, inputs: Inputs) -> Inputs:
-    """Drop other files' content right at the scans, if these files' ids can be broadcast.
-
-    This only saves work. Beyond that size nothing is dropped, so callers still join the files.
-    """
-    ids = files.select("file_id")
-    if not fits_broadcast(ids):
-        return inputs
-    content = {
-        table: getattr(inputs, table).join(F.broadcast(ids), "file_id", "left_semi")
-        for table in schemas.CONTENT_TABLES
-    }
-    return inputs.replace(**content)
+    """Have the source skip other files' content, as far as a `FileSelection` can tell it."""
+    return inputs.only(FileSelection.of(files))
 
 
 def sum_per_section(*counts: DataFrame) -> DataFrame:

@@ -18,14 +18,27 @@ from plumbline.functions.counts import as_bigint, product
 from plumbline.functions.text import all_of
 
 COPIES = "copies"
-MAX_BROADCAST_ROWS = 500_000
+_BITMAP_WORDS = 1 << 20
 _COPIES_PER_BLOCK = 1 << 16
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
-def fits_broadcast(narrow_rows: DataFrame) -> bool:
-    """Whether a stored frame of a few short columns is small enough to send to every executor."""
-    return narrow_rows.count() <= MAX_BROADCAST_ROWS
+def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that match a stored frame of ``keys``, without shuffling those that don't."""
+    return likely_among(rows, keys, on).join(keys, list(on), "left_semi")
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows that match ``keys``, and a share of the others that grows with the number of keys.
+
+    The test is a bitmap of hashes, broadcast as at most 2²⁰ pairs of integers however many keys
+    there are. With a million keys it stops 98 % of the other rows.
+    """
+    digest = f"xxhash64({', '.join(on)})"
+    place, bit = f"pmod({digest} >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, int({digest} & 63))"
+    words = keys.groupBy(F.expr(f"{place} as _place")).agg(F.expr(f"bit_or({bit}) as _bits"))
+    is_set = F.expr(f"_place = {place} and (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

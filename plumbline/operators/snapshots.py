@@ -54,6 +54,11 @@ def _listed(times: Sequence[datetime]) -> Column:
     return F.array(*map(wall_clock, sorted(times))).cast("array<timestamp_ntz>")
 
 
+def at_each(rows: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """Every row once for each ``snapshot`` among ``times``."""
+    return rows.withColumn("snapshot", F.explode(_listed(times)))
+
+
 def arrivals(files: DataFrame, times: Sequence[datetime]) -> DataFrame:
     """Each file with the first ``snapshot`` among ``times`` that sees it, if there is one."""
     first_seen = F.get(F.filter(_listed(times), loaded_before), 0)

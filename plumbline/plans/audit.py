@@ -6,8 +6,7 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from plumbline.audits import (
     coordinates,
@@ -20,23 +19,17 @@ from plumbline.audits import (
     views,
 )
 from plumbline.audits.findings import file_readiness
-from plumbline.keys import ELEMENT, FILE, FILE_PARAMETER, NAMED_VERSION, SECTION
-from plumbline.operators import elements, snapshots, values
-from plumbline.operators.evidence import Sieve, Subject, is_marker
+from plumbline.keys import FILE, FILE_PARAMETER, NAMED_VERSION, SECTION
+from plumbline.operators import elements, snapshots
 from plumbline.operators.files import audited_files, narrowed_to, section_totals, sum_per_section
-from plumbline.operators.joins import COPIES, lookup, stack, tally
+from plumbline.operators.joins import COPIES, stack, tally
+from plumbline.plans.content import CHECKS, Content
 from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import once, side_by_side
 from plumbline.sources.inputs import Inputs
 
-_SUBJECTS = {
-    "coordinates": coordinates.subject,
-    "levels": levels.subject,
-    "views": views.subject,
-    "links": links.subject,
-}
-# The audits that read values. The parameter audit only counts them, and is always available.
-CHECKS = (*_SUBJECTS, "families")
+# Where data faults are looked for, and the checks that an audit needs to look there.
+FAULT_CHECKS = {"files": (), "elements": (), "points": ("coordinates",), "levels": ("levels",)}
 FAMILY_COLUMNS = [*NAMED_VERSION, "is_scorable", *families.FLAG_COUNTS, COPIES]
 
 
@@ -46,13 +39,19 @@ class Audit:
     ``files`` are `operators.files.audited_files` with a ``snapshot`` column; a file may be listed
     under several snapshots. Stages that several results share are stored once in the cluster's
     checkpoint folder. So however many results, projects and snapshots there are, the largest table
-    is read once for its id columns and once in full, sifting out what the ``checks`` need.
-    Row-level results carry ``copies``; see `operators.joins`.
+    is read once for its id columns and once in full, sifting out what the ``checks`` need. Given
+    another ``content``, such as stored digests, it isn't read at all. Row-level results carry
+    ``copies``; see `operators.joins`.
     """
 
-    def __init__(self, inputs: Inputs, files: DataFrame, checks: Collection[str] = CHECKS) -> None:
-        if unknown := set(checks) - set(CHECKS):
-            raise ValueError(f"Unknown checks {sorted(unknown)}; choose from {CHECKS}")
+    def __init__(
+        self,
+        inputs: Inputs,
+        files: DataFrame,
+        checks: Collection[str] = CHECKS,
+        content: Content | None = None,
+    ) -> None:
+        self.content = content or Content(inputs, checks)
         self.inputs = inputs
         self.rules = inputs.rules
         self.spark = inputs.spark
@@ -69,9 +68,10 @@ class Audit:
 
     @classmethod
     def of_some_files(cls, inputs: Inputs, files: DataFrame) -> Audit:
-        """Audit part of the portfolio, doing as little as possible on the other files' content."""
-        audit = cls(inputs, files)
-        audit.inputs = narrowed_to(audit.files, inputs)
+        """Audit part of the portfolio, asking the source only for these files' content."""
+        files = cls(inputs, files).files
+        audit = cls(narrowed_to(files, inputs), files)
+        audit.files = files
         return audit
 
     @once
@@ -84,7 +84,7 @@ class Audit:
     @once
     def definitions(self) -> DataFrame:
         """The files' parameter definitions, ranked by origin."""
-        return self._ranked(elements.in_files(self.inputs.parameter_defs, self.files))
+        return self._ranked(elements.in_files(self.content.definitions(), self.files))
 
     def _ranked(self, definitions: DataFrame) -> DataFrame:
         return parameters.with_origin_rank(definitions, self.inputs.parameter_registry, self.rules)
@@ -92,7 +92,7 @@ class Audit:
     @once
     def parameter_usage(self) -> DataFrame:
         """Value rows per project and parameter id."""
-        return parameters.usage(values.usage_per_file(self.inputs), self.files)
+        return parameters.usage(self.content.usage(), self.files)
 
     @once
     def parameter_names(self) -> DataFrame:
@@ -100,7 +100,7 @@ class Audit:
         return materialize(parameters.settled(self._ranked(self._variants())), "parameter-names")
 
     def _variants(self) -> DataFrame:
-        return parameters.variants(elements.in_files(self.inputs.parameter_defs, self.files))
+        return parameters.variants(elements.in_files(self.content.definitions(), self.files))
 
     def _used_parameters(self) -> DataFrame:
         return self.parameter_usage
@@ -120,7 +120,7 @@ class Audit:
 
         The two are first joined to each file's parameter ids, so that the values meet one table.
         """
-        in_use = values.usage_per_file(self.inputs).select(*FILE_PARAMETER)
+        in_use = self.content.usage().select(*FILE_PARAMETER)
         in_use, entries = side_by_side(
             self.spark, lambda: materialize(in_use, "ids-in-use"), lambda: self.parameter_names
         )
@@ -139,35 +139,12 @@ class Audit:
 
     # Base points, levels, views and links
 
-    def _subjects(self, *checks: str) -> list[Subject]:
-        return [_SUBJECTS[check](self.rules) for check in checks if check in self.checks]
-
     def _require(self, check: str) -> None:
         if check not in self.checks:
             raise ValueError(f"This audit was set up without the {check} check")
 
-    @once
-    def _sieve(self) -> Sieve:
-        return Sieve(self.inputs.parameter_defs, self._subjects(*_SUBJECTS))
-
-    @once
-    def _sifted(self) -> DataFrame:
-        """The values that the checks read. Every element has a workset; only links' are kept."""
-        sieve, subjects = self._sieve, self._subjects(*_SUBJECTS)
-        is_flag = families.is_in_place_flag(self.rules) & F.lit("families" in self.checks)
-        wanted = sieve.passes_or(is_flag | is_marker(subjects, *values.TEXT_COLUMNS), subjects)
-        sifted = values.selected_values(self.inputs, wanted).drop("inherited")
-        if "links" in self.checks:
-            found = links.link_elements(self.inputs).selectExpr(*ELEMENT, "true as is_link")
-            needed = F.col("is_link") | is_flag | self._is_evidence()
-            sifted = lookup(sifted, found.distinct(), ELEMENT).where(needed).drop("is_link")
-        return materialize(sifted, "sifted")
-
-    def _is_evidence(self) -> Column:
-        return self._sieve.passes(self._subjects("coordinates", "levels", "views"), "value")
-
     def _evidence_rows(self) -> DataFrame:
-        return tally(self._sifted.where(self._is_evidence()))
+        return self.content.evidence()
 
     @once
     def _evidence(self) -> DataFrame:
@@ -187,6 +164,12 @@ class Audit:
         self._require("coordinates")
         return materialize(coordinates.base_points(self._evidence, self.rules), "base-points")
 
+    @once
+    def contending_points(self) -> DataFrame:
+        """The base points among which each project's consensus is found."""
+        self._require("coordinates")
+        return materialize(coordinates.contending_points(self._evidence, self.rules), "contenders")
+
     @once
     def checked_base_points(self) -> DataFrame:
         """Base points, flagged where they differ from the datum's."""
@@ -255,16 +238,15 @@ class Audit:
     @once
     def links(self) -> DataFrame:
         """Link elements with the name of the file they link."""
-        return materialize(links.model_links(self.inputs, self.files), "links")
+        return materialize(elements.in_files(self.content.links(), self.files), "links")
 
     @once
     def checked_links(self) -> DataFrame:
         """Links with their worksets, flagged where one isn't accepted."""
         self._require("links")
-        found, sifted, names = side_by_side(
-            self.spark, lambda: self.links, lambda: self._sifted, lambda: self.parameter_names
+        found, worksets, names = side_by_side(
+            self.spark, lambda: self.links, self.content.worksets, lambda: self.parameter_names
         )
-        worksets = sifted.where(self._sieve.passes(self._subjects("links")))
         return links.findings(found, worksets, names, self.rules)
 
     # Elements and families
@@ -287,19 +269,28 @@ class Audit:
         known = families.name_standings(inputs.family_catalog, inputs.system_families, self.rules)
         return materialize(known, "name-standings")
 
-    def _flagged_elements(self) -> DataFrame:
-        self._require("families")
-        return families.with_flag_counts(self.placements, self._sifted, self.rules)
+    def _placed(self, named: DataFrame) -> DataFrame:
+        return elements.place(named, self.files, self.inputs)
 
     @once
     def _element_families(self) -> DataFrame:
-        described = elements.describe(self._flagged_elements(), self.files, self.inputs)
+        self._require("families")
+        described = self._placed(self.content.element_families())
         return materialize(described.select(*FILE, "element_id", *FAMILY_COLUMNS), "elements")
 
+    @once
+    def file_families(self) -> DataFrame:
+        """The families of each file, with all that their status depends on but the standards."""
+        return self._families_per(FILE)
+
     @once
     def _section_families(self) -> DataFrame:
-        described = elements.describe_by_type(self._flagged_elements(), self.files, self.inputs)
-        return materialize(tally(described.select(*SECTION, *FAMILY_COLUMNS)), "families")
+        return self._families_per(SECTION)
+
+    def _families_per(self, key: list[str]) -> DataFrame:
+        self._require("families")
+        described = self._placed(self.content.type_families())
+        return materialize(tally(described.select(*key, *FAMILY_COLUMNS)), "families")
 
     def _with_status(self, described: Callable[[], DataFrame]) -> DataFrame:
         rows, standings = side_by_side(self.spark, described, lambda: self.name_standings)
@@ -350,12 +341,28 @@ class Audit:
     def _family_counts(self) -> DataFrame:
         """Without the families check, only the fault of elements that have no family."""
         if "families" not in self.checks:
-            return sum_per_section(faults.of_elements(self._described_types()))
+            return self.fault_counts("elements")
         scored = families.counts(self.section_statuses)
         return sum_per_section(*scored, faults.of_elements(self._section_families))
 
     def _described_types(self) -> DataFrame:
-        return elements.describe_by_type(self.placements, self.files, self.inputs)
+        return self._placed(self.content.type_families(flagged=False))
+
+    def fault_counts(self, where: str) -> DataFrame:
+        """Per section that has any, the data faults in one of the `FAULT_CHECKS`."""
+        bad_rows = {
+            "files": lambda: faults.of_files(self.files),
+            "elements": lambda: faults.of_elements(
+                self._section_families if "families" in self.checks else self._described_types()
+            ),
+            "points": lambda: faults.of_base_points(self.counted_points),
+            "levels": lambda: faults.of_levels(self.level_names, self.level_heights),
+        }
+        return sum_per_section(bad_rows[where]())
+
+    def at_all_times(self, results: DataFrame) -> DataFrame:
+        """Results per project for every time that is audited, which here they already are."""
+        return results
 
     @once
     def scorecard(self) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.audits import findings, scorecard
 from plumbline.functions.weeks import wall_clock
 from plumbline.insights import worklists
 from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import lookup, stack
+from plumbline.plans.assessment import OUTCOME_SCHEMA, Assessment
 from plumbline.plans.audit import Audit
 from plumbline.runtime.scratch import scratch_scope
 from plumbline.sinks.bucketed import DEFAULT_BUCKETS, BucketedTable
@@ -25,6 +27,11 @@ def scorecard_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, scorecard.SCHEMA, ["project_id"])
 
 
+def outcomes_table(scores: KeyedTable) -> KeyedTable:
+    """What became of each project when it was last due for that current scorecard."""
+    return KeyedTable(scores.spark, f"{scores.location}/outcomes", OUTCOME_SCHEMA, ["project_id"])
+
+
 def worklist_table(
     spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS
 ) -> BucketedTable:
@@ -47,21 +54,33 @@ def _changed_files(inputs: Inputs, since: datetime) -> DataFrame:
 
 
 def score_all(inputs: Inputs, run_time: datetime, table: KeyedTable) -> None:
-    """Fill the current-scorecard table from scratch."""
+    """Fill the current-scorecard table, and its `outcomes_table`, from scratch."""
     with scratch_scope(inputs.spark):
-        table.replace(Audit.of_all_files(inputs.open(), run_time).scorecard)
+        scores, outcomes = _results(Assessment.of_run(inputs, run_time))
+        table.replace(scores)
+        outcomes_table(table).replace(outcomes)
 
 
 def rescore_changed(inputs: Inputs, since: datetime, run_time: datetime, table: KeyedTable) -> None:
-    """Rescore only the projects that received a file at or after ``since``, and merge them in.
+    """Rescore the projects that received a file at or after ``since``, or failed last time.
 
-    Their rows are replaced, so new sections appear and a project that is now rejected disappears.
-    Applying the same change twice alters nothing.
+    Only their content is read. Their rows are replaced, so new sections appear, and a project that
+    is now rejected or raises an error disappears; the `outcomes_table` says which and why. Applying
+    the same change twice alters no score.
     """
-    files = snapshots.stamp(_changed_files(inputs.open(), since), run_time)
+    log = outcomes_table(table)
+    changed = snapshots.changed_projects(inputs.model_files, since).dropna()
+    due = stack([changed, log.read().where(F.col("outcome") == "failed")])
+    due = due.groupBy("project_id").agg(F.zeroifnull(F.max("attempts")).alias("attempts"))
     with scratch_scope(inputs.spark):
-        scores = Audit.of_some_files(inputs, files).scorecard
-        table.upsert(scores, also_delete=snapshots.changed_projects(inputs.model_files, since))
+        scores, outcomes = _results(Assessment.of_projects(inputs, due, run_time))
+        table.upsert(scores, also_delete=outcomes)
+        log.upsert(outcomes)
+
+
+def _results(assessment: Assessment) -> tuple[DataFrame, DataFrame]:
+    outcomes = assessment.outcomes.withColumnRenamed("snapshot", "datetime")
+    return scorecard.from_totals(assessment.totals), outcomes
 
 
 def export_findings(audit: Audit, table: BucketedTable) -> None:

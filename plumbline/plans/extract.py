@@ -1,18 +1,28 @@
-"""Copying the active projects' inputs into a staging area that later jobs read cheaply."""
+"""Copying the active projects' inputs into a staging area that later jobs read cheaply.
+
+File content is staged in *shelves*, folders that each hold a range of file ids, and is sorted by
+file within them. So a job on a few files opens only their shelves, and reads only their row groups.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline import schemas
 from plumbline.operators import elements
-from plumbline.operators.files import active_projects, of_active_projects
+from plumbline.operators.files import active_projects, narrowed_to, of_active_projects
 from plumbline.operators.joins import row_counts
+from plumbline.runtime import storage
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Manifest, new_folder
 from plumbline.sources.inputs import Inputs
+from plumbline.sources.selection import FileSelection, selected
+
+_SHELF = "shelf"
+_MAX_SHELVES = 4096
 
 
 class StagingArea:
@@ -23,41 +33,68 @@ class StagingArea:
         self.location = location
         self.manifest = Manifest.latest(spark, location)
 
-    def read(self, table: str) -> DataFrame:
-        """The staged copy of one table."""
+    def read(self, table: str, files: FileSelection | None = None) -> DataFrame:
+        """The staged copy of one table, or of some ``files``' rows in it."""
         if table not in self.manifest.parts:
             raise FileNotFoundError(f"No table {table} has been staged at {self.location}")
-        path = f"{self.location}/{self.manifest.parts[table]}"
-        return self.spark.read.schema(schemas.ddl(table)).parquet(path)
+        folders = self._folders(f"{self.location}/{self.manifest.parts[table]}", files)
+        rows = self.spark.read.schema(schemas.ddl(table)).parquet(*folders)
+        return selected(rows.drop(_SHELF), files)
+
+    def _folders(self, path: str, files: FileSelection | None) -> list[str]:
+        shift = self.manifest.notes.get("shelf_shift")
+        if files is None or shift is None:
+            return [path]
+        names = (name.partition("=") for name in storage.list_names(self.spark, path))
+        shelves = (int(number) for key, _, number in names if key == _SHELF)
+        needed = (n for n in shelves if files.reaches(n << shift, ((n + 1) << shift) - 1))
+        return [f"{path}/{_SHELF}={shelf}" for shelf in needed]
 
 
-def extract(inputs: Inputs, location: str) -> StagingArea:
+def extract(
+    inputs: Inputs, location: str, files_per_shelf: int = 1000, rows_per_group: int = 50_000
+) -> StagingArea:
     """Stage what the audits need of each relational input, replacing all ten tables at once.
 
     Every table's schema is checked before anything is written. File content is matched against
     the staged list of files, so the copy is consistent even while the source receives new files.
+    A large shelf is written by several tasks. Smaller row groups make reading one project cheaper,
+    and reading all of them a little dearer.
     """
     spark = inputs.open(schemas.RELATIONAL_TABLES).spark
     previous, folder = Manifest.latest(spark, location), new_folder()
     parts = {table: f"{folder}/{table}" for table in schemas.RELATIONAL_TABLES}
+    paths = {table: f"{location}/{part}" for table, part in parts.items()}
 
-    def write(table: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{location}/{parts[table]}")
-        return spark.read.schema(rows.schema).parquet(f"{location}/{parts[table]}")
+    files = of_active_projects(inputs.model_files, inputs.projects, inputs.rules)
+    files.write.parquet(paths["model_files"])
+    files = spark.read.schema(files.schema).parquet(paths["model_files"])
+    shelves = FileSelection.of(files, min(files.count() // files_per_shelf + 1, _MAX_SHELVES))
+    narrowed = narrowed_to(files, inputs)
 
-    files = write(
-        "model_files", of_active_projects(inputs.model_files, inputs.projects, inputs.rules)
-    )
-    content = {table: getattr(inputs, table) for table in schemas.CONTENT_TABLES}
-    content["element_instances"] = elements.typed(inputs.element_instances)
-    kept = {
+    def shelve(table: str) -> None:
+        rows = getattr(narrowed, table).join(files, "file_id", "left_semi")
+        rows = elements.typed(rows) if table == "element_instances" else rows
+        (
+            rows.withColumn(_SHELF, F.shiftright("file_id", shelves.shift))
+            .hint("rebalance", _SHELF)
+            .sortWithinPartitions(_SHELF, "file_id")
+            .write.option("parquet.block.row.count.limit", rows_per_group)
+            .partitionBy(_SHELF)
+            .parquet(paths[table])
+        )
+
+    lookups = {
         "projects": active_projects(inputs.projects, inputs.rules),
-        **{table: rows.join(files, "file_id", "left_semi") for table, rows in content.items()},
         "categories": inputs.categories,
         "family_catalog": inputs.family_catalog.distinct(),
     }
-    side_by_side(spark, *(partial(write, table, rows) for table, rows in kept.items()))
-    previous.supersede(spark, location, parts)
+    side_by_side(
+        spark,
+        *(partial(shelve, table) for table in schemas.CONTENT_TABLES),
+        *(partial(rows.write.parquet, paths[table]) for table, rows in lookups.items()),
+    )
+    previous.supersede(spark, location, parts, shelf_shift=shelves.shift)
     return StagingArea(spark, location)
 
 

@@ -8,16 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbline.audits import parameters, views
+from plumbline.audits import parameters
 from plumbline.keys import ELEMENT, PROJECT, SECTION
-from plumbline.operators import elements, snapshots, values
-from plumbline.operators.evidence import is_marker
-from plumbline.operators.files import audited_files
+from plumbline.operators import elements, snapshots
 from plumbline.operators.joins import COPIES, join_nulls_equal, lookup
 from plumbline.plans.audit import FAMILY_COLUMNS, Audit
+from plumbline.plans.content import Content
 from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import once, side_by_side
-from plumbline.sources.inputs import Inputs
 
 
 class GrowthAudit(Audit):
@@ -28,17 +26,22 @@ class GrowthAudit(Audit):
     knows for the first time is repeated for later snapshots, and of a file's own rows only its base
     points, levels, export views, links and doubly defined names.
 
-    It serves `totals`. The ``copies`` of `section_statuses` are not kept apart by snapshot.
+    It serves `totals` and `fault_counts`. The ``copies`` of `section_statuses` are not kept apart
+    by snapshot.
     """
 
-    def __init__(self, inputs: Inputs, times: Sequence[datetime]) -> None:
-        files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
+    def __init__(self, content: Content, files: DataFrame, times: Sequence[datetime]) -> None:
         self.calendar, self._arrivals = side_by_side(
-            inputs.spark,
+            content.inputs.spark,
             lambda: materialize(snapshots.revision_calendar(files, times), "calendar"),
             lambda: materialize(snapshots.arrivals(files, times), "arrivals"),
         )
-        super().__init__(inputs, self._from_then_on(self._arrivals))
+        revisions = self._from_then_on(self._arrivals)
+        super().__init__(content.inputs, revisions, content.checks, content)
+
+    def at_all_times(self, results: DataFrame) -> DataFrame:
+        """Results per project, repeated for the times at which the project had not changed."""
+        return snapshots.carry_forward(results, self.calendar)
 
     def _from_then_on(self, facts: DataFrame) -> DataFrame:
         """Repeat facts for the project's later snapshots."""
@@ -48,14 +51,14 @@ class GrowthAudit(Audit):
 
     def _variants(self) -> DataFrame:
         """A variant matters when it is new, or arrives in a lower file than before."""
-        arrived = parameters.variants(elements.in_files(self.inputs.parameter_defs, self._arrivals))
+        arrived = parameters.variants(elements.in_files(self.content.definitions(), self._arrivals))
         variant = Window.partitionBy("project_id", "parameter_id", *parameters.DEFINITION)
         lowest = F.min("file_id").over(variant.orderBy("snapshot"))
         news = arrived.withColumn("lowest", lowest).where("file_id = lowest").drop("lowest")
         return self._from_then_on(news)
 
     def _used_parameters(self) -> DataFrame:
-        used = elements.in_files(values.usage_per_file(self.inputs), self._arrivals)
+        used = elements.in_files(self.content.usage(), self._arrivals)
         first_use = F.min("snapshot").alias("snapshot")
         return self._from_then_on(used.groupBy("project_id", "parameter_id").agg(first_use))
 
@@ -63,21 +66,20 @@ class GrowthAudit(Audit):
     def duplicate_parameters(self) -> DataFrame:
         """Parameter names that a file defines more than once."""
         name = ["file_id", "parameter_name"]
-        defined = self._ranked(elements.in_files(self.inputs.parameter_defs, self._arrivals))
+        defined = self._ranked(elements.in_files(self.content.definitions(), self._arrivals))
         repeated = defined.groupBy(*name).agg(F.sum(COPIES).alias("count")).where("count > 1")
         suspects = join_nulls_equal(defined, repeated, name, "left_semi")
         return parameters.duplicates(self._from_then_on(suspects), self.dictionary)
 
     def _evidence_rows(self) -> DataFrame:
         rows = super()._evidence_rows()
-        subjects = self._subjects("coordinates", "levels")
-        marks = is_marker(subjects, "value") | views.has_keyword(self.rules)
+        marks = self.content.marks_an_element("value")
         return lookup(rows, rows.where(marks).select(*ELEMENT).distinct(), ELEMENT, "inner")
 
     @once
     def _section_families(self) -> DataFrame:
         """Only elements without a family name are counted, so only they are kept per arrival."""
-        described = elements.describe_by_type(self._flagged_elements(), self._arrivals, self.inputs)
+        described = elements.place(self.content.type_families(), self._arrivals, self.inputs)
         family = [name for name in (*SECTION, *FAMILY_COLUMNS) if name not in ("snapshot", COPIES)]
         arrival = F.when(F.col("family_name").isNull(), F.col("snapshot")).alias("arrival")
         first_seen = described.groupBy(*family, arrival).agg(

@@ -10,15 +10,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.audits import faults, scorecard
-from plumbline.functions.weeks import wall_clock
+from plumbline.audits import scorecard
 from plumbline.operators import snapshots
-from plumbline.operators.files import active_projects, audited_files
 from plumbline.operators.joins import stack
-from plumbline.plans.audit import Audit
-from plumbline.plans.growth import GrowthAudit
-from plumbline.plans.isolation import isolate_failures
-from plumbline.runtime.scratch import materialize, scratch_scope
+from plumbline.plans.assessment import OUTCOME_SCHEMA, Assessment, Review
+from plumbline.runtime.scratch import scratch_scope
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Draft, PublishedTable
 from plumbline.sources.inputs import Inputs
@@ -26,30 +22,29 @@ from plumbline.sources.inputs import Inputs
 log = logging.getLogger(__name__)
 
 Approval = Callable[[DataFrame], None]
-Review = Callable[[DataFrame], DataFrame]
-Auditor = Callable[[Sequence[datetime]], DataFrame]
+Assessor = Callable[[Sequence[datetime]], Assessment]
 _QUARANTINE_SCHEMA = "datetime timestamp_ntz, project_id bigint, reason string, bad_rows bigint"
 
 
 class History:
     """The tables under one location, each with a part per run that can be replaced alone.
 
-    ``totals`` holds every count behind the scorecard, ``quarantine`` the rejected projects and
-    ``scorecard`` the scores. They are published in that order: a run is finished once its scorecard
-    is visible, and a run that stopped earlier resumes from its totals without auditing again.
-    ``run_log`` is added by `log_run`.
+    ``quarantine`` holds the rejected projects, ``totals`` every count behind the scorecard along
+    with each project's outcome, ``scorecard`` the scores and ``run_log`` the outcomes. They are
+    published in that order. The last two follow from the totals alone, so a run or a retry that
+    stopped after those is finished without auditing again.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.totals = PublishedTable(spark, f"{location}/totals")
         self.quarantine = PublishedTable(spark, f"{location}/quarantine", _QUARANTINE_SCHEMA)
+        self.totals = PublishedTable(spark, f"{location}/totals")
         self.scorecard = PublishedTable(spark, f"{location}/scorecard", scorecard.SCHEMA)
-        self.run_log = PublishedTable(spark, f"{location}/run_log")
+        self.run_log = PublishedTable(spark, f"{location}/run_log", OUTCOME_SCHEMA)
 
     def scores(self, *times: datetime) -> DataFrame:
         """The scorecard rows of these runs, or of all runs."""
-        return self.scorecard.read(map(_part_name, times) if times else None)
+        return _read(self.scorecard, times)
 
     def latest_scores(self) -> DataFrame:
         """The scorecard rows of the latest finished run; none without one."""
@@ -57,53 +52,100 @@ class History:
 
     def rejections(self, *times: datetime) -> DataFrame:
         """The rejected projects of these runs, or of all runs."""
-        return self.quarantine.read(map(_part_name, times) if times else None)
+        return _read(self.quarantine, times)
+
+    def outcomes(self, *times: datetime) -> DataFrame:
+        """What became of every project in these runs, or in all; see `Assessment.outcomes`."""
+        return _read(self.run_log, times)
 
     def finished_runs(self) -> list[datetime]:
         """The times of the runs whose scorecard is published."""
         return sorted(map(_part_time, self.scorecard.manifest().parts))
 
     def add(
-        self, times: Sequence[datetime], audit: Auditor, approve: Approval | None = None
+        self, times: Sequence[datetime], assess: Assessor, approve: Approval | None = None
     ) -> None:
-        """Finish the unfinished runs among ``times``. ``audit`` gives the totals of some runs."""
-        unfinished = sorted(set(times) - set(self.finished_runs()))
+        """Finish the unfinished runs among ``times``, assessing those that have no totals yet."""
         audited = self.totals.manifest().parts
-        if unaudited := [time for time in unfinished if _part_name(time) not in audited]:
-            self._publish_totals(unaudited, audit)
-        if unfinished:
-            self._publish_scores(unfinished, approve)
+        if unaudited := sorted(time for time in set(times) if _part_name(time) not in audited):
+            with scratch_scope(self.spark):
+                self._record(unaudited, assess(unaudited))
+        self._release(times, approve)
 
     def replace(
-        self, times: Sequence[datetime], audit: Auditor, approve: Approval | None = None
+        self, times: Sequence[datetime], assess: Assessor, approve: Approval | None = None
     ) -> None:
         """Store these runs anew, finished or not, and leave all other runs alone."""
-        self._publish_totals(times, audit)
-        self._publish_scores(times, approve)
+        with scratch_scope(self.spark):
+            self._record(times, assess(times))
+        self._release(times, approve)
+
+    def retry(
+        self,
+        time: datetime,
+        assess: Callable[[DataFrame], Assessment],
+        approve: Approval | None = None,
+    ) -> None:
+        """Assess anew the projects that failed in a run, and keep what is stored of the others."""
+        if _part_name(time) not in self.totals.manifest().parts:
+            raise FileNotFoundError(f"No run of {time} is stored at {self.totals.location}")
+        self._release([time], approve)
+        failed = self.outcomes(time).where(F.col("outcome") == "failed")
+        if not failed.isEmpty():
+            with scratch_scope(self.spark):
+                self._record([time], assess(failed), only=failed)
+            self._release([time], approve)
 
     def set_aside(self, times: Sequence[datetime], rejected: DataFrame) -> None:
         """Store the rejected projects of these runs."""
-        rows = rejected.withColumnRenamed("snapshot", "datetime")
-        _draft(self.quarantine, rows, "datetime", times).publish()
-
-    def _publish_totals(self, times: Sequence[datetime], audit: Auditor) -> None:
-        with scratch_scope(self.spark):
-            _draft(self.totals, audit(times), "snapshot", times).publish()
+        draft = _draft(self.quarantine, _dated(rejected), "datetime", times)
+        draft.publish()
+        for time in times:
+            if draft.parts[_part_name(time)]:
+                log.warning("Run %s rejected projects; see %s", time, self.quarantine.location)
 
-    def _publish_scores(self, times: Sequence[datetime], approve: Approval | None) -> None:
-        totals = self.totals.read(map(_part_name, times))
-        draft, _ = side_by_side(
+    def _record(
+        self, times: Sequence[datetime], assessment: Assessment, only: DataFrame | None = None
+    ) -> None:
+        """Store an assessment in place of the runs' projects, or of ``only`` some of them.
+
+        The quarantine is published as soon as it is known, even if the scoring then breaks down.
+        """
+
+        def merged(table: PublishedTable, *rows: DataFrame) -> DataFrame:
+            if only is None:
+                return stack(rows)
+            return stack([*rows, _read(table, times).join(only, "project_id", "left_anti")])
+
+        def quarantine() -> None:
+            self.set_aside(times, merged(self.quarantine, _dated(assessment.rejections)))
+
+        def totals() -> Draft:
+            rows = merged(self.totals, assessment.totals, assessment.outcomes)
+            return _draft(self.totals, rows, "snapshot", times)
+
+        _, draft = side_by_side(self.spark, quarantine, totals)
+        draft.publish(**dict.fromkeys(draft.parts, draft.base.number + 1))
+
+    def _release(self, times: Sequence[datetime], approve: Approval | None) -> None:
+        """Publish the scores and the log of those runs whose totals are newer than their log."""
+        recorded, released = self.totals.manifest().notes, self.run_log.manifest().notes
+        names = {time: _part_name(time) for time in times}
+        due = [time for time, name in names.items() if recorded.get(name) != released.get(name)]
+        if not due:
+            return
+        totals, columns = _read(self.totals, due), self.run_log.read([]).columns
+        scores = scorecard.from_totals(totals.where(F.col("outcome").isNull()))
+        outcomes = _dated(totals.where(F.col("outcome").isNotNull())).select(columns)
+        scores, outcomes = side_by_side(
             self.spark,
-            lambda: _draft(self.scorecard, scorecard.from_totals(totals), "datetime", times),
-            lambda: self.set_aside(times, faults.rejected_projects(totals)),
+            partial(_draft, self.scorecard, scores, "datetime", due),
+            partial(_draft, self.run_log, outcomes, "datetime", due),
         )
         if approve:
-            approve(draft.read())
-        draft.publish()
-        rejecting = self.quarantine.manifest().parts
-        for time in times:
-            if rejecting[_part_name(time)]:
-                log.warning("Run %s rejected projects; see %s", time, self.quarantine.location)
+            approve(scores.read())
+        scores.publish()
+        outcomes.publish(**{names[time]: recorded[names[time]] for time in due})
 
 
 def _part_name(time: datetime) -> str:
@@ -119,10 +161,18 @@ def _part_of(time: str) -> Column:
     return F.rpad(F.translate(F.col(time).cast("string"), "-:. ", ""), 20, "0")
 
 
+def _read(table: PublishedTable, times: Sequence[datetime]) -> DataFrame:
+    return table.read(map(_part_name, times) if times else None)
+
+
 def _draft(table: PublishedTable, rows: DataFrame, time: str, runs: Sequence[datetime]) -> Draft:
     return table.draft(rows, _part_of(time), map(_part_name, runs))
 
 
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("snapshot", "datetime")
+
+
 def run_weekly(
     inputs: Inputs,
     run_time: datetime,
@@ -134,101 +184,55 @@ def run_weekly(
 ) -> DataFrame:
     """Audit all files, add the run to the history at ``location``, and return its scorecard.
 
-    Faulty projects go to the quarantine table and don't stop the others. The rows appear all at
-    once; a run that was stopped can be started again, and repeating a finished one changes nothing.
-    ``approve`` is shown the written rows before anyone else sees them, and may raise to stop.
-    ``again`` discards whatever the run has stored so far, as after correcting the inputs.
+    Faulty projects go to the quarantine table, and those that raise any other error are logged as
+    failed; neither stop the others, however many they are. That includes errors from ``review``, a
+    step of the caller's that the section totals pass through.
 
-    A project that raises any other error is left out too; see `plans.isolation` and `log_run`. That
-    includes errors from ``review``, a step of the caller's that the section totals pass through.
+    The rows appear all at once. A run that was stopped can be started again. Repeating a finished
+    one is `retry_failed`, and so changes nothing unless a project failed. ``approve`` is shown the
+    written rows before anyone else sees them, and may raise to stop. ``again`` discards whatever
+    the run has stored so far, as after correcting the standards.
     """
     history = History(inputs.spark, location)
-    store = history.replace if again else history.add
-    store([run_time], lambda _: _surviving_totals(inputs.open(), run_time, review), approve)
+    if not again and run_time in history.finished_runs():
+        retry_failed(inputs, run_time, location, approve=approve, review=review)
+    else:
+        store = history.replace if again else history.add
+        store([run_time], lambda _: Assessment.of_run(inputs, run_time, review), approve)
     return history.scores(run_time)
 
 
-def _surviving_totals(inputs: Inputs, run_time: datetime, review: Review | None) -> DataFrame:
-    """The section totals, in which a failed project has one row: its ``failure``, and no counts."""
-    files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
-    files = snapshots.stamp(files, run_time)
-
-    def audit(chosen: Column | None) -> DataFrame:
-        if chosen is None:
-            return Audit(inputs, files).totals
-        return Audit.of_some_files(inputs, files.where(chosen)).totals
-
-    def reviewed(chosen: Column | None) -> DataFrame:
-        return materialize(review(totals if chosen is None else totals.where(chosen)), "reviewed")
-
-    parts, failures = isolate_failures(files, audit)
-    if review:
-        totals = materialize(stack(parts), "totals")
-        parts, more_failures = isolate_failures(totals, reviewed)
-        failures |= more_failures
-    parts = [_without_failure(stack(parts))]
-    if failures:
-        failed = inputs.spark.createDataFrame(failures.items(), "project_id bigint, failure string")
-        faultless = failed.withColumns(dict.fromkeys(faults.REASONS, F.lit(0)))
-        parts.append(snapshots.stamp(faultless, run_time))
-    return stack(parts)
-
-
-def log_run(inputs: Inputs, run_time: datetime, location: str) -> DataFrame:
-    """Store and return what became of every project in a finished run.
+def retry_failed(
+    inputs: Inputs,
+    run_time: datetime,
+    location: str,
+    *,
+    approve: Approval | None = None,
+    review: Review | None = None,
+) -> DataFrame:
+    """Audit again the projects that a stored run logs as failed, and return the run's log.
 
-    Its ``outcome`` is ``inactive``, ``no_files``, ``rejected``, ``failed`` or ``published``, with
-    its ``published_rows`` and, if it was rejected or failed, the cause as ``detail``.
+    Only their content is read, from all the files that ``inputs`` has now; to mend a past week,
+    pass `as_loaded_by` that time. Rows that are already published stay as they are.
     """
     history = History(inputs.spark, location)
-    totals = history.totals.read([_part_name(run_time)])
-    too_large = F.when(scorecard.lacks_a_score(), "An error count doesn't fit a bigint")
-    facts = [
-        inputs.projects.select("project_id"),
-        active_projects(inputs.projects, inputs.rules).selectExpr("project_id", "1 as active"),
-        totals.select("project_id", "snapshot", F.coalesce("failure", too_large).alias("failure")),
-        history.rejections(run_time).select("project_id", "reason"),
-        history.scores(run_time).select("project_id", "section"),
-    ]
-    reasons = F.nullif(F.array_join(F.sort_array(F.collect_set("reason")), ", "), F.lit(""))
-    outcome = (
-        F.when(F.count("active") == 0, "inactive")
-        .when(F.count("snapshot") == 0, "no_files")
-        .when(F.count("reason") > 0, "rejected")
-        .when(F.count("failure") > 0, "failed")
-        .otherwise("published")
-    )
-    entries = (
-        stack(facts)
-        .groupBy(wall_clock(run_time).alias("datetime"), "project_id")
-        .agg(
-            outcome.alias("outcome"),
-            F.count("section").alias("published_rows"),
-            F.coalesce(reasons, F.min("failure")).alias("detail"),
-        )
-    )
-    draft = _draft(history.run_log, entries, "datetime", [run_time])
-    draft.publish()
-    return draft.read().drop("datetime")
+    assess = partial(Assessment.of_projects, inputs, time=run_time, review=review)
+    history.retry(run_time, assess, approve)
+    return history.outcomes(run_time)
 
 
-def snapshot_totals(inputs: Inputs, times: Sequence[datetime]) -> DataFrame:
-    """The section totals of every project as it stood at each of these times.
-
-    The large tables are read as often as for a single run, and each project is audited only at
-    the times by which it had changed.
-    """
-    audit = GrowthAudit(inputs.open(), times)
-    return _without_failure(snapshots.carry_forward(audit.totals, audit.calendar))
-
-
-def _without_failure(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("failure", F.lit(None).cast("string"))
+def as_loaded_by(inputs: Inputs, time: datetime) -> Inputs:
+    """The inputs without the files that were loaded at or after ``time``."""
+    return inputs.replace(model_files=snapshots.as_of(inputs.model_files, time))
 
 
 def backfill(inputs: Inputs, location: str, times: Sequence[datetime] | None = None) -> DataFrame:
-    """Rebuild the history for every week in which files were loaded, or only for ``times``."""
+    """Rebuild the history for every week in which files were loaded, or only for ``times``.
+
+    The large tables are read as often as for a single run, and each project is audited only at the
+    times by which it had changed. A project that raises an error lacks only the weeks concerned.
+    """
     times = snapshots.weekly_times(inputs.model_files) if times is None else times
     history = History(inputs.spark, location)
-    history.replace(times, partial(snapshot_totals, inputs))
+    history.replace(times, partial(Assessment.of_weeks, inputs))
     return history.scores(*times)

@@ -1,48 +1,99 @@
-"""Carrying a job over all projects past an unforeseen error in some of them."""
+"""Carrying a job over all projects past unforeseen errors in any number of them."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.runtime import errors
+from plumbline.runtime.session import side_by_side
+
 log = logging.getLogger(__name__)
 
-# More failures than this point to the cluster or the code rather than to the projects' data.
-MAX_FAILED_PROJECTS = 10
-_CAUSE_CHARACTERS = 500
+_PARTS = 4
+_NO_PROJECT = (1, 0)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Part of a job: the snapshots at ``times`` of all projects, or of a range of their ids."""
+
+    times: tuple[datetime, ...]
+    projects: tuple[int, int] | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows of the scope's projects."""
+        return rows.where(F.col("project_id").between(*self.projects)) if self.projects else rows
+
+
+class Failure(NamedTuple):
+    """A project that fails even alone, at one snapshot."""
+
+    snapshot: datetime
+    project_id: int
+    cause: str
 
 
 def isolate_failures(
-    projects: DataFrame, attempt: Callable[[Column | None], DataFrame]
-) -> tuple[list[DataFrame], dict[int, str]]:
-    """Run ``attempt`` for all projects at once; where it fails, for each half of them in turn.
-
-    ``attempt`` gets a condition on ``project_id``, or `None` for all, and must compute its result
-    before it returns. This gives the results that succeeded, and the cause for each project that
-    fails even alone. The halves shrink quickly, so finding one such project repeats the work on
-    about twice the data. An error is raised if it occurs without any project, or in more than
-    `MAX_FAILED_PROJECTS`.
+    projects: DataFrame, times: Sequence[datetime], attempt: Callable[[Scope], DataFrame]
+) -> tuple[list[DataFrame], list[Failure]]:
+    """Run ``attempt`` on everything at once and, wherever it fails, on smaller and smaller parts.
+
+    ``attempt`` must compute its result before it returns. This gives the results that succeeded, at
+    least one, and the failures. Projects are divided first, and then a lone project's ``times``,
+    so that a bad file costs its project only the snapshots that see it. Finding one failure repeats
+    the work on about four thirds of the data.
+
+    Only errors of the data are put down to projects; see `runtime.errors`. Any other is raised at
+    once, and so is an error that also occurs without any project.
     """
-    project_id, results, failures = F.col("project_id"), [], {}
-    pending: list[Column | None] = [None]
-    while pending:
-        chosen = pending.pop()
+
+    def tried(scope: Scope) -> DataFrame | Exception:
         try:
-            results.append(attempt(chosen))
+            return attempt(scope)
         except Exception as error:
-            results = results or [attempt(F.lit(False))]
-            spread = (F.min(project_id), F.percentile_approx(project_id, 0.5), F.max(project_id))
-            suspects = projects if chosen is None else projects.where(chosen)
-            low, middle, high = suspects.select(project_id).distinct().agg(*spread).first()
-            if low is None or len(failures) == MAX_FAILED_PROJECTS:
+            if errors.kind_of(error) is not errors.ErrorKind.DATA:
                 raise
-            if low == high:
-                failures[low] = f"{type(error).__name__}: {error}"[:_CAUSE_CHARACTERS]
-                log.warning("Project %s failed: %s", low, failures[low])
+            return error
+
+    pending, results, failures = [Scope(tuple(sorted(times)))], [], []
+    while pending:
+        scopes, pending = pending[:_PARTS], pending[_PARTS:]
+        outcomes = side_by_side(projects.sparkSession, *(partial(tried, s) for s in scopes))
+        for scope, outcome in zip(scopes, outcomes, strict=True):
+            if not isinstance(outcome, Exception):
+                results.append(outcome)
+                continue
+            results = results or [attempt(Scope(scope.times, _NO_PROJECT))]
+            parts = _divided(scope, projects)
+            if not parts:
+                raise outcome
+            if len(parts) > 1:
+                pending += parts
             else:
-                middle = min(max(middle, low), high - 1)
-                pending += [project_id.between(middle + 1, high), project_id.between(low, middle)]
+                project_id, _ = parts[0].projects
+                failures.append(Failure(*scope.times, project_id, errors.describe(outcome)))
+                log.warning("At %s, project %s failed: %s", *failures[-1])
     return results, failures
+
+
+def _divided(scope: Scope, projects: DataFrame) -> list[Scope]:
+    """Parts of about equal size: one if the scope can't be divided, none if it is empty."""
+    project_id, shares = F.col("project_id"), [part / _PARTS for part in range(1, _PARTS)]
+    spread = (F.min(project_id), F.percentile_approx(project_id, shares), F.max(project_id))
+    low, quantiles, high = scope.of(projects).select(project_id).distinct().agg(*spread).first()
+    if low is None:
+        return []
+    if low == high:
+        cuts = sorted({len(scope.times) * part // _PARTS for part in range(_PARTS + 1)})
+        return [Scope(scope.times[start:end], (low, high)) for start, end in pairwise(cuts)]
+    cuts = sorted({low - 1, high, *(min(max(cut, low), high - 1) for cut in quantiles)})
+    return [Scope(scope.times, (before + 1, last)) for before, last in pairwise(cuts)]

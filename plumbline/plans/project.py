@@ -26,10 +26,15 @@ def audit_project(inputs: Inputs, name: str, run_time: datetime, location: str)
     Their ``scores``, ``findings`` and ``faults`` go to tables of those names under ``location``,
     which have a part per project id; other projects' parts stay as they are. A rejected project
     gets its findings and the reasons it is ``rejected_for``, but null scores.
+
+    The source is asked for these projects' files by project id, and for their content by file id.
     """
-    chosen = inputs.open().projects.where(F.col("project_name") == name)
-    files = audited_files(chosen, inputs.model_files, inputs.rules)
-    audit = Audit.of_some_files(inputs, snapshots.stamp(files, run_time))
+    chosen = inputs.projects.where(F.col("project_name") == name)
+    ids = [project_id for (project_id,) in chosen.select("project_id").collect()]
+    files = inputs.model_files.where(F.col("project_id").isin(ids))
+    files = snapshots.stamp(audited_files(chosen, files, inputs.rules), run_time)
+    audit = Audit.of_some_files(inputs, files)
+    audit.inputs.open()
     totals, findings = side_by_side(
         inputs.spark,
         lambda: materialize(audit.totals, "totals"),
@@ -37,12 +42,11 @@ def audit_project(inputs: Inputs, name: str, run_time: datetime, location: str)
     )
     scores = scorecard.from_totals(totals).withColumnRenamed("datetime", "snapshot")
     rejections = faults.rejected_projects(totals)
-    parts = [str(project_id) for (project_id,) in chosen.select("project_id").collect()]
 
     def store(table: str, rows: DataFrame) -> None:
         stored = PublishedTable(inputs.spark, f"{location}/{table}")
         dated = rows.withColumnRenamed("snapshot", "datetime")
-        stored.draft(dated, F.col("project_id").cast("string"), parts).publish()
+        stored.draft(dated, F.col("project_id").cast("string"), map(str, ids)).publish()
 
     results = {"scores": scores, "findings": findings, "faults": rejections}
     side_by_side(inputs.spark, *(partial(store, *result) for result in results.items()))

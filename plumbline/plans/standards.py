@@ -7,9 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline import schemas
+from plumbline.runtime import storage
 from plumbline.runtime.scratch import materialize
 from plumbline.sinks.published import PublishedTable
-from plumbline.sources.workbooks import PROBLEMS, Layout, read_workbooks, sheet_report
+from plumbline.sources.workbooks import (
+    CATALOG,
+    PROBLEMS,
+    Layout,
+    read_workbooks,
+    sheet_report,
+    workbook_catalog,
+)
 
 log = logging.getLogger(__name__)
 
@@ -28,3 +37,10 @@ def import_workbooks(
     if any(report.manifest().parts.values()):
         log.warning("Workbooks in %s have problems; see %s", folder, problems_location)
     return rows
+
+
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A family catalogue from a workbook, a folder of workbooks or a Parquet table."""
+    if any(name.endswith(".xlsx") for name in storage.list_names(spark, path)):
+        return workbook_catalog(read_workbooks(spark, path, CATALOG))
+    return schemas.conform(spark.read.parquet(path), "family_catalog")

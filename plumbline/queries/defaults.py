@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
-from plumbline.plans.audit import CHECKS, Audit
+from plumbline.plans.audit import Audit
+from plumbline.plans.content import CHECKS
 from plumbline.sources.inputs import Inputs
 
 RUN_TIME = datetime(2024, 4, 15)

@@ -35,7 +35,7 @@ def coordinate_errors(spark: SparkSession, folder: str) -> DataFrame:
 def coordinate_consensus(spark: SparkSession, folder: str) -> DataFrame:
     """The base point that most of a project's files share, for when the datum's is unusable."""
     audit = audit_of(spark, folder, "coordinates")
-    return datum.coordinate_consensus(audit.base_points, audit.rules).drop("snapshot")
+    return datum.coordinate_consensus(audit.contending_points, audit.rules).drop("snapshot")
 
 
 def datum_coverage(spark: SparkSession, folder: str) -> DataFrame:

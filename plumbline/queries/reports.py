@@ -16,7 +16,10 @@ from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
 from plumbline.plans import current
 from plumbline.plans.audit import Audit
-from plumbline.plans.history import History, backfill, snapshot_totals
+from plumbline.plans.content import Content
+from plumbline.plans.digests import Digests, digest
+from plumbline.plans.growth import GrowthAudit
+from plumbline.plans.history import History, backfill
 from plumbline.plans.reporting import refresh_reports
 from plumbline.queries.defaults import RUN_TIME, WEEK, audit_of
 from plumbline.runtime.scratch import materialize, scratch_path
@@ -49,13 +52,15 @@ def finding_ages(spark: SparkSession, folder: str) -> DataFrame:
     """Each problem that a model has had: since when, for how many weeks, and if it still does.
 
     Every week, only a model's latest export counts, so exporting a fixed model closes its findings.
+    Each file is reduced once, and only its digest is repeated for the weeks that see it.
     """
     inputs = Inputs.from_folder(spark, folder).open()
     times = snapshots.weekly_times(inputs.model_files)
     files = audited_files(inputs.projects, inputs.model_files, inputs.rules)
     calendar = materialize(snapshots.revision_calendar(files, times), "calendar")
     latest = revisions.without_superseded(snapshots.revisions(files, calendar), "snapshot")
-    audit, last = Audit(inputs, latest), wall_clock(max(times, default=datetime.max))
+    audit = Audit(inputs, latest, content=Digests(digest(inputs, files), inputs))
+    last = wall_clock(max(times, default=datetime.max))
     return findings.ages(audit.findings, audit.files, calendar, last)
 
 
@@ -130,6 +135,7 @@ def _latest_scores(inputs: Inputs, history: str | None) -> DataFrame:
 
 def _weekly_scores(inputs: Inputs, history: str | None) -> DataFrame:
     if history is None:
-        totals = snapshot_totals(inputs, snapshots.weekly_times(inputs.model_files))
-        return scorecard.from_totals(materialize(totals, "totals"))
+        files = audited_files(inputs.open().projects, inputs.model_files, inputs.rules)
+        audit = GrowthAudit(Content(inputs), files, snapshots.weekly_times(inputs.model_files))
+        return scorecard.from_totals(materialize(audit.at_all_times(audit.totals), "totals"))
     return History(inputs.spark, history).scores()

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.insights import catalog
 from plumbline.operators import elements
 from plumbline.operators.joins import stack
-from plumbline.queries.defaults import files_of
+from plumbline.plans.catalog_change import assess_change
+from plumbline.plans.standards import read_catalog
+from plumbline.queries.defaults import audit_of, files_of
+from plumbline.runtime.scratch import scratch_path
+from plumbline.sinks.bucketed import BucketedTable
 from plumbline.sources import workbooks
 from plumbline.sources.inputs import Inputs
 
@@ -30,6 +34,29 @@ def catalog_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.reconciliation(inputs.family_catalog, exported)
 
 
+def catalog_change_impact(
+    spark: SparkSession,
+    folder: str,
+    before: str | None = None,
+    after: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """How a change of catalogue alone would move each section's family score, and what it touches.
+
+    ``before`` and ``after`` each name a Parquet table or a folder of workbooks. By default, the
+    catalogue's workbook exports are compared with its table. The changed families are stored with
+    their files, and a project's can be read alone.
+    """
+    audit = audit_of(spark, folder, "families")
+    inputs = audit.inputs
+    return assess_change(
+        audit,
+        read_catalog(spark, before) if before else workbooks.workbook_catalog(inputs.workbook_rows),
+        read_catalog(spark, after) if after else inputs.family_catalog,
+        BucketedTable(spark, location or scratch_path(spark, "changed-families"), "project_id"),
+    )
+
+
 def catalog_adoption(spark: SparkSession, folder: str) -> DataFrame:
     """How widely each catalogue version is used, including those that nobody uses."""
     inputs = Inputs.from_folder(spark, folder)

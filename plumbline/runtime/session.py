@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from functools import cached_property
-from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -66,10 +65,19 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 class once(cached_property):
-    """A cached property that steps running side by side compute only once."""
+    """A cached property that steps running side by side compute only once.
+
+    Those that are waiting for it share its error too. A later step tries again.
+    """
 
     def __get__(self, instance: Any, owner: type | None = None) -> Any:
         if instance is None:
             return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
-            return super().__get__(instance, owner)
+        key, mine = f"_{self.attrname}_pending", Future()
+        if (pending := vars(instance).setdefault(key, mine)) is mine:
+            try:
+                mine.set_result(super().__get__(instance, owner))
+            except BaseException as error:
+                mine.set_exception(error)
+            del vars(instance)[key]
+        return pending.result()

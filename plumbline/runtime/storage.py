@@ -27,6 +27,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+def list_files(spark: SparkSession, folder: str) -> tuple[str, list[tuple[str, int]]]:
+    """The folder's full name, ending in a slash, and each file's path below it with its size."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    root, files = file_system.makeQualified(hadoop_path).toString().rstrip("/") + "/", []
+    pending = [hadoop_path] if file_system.exists(hadoop_path) else []
+    while pending:
+        for entry in file_system.listStatus(pending.pop()):
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            else:
+                files.append((entry.getPath().toString().removeprefix(root), entry.getLen()))
+    return root, sorted(files)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -37,7 +51,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+class Made:
+    """A file or folder that this process has just made. Only such a one can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._made = _resolve(spark, path)
+
+    def discard(self) -> None:
+        """Remove it."""
+        self._file_system.delete(self._made, True)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> Made:
     """Make a small file appear complete or not at all. An existing file is never replaced."""
     folder = path.rpartition("/")[0]
     file_system, target = _resolve(spark, path)
@@ -49,18 +75,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(path)
+    return Made(spark, path)
 
 
-class TemporaryFolder:
+class TemporaryFolder(Made):
     """A new, uniquely named folder that goes away on `discard`, or else with the application."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-        self._file_system, self._made = _resolve(spark, self.path)
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid4().hex}")
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
 
     def discard(self) -> None:
         """Remove the folder that this object made."""
-        self._file_system.delete(self._made, True)
+        super().discard()
         self._file_system.cancelDeleteOnExit(self._made)

@@ -3,6 +3,7 @@
 A change is written as a delta, and readers fold the deltas together. Every eighth delta absorbs the
 seven before it, every sixty-fourth the seven such merges before it, and so on. So a table has few
 parts, and each row is rewritten a number of times that is logarithmic in the number of changes.
+A writer removes its own absorbed deltas and old manifests, so a stream can run for good.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.joins import stack
-from plumbline.sinks.published import PublishedTable
+from plumbline.sinks.published import PublishedTable, Retention
 
 _MERGED_AT_ONCE = 8
 
@@ -32,7 +33,7 @@ class FoldedTable:
         schema: str,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        self.table = PublishedTable(spark, location, schema)
+        self.table = PublishedTable(spark, location, schema, Retention())
         self._fold = fold
 
     def read(self) -> DataFrame:
@@ -43,6 +44,10 @@ class FoldedTable:
         """How many deltas have been added."""
         return self.table.manifest().notes.get("changes", 0)
 
+    def last_batch_id(self) -> int:
+        """The id that the latest delta was added with, or -1."""
+        return self.table.manifest().notes.get("batch_id", -1)
+
     def add(self, delta: DataFrame, batch_id: int | None = None) -> None:
         """Publish a delta, with its increasing ``batch_id`` so that a replay is skipped."""
         manifest = self.table.manifest()
@@ -64,7 +69,7 @@ class KeyedTable:
     """A table in which the few rows under one ``key`` are replaced together."""
 
     def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]) -> None:
-        self._key = list(key)
+        self.spark, self.location, self._key = spark, location, list(key)
         stored = f"{schema}, version bigint, is_deletion boolean"
         self._deltas = FoldedTable(spark, location, stored, self._latest)
 

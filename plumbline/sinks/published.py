@@ -7,12 +7,14 @@ manifest then says which folders are live::
     <location>/data/<write>/part=<name>/*.parquet
     <location>/manifests/00000042.json
 
-Nothing is ever deleted. `PublishedTable.retired_folders` lists what a retention job may remove.
+A writer that changes a table often clears up after itself through a `Retention`. What earlier runs
+wrote is never deleted; `PublishedTable.retired_folders` lists what a retention job may remove.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from plumbline.runtime import storage
 
+KEPT_STATES = 32
 _PART = "part"
 _WHOLE = "all"
 _SORTED_GROUP_ROWS = 20_000
@@ -41,20 +44,32 @@ class Manifest:
     @classmethod
     def latest(cls, spark: SparkSession, location: str) -> Manifest:
         """The live state; number 0 if nothing was published yet."""
-        names = [n for n in storage.list_names(spark, f"{location}/manifests") if n[0].isdigit()]
-        if not names:
+        if not (number := _latest_number(spark, location)):
             return cls()
-        return cls(**json.loads(storage.read_text(spark, f"{location}/manifests/{names[-1]}")))
+        return cls(**json.loads(storage.read_text(spark, _manifest_path(location, number))))
 
-    def supersede(self, spark: SparkSession, location: str, parts: Folders, **notes: Any) -> None:
+    def supersede(
+        self, spark: SparkSession, location: str, parts: Folders, **notes: Any
+    ) -> storage.Made:
         """Publish the next state. Raises `FileExistsError` if another writer got there first."""
         state = {
             "number": self.number + 1,
             "parts": {**self.parts, **parts},
             "notes": {**self.notes, **notes},
         }
-        path = f"{location}/manifests/{state['number']:08}.json"
-        storage.create_text(spark, path, json.dumps(state, indent=1))
+        path = _manifest_path(location, self.number + 1)
+        if _latest_number(spark, location) > self.number:
+            raise FileExistsError(path)
+        return storage.create_text(spark, path, json.dumps(state, indent=1))
+
+
+def _manifest_path(location: str, number: int) -> str:
+    return f"{location}/manifests/{number:08}.json"
+
+
+def _latest_number(spark: SparkSession, location: str) -> int:
+    names = storage.list_names(spark, f"{location}/manifests")
+    return max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
 
 
 def new_folder() -> str:
@@ -62,6 +77,32 @@ def new_folder() -> str:
     return f"data/{uuid4().hex}"
 
 
+def _writes_of(parts: Folders) -> set[str]:
+    return {folder.split("/")[1] for folder in parts.values() if folder}
+
+
+class Retention:
+    """Removes the manifests and folders that one writer has made, once they are long out of use.
+
+    The latest ``states`` of the table stay whole, so a reader may take as long as that many changes
+    do. Nothing is removed that this object wasn't handed when it was written.
+    """
+
+    def __init__(self, states: int = KEPT_STATES) -> None:
+        self._limit = states
+        self._states: deque[tuple[storage.Made, set[str]]] = deque()
+        self._folders: dict[str, storage.Made] = {}
+
+    def note(self, manifest: storage.Made, folder: storage.Made, live: Folders) -> None:
+        """Take a newly published state into account."""
+        self._folders[folder.path.rpartition("/")[2]] = folder
+        self._states.append((manifest, _writes_of(live)))
+        if len(self._states) > self._limit:
+            self._states.popleft()[0].discard()
+            for write in set(self._folders).difference(*(writes for _, writes in self._states)):
+                self._folders.pop(write).discard()
+
+
 @dataclass(frozen=True)
 class Draft:
     """Parts that are written but that no reader of the table can see yet."""
@@ -70,6 +111,7 @@ class Draft:
     base: Manifest
     parts: Folders
     schema: str
+    folder: storage.Made
 
     def read(self) -> DataFrame:
         """The rows as they were written."""
@@ -77,8 +119,10 @@ class Draft:
 
     def publish(self, **notes: Any) -> None:
         """Make all the parts visible at once."""
-        table = self.table
-        self.base.supersede(table.spark, table.location, self.parts, schema=self.schema, **notes)
+        table, notes = self.table, {"schema": self.schema, **notes}
+        manifest = self.base.supersede(table.spark, table.location, self.parts, **notes)
+        if table.retention:
+            table.retention.note(manifest, self.folder, {**self.base.parts, **self.parts})
 
 
 @dataclass(frozen=True)
@@ -91,6 +135,7 @@ class PublishedTable:
     spark: SparkSession
     location: str
     schema: str | None = None
+    retention: Retention | None = field(default=None, compare=False)
 
     def manifest(self) -> Manifest:
         """The table's live state."""
@@ -142,7 +187,7 @@ class PublishedTable:
             if name.startswith(f"{_PART}=")
         }
         schema = rows.schema.toNullable().toDDL()
-        return Draft(self, base, {**emptied, **written}, schema)
+        return Draft(self, base, {**emptied, **written}, schema, storage.Made(self.spark, path))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -150,6 +195,6 @@ class PublishedTable:
 
     def retired_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes. A write still running is listed too."""
-        live = {folder.split("/")[1] for folder in self.manifest().parts.values() if folder}
+        live = _writes_of(self.manifest().parts)
         writes = storage.list_names(self.spark, f"{self.location}/data")
         return [f"{self.location}/data/{write}" for write in writes if write not in live]

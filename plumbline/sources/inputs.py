@@ -11,6 +11,7 @@ from plumbline import schemas
 from plumbline.rules import DEFAULT_RULES, Rules
 from plumbline.runtime.session import once, side_by_side, tune
 from plumbline.sources import registry, workbooks
+from plumbline.sources.selection import FileSelection, selected
 from plumbline.sources.tables import FolderSource, Source
 
 _STANDARDS = ("parameter_registry", "system_families")
@@ -18,14 +19,15 @@ AUDIT_INPUTS = (*schemas.RELATIONAL_TABLES, *_STANDARDS)
 
 
 def _table(name: str) -> once:
-    return once(lambda inputs: inputs.source.read(name))
+    return once(lambda inputs: inputs.source.read(name, inputs._selection_in(name)))
 
 
 class Inputs:
     """The model exports, the standards they are audited against, and the rules.
 
     Each table is opened, and checked against its declared schema, on first use. A DataFrame passed
-    under a table's name stands in for the source's table.
+    under a table's name stands in for the source's table. With a ``selection``, the tables of file
+    content hold only the selected files, and the source is asked for no others.
     """
 
     projects = _table("projects")
@@ -41,13 +43,21 @@ class Inputs:
     registry_lines = _table("registry_lines")
     workbook_rows = _table("workbook_rows")
 
-    def __init__(self, source: Source, rules: Rules = DEFAULT_RULES, **given: DataFrame) -> None:
+    def __init__(
+        self,
+        source: Source,
+        rules: Rules = DEFAULT_RULES,
+        selection: FileSelection | None = None,
+        **given: DataFrame,
+    ) -> None:
         self.source = source
         self.rules = rules
+        self.selection = selection
         self.spark = tune(source.spark)
         self._given = given
         for name, rows in given.items():
-            setattr(self, name, rows if name in _STANDARDS else schemas.conform(rows, name))
+            rows = rows if name in _STANDARDS else schemas.conform(rows, name)
+            setattr(self, name, selected(rows, self._selection_in(name)))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Inputs:
@@ -85,9 +95,19 @@ class Inputs:
 
     def replace(self, **given: DataFrame) -> Inputs:
         """The same inputs with some tables swapped. The source's own are opened afresh."""
-        return Inputs(self.source, self.rules, **{**self._given, **given})
+        return Inputs(self.source, self.rules, self.selection, **{**self._given, **given})
+
+    def only(self, selection: FileSelection) -> Inputs:
+        """The same inputs with only some files' content. Other tables that are open stay so."""
+        narrowed = Inputs(self.source, self.rules, selection, **self._given)
+        others = {*schemas.COLUMNS, *_STANDARDS}.difference(schemas.CONTENT_TABLES)
+        vars(narrowed).update((name, vars(self)[name]) for name in others & vars(self).keys())
+        return narrowed
 
     def open(self, tables: Iterable[str] = AUDIT_INPUTS) -> Inputs:
         """Open tables now, so that a missing or mistyped column stops a job before it works."""
         side_by_side(self.spark, *(partial(getattr, self, name) for name in tables))
         return self
+
+    def _selection_in(self, table: str) -> FileSelection | None:
+        return self.selection if table in schemas.CONTENT_TABLES else None

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plumbline import schemas
 from plumbline.runtime import storage
 from plumbline.runtime.session import once
+from plumbline.sources.selection import FileSelection, selected
 
 # CSV has a header, and a quoted empty field is empty text while a bare one is null. A field that
 # doesn't fit its declared type stops the job instead of turning into null.
@@ -31,8 +32,11 @@ class Source(Protocol):
 
     spark: SparkSession
 
-    def read(self, table: str) -> DataFrame:
-        """The table with exactly its declared columns, or a `schemas.SchemaError`."""
+    def read(self, table: str, files: FileSelection | None = None) -> DataFrame:
+        """The table with exactly its declared columns, or a `schemas.SchemaError`.
+
+        Of a table of file content, only the rows of some ``files`` may be asked for.
+        """
 
 
 @dataclass(frozen=True)
@@ -50,15 +54,15 @@ class FolderSource:
         """Where the table is stored."""
         return f"{self.root.rstrip('/')}/{table}.{self.file_format}"
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now."""
+    def read(self, table: str, files: FileSelection | None = None) -> DataFrame:
+        """The table as it is now. How much is skipped for ``files`` depends on its row order."""
         reader = self.spark.read.format(self.file_format).options(**self._options)
         stored = reader.load(self.path(table))
         if self.file_format == "csv":
             kinds = schemas.COLUMNS[table]
             typed = (f"`{name}` {kinds.get(name.lower(), 'string')}" for name in stored.columns)
             stored = reader.schema(", ".join(typed)).load(self.path(table))
-        return schemas.conform(stored, table)
+        return selected(schemas.conform(stored, table), files)
 
     def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
         """The table as a stream of its files: those already there, then those that land later.
@@ -104,6 +108,9 @@ class DatabaseSource:
     ids, and of those files one of ``shares_per_file`` shares by the id of the element, type, family
     or parameter, so that no connection reads all of a very large file. A table may be given its own
     ``predicates`` instead: conditions in the database's SQL, of which every row meets exactly one.
+
+    Where only some files are wanted, their ids stand in the ``WHERE`` clause of every statement, so
+    an index on the file id spares the database the rest of the table.
     """
 
     spark: SparkSession
@@ -114,18 +121,23 @@ class DatabaseSource:
     predicates: Mapping[str, Sequence[str]] = field(default_factory=dict)
     shares_per_file: int = 4
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, files: FileSelection | None = None) -> DataFrame:
         """The table under our column names. Filters and column choices reach the database."""
         name, theirs = self.table_names.get(table, table), self.column_names.get(table, {})
         rows = self.database.read(self.spark, name)
-        if predicates := self.predicates.get(table) or self._shares(table, rows.columns):
-            rows = self.database.read(self.spark, name, predicates=list(predicates))
+        if conditions := self._conditions(table, rows.columns, files):
+            rows = self.database.read(self.spark, name, predicates=conditions)
+            rows = rows.coalesce(max(self.connections, len(self.predicates.get(table, ()))))
         renamed = rows.withColumnsRenamed({old: new for new, old in theirs.items()})
         return schemas.conform(renamed, table)
 
-    def _shares(self, table: str, columns: Sequence[str]) -> list[str]:
+    def _conditions(
+        self, table: str, columns: Sequence[str], files: FileSelection | None
+    ) -> list[str]:
+        """The ``WHERE`` clause of each statement."""
+        given = [f"({predicate})" for predicate in self.predicates.get(table, ())]
         if table not in schemas.CONTENT_TABLES:
-            return []
+            return given
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         spelt, theirs = {name.lower(): name for name in columns}, self.column_names.get(table, {})
 
@@ -133,19 +145,24 @@ class DatabaseSource:
             name = theirs.get(ours, ours)
             return dialects.get(self.database.url).quoteIdentifier(spelt.get(name.lower(), name))
 
-        file_id = quoted("file_id")
         local_id = quoted(next(name for name in schemas.COLUMNS[table] if name != "file_id"))
         shares = min(self.shares_per_file, self.connections)
         # Databases disagree on how to write a remainder, but all of them can do this.
         share = f"ABS({local_id} - FLOOR({local_id} / {shares}) * {shares})"
-        count, (lowest, highest) = self.connections // shares, self._file_id_bounds
-        cuts = [lowest + (highest - lowest + 1) * step // count for step in range(1, count)]
+        count = 1 if given else self.connections // shares
         return [
-            f"{files} AND {part}"
-            for files in _ranges(file_id, cuts)
-            for part in _ranges(share, range(1, shares))
+            f"{of_files} AND {part}"
+            for of_files in self._file_conditions(quoted("file_id"), count, files)
+            for part in given or _ranges(share, range(1, shares))
         ]
 
+    def _file_conditions(self, file_id: str, count: int, files: FileSelection | None) -> list[str]:
+        if files is not None:
+            return files.sql_conditions(file_id, count)
+        lowest, highest = self._file_id_bounds
+        cuts = [lowest + (highest - lowest + 1) * step // count for step in range(1, count)]
+        return _ranges(file_id, cuts)
+
     @once
     def _file_id_bounds(self) -> tuple[int, int]:
         lowest, highest = self.read("model_files").agg(F.min("file_id"), F.max("file_id")).first()

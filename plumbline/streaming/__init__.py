@@ -5,5 +5,5 @@ which it keeps both its checkpoint and its tables. Started again with the same l
 without losing or repeating rows. None has a watermark: files load weeks late and must still count.
 
 A micro-batch is reduced before it meets any join, and the other tables are read afresh for it. Rows
-whose file or project has not landed yet wait for a later batch. State lives in `sinks.deltas`.
+whose file or project has not landed yet wait until it has. State lives in `sinks.deltas`.
 """

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from plumbline.keys import LOCAL_FAMILY, NAMED_VERSION, TYPE
 from plumbline.operators import elements
-from plumbline.operators.files import audited_files
+from plumbline.operators.files import audited_files, narrowed_to
 from plumbline.operators.joins import join_nulls_equal
 from plumbline.sinks.deltas import FoldedTable
 from plumbline.sources.inputs import Inputs
-from plumbline.streaming.job import StreamingJob, for_each_batch
-from plumbline.streaming.waiting import admit, known_files
+from plumbline.streaming.job import StreamingJob
+from plumbline.streaming.waiting import admitting, known_files
 
 _ALERT = (
     "project_id bigint, section string, file_id bigint, "
@@ -24,14 +24,19 @@ def forbidden_families(element_instances: DataFrame, inputs: Inputs, location: s
     """Append one alert per file and forbidden family version, as soon as an element of it loads."""
     table = FoldedTable(inputs.spark, f"{location}/table", _ALERT)
 
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        now = inputs.replace()
-        kinds = elements.typed(batch).select(*TYPE, "local_family_id").distinct()
-        found = _forbidden(admit(kinds, known_files(now), location, batch_id), now)
-        new = join_nulls_equal(found, table.read(), ["file_id", *NAMED_VERSION], "left_anti")
-        table.add(new, batch_id)
-
-    return StreamingJob(for_each_batch(element_instances, alert), location, table.read)
+    def new_alerts(kinds: DataFrame, now: Inputs) -> DataFrame:
+        found = _forbidden(kinds, narrowed_to(kinds, now))
+        return join_nulls_equal(found, table.read(), ["file_id", *NAMED_VERSION], "left_anti")
+
+    return admitting(
+        element_instances,
+        inputs,
+        location,
+        reduce=lambda batch: elements.typed(batch).select(*TYPE, "local_family_id").distinct(),
+        known=known_files,
+        delta=new_alerts,
+        table=table,
+    )
 
 
 def _forbidden(kinds: DataFrame, inputs: Inputs) -> DataFrame:

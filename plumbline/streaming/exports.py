@@ -13,12 +13,13 @@ from plumbline import schemas
 from plumbline.functions.weeks import week_start
 from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files
-from plumbline.plans.history import History, snapshot_totals
+from plumbline.plans.assessment import Assessment
+from plumbline.plans.history import History
 from plumbline.sinks.deltas import FoldedTable
 from plumbline.sinks.published import Manifest
 from plumbline.sources.inputs import Inputs
 from plumbline.streaming.job import StreamingJob, for_each_batch
-from plumbline.streaming.waiting import admit, known_projects
+from plumbline.streaming.waiting import admitting, known_projects
 
 
 def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
@@ -27,6 +28,10 @@ def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> S
     A week is scored when a file of a later week lands, or when the stream has caught up and stops.
     Weeks that are due together share one audit. Should files of a scored week land after all, the
     snapshots that see them are replaced, so the history always equals a backfill of what landed.
+
+    A file's content is read once, for the first week that sees it, and kept as a digest; see
+    `plans.digests`. Every week is scored from the digests, by the standards as they then are. A
+    project that raises an error is logged as failed for that week, and tried again for the next.
     """
     spark, history = inputs.spark, History(inputs.spark, location)
     landed = FoldedTable(spark, f"{location}/landed_files", schemas.ddl("model_files"))
@@ -42,7 +47,8 @@ def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> S
         sizes = snapshots.weekly_sizes(so_far.model_files)
         if sizes and not including_latest:
             del sizes[max(sizes)]
-        noted, audit = Manifest.latest(spark, record).notes, partial(snapshot_totals, so_far)
+        noted = Manifest.latest(spark, record).notes
+        audit = partial(Assessment.of_weeks, so_far, digests=f"{location}/digests")
         if grown := [week for week, size in sizes.items() if noted.get(str(week), size) != size]:
             history.replace(grown, audit)
         # Noted after replacing and before adding, so that a stop at any point is made up for.
@@ -109,10 +115,13 @@ def _folding(
     def delta(files: DataFrame, now: Inputs) -> DataFrame:
         return fold(per_file(audited_files(now.projects, files, now.rules)))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        now = inputs.replace()
-        table.add(delta(admit(batch, known_projects(now), location, batch_id), now), batch_id)
-
     schema = delta(model_files, inputs).schema.toNullable().toDDL()
-    table = FoldedTable(inputs.spark, f"{location}/table", schema, fold)
-    return StreamingJob(for_each_batch(model_files, add), location, table.read)
+    return admitting(
+        model_files,
+        inputs,
+        location,
+        reduce=lambda batch: batch,
+        known=known_projects,
+        delta=delta,
+        table=FoldedTable(inputs.spark, f"{location}/table", schema, fold),
+    )

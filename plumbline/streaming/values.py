@@ -19,8 +19,9 @@ from plumbline.plans.audit import Audit
 from plumbline.runtime.scratch import materialize, scratch_scope
 from plumbline.sinks.deltas import FoldedTable, KeyedTable
 from plumbline.sources.inputs import Inputs
+from plumbline.sources.selection import selected
 from plumbline.streaming.job import StreamingJob, for_each_batch
-from plumbline.streaming.waiting import admit, known_files
+from plumbline.streaming.waiting import admitting, known_files
 
 _USAGE = ["project_id", "parameter_id"]
 _USAGE_COUNTS = ["value_rows", "blank_rows"]
@@ -33,17 +34,24 @@ def parameter_usage(instance_values: DataFrame, inputs: Inputs, location: str) -
     table = _table_of_sums(inputs.spark, f"{location}/table", _USAGE, _USAGE_COUNTS)
     is_blank = values.stored_text().isNull() & values.stored_number().isNull()
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        now = inputs.replace()
-        per_file = batch.groupBy(*FILE_PARAMETER).agg(
+    def per_file(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*FILE_PARAMETER).agg(
             F.count("*").alias("value_rows"), F.count_if(is_blank).alias("blank_rows")
         )
-        audited = admit(per_file, known_files(now), location, batch_id).join(
-            of_active_projects(now.model_files, now.projects, now.rules), "file_id"
-        )
-        table.add(_sums(audited, _USAGE, _USAGE_COUNTS), batch_id)
 
-    return StreamingJob(for_each_batch(instance_values, add), location, table.read)
+    def per_project(counts: DataFrame, now: Inputs) -> DataFrame:
+        files = of_active_projects(now.model_files, now.projects, now.rules)
+        return _sums(counts.join(files, "file_id"), _USAGE, _USAGE_COUNTS)
+
+    return admitting(
+        instance_values,
+        inputs,
+        location,
+        reduce=per_file,
+        known=known_files,
+        delta=per_project,
+        table=table,
+    )
 
 
 def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) -> StreamingJob:
@@ -67,7 +75,7 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
         if audit.files.isEmpty():
             return
         inherited = values.selected_values(audit.inputs, sieve.passes(subjects)).where("inherited")
-        own = streamed.read()
+        own = selected(streamed.read(), audit.inputs.selection)
         held = own.unionByName(inherited.withColumns(counts).select(own.columns))
         named = parameters.with_names(held, audit.files, audit.parameter_names)
         judged = views.file_verdicts(views.counted_views(named, rules), audit.files)

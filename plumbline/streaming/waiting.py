@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.sinks.published import PublishedTable
+from plumbline.sinks.deltas import FoldedTable
+from plumbline.sinks.published import PublishedTable, Retention
 from plumbline.sources.inputs import Inputs
+from plumbline.streaming.job import StreamingJob, for_each_batch
 
 
 def known_projects(inputs: Inputs) -> DataFrame:
@@ -19,20 +23,49 @@ def known_files(inputs: Inputs) -> DataFrame:
     return inputs.model_files.join(inputs.projects, "project_id", "left_semi").select("file_id")
 
 
-def admit(arrived: DataFrame, known: DataFrame, location: str, batch_id: int) -> DataFrame:
-    """The rows of this batch and of earlier ones whose id is ``known`` for the first time.
+def admitting(
+    stream: DataFrame,
+    inputs: Inputs,
+    location: str,
+    *,
+    reduce: Callable[[DataFrame], DataFrame],
+    known: Callable[[Inputs], DataFrame],
+    delta: Callable[[DataFrame, Inputs], DataFrame],
+    table: FoldedTable,
+) -> StreamingJob:
+    """A job that adds to ``table`` the ``delta`` of each row, once the row's id is ``known``.
 
-    A checkpoint never returns to a batch, so the other rows are stored at ``location`` to be tried
-    again. The decision is stored with them, and a replayed batch gets the same rows. Reduce a batch
-    to counts or distinct rows first. The result belongs to the session of ``known``.
+    A checkpoint never returns to a batch, so the other rows, as ``reduce`` leaves them, are stored
+    at ``location``. They are tried again with every batch, and when the stream has caught up. Each
+    round's decision is stored before its delta, so a stop at any point loses and doubles nothing.
     """
-    schema = arrived.schema.toNullable().toDDL()
-    table = PublishedTable(arrived.sparkSession, f"{location}/waiting", schema)
-    if batch_id > table.manifest().notes.get("batch_id", -1):
-        rows = arrived.unionByName(table.read(["waiting"]))
-        marked = rows.join(known.withColumn("state", F.lit("admitted")), known.columns, "left")
+    schema = reduce(stream).schema.toNullable().toDDL()
+    room = PublishedTable(inputs.spark, f"{location}/waiting", schema, Retention())
+
+    def deliver(now: Inputs) -> None:
+        round_id = room.manifest().number - 1
+        if round_id > table.last_batch_id():
+            table.add(delta(room.read(["admitted"]), now), round_id)
+
+    def decide(rows: DataFrame, now: Inputs, **notes: int) -> None:
+        ids = known(now)
+        marked = rows.join(ids.withColumn("state", F.lit("admitted")), ids.columns, "left")
         state = F.coalesce("state", F.lit("waiting"))
-        table.draft(marked, state, ["admitted", "waiting"], columns=rows.columns).publish(
-            batch_id=batch_id
-        )
-    return PublishedTable(known.sparkSession, table.location).read(["admitted"])
+        room.draft(marked, state, ["admitted", "waiting"], columns=rows.columns).publish(**notes)
+        deliver(now)
+
+    def receive(batch: DataFrame, batch_id: int) -> None:
+        now = inputs.replace()
+        deliver(now)
+        if batch_id > room.manifest().notes.get("batch_id", -1):
+            decide(reduce(batch).unionByName(room.read(["waiting"])), now, batch_id=batch_id)
+
+    def try_again() -> None:
+        now, waiting = inputs.replace(), room.read(["waiting"])
+        deliver(now)
+        if room.manifest().parts.get("waiting"):
+            ids = known(now)
+            if not waiting.join(ids, ids.columns, "left_semi").isEmpty():
+                decide(waiting, now)
+
+    return StreamingJob(for_each_batch(stream, receive), location, table.read, try_again)

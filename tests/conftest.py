@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from plumbline.runtime.session import build_session
 from tests.support.portfolios import hand_traced, unruly
@@ -27,6 +27,19 @@ def spark() -> Iterator[SparkSession]:
     yield session
 
 
+@pytest.fixture
+def stage_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is stored from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Fifty projects of realistic, dirty exports."""

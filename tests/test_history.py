@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from plumbline import Audit, History, Inputs, SchemaError, backfill, run_weekly
 from plumbline.plans import current
-from plumbline.plans.history import log_run
-from plumbline.plans.isolation import isolate_failures
 from plumbline.plans.project import audit_project
 from plumbline.queries import reports
 from plumbline.sinks.published import Draft, PublishedTable
@@ -169,18 +167,13 @@ def test_an_error_in_auditing_one_project_leaves_the_others(spark, inputs, tmp_p
 
     monkeypatch.setattr(Audit, "_family_counts", fail_on_project_1)
     assert_rows(run_weekly(inputs, FIRST, str(tmp_path)), stamped(FIRST, TRACED_SCORES[-1:]))
-    log = log_run(inputs, FIRST, str(tmp_path)).where("project_id in (1, 4)")
+    log = History(spark, str(tmp_path)).outcomes(FIRST).where("project_id in (1, 4)")
     assert_rows(
-        log.withColumn("detail", F.col("detail").contains("torn")),
+        log.select("project_id", "outcome", "published_rows", F.col("detail").contains("torn")),
         [(1, "failed", 0, True), (4, "published", 1, None)],
     )
 
 
-def test_an_error_that_no_project_causes_is_raised(spark):
-    with pytest.raises(ZeroDivisionError):
-        isolate_failures(spark.range(5).toDF("project_id"), lambda _: 1 / 0)
-
-
 def test_reports_on_a_stored_history_read_nothing_else(spark, second_week, tmp_path):
     history, nowhere = tmp_path / "history", str(tmp_path / "nowhere")
     backfill(second_week, str(history))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from plumbline import Audit, Inputs
 from plumbline.operators import joins, values
 from plumbline.operators.evidence import Sieve, Subject
-from plumbline.plans import audit as audit_plan
 from plumbline.queries import exports, reports, streams
 from plumbline.runtime import scratch
 from plumbline.runtime.session import side_by_side, tune
+from plumbline.sources import selection
 from tests.support import brute_force
 from tests.support.compare import assert_table, by_sql
 
@@ -38,23 +38,10 @@ def nothing_fits(spark, monkeypatch) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(selection, "MAX_CELLS", 3)
     return tune(session)
 
 
-@pytest.fixture
-def stage_plans(monkeypatch) -> list[str]:
-    """The physical plan of every stage that an audit stores."""
-    plans = []
-
-    def record(rows: DataFrame, label: str) -> DataFrame:
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return scratch.materialize(rows, label)
-
-    monkeypatch.setattr(audit_plan, "materialize", record)
-    return plans
-
-
 def test_scores_need_no_broadcast_window_or_python(nothing_fits, unruly_folder, stage_plans):
     scores = Audit.of_all_files(Inputs.from_folder(nothing_fits, unruly_folder), RUN_TIME).scorecard
     assert_table(scores, by_sql("weekly_scorecard", unruly_folder))
@@ -103,7 +90,7 @@ def test_the_way_around_a_size_limit_gives_the_same_rows(nothing_fits, unruly_fo
     assert_table(query(nothing_fits, unruly_folder), by_sql(query.__name__, unruly_folder))
 
 
-def test_changed_projects_may_be_too_many_to_broadcast(nothing_fits, unruly_folder):
+def test_changed_projects_may_be_too_many_to_list(nothing_fits, unruly_folder):
     changes = reports.findings_changes(nothing_fits, unruly_folder)
     brute_force.check_findings_changes(changes, unruly_folder)
 
@@ -125,6 +112,12 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(nothing_fits):
     assert per_task.sum() == 90_000 and per_task.max() < 9_000
 
 
+def test_few_rows_without_a_key_reach_the_shuffle_of_a_semi_join(nothing_fits):
+    rows, keys = nothing_fits.range(1_000_000), nothing_fits.range(0, 1_000_000, 10)
+    assert 100_000 <= joins.likely_among(rows, keys, ["id"]).count() < 102_000
+    assert joins.among(rows, keys, ["id"]).count() == 100_000
+
+
 def test_a_scope_frees_its_own_tables_and_no_others(spark):
     def files(rows: DataFrame) -> list[Path]:
         return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]

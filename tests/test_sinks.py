@@ -13,7 +13,7 @@ from plumbline import SchemaError
 from plumbline.sinks.bucketed import BucketedTable
 from plumbline.sinks.database import append_once, embedded_database
 from plumbline.sinks.deltas import FoldedTable, KeyedTable
-from plumbline.sinks.published import PublishedTable
+from plumbline.sinks.published import KEPT_STATES, PublishedTable
 from tests.support.compare import assert_rows
 
 SCHEMA = "id bigint, name string, n bigint"
@@ -74,6 +74,24 @@ def test_deltas_are_merged_now_and_then_and_a_replay_is_skipped(spark, rows, tmp
     assert sum(folder is not None for folder in table.table.manifest().parts.values()) == 2
 
 
+def test_a_long_running_writer_clears_up_after_itself_and_nobody_else(spark, tmp_path):
+    one = spark.range(1, numPartitions=1)
+    FoldedTable(spark, str(tmp_path), "id bigint").add(one)
+    of_an_earlier_run = [path for path in tmp_path.rglob("*") if path.is_file()]
+    table = FoldedTable(spark, str(tmp_path), "id bigint")
+    overtaken = table.table.manifest()
+    for batch_id in range(200):
+        if batch_id == 201 - KEPT_STATES:
+            slow_reader = table.read()
+        table.add(one, batch_id)
+    assert table.read().count() == 201 and slow_reader.count() == 202 - KEPT_STATES
+    assert len(list(tmp_path.glob("manifests/*.json"))) == KEPT_STATES + 1
+    assert len(list(tmp_path.glob("data/*"))) < 2 * KEPT_STATES
+    assert all(path.exists() for path in of_an_earlier_run)
+    with pytest.raises(FileExistsError):
+        overtaken.supersede(spark, str(tmp_path), {})
+
+
 def test_one_value_is_read_alone_and_a_frequent_one_is_written_by_several_tasks(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), "key")
     table.replace(spark.range(9000).selectExpr("if(id % 3 = 0, null, id % 50) as key", "id"))

@@ -143,6 +143,21 @@ def test_nothing_is_lost_that_lands_under_a_running_job(spark, sample_folder, tm
     assert_table(job.catch_up(), by_sql(f"stream_{feed.replace('-', '_')}", sample_folder))
 
 
+@pytest.mark.parametrize("feed", [name for name in FEEDS if name != "snapshots"])
+def test_waiting_rows_count_once_their_project_lands_without_a_further_batch(
+    spark, traced_folder, tmp_path, monkeypatch, feed
+):
+    landing = Landing(spark, feed, traced_folder, tmp_path)
+    complete = landing.inputs
+    landing.inputs = complete.replace(projects=complete.projects.where("project_id != 1"))
+    landing.land(landing.all_rows)
+    landing.job().catch_up()
+    landing.inputs = complete
+    crash_after_publishing(landing.job(), monkeypatch)
+    expected = by_sql(f"stream_{feed.replace('-', '_')}", traced_folder)
+    assert_table(landing.job().catch_up(), expected)
+
+
 def test_weeks_may_be_split_over_batches_and_runs(spark, unruly_folder, tmp_path):
     landing = Landing(spark, "snapshots", unruly_folder, tmp_path)
     for half in range(2):
