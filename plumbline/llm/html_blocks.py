@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Set
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 _MARKUP = re.compile(
@@ -15,7 +15,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 # HTML's elements by how they bear on the text.
@@ -32,8 +32,6 @@ _BLOCKS = HEADINGS | set(
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
     "table td th tr ul".split()
 )
-# Each of these is a step of its own, since alike siblings hold menus as well as articles.
-_WRAPPERS = {"article", "div", "form", "section", "td"}
 # What a start tag ends, besides an open paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -46,40 +44,39 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 # The words in a class or id that mark an advert, even in the middle of a paragraph.
-ADVERT_LABELS = frozenset(
+ADVERT_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts sponsored".split()
 )
 _LINK_ROW_SHARE = 0.8
+_PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
+Name = tuple[str, ...]
 
-@dataclass(eq=False)
-class TagPath:
-    """A path from the root. ``labels`` are the words in its last element's class, id and role."""
 
-    parent: TagPath | None = None
+@dataclass(eq=False, slots=True)
+class Element:
+    """The ``number``-th element of a page, with the words of its classes and role, and of its id.
+
+    Elements have the same ``path`` if their tags and classes agree all the way from the root.
+    """
+
+    parent: Element | None = None
+    number: int = 0
+    path: int = 0
     tag: str = ""
-    labels: frozenset[str] = frozenset()
+    names: tuple[Name, ...] = ()
+    anchor: Name = ()
     shown: bool = True
-    children: dict[tuple, TagPath] = field(default_factory=dict, repr=False)
-
-    def child(self, tag: str, labels: frozenset[str], shown: bool) -> TagPath:
-        """This path with another step. Alike elements share it, unless they are wrappers."""
-        step = (tag, labels, self.shown and shown)
-        if tag in _WRAPPERS:
-            return TagPath(self, *step)
-        if step not in self.children:
-            self.children[step] = TagPath(self, *step)
-        return self.children[step]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False, slots=True)
 class Block:
-    """Text between two block-level tags. ``holder`` numbers the element around its own."""
+    """Text between two block-level tags, and the element that it lies in."""
 
-    path: TagPath
-    holder: int
+    element: Element
     text: str
     link_chars: int
+    punctuation: int
 
     @property
     def prose_chars(self) -> int:
@@ -114,14 +111,14 @@ class _Page:
     def __init__(self, block_names: Set[str]) -> None:
         self.blocks: list[Block] = []
         self._block_names = block_names
-        root = (TagPath(), 0)
-        self._stack, self._open_tags, self._elements = [root, root], Counter(), 0
+        self._open, self._open_tags, self._elements = Element(), Counter(), 0
+        self._paths: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._in_link, self._links, self._link_chars = False, 0, 0
         self._after_break = False
 
     def add_text(self, text: str) -> None:
-        if text and self._stack[-1][0].shown:
+        if text and self._open.shown:
             text = unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
             self._parts.append(text)
             self._after_break &= text.isspace()
@@ -130,10 +127,10 @@ class _Page:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            (_, holder), (path, _) = self._stack[-2:]
+            element, punctuation = self._open, sum(map(text.count, _PUNCTUATION))
             if self._links > 1 and self._link_chars >= _LINK_ROW_SHARE * len(text):
-                path = path if path.tag == "h1" else path.child("a", frozenset(), True)
-            self.blocks.append(Block(path, holder, text, self._link_chars))
+                element = element if element.tag == "h1" else self._child("a", (), (), True)
+            self.blocks.append(Block(element, text, self._link_chars, punctuation))
             self._in_link = False
         self._parts, self._links, self._link_chars = [], 0, 0
 
@@ -143,21 +140,22 @@ class _Page:
             self._links += self._in_link
         elif tag == "br" and not self._after_break:
             self.add_text(" ")
-            self._after_break = self._stack[-1][0].shown
+            self._after_break = self._open.shown
         elif tag in ("br", "hr"):
             self.end_block()
         elif tag in _BLOCKS:
             self.end_block()
-            while (last := self._stack[-1][0].tag) == "p" or last in _ENDED_BY.get(tag, ()):
+            while (last := self._open.tag) == "p" or last in _ENDED_BY.get(tag, ()):
                 self._pop()
             self._push(tag, *_describe(attributes))
         elif tag not in _EMPTY and not attributes.endswith("/"):
-            labels, shown = _describe(attributes)
-            if tag in _UNSHOWN or not shown or self._open_tags[tag] or labels & ADVERT_LABELS:
-                self._push(tag, labels, shown=False)
+            names, anchor, shown = _describe(attributes)
+            is_advert = not all(map(ADVERT_WORDS.isdisjoint, (*names, anchor)))
+            if tag in _UNSHOWN or not shown or self._open_tags[tag] or is_advert:
+                self._push(tag, names, anchor, shown=False)
             elif self._is_custom_block(tag):
                 self.end_block()
-                self._push(tag, labels.union(tag.split("-")), shown)
+                self._push(tag, (*names, tuple(tag.split("-"))), anchor, shown)
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -171,22 +169,31 @@ class _Page:
     def _is_custom_block(self, tag: str) -> bool:
         return "-" in tag and not self._block_names.isdisjoint(tag.split("-"))
 
-    def _push(self, tag: str, labels: frozenset[str], shown: bool) -> None:
+    def _child(self, tag: str, names: tuple[Name, ...], anchor: Name, shown: bool) -> Element:
+        parent = self._open
+        path = self._paths.setdefault((parent.path, tag, names), len(self._paths) + 1)
         self._elements += 1
+        return Element(parent, self._elements, path, tag, names, anchor, shown and parent.shown)
+
+    def _push(self, tag: str, names: tuple[Name, ...], anchor: Name, shown: bool) -> None:
         self._open_tags[tag] += 1
-        self._stack.append((self._stack[-1][0].child(tag, labels, shown), self._elements))
+        self._open = self._child(tag, names, anchor, shown)
 
     def _pop(self) -> str:
-        path, _ = self._stack.pop()
-        self._open_tags[path.tag] -= 1
-        return path.tag
+        tag, self._open = self._open.tag, self._open.parent
+        self._open_tags[tag] -= 1
+        return tag
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """An element's labels, and whether it is shown."""
+def _describe(attributes: str) -> tuple[tuple[Name, ...], Name, bool]:
+    """An element's classes and role, its id, and whether it is shown."""
     if not attributes:
-        return frozenset(), True
+        return (), (), True
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = f"{values.get('class', '')} {values.get('role', '')}".split()
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return frozenset(word.lower() for word in _LABEL_WORD.findall(names)), not hidden
+    return tuple(map(_words_in, sorted(names))), _words_in(values.get("id", "")), not hidden
+
+
+def _words_in(name: str) -> Name:
+    return tuple(word.lower() for word in _NAME_WORD.findall(name))

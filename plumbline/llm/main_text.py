@@ -2,17 +2,15 @@
 
 After Wu, Li, Hu and Wu, "Web news extraction via path ratios" (CIKM 2013). The blocks of an article
 share a few tag paths, which carry much text and punctuation per element. Those figures are summed
-per path and fused into one score. Scores are then smoothed among related paths and along the page,
-so that headings, lists and tables stay with their article, and paths that come near the best one
-are the content.
+per root-to-leaf path and fused into one score; see `path_ratios`. The scores are then smoothed over
+the elements around each block and along the page, so that headings, lists and tables stay with
+their article. Blocks that come near the page's best score are the content.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,27 +19,26 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import batches
 from plumbline.llm.columns import carried, text_or_empty
-from plumbline.llm.html_blocks import Block, TagPath, read_blocks
-from plumbline.llm.page_layout import FURNITURE_LABELS, settings_of
-
-_PUNCTUATION = ".,;:!?。，、；：！？،؟।"
-_FURNITURE_WEIGHT = 0.01
-# Furniture is content only with this score, as when a form is wrapped around a whole long page.
-_MIN_FURNITURE_SCORE = 15
-_HEADLINE_WEIGHT = 12
-_CONTENT_WEIGHT = 12
-_DECLARED_WEIGHT = 25
+from plumbline.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from plumbline.llm.page_layout import FURNITURE_WORDS, settings_of
+from plumbline.llm.path_ratios import Ratios, path_of, ratios_by, run_of
+
+# What a headline adds to a container's score, and what a tag or name that declares it the content
+# does: as much as two or three paragraphs. So hints settle short pages, and ratios all others.
+_HINT_SCORE = 2000
+# What is left of a score that crosses the border of a box.
 _BORROWED_SHARE = 0.6
-_DISTANT_WEIGHT = 0.6
+_DENSE_BLOCKS = 3
 
 
 def extract(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Replace each row's ``html`` by its main ``text`` and that text's ``n_chars``.
 
-    A path is content from ``threshold`` times the best path's score. Character references are
+    A block is content from ``threshold`` times the page's best score. Character references are
     decoded, white space within a block becomes one space, and blocks are joined by an empty line.
     A page that is null, empty or all furniture has an empty text. Pages of any length and depth are
-    read whole. Each row is treated alone, so null and repeated keys don't matter.
+    read whole. Each row is treated alone, so null and repeated keys don't matter, and no rows give
+    no rows.
     """
     others = carried(pages, "html", "text", "n_chars")
     rows = pages.select(others, text_or_empty("html").alias("text"))
@@ -56,169 +53,133 @@ def extract(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page. Of equally good containers, the first is the best."""
-    blocks = read_blocks(html, FURNITURE_LABELS)
-    scored = zip(blocks, _PathScores(blocks).by_block(), strict=True)
-    return "\n\n".join(block.text for block, share in scored if share >= threshold)
+    blocks = read_blocks(html, FURNITURE_WORDS)
+    shares = _PageScores(blocks).smoothed() if blocks else []
+    return "\n\n".join(block.text for block, share in shares if share >= threshold)
 
 
-@dataclass(frozen=True)
-class _Ratios:
-    """One path's figures. ``prose_share`` falls from 1 to 0 as links take the second half."""
-
-    fused: float
-    text_per_block: float
-    prose_share: float
-
-    @classmethod
-    def of(cls, blocks: Sequence[Block], furniture: int) -> _Ratios:
-        """Fuse the text length, the length per holding element, and the punctuation per block.
-
-        An article's paragraphs have one holder, whereas comments and teasers have one each.
-        """
-        text = "".join(block.text for block in blocks)
-        length = sum(block.prose_chars for block in blocks)
-        length_ratio = length / len({block.holder for block in blocks})
-        punctuation_ratio = sum(map(text.count, _PUNCTUATION)) / len(blocks)
-        fused = math.sqrt(length * length_ratio) * (1 + math.log1p(punctuation_ratio))
-        fused *= _FURNITURE_WEIGHT**furniture
-        if furniture and fused < _MIN_FURNITURE_SCORE:
-            fused = 0
-        return cls(fused, length / len(blocks), min(1, 2 * length / len(text)))
-
-
-class _PathScores:
-    """The scores of one page's paths, and their smoothing."""
+class _PageScores:
+    """The fused scores of one page's paths, dealt out to the containers that their text lies in."""
 
     def __init__(self, blocks: Sequence[Block]) -> None:
-        self._paths = [block.path for block in blocks]
-        self._settings = settings = settings_of(blocks)
-        by_path: dict[TagPath, list[Block]] = defaultdict(list)
-        for block in blocks:
-            by_path[block.path].append(block)
-        self._ratios = {
-            path: _Ratios.of(own, settings[path].furniture) for path, own in by_path.items()
-        }
-        self._headlines = [p for p in by_path if p.tag == "h1" and not settings[p].furniture]
-        self._headed = {settings[path].container for path in self._headlines}
-        self._pooled = self._pool()
-
-    def by_block(self) -> list[float]:
-        """Each block's smoothed score as a share of the best.
+        self._runs = ratios_by(run_of, blocks)
+        usual = max(self._runs.values(), key=lambda run: run.fused).text_ratio
+        is_dense = [_is_dense(self._runs[run_of(block)], usual) for block in blocks]
+        self._settings = settings_of(blocks, is_dense)
+        self._blocks = [block for block in blocks if self._settings[block.element].weight]
+        self._headed = {self._container(b) for b in self._blocks if b.element.tag == "h1"}
+        self._paths = ratios_by(path_of, self._blocks)
+        per_character = {path: own.fused / own.characters for path, own in self._paths.items()}
+        self._scores: dict[Element, float] = defaultdict(float)
+        for block in self._blocks:
+            score = per_character[path_of(block)] * len(block.text) * self._prose_share(block)
+            self._scores[self._container(block)] += score * self._settings[block.element].weight
+
+    def smoothed(self) -> list[tuple[Block, float]]:
+        """Each block outside the furniture, and its smoothed score as a share of the best.
 
         A block borrows from the article if there is some of that both before and after it.
         """
-        if not any(self._pooled.values()):
-            return [0.0] * len(self._paths)
-        best = self._best_container()
-        shares, most_furniture = self._smoothed(best), self._settings[best].furniture
-        weights = {
-            path: 1 if path.tag == "h1" else ratios.prose_share
-            for path, ratios in self._ratios.items()
-            if self._settings[path].furniture <= most_furniture
-        }
-        own = [shares[path] * weights.get(path, 0) for path in self._paths]
+        if not any(self._scores.values()):
+            return []
+        shares, weights = self._shares(), list(map(self._prose_share, self._blocks))
+        own = [share * weight for share, weight in zip(shares, weights, strict=True)]
         around = map(min, accumulate(own, max), reversed(list(accumulate(reversed(own), max))))
         return [
-            max(share, _BORROWED_SHARE * lent * weights.get(path, 0))
-            for path, share, lent in zip(self._paths, own, around, strict=True)
+            (block, max(share, _BORROWED_SHARE * lent * weight))
+            for block, share, lent, weight in zip(self._blocks, own, around, weights, strict=True)
         ]
 
-    def _outer(self, container: TagPath) -> TagPath | None:
+    def _container(self, block: Block) -> Element:
+        return self._settings[block.element].container
+
+    def _outer(self, container: Element) -> Element | None:
         return container.parent and self._settings[container.parent].container
 
-    def _is_under_headline(self, container: TagPath) -> bool:
+    def _prose_share(self, block: Block) -> float:
+        return 1 if block.element.tag == "h1" else self._runs[run_of(block)].prose_share
+
+    def _is_under_headline(self, container: Element) -> bool:
         """Whether it has a headline, or lies in a container that has one and is not the root."""
         outer = self._outer(container)
-        in_headed = outer in self._headed and outer.parent is not None
-        return container in self._headed or (in_headed and not self._settings[container].furniture)
-
-    def _pool(self) -> dict[TagPath, float]:
-        """The sum of each container's paths, raised where the markup says it is the article."""
-        pooled: dict[TagPath, float] = defaultdict(float)
-        for path, ratios in self._ratios.items():
-            container = self._settings[path].container
-            is_headed = path.tag != "h1" and self._is_under_headline(container)
-            pooled[container] += ratios.fused * (_HEADLINE_WEIGHT if is_headed else 1)
-        articles = {c for c in pooled if c.tag == "article" and not self._settings[c].furniture}
-        unrivalled = len(articles | self._headed) == 1
-        for container in pooled:
+        return container in self._headed or (outer in self._headed and outer.parent is not None)
+
+    def _peak(self) -> tuple[Element, float]:
+        """The container of the best score, hints included. A headline alone gets none."""
+        with_text = {
+            self._container(block)
+            for block in self._blocks
+            if block.element.tag != "h1" and self._prose_share(block)
+        }
+
+        def hinted(container: Element) -> float:
             setting = self._settings[container]
-            if setting.furniture:
-                continue
-            if setting.in_content:
-                pooled[container] *= _CONTENT_WEIGHT
-            if setting.in_main:
-                pooled[container] *= _DECLARED_WEIGHT
-            if setting.in_article and (unrivalled or container in self._headed):
-                pooled[container] *= _DECLARED_WEIGHT
-        return pooled
-
-    def _best_container(self) -> TagPath:
-        """Alike siblings compete together, since an article may wrap each of its paragraphs."""
-        groups: dict[tuple, list[TagPath]] = defaultdict(list)
-        for container in self._pooled:
-            groups[self._outer(container), container.tag, container.labels].append(container)
-
-        def strength(group: list[TagPath]) -> float:
-            scores = [self._pooled[container] for container in group]
-            return max(*scores, sum(scores) / math.sqrt(len(scores)))
-
-        return max(max(groups.values(), key=strength), key=self._pooled.get)
-
-    def _smoothed(self, best: TagPath) -> dict[TagPath, float]:
-        """Each path's share: borrowed from a part of the article above it, or its own marked down.
-
-        The root lends nothing, since the whole page lies beneath it.
-        """
-        parts = {**self._continuations(best), best: 1.0}
-        borrowed = {part: share for part, share in parts.items() if part.parent is not None}
-        for path, setting in self._settings.items():
-            if path.parent in borrowed:
-                is_box = setting.container is path and path.tag not in ("section", "td")
-                borrowed[path] = borrowed[path.parent] * (_BORROWED_SHARE if is_box else 1)
-        shares = {}
-        for path in self._ratios:
-            container = self._settings[path].container
-            own = _DISTANT_WEIGHT * self._pooled[container] / self._pooled[best]
-            shares[path] = max(parts.get(container, 0), borrowed.get(path, 0), own)
-        if headline := self._headline_above(best):
-            shares[headline] = 1.0
-        return shares
+            hints = self._is_under_headline(container) + setting.is_declared + setting.in_article
+            bonus = _HINT_SCORE * hints * setting.weight if container in with_text else 0
+            return self._scores[container] + bonus
 
-    def _continuations(self, best: TagPath) -> dict[TagPath, float]:
-        """Alike siblings that go on with the same kind of block, by how long those blocks are.
+        best = max(self._scores, key=hinted)
+        return best, hinted(best)
 
-        Sections, and siblings under a common headline, count in full.
+    def _shares(self) -> list[float]:
+        """Each block's share: borrowed from a part of the article around it, or its container's.
+
+        The root lends only to its own blocks, since the whole page lies beneath it.
+        """
+        best, peak = self._peak()
+        own = [block for block in self._blocks if self._container(block) is best]
+        parts = {**self._continuations(best, own), best: 1.0}
+        for element, setting in self._settings.items():
+            outer = self._outer(element)
+            if setting.container is element and outer in parts and outer.parent is not None:
+                is_box = element.tag not in ("article", "section", "td")
+                borrowed = parts[outer] * (_BORROWED_SHARE if is_box else 1)
+                parts[element] = max(parts.get(element, 0), borrowed)
+        headline = self._headline_above(best, own[0])
+        for container, score in self._scores.items():
+            parts[container] = max(parts.get(container, 0), _BORROWED_SHARE * score / peak)
+        return [1 if block is headline else parts[self._container(block)] for block in self._blocks]
+
+    def _continuations(self, best: Element, own: Sequence[Block]) -> dict[Element, float]:
+        """The other containers on the best one's strongest path, by how long their blocks are.
+
+        Sections, and containers under the same headline, count in full. An article, or a container
+        with a headline of its own, is complete.
         """
-        outer = self._outer(best)
-        if outer is None or best in self._headed or self._settings[best].in_article:
+        if (best in self._headed and best.tag != "section") or self._settings[best].in_article:
             return {}
-        in_best = (path for path in self._ratios if self._settings[path].container is best)
-        body = max(in_best, key=lambda path: self._ratios[path].fused)
+        body = max(own, key=lambda block: self._runs[run_of(block)].fused)
+        usual, shares = self._runs[run_of(body)].text_ratio, {}
         in_full = best.tag == "section" or self._is_under_headline(best)
-        shares: dict[TagPath, float] = {}
-        for path, ratios in self._ratios.items():
-            sibling = self._settings[path].container
-            if _are_alike(sibling, best) and self._outer(sibling) is outer and path.tag == body.tag:
-                share = ratios.text_per_block / self._ratios[body].text_per_block
-                shares[sibling] = 1.0 if in_full else max(shares.get(sibling, 0), min(share, 1))
+        for block in self._blocks:
+            if path_of(block) == path_of(body):
+                container, ratio = self._container(block), self._runs[run_of(block)].text_ratio
+                if self._outer(container) is self._outer(best) and in_full:
+                    shares[container] = 1.0
+                elif not (self._is_under_headline(best) or self._settings[best].is_declared):
+                    shares[container] = min(ratio / max(usual, 1), 1)
         return shares
 
-    def _headline_above(self, best: TagPath) -> TagPath | None:
-        """The last headline before ``best`` in its parent or, if it is no link, in a sibling."""
+    def _headline_above(self, best: Element, first: Block) -> Block | None:
+        """The last headline before ``best`` in its parent or, if it is no link, in a sibling.
+
+        An article that opens with a heading has its own title.
+        """
         outer, found = self._outer(best), None
-        if outer is None or best in self._headed:
+        is_titled = self._settings[best].in_article and first.element.tag in HEADINGS
+        if outer is None or best in self._headed or is_titled:
             return None
-        for path, setting in self._settings.items():
-            if path is best:
-                break
-            if path.tag == "h1" and path in self._ratios and not setting.furniture:
-                in_sibling = self._outer(setting.container) is outer and outer.parent is not None
-                if setting.container is outer or (in_sibling and self._ratios[path].prose_share):
-                    found = path
+        for block in self._blocks[: self._blocks.index(first)]:
+            if block.element.tag == "h1":
+                container = self._container(block)
+                in_sibling = self._outer(container) is outer and outer.parent is not None
+                is_near = in_sibling or container.path == best.path
+                if container is outer or (is_near and block.prose_chars):
+                    found = block
         return found
 
 
-def _are_alike(one: TagPath, other: TagPath) -> bool:
-    same_kind = one.labels == other.labels or not one.labels.isdisjoint(other.labels)
-    return one.tag == other.tag and (same_kind or one.tag == "section")
+def _is_dense(run: Ratios, usual_length: float) -> bool:
+    """Whether blocks read like an article: several in a row, punctuated, and not far too short."""
+    is_long = _DENSE_BLOCKS * run.text_ratio >= usual_length and run.prose_share == 1
+    return run.blocks >= _DENSE_BLOCKS and run.punctuation_ratio >= 1 and is_long

@@ -1,4 +1,8 @@
-"""What a page's markup says about each tag path: its container, and whether it is furniture."""
+"""What a page's markup says about each element: its container, and whether it is furniture.
+
+Tags such as ``nav`` and ``footer`` are taken at their word, and so are reader comments. Any other
+class or id is only a hint, which the ratios of the text beneath it can outweigh.
+"""
 
 from __future__ import annotations
 
@@ -6,116 +10,155 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from plumbline.llm.html_blocks import ADVERT_LABELS, HEADINGS, Block, TagPath
+from plumbline.llm.html_blocks import ADVERT_WORDS, HEADINGS, Block, Element, Name
 
-# The tags, and the words in a class, id or role, that usually mark the furniture of a page.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-_HEADER_LABELS = {"header", "masthead"}
-FURNITURE_LABELS = ADVERT_LABELS | set(
-    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies copyright dialog discussion foot footer masthead menu menubar modal nav navbar "
-    "navigation newsletter notice pagination popup promo recommended related replies reply share "
-    "side sidebar signup social sponsor subscribe teaser toolbar topbar widget".split()
+_CONTAINER_TAGS = {"article", "div", "form", "main", "section", "td"}
+# The words that end a class, id or role when it names comments, a page's head, or other furniture.
+_COMMENT_WORDS = {"comment", "commentlist", "comments", "replies"}
+_HEADER_WORDS = {"header", "masthead"}
+FURNITURE_WORDS = ADVERT_WORDS | _COMMENT_WORDS | set(
+    "alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog discussion foot footer masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pagination popup promo recommended related reply share side sidebar signup "
+    "social sponsor subscribe teaser toolbar topbar".split()
+)
+# Words that may follow those and add nothing, as in "sidebar-left".
+_FILLER_WORDS = set(
+    "area articles bar block body bottom box buttons container content form icons inner item items "
+    "left links list main outer panel posts right section slot stories text thread top unit widget "
+    "wrap wrapper".split()
 )
-# Words that turn such a label into a remark on the layout, as in "with-sidebar".
-_LAYOUT_LABELS = {"free", "has", "no", "with", "without"}
-# The headings that open reader comments and adverts.
-_FURNITURE_HEADING = re.compile(
-    r"[\d\W]*+((reader |user )?comments|responses|replies|leave a (comment|reply)|kommentare"
-    r"|commentaires|comentarios|advertisement|sponsored)[\d\W]*+",
+# Words that make a name a remark about its element, as in "has-sidebar" or "tag-cookies".
+_REMARK_WORDS = {"category", "has", "no", "tag", "topic", "with", "without"}
+# The words of an element that is named after the article, when it has no others.
+_CONTENT_WORDS = {"article", "body", "content", "entry", "main", "post", "story"}
+# The headings that open reader comments, and those that open adverts.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*+((reader |user )?comments?|responses|replies|leave a (comment|reply)|kommentare"
+    r"|commentaires|comentarios)[\d\W]*+",
     re.IGNORECASE,
 )
-# The labels of an element that is named after the article, when it has no other.
-_CONTENT_LABELS = {"article", "body", "content", "entry", "main", "post", "story"}
-_CONTAINER_TAGS = {"article", "div", "main", "section", "td"}
+_ADVERT_HEADING = re.compile(r"\W*+(advertisement|sponsored)\W*+", re.IGNORECASE)
+_DOUBTED_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
 class Setting:
-    """Where a path lies: in which container, and under how many elements that are furniture."""
+    """Where an element lies, and the ``weight`` of its text: 0 in furniture."""
 
-    container: TagPath
-    in_main: bool = False
+    container: Element
     in_article: bool = False
-    in_content: bool = False
-    furniture: int = 0
+    is_declared: bool = False
+    weight: float = 1.0
 
 
 @dataclass
 class _Contents:
-    """The blocks beneath a path: the ``first`` one, and totals over all of them."""
+    """The blocks beneath an element: the ``first`` one, and totals over all of them."""
 
     first: Block
     prose_chars: int = 0
     link_chars: int = 0
+    has_heading: bool = False
     has_headline: bool = False
+    has_dense_prose: bool = False
 
-    def add(self, prose_chars: int, link_chars: int, has_headline: bool) -> None:
-        self.prose_chars += prose_chars
-        self.link_chars += link_chars
-        self.has_headline |= has_headline
+    def add(self, more: _Contents) -> None:
+        self.prose_chars += more.prose_chars
+        self.link_chars += more.link_chars
+        self.has_heading |= more.has_heading
+        self.has_headline |= more.has_headline
+        self.has_dense_prose |= more.has_dense_prose
 
 
-def settings_of(blocks: Sequence[Block]) -> dict[TagPath, Setting]:
-    """The setting of the blocks' paths and their ancestors, in page order and parents first."""
-    contents = _contents_of(blocks)
-    settings: dict[TagPath, Setting] = {}
+def settings_of(blocks: Sequence[Block], is_dense: Sequence[bool]) -> dict[Element, Setting]:
+    """The setting of the blocks' elements and their ancestors, in page order and parents first."""
+    contents, comments = _contents_of(blocks, is_dense), _headed_comments(blocks)
+    settings: dict[Element, Setting] = {}
     page_chars = sum(block.prose_chars for block in blocks)
-    for path, inside in contents.items():
-        outer = settings.get(path.parent)
-        if outer is None or path.tag == "main":
-            settings[path] = Setting(path, in_main=bool(outer), in_content=bool(outer))
+    for element, inside in contents.items():
+        outer = settings.get(element.parent)
+        if outer is None or element.tag == "main":
+            settings[element] = Setting(element, is_declared=bool(outer))
             continue
-        is_furniture = _is_furniture(path, inside, outer.in_article, page_chars)
-        contains = is_furniture or (path.tag in _CONTAINER_TAGS and not outer.in_article)
-        settings[path] = Setting(
-            path if contains else outer.container,
-            outer.in_main,
-            outer.in_article or path.tag == "article",
-            outer.in_content or _is_content(path),
-            outer.furniture + is_furniture,
+        is_comment = element.number >= comments.get(element.parent, element.number + 1)
+        weight = 0 if is_comment else _weight(element, inside, outer.in_article, page_chars)
+        contains = (weight < 1 or element.tag in _CONTAINER_TAGS) and not outer.in_article
+        settings[element] = Setting(
+            element if contains else outer.container,
+            outer.in_article or element.tag == "article",
+            outer.is_declared or _is_named_content(element),
+            min(outer.weight, weight),
         )
     return settings
 
 
-def _contents_of(blocks: Sequence[Block]) -> dict[TagPath, _Contents]:
-    contents: dict[TagPath, _Contents] = {}
-    for block in blocks:
-        path, unknown = block.path, []
-        while path is not None and path not in contents:
-            unknown.append(path)
-            path = path.parent
+def _contents_of(blocks: Sequence[Block], is_dense: Sequence[bool]) -> dict[Element, _Contents]:
+    contents: dict[Element, _Contents] = {}
+    for block, dense in zip(blocks, is_dense, strict=True):
+        element, tag, unknown = block.element, block.element.tag, []
+        while element is not None and element not in contents:
+            unknown.append(element)
+            element = element.parent
         contents.update((step, _Contents(block)) for step in reversed(unknown))
-        contents[block.path].add(block.prose_chars, block.link_chars, block.path.tag == "h1")
-    for path, inside in reversed(contents.items()):
-        if path.parent is not None:
-            contents[path.parent].add(inside.prose_chars, inside.link_chars, inside.has_headline)
+        counts = (block.prose_chars, block.link_chars)
+        contents[block.element].add(_Contents(block, *counts, tag in HEADINGS, tag == "h1", dense))
+    for element, inside in reversed(contents.items()):
+        if element.parent is not None:
+            contents[element.parent].add(inside)
     return contents
 
 
-def _is_content(path: TagPath) -> bool:
-    return path.tag == "article" or (bool(path.labels) and path.labels <= _CONTENT_LABELS)
-
-
-def _is_furniture(path: TagPath, inside: _Contents, in_article: bool, page_chars: int) -> bool:
-    """An article's own header is no furniture, but an article within it is.
+def _headed_comments(blocks: Sequence[Block]) -> dict[Element, int]:
+    """The elements that end in reader comments, and the number of the heading that opens those.
 
-    Nor is a form or a labelled element that wraps the headline and most of the page's text.
+    A heading without a count may just as well be the article's, if the text goes on as before it.
     """
-    if path.tag in _FURNITURE_TAGS or (in_article and path.tag == "article"):
-        return True
-    labels = frozenset() if path.labels & _LAYOUT_LABELS else path.labels
-    if not in_article and _HEADER_LABELS & {path.tag, *labels}:
-        return True
-    if inside.has_headline and (path.tag == "article" or 2 * inside.prose_chars > page_chars):
-        return False
-    return path.tag == "form" or bool(labels & FURNITURE_LABELS) or _is_titled_box(path, inside)
-
-
-def _is_titled_box(path: TagPath, inside: _Contents) -> bool:
-    """Whether an element opens with a subheading that names furniture or has only links below."""
+    starts, paths = {}, set()
+    for block, following in zip(blocks, [*blocks[1:], None], strict=True):
+        heading = block.element
+        if heading.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(block.text):
+            goes_on = following and (following.element.path, heading.parent) in paths
+            if not goes_on or any(map(str.isdigit, block.text)):
+                starts.setdefault(heading.parent, heading.number)
+        paths.add((heading.path, heading.parent))
+    return starts
+
+
+def _weight(element: Element, inside: _Contents, in_article: bool, page_chars: int) -> float:
+    """1 for an ordinary element and 0 for furniture, or little where text and name disagree."""
+    title = inside.first if inside.first.element.tag in HEADINGS else None
+    # An id that spells out the element's heading is an anchor, and says nothing about its role.
+    is_anchor = title and element.anchor == tuple(title.text.lower().split())
+    subjects = set(map(_subject, element.names if is_anchor else (*element.names, element.anchor)))
+    if element.tag in _FURNITURE_TAGS:
+        return 0
+    if not in_article and _HEADER_WORDS & {element.tag, *subjects}:
+        return 0
+    if not inside.has_headline and (subjects & _COMMENT_WORDS or _is_titled_box(element, inside)):
+        return 0
+    if element.tag != "form" and not subjects & FURNITURE_WORDS:
+        return 1
+    wraps_the_page = inside.has_heading and 2 * inside.prose_chars > page_chars
+    return _DOUBTED_WEIGHT if inside.has_dense_prose or wraps_the_page else 0
+
+
+def _subject(name: Name) -> str | None:
+    """The word that says what a name names: "effects" in "side-effects", "side" in "side-bar"."""
+    telling = [word for word in name if word not in _FILLER_WORDS]
+    return telling[-1] if telling and _REMARK_WORDS.isdisjoint(name) else None
+
+
+def _is_named_content(element: Element) -> bool:
+    words = set(element.anchor).union(*element.names)
+    return element.tag == "article" or (bool(words) and words <= _CONTENT_WORDS)
+
+
+def _is_titled_box(element: Element, inside: _Contents) -> bool:
+    """Whether an element opens with a heading that announces an advert or has only links below."""
     title = inside.first
-    if title.path.parent is not path or title.path.tag not in HEADINGS or inside.has_headline:
+    if title.element.parent is not element or title.element.tag not in HEADINGS:
         return False
     only_links = inside.link_chars > title.link_chars and inside.prose_chars == title.prose_chars
-    return only_links or bool(_FURNITURE_HEADING.fullmatch(title.text))
+    return only_links or bool(_ADVERT_HEADING.fullmatch(title.text))

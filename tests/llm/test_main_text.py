@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from plumbline.llm.html_blocks import read_blocks
 from plumbline.llm.main_text import extract, main_text
+from plumbline.llm.path_ratios import Ratios, path_of, ratios_by
 from tests.llm import plain
 from tests.support.compare import assert_rows
 
@@ -106,6 +110,83 @@ def test_markup_of_every_quality(html, text):
     assert main_text(html) == text
 
 
+def paragraphs(count: int, seed: int = 10) -> tuple[str, list[str]]:
+    texts = [sentences(seed + n, 2) for n in range(count)]
+    return "".join(f"<p>{text}</p>" for text in texts), texts
+
+
+def test_ratios_are_totals_over_equal_paths_from_the_root():
+    page = "<div><p>a, b.<p>c <a href=x>d</a></div><div id=x><p>e!</div><div class=y><p>f</div><p>g"
+    found = ratios_by(path_of, read_blocks(page)).values()
+    totals = [(own.blocks, own.length, own.punctuation, len(own.holders)) for own in found]
+    assert totals == [(3, 9, 3, 2), (1, 1, 0, 1), (1, 1, 0, 1)]
+
+
+def test_the_ratios_alone_find_an_article_and_outweigh_hints(monkeypatch):
+    html, texts = paragraphs(20)
+    keywords = "".join(f"<p>{plain.prose(n, 26)}</p>" for n in range(20))
+    teasers = "".join(f"<div><p>{sentences(n, 3)}</p></div>" for n in range(50, 90))
+    rivals = [
+        f"<div class=a>{keywords}</div>",
+        f"<div class=a>{teasers}</div>",
+        f"<article><h1>Teaser</h1><p>{OTHER}</article>",
+    ]
+    pages = [f"{rival}<div class=b>{html}</div>" for rival in rivals]
+    assert all(main_text(page).split("\n\n") == texts for page in pages)
+    monkeypatch.setattr(Ratios, "fused", 1000)
+    assert not any(main_text(page).split("\n\n") == texts for page in pages[::2])
+
+
+@pytest.mark.parametrize("outer", ["article", "div"])
+@pytest.mark.parametrize(
+    "name", ["discussion", "related-work", "side-effects", "social-impact", "market-share", "menu"]
+)
+def test_a_name_does_not_overrule_dense_prose(name, outer):
+    html, texts = paragraphs(4)
+    for tag, attribute in (("section", "id"), ("div", "class")):
+        part = f"<{tag} {attribute}={name}><h2>More</h2>{html}</{tag}>"
+        page = f"<{outer}><h1>Title</h1>{STORY}{part}</{outer}><p>© Site"
+        assert main_text(page).split("\n\n") == ["Title", *STORY_BLOCKS, "More", *texts]
+
+
+@pytest.mark.parametrize("count", [1, 2, 4, 5, 29])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><div class=menu>{links}</div><div><h2>Title</h2>{text}</div></form>",
+        "<article class='post tag-cookies'><h2>Title</h2>{text}</article>",
+        "<div><h1>Site</h1><article class='post category-social'><h2>Title</h2>{text}</article>"
+        "<div>Powered by a blog engine.</div></div>",
+        "<div><h1>Title</h1><div class=builder-widget-container>{text}</div></div>",
+        "<article><h1>Title</h1>{text}<h3>3 Comments</h3><ol class=commentlist>{items}</article>",
+        "<article><h1>Title</h1>{text}<h3>Comments</h3><ol>{items}</ol></article>",
+        "<div><h1>Title</h1>{text}</div><div id=comments>{long}</div>",
+        "<div class=sidebar>{longer}</div><div><h1>Title</h1>{text}</div>",
+    ],
+)
+def test_an_article_of_any_length_comes_out_whole_and_alone(page, count):
+    (html, texts), items = paragraphs(count), f"<li>{OTHER}" * 3
+    others = {"long": paragraphs(40, seed=70)[0], "longer": paragraphs(count + 3, seed=70)[0]}
+    found = main_text(page.format(links=LINKS, text=html, items=items, **others))
+    assert found.split("\n\n") == ["Title", *texts]
+
+
+def test_entries_and_sections_that_only_look_like_furniture_stay():
+    entries = "".join(f"<article><h3>Update</h3><p>{text}</article>" for text in (FIRST, SECOND))
+    page = (
+        f"<article><h1>Live</h1>{entries}<p>{THIRD}<h2>Comments</h2><p>{OTHER}"
+        "<section id=cookies><h2>Cookies</h2><p>Bake them.</section></article>"
+    )
+    expected = f"Live|Update|{FIRST}|Update|{SECOND}|{THIRD}|Comments|{OTHER}|Cookies|Bake them."
+    assert main_text(page).split("\n\n") == expected.split("|")
+
+
+def test_the_sample_pages_need_neither_classes_nor_an_article_tag(sample_folder):
+    for page in pq.read_table(f"{sample_folder}/pages.parquet")["html"].to_pylist():
+        bare = re.sub(' class="[^"]*"', "", page).replace("article>", "div>")
+        assert main_text(bare) == main_text(page) != ""
+
+
 def shuffled_page(seed: int) -> tuple[str, list[str]]:
     """An article of any length amid furniture that is marked in any way, or not at all."""
     choose = random.Random(seed)
