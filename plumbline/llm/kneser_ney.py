@@ -1,77 +1,159 @@
-"""Interpolated Kneser-Ney trigram models of several classes over one small alphabet."""
+"""Interpolated Kneser-Ney bigram models of two classes, over every word, built as Spark tables.
 
-from __future__ import annotations
+A pair of words backs off to its second word, counted by the different words that it follows. A word
+backs off to its stem, counted by its different forms, and a stem to a uniform choice.
 
-import numpy as np
+The classes share each expression's count. Its ``share``, the part that goes to class 1, is that of
+the expression it backs off to, except for the uses that one class has far in excess of that. So a
+rare pair is as telling as its word and a rare word as its stem, and neither chance nor the mix of
+topics and languages among the examples makes the two models differ.
 
-from plumbline.llm.batches import enumerate_groups
+In backoff form, a log probability is a sum of terms that each depend on one expression. The result
+is a table of those terms, which can be looked up in any order and in any place.
+"""
 
-ORDER = 3
-SYMBOL_BITS = 16
-START = 0
-# The one symbol that stands for many different words.
-OTHER = 1
-_DISCOUNT = 0.75
+from __future__ import annotations
 
+import math
+from dataclasses import dataclass
 
-def trigrams(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each symbol and the two before it in one integer, with `START` before each text."""
-    _, place = enumerate_groups(np.diff(bounds))
-    grams = symbols.astype(np.int64)
-    for back in range(1, ORDER):
-        grams |= np.where(place >= back, np.roll(symbols, back), START) << back * SYMBOL_BITS
-    return grams
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from plumbline.operators.joins import stack
+from plumbline.runtime.scratch import materialize
 
-class _Totals:
-    """Rows of counts, summed by key. An unknown key has zeros."""
+CLASSES = (0, 1)
+TERMS = [f"term_{c}" for c in CLASSES]
+_PAIR_KEY = "(shiftleft(context, 1) | shiftrightunsigned(context, 63)) ^ word"
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        self.keys, slots = np.unique(keys, return_inverse=True)
-        self._padded = np.zeros((len(self.keys) + 1, counts.shape[1]))
-        np.add.at(self._padded, slots, counts)
 
-    @property
-    def counts(self) -> np.ndarray:
-        return self._padded[:-1]
+@dataclass(frozen=True)
+class Smoothing:
+    """How counts become probabilities.
+
+    The count of a word or stem gives up ``discount`` to the level below, and that of a pair
+    ``pair_discount``. At 1, a pair seen once needs no term of its own, but still adds to its word's
+    count and its context's weight. A class keeps for itself the uses beyond ``excess_ratio`` times
+    what the other's let expect, and beyond ``excess_uses`` more. Unseen stems, and unseen forms of
+    a stem, are taken to be one of ``unseen_choices``.
+    """
+
+    pair_discount: float = 1.0
+    discount: float = 0.75
+    excess_ratio: float = 8.0
+    excess_uses: float = 1.5
+    unseen_choices: int = 1 << 16
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        slots = np.searchsorted(self.keys, keys)
-        return self._padded[np.where(np.append(self.keys, -1)[slots] == keys, slots, -1)]
+    def __post_init__(self) -> None:
+        if not (0 < self.discount <= 1 and 0 < self.pair_discount <= 1):
+            raise ValueError("A discount must be above 0 and at most 1")
 
 
+@dataclass(frozen=True)
 class ClassModels:
-    """One model per column of ``counts``, which says how often that class holds each trigram.
+    """A word's log probability in each class is ``base`` plus the `TERMS` of three keys.
 
-    Below trigrams, a count is the number of different symbols seen before the n-gram, where every
-    `OTHER` is a different one. Below unigrams, all classes back off to the same distribution, from
-    their pooled counts. So an expression that a class has rarely or never shown gets its share of
-    what all have shown.
+    They are the word's own, its stem's and its `pair_keys`; a key that isn't in the stored table
+    ``terms`` adds nothing. A word's term includes its weight as the context of the next one, so the
+    sum over a text is exact if the text ends in the same symbol that it starts after.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, alphabet: int) -> None:
-        self._levels = []
-        for order in range(ORDER, 0, -1):
-            seen = _Totals(_last(grams, order), counts)
-            grams, kinds = seen.keys, np.sign(seen.counts)
-            contexts = grams >> SYMBOL_BITS
-            self._levels.insert(0, (seen, _Totals(contexts, seen.counts), _Totals(contexts, kinds)))
-            after_other = grams >> (order - 1) * SYMBOL_BITS == OTHER
-            counts = np.where(after_other[:, None], seen.counts, kinds)
-        pooled = seen[np.arange(alphabet)].sum(axis=1, keepdims=True) + 1
-        self._shared = pooled / pooled.sum()
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Per trigram and class, the log probability of the last symbol after the other two."""
-        chance = self._shared[_last(grams, 1)]
-        for order, (seen, context_counts, followers) in enumerate(self._levels, start=1):
-            gram = _last(grams, order)
-            total = context_counts[gram >> SYMBOL_BITS]
-            freed = _DISCOUNT * followers[gram >> SYMBOL_BITS]
-            mass = np.maximum(seen[gram] - _DISCOUNT, 0) + freed * chance
-            chance = np.where(total > 0, mass / np.maximum(total, 1), chance)
-        return np.log(chance)
-
-
-def _last(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & ((1 << order * SYMBOL_BITS) - 1)
+    terms: DataFrame
+    base: np.ndarray
+
+
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The key of each word after its context, from their 64-bit hashes."""
+    unsigned = contexts.view(np.uint64)
+    return (unsigned << 1 | unsigned >> 63).view(np.int64) ^ words
+
+
+def fit(pairs: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
+    """The models of rows that count a ``word``, of some ``stem``, after a ``context``.
+
+    Each row has its ``uses_0`` and ``uses_1`` in the two classes. Unless both have some, the two
+    models are the same. Without any, every word is equally likely.
+    """
+    uses = [F.sum(f"uses_{c}").alias(f"uses_{c}") for c in CLASSES]
+    kinds = F.count("*").alias("count")
+    pairs = materialize(pairs.groupBy("context", "word", "stem").agg(*uses), "pairs")
+    words = materialize(pairs.groupBy("word", "stem").agg(*uses, kinds), "words")
+    sizes = [size or 0 for size in words.agg(*uses).first()]
+    levels = _Levels(smoothing, sizes[1] / sum(sizes) if all(sizes) else None)
+
+    uniform = 1 / smoothing.unseen_choices
+    stems = words.groupBy("stem").agg(*uses, kinds).withColumn("share", F.lit(levels.prior))
+    stems = stems.withColumns({f"lower_{c}": F.lit(uniform) for c in CLASSES})
+    stems, to_uniform = levels.interpolated(_in_no_context(stems), smoothing.discount)
+    words = _in_no_context(_on(stems, words, "stem", uniform))
+    words, to_stems = levels.interpolated(words, smoothing.discount)
+    pairs = pairs.withColumn("count", F.col("uses_0") + F.col("uses_1")).drop("stem")
+    # A pair whose whole count is discounted matters only through the totals of its context.
+    lasting = _on(words, pairs.where(F.col("count") > smoothing.pair_discount), "word")
+    pairs, to_words = levels.interpolated(lasting, smoothing.pair_discount, seen=pairs)
+
+    keyed = ((stems, "stem"), (words, "word"), (pairs, _PAIR_KEY), (to_words, "context"))
+    terms = stack(table.selectExpr(f"{key} as key", *TERMS) for table, key in keyed)
+    totals = [F.sum(term).alias(term) for term in TERMS]
+    terms = terms.where(F.col(TERMS[0]) != 0).groupBy("key").agg(*totals)
+    backing_off = [term or 0 for term in stack([to_uniform, to_stems]).agg(*totals).first()]
+    return ClassModels(materialize(terms, "terms"), np.array(backing_off) + 2 * math.log(uniform))
+
+
+def _in_no_context(expressions: DataFrame) -> DataFrame:
+    return expressions.withColumn("context", F.lit(0))
+
+
+def _on(lower: DataFrame, expressions: DataFrame, key: str, factor: float = 1) -> DataFrame:
+    """Add the ``share`` and the probabilities of what each expression backs off to."""
+    chances = ((F.col(f"chance_{c}") * factor).alias(f"lower_{c}") for c in CLASSES)
+    return expressions.join(lower.select(key, "share", *chances), key)
+
+
+class _Levels:
+    """The step from one level to the next, given class 1's share of all uses if both have some."""
+
+    def __init__(self, smoothing: Smoothing, prior: float | None) -> None:
+        self._smoothing, self._can_differ = smoothing, prior is not None
+        self.prior = prior or 0.5
+
+    def interpolated(
+        self, expressions: DataFrame, discount: float, seen: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The expressions with their probabilities and terms, and the terms of their contexts.
+
+        ``seen`` has all the level's expressions, if some were left out for having no count left.
+        """
+        share = F.col("share")
+        lifts = ((1 - share) / (1 - self.prior), share / self.prior)
+        kept = {f"kept_{c}": (F.col("count") - discount) * lifts[c] for c in CLASSES}
+        shared = expressions.withColumn("share", self._share() if self._can_differ else share)
+        shared = materialize(shared.withColumns(kept), "level")
+        freed = (shared if seen is None else seen).select("context", F.lit(discount).alias("freed"))
+        totals = (F.zeroifnull(F.sum(f"kept_{c}")) + F.sum("freed") for c in CLASSES)
+        contexts = (
+            stack([shared.select("context", *kept), freed])
+            .groupBy("context")
+            .agg(F.sum("freed"), *totals)
+            .toDF("context", "freed", "total_0", "total_1")
+        )
+        contexts = materialize(contexts, "contexts")
+        weighed = shared.join(contexts, "context").selectExpr(
+            "*",
+            *(f"(kept_{c} + freed * lower_{c}) / total_{c} as chance_{c}" for c in CLASSES),
+            *(f"log1p(kept_{c} / (freed * lower_{c})) as term_{c}" for c in CLASSES),
+        )
+        weights = (f"ln(freed / total_{c}) as term_{c}" for c in CLASSES)
+        return weighed, contexts.selectExpr("context", *weights)
+
+    def _share(self) -> Column:
+        uses, shares = [F.col(f"uses_{c}") for c in CLASSES], [1 - F.col("share"), F.col("share")]
+
+        def excess(own: int) -> Column:
+            expected = (uses[1 - own] + 1) * shares[own] / shares[1 - own]
+            allowed = self._smoothing.excess_ratio * expected + self._smoothing.excess_uses
+            return F.greatest(uses[own] - allowed, F.lit(0))
+
+        return shares[1] + (excess(1) * shares[0] - excess(0) * shares[1]) / sum(uses)

@@ -11,6 +11,8 @@ from plumbline.llm.batches import bounds_of, bytes_of, enumerate_groups
 
 _SPACE_BYTES = b" \t\n\x0b\x0c\r"
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The length of a UTF-8 character, by the upper half of its first byte.
+_CHARACTER_BYTES = np.array([1] * 12 + [2, 2, 3, 4], np.uint8)
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.array(
     [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64
@@ -45,7 +47,14 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+    def bytes_in_first(self, letters: int) -> np.ndarray:
+        """How many bytes the first so many code points from each word's start take in UTF-8."""
+        ends = self.starts.copy()
+        for _ in range(letters):
+            ends += _CHARACTER_BYTES[self.data.take(ends, mode="clip") >> 4]
+        return ends - self.starts
+
+    def hashes(self, max_bytes: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash of every word, or of its first ``max_bytes`` bytes."""
         lengths = (self.ends - self.starts).clip(max=max_bytes)
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])

@@ -7,11 +7,13 @@ import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import accumulate, combinations
+from functools import cache
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+BOUNDARY = "</s>"
 _SECRETS = (
     (
         "assign",
@@ -176,3 +178,54 @@ def manifest(leaves: Iterable[Sequence], fanout: int = 8) -> list[tuple]:
 
 def ancestors(leaf: str, proof: Iterable[tuple[str, str]]) -> list[str]:
     return list(accumulate(proof, lambda node, pair: sha256(node.join(pair)), initial=leaf))
+
+
+class KneserNey:
+    """The ordinary and the toxic model of (text, class) examples, by their recursive definition."""
+
+    def __init__(self, examples: Iterable[Sequence], pair_discount: float, unseen: int) -> None:
+        self.discounts = defaultdict(lambda: pair_discount, {"<word>": 0.75, "<stem>": 0.75})
+        self.unseen = unseen
+        self.uses, self.counts = defaultdict(lambda: [0, 0]), defaultdict(Counter)
+        for text, toxic in set(examples):
+            for context, word in set(pairwise([BOUNDARY, *self.symbols(text)])):
+                for expression in self.backing_off(context, word):
+                    self.uses[expression][toxic] += 1
+                for before, last in self.backing_off(context, word):
+                    self.counts[before][last] += 1
+                    if self.counts[before][last] > 1:
+                        break
+        sizes = np.sum(list(self.uses.values()), axis=0)
+        self.prior = sizes / sizes.sum()
+        self.total = cache(lambda before: sum(self.kept(before, n) for n in self.counts[before]))
+
+    @staticmethod
+    def symbols(text: str | None) -> list[str]:
+        return [*re.findall(r"[^\W_]+", (text or "").lower()), BOUNDARY]
+
+    @staticmethod
+    def backing_off(before: str, last: str) -> list[tuple[str, str]]:
+        chain = [(before, last), ("<word>", last), ("<stem>", last[:4])]
+        return chain[{"<word>": 1, "<stem>": 2}.get(before, 0) :]
+
+    def kept(self, before: str, last: str) -> np.ndarray:
+        if last not in self.counts[before]:
+            return np.zeros(2)
+        shares = self.prior
+        for expression in reversed(self.backing_off(before, last)):
+            uses = np.array(self.uses[expression])
+            own = np.maximum(uses - 8 * (uses[::-1] + 1) * shares / shares[::-1] - 1.5, 0)
+            shares = (own + (uses.sum() - own.sum()) * shares) / uses.sum()
+        return (self.counts[before][last] - self.discounts[before]) * shares / self.prior
+
+    def chances(self, context: str, word: str) -> np.ndarray:
+        chances = np.ones(2)
+        for before, last in reversed(self.backing_off(context, word)):
+            chances /= self.unseen if before in ("<word>", "<stem>") else 1
+            if freed := self.discounts[before] * len(self.counts[before]):
+                chances = (self.kept(before, last) + freed * chances) / (self.total(before) + freed)
+        return chances
+
+    def log_likelihoods(self, text: str | None) -> np.ndarray:
+        pairs = pairwise([BOUNDARY, *self.symbols(text)])
+        return np.log([self.chances(*pair) for pair in pairs]).mean(axis=0)
