@@ -36,7 +36,7 @@ class MerkleTrees:
     def of(
         cls, extents: DataFrame, range_bytes: int = 1 << 15, fanout: int = 32, height: int = 3
     ) -> MerkleTrees:
-        """Build trees over extents of archives, such as `warc.read_replicas` gives.
+        """Build trees over extents of archives, such as `warc_files.read_replicas` gives.
 
         ``height`` levels of ranges lie beneath a root, which should leave it about ``fanout``
         children or fewer: the defaults suit archives of up to a few gigabytes. A record belongs to

@@ -18,12 +18,15 @@ from plumbline.llm import (
     substring_dedup,
     toxicity,
     vector_codes,
+    warc_files,
 )
 from plumbline.llm.columns import single_spaced, text_or_empty
 from plumbline.llm.dataset_manifest import DatasetManifest, row_digest
+from plumbline.llm.fixity import MerkleTrees
 from plumbline.llm.jaccard_join import JaccardJoin
 from plumbline.llm.neighbours import PartitionIndex
 from plumbline.operators.joins import join_nulls_equal
+from plumbline.runtime import storage
 from plumbline.runtime.scratch import materialize
 
 END_OF_DOCUMENT = 2
@@ -50,6 +53,13 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return PartitionIndex(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def fixity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The status and damage of every copy of every archive. Each subfolder is one replica."""
+    replicas = {name: f"{folder}/{name}" for name in storage.list_names(spark, folder)}
+    replicas = {name: path for name, path in replicas.items() if not storage.is_file(spark, path)}
+    return MerkleTrees.of(warc_files.read_replicas(spark, replicas)).audit(list(replicas))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract(read_table(spark, folder, "pages").select("page_id", "url", "html"))

@@ -1,33 +1,31 @@
-"""Read replicas of WARC files, plain or gzipped record by record, as hashed records."""
+"""Cut the bytes of WARC files, plain or gzipped record by record, into hashed records."""
 
 from __future__ import annotations
 
 import hashlib
-import posixpath
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from functools import reduce
-from urllib.parse import quote
+from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumbline.llm import batches
-from plumbline.operators.joins import spread
 
+# Whether a record starts at some place can be told from this many bytes.
+PROBE_BYTES = 1 << 17
+_SIGNATURE = b"WARC/"
+_HEADER = re.compile(rb"WARC/[^\r\n]++\r\n(?:(?:[ \t]|[^\r\n:]++:)[^\r\n]*+\r\n)*+\r\n")
 _START = re.compile(rb"WARC/\d\.\d+\r\n|\x1f\x8b\x08")
 _FIELD = re.compile(
     rb"\n(content-length|warc-record-id|warc-target-uri):[ \t]*([^\r\n]*)", re.IGNORECASE
 )
 _BLANK_LINE = b"\r\n\r\n"
-_MAX_HEADER_BYTES = 1 << 16
 _MAX_LENGTH_DIGITS = 18
 _INFLATE_BYTES = 1 << 13
-_EXTENT = pa.schema(
+EXTENT = pa.schema(
     {"replica": pa.string(), "archive": pa.string(), "position": pa.int64(), "content": pa.binary()}
 )
 _RECORD = pa.schema(
@@ -45,41 +43,23 @@ _RECORD = pa.schema(
 Fields = dict[bytes, bytes]
 
 
-def read_replicas(
-    spark: SparkSession, folders: Mapping[str, str], extent_bytes: int = 1 << 25
-) -> DataFrame:
-    """The WARC files in each replica's folder, as extents that are read in parallel.
-
-    An extent has the ``replica``, the ``archive`` name, and the ``content`` from ``position`` on.
-    Spark lists the files, and tasks read ranges of them through PyArrow's file systems.
-    """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc*")
-    positions = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(extent_bytes)))
-    listings = (
-        reader.load(folder).select(F.lit(replica).alias("replica"), "path", positions.alias("at"))
-        for replica, folder in folders.items()
-    )
-
-    def read(partition: batches.Batches) -> batches.Batches:
-        for extent in (row for batch in partition for row in batch.to_pylist()):
-            uri = quote(extent["path"].replace("s3a://", "s3://"), safe=":/@")
-            file_system, path = FileSystem.from_uri(uri)
-            with file_system.open_input_file(path) as file:
-                content = file.read_at(min(extent_bytes, file.size() - extent["at"]), extent["at"])
-            values = (extent["replica"], posixpath.basename(path), extent["at"], content)
-            yield pa.record_batch([[value] for value in values], schema=_EXTENT)
-
-    extents = spread(reduce(DataFrame.unionByName, listings))
-    return batches.map_partitions(extents, read, from_arrow_schema(_EXTENT))
+def first_start(content: bytes) -> int | None:
+    """Where the first record in some bytes from the middle of a file starts, if one does."""
+    for marker in _START.finditer(content):
+        head, rest = marker[0], memoryview(content)[marker.start() :]
+        with suppress(zlib.error):
+            head = zlib.decompressobj(wbits=31).decompress(rest, len(_SIGNATURE))
+        if head.startswith(_SIGNATURE):
+            return marker.start()
+    return None
 
 
 def hashed_records(extents: DataFrame) -> DataFrame:
     """A row for each record in the extents, with its ``offset``, ``length`` and SHA-256 ``digest``.
 
     The stored bytes are hashed, and each lies in exactly one row: whatever can't be read as a
-    record, such as either half of one that two extents share, becomes a row without ``record_id``.
-    So all copies must be cut at the same positions. Null or empty content is one row of no bytes.
-    A null position counts as 0, and a null replica or archive name as empty.
+    record becomes a row without ``record_id``. Null or empty content is one row of no bytes. A null
+    position counts as 0, and a null replica or archive name as empty. No extents give no rows.
     """
 
     def split(partition: batches.Batches) -> batches.Batches:
@@ -89,7 +69,7 @@ def hashed_records(extents: DataFrame) -> DataFrame:
             rows = [(*copy, *record) for record in records]
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_RECORD)
 
-    return batches.map_partitions(extents.select(_EXTENT.names), split, from_arrow_schema(_RECORD))
+    return batches.map_partitions(extents.select(EXTENT.names), split, from_arrow_schema(_RECORD))
 
 
 def _hash_records(content: bytes, position: int) -> Iterator[tuple]:
@@ -105,7 +85,7 @@ def _stretches(content: bytes) -> Iterator[tuple[int, int, Fields]]:
     done = searched = 0
     while marker := _START.search(content, searched):
         start = marker.start()
-        read = _plain_record if marker[0].startswith(b"WARC") else _gzipped_record
+        read = _plain_record if marker[0].startswith(_SIGNATURE) else _gzipped_record
         if (record := read(content, start)) is None:
             searched = start + 1
             continue
@@ -118,9 +98,10 @@ def _stretches(content: bytes) -> Iterator[tuple[int, int, Fields]]:
 
 
 def _header(content: bytes, start: int) -> tuple[int, Fields]:
-    end = content.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    fields = _FIELD.findall(content, start, max(end, start))
-    return end + len(_BLANK_LINE), {name.lower(): value.strip() for name, value in fields}
+    header = _HEADER.match(content, start)
+    end = header.end() if header else start
+    fields = _FIELD.findall(content, start, end)
+    return end, {name.lower(): value.strip() for name, value in fields}
 
 
 def _plain_record(content: bytes, start: int) -> tuple[int, Fields] | None:
@@ -139,9 +120,11 @@ def _gzipped_record(content: bytes, start: int) -> tuple[int, Fields] | None:
         step = content[position : position + _INFLATE_BYTES]
         position += len(step)
         try:
-            head += member.decompress(step)[: _MAX_HEADER_BYTES - len(head)]
+            inflated = member.decompress(step)
         except zlib.error:
             return None
-    if not member.eof or not head.startswith(b"WARC/"):
+        if _BLANK_LINE not in head and _SIGNATURE.startswith(head[: len(_SIGNATURE)]):
+            head += inflated
+    if not member.eof or not head.startswith(_SIGNATURE):
         return None
     return position - len(member.unused_data), _header(head, 0)[1]

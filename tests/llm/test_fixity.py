@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pytest
 
-from plumbline.llm import warc
+from plumbline.llm import queries, warc
 from plumbline.llm.fixity import MerkleTrees
+from plumbline.llm.warc_files import read_replicas
 from tests.llm import plain
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 COLUMNS = "replica string, archive string, content binary, position long"
 
@@ -26,6 +27,15 @@ def flipped(content: bytes, at: int) -> bytes:
     return content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :]
 
 
+def plain_root(records: list[bytes]) -> str:
+    offsets = accumulate(map(len, records), initial=0)
+    nodes = list(zip(offsets, map(plain.sha256, records), strict=False))
+    for per_parent in (1 << 15, 32, 32, 1 << 62):
+        runs = groupby(nodes, lambda node, per_parent=per_parent: node[0] // per_parent)
+        nodes = [(at, plain.sha256(",".join(f"{n}:{d}" for n, d in run))) for at, run in runs]
+    return nodes[0][1]
+
+
 def test_every_byte_is_in_one_leaf(table):
     nested, very_long = record(1, record(2)), record(5, bytes(5_000_000))
     stretches = [b"junk", nested, record(3)[:-9], gzip.compress(very_long), record(6, b"")]
@@ -51,7 +61,8 @@ def test_damage_in_files_is_located_by_descending_to_it_alone(spark, tmp_path, n
     for replica, content in contents.items():
         (tmp_path / replica).mkdir()
         (tmp_path / replica / name).write_bytes(content)
-    copies = warc.read_replicas(spark, {replica: str(tmp_path / replica) for replica in contents})
+    folders = {replica: str(tmp_path / replica) for replica in contents}
+    copies = read_replicas(spark, folders, extent_bytes=offsets[50] + 60)
     trees = MerkleTrees.of(copies, range_bytes=1024, fanout=4)
     expected = [
         ("a", 200, "unexpected"),
@@ -67,15 +78,44 @@ def test_damage_in_files_is_located_by_descending_to_it_alone(spark, tmp_path, n
     assert_rows(trees.differing_ranges().select("node"), ranges)
 
 
-def test_a_large_file_is_read_in_extents(spark, tmp_path):
-    content = b"".join(map(record, range(100)))
-    (tmp_path / "100% é.warc").write_bytes(content)
-    extents = warc.read_replicas(spark, {"a": str(tmp_path)}, extent_bytes=10_000)
-    positions = range(0, len(content), 10_000)
-    assert_rows(extents, [("a", "100% é.warc", at, content[at:][:10_000]) for at in positions])
-    leaves = sorted(warc.hashed_records(extents).select("offset", "length").collect())
-    ends = list(accumulate(length for _, length in leaves))
-    assert [offset for offset, _ in leaves] == [0, *ends[:-1]] and ends[-1] == len(content)
+@pytest.mark.parametrize("store", [bytes, gzip.compress])
+def test_a_large_file_is_read_in_extents_that_cut_no_record(spark, tmp_path, store):
+    long_header = record(7).replace(b"content-", b"Note: %s\r\ncontent-" % bytes(70_000))
+    longer_than_an_extent = record(8, plain.prose(8, 9000).encode())
+    records = [*map(record, range(7)), long_header, longer_than_an_extent]
+    records = list(map(store, [*records, *map(record, range(9, 100))]))
+    (tmp_path / "100% é.warc").write_bytes(b"".join(records))
+    extents = read_replicas(spark, {"a": str(tmp_path)}, extent_bytes=10_000)
+    pieces = sorted(rows_of(extents))
+    assert len(pieces) > 2 and {piece[:2] for piece in pieces} == {("a", "100% é.warc")}
+    assert b"".join(piece[3] for piece in pieces) == b"".join(records)
+    offsets = list(accumulate(map(len, records), initial=0))
+    assert_rows(
+        warc.hashed_records(extents).select("offset", "length", "record_id"),
+        [(offsets[n], len(one), f"<urn:{n}>") for n, one in enumerate(records)],
+    )
+
+
+def test_nested_hidden_and_empty_archives_are_all_audited(spark, tmp_path):
+    sound = [record(number) for number in range(150)]
+    altered = [*sound[:120], flipped(sound[120], 100), *sound[121:]]
+    in_replica_c = {
+        "seg1/deep/x.warc": (altered, [("altered", "<urn:120>")]),
+        "_seg [2] 5%/x.warc": (sound, []),
+        "_x.warc": (altered, [("altered", "<urn:120>")]),
+        "emptied.warc": ([b""], [("missing", f"<urn:{n}>") for n in range(150)]),
+    }
+    (tmp_path / "d").mkdir()
+    (tmp_path / "notes.txt").write_text("not a replica")
+    expected = [(name, "d", None, "lost", None, None) for name in in_replica_c]
+    for name, third in in_replica_c.items():
+        for replica, (records, damage) in {"a": (sound, []), "b": (sound, []), "c": third}.items():
+            (tmp_path / replica / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / replica / name).write_bytes(b"".join(records))
+            verdicts = [("suspect", *one) for one in damage] or [("intact", None, None)]
+            expected += [(name, replica, plain_root(records), *verdict) for verdict in verdicts]
+    audit = queries.fixity_audit(spark, str(tmp_path))
+    assert_rows(audit.drop("offset", "length", "target_uri"), expected)
 
 
 def test_ties_lost_copies_and_odd_rows(table):
@@ -105,5 +145,6 @@ def test_ties_lost_copies_and_odd_rows(table):
     )
 
 
-def test_no_archives(table):
+def test_no_archives(spark, table, tmp_path):
+    assert read_replicas(spark, {"a": str(tmp_path), "b": f"{tmp_path}/gone"}).collect() == []
     assert MerkleTrees.of(table([], COLUMNS)).audit(["a"]).collect() == []
