@@ -3,7 +3,8 @@
 The Jaccard distance is a metric. So all sets within half the allowed distance of one *centre* are
 within that distance of each other: they form a clique. A crowd's centre is the set of shingles that
 most of a few of its members hold. The choice of centre only decides how many members are spared the
-pairwise comparison, never whether two texts are alike.
+pairwise comparison, never whether two texts are alike. The others, which meet in many tiles, travel
+there as their small differences from the centre.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.llm import batches, shingles
 from plumbline.llm.batches import Batches
@@ -26,11 +29,8 @@ _VOTERS = 7
 _ROUNDING = 1e-9
 
 
-def members(crowds: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The sets in each crowd's ``clique``, every two of which reach ``threshold``.
-
-    ``crowds`` is a stored table with each set's ``set_id``, ``copies``, ``crowd`` and ``text``.
-    """
+def centres_of(crowds: DataFrame, shingle_words: int) -> DataFrame:
+    """Each crowd's ``centre``, from a stored table of ``set_id``, ``crowd`` and ``text``."""
     seat = F.pmod(F.xxhash64("set_id"), F.lit(_VOTERS))
     voters = crowds.groupBy("crowd", seat).agg(F.min("set_id").alias("set_id"))
     ballots = crowds.join(voters, "set_id", "left_semi").groupBy("crowd")
@@ -39,9 +39,27 @@ def members(crowds: DataFrame, shingle_words: int, threshold: float) -> DataFram
         partial(_centres, shingle_words=shingle_words),
         "crowd long, centre binary",
     )
-    near = partial(_near_centre, shingle_words=shingle_words, least=(1 + threshold) / 2 + _ROUNDING)
-    centred = crowds.join(materialize(centres, "centres"), "crowd")
-    return batches.map_texts(centred, near, "set_id long, copies long, clique long")
+    return materialize(centres, "centres")
+
+
+def around(sets: DataFrame, centres: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Add the ``clique`` of those sets that are in one, every two of which reach ``threshold``.
+
+    Where it is shorter, a set's difference from its centre takes the place of its ``text``: a bit
+    for each of the centre's shingles that says if it is ``held``, and the ``extra`` shingles.
+    """
+    compare = partial(_compare, shingle_words=shingle_words, least=(1 + threshold) / 2 + _ROUNDING)
+    added = StructType.fromDDL("text string, held binary, extra binary, clique long")
+    rows = sets.join(centres, "crowd", "left")
+    schema = StructType([*rows.drop("text", "centre").schema, *added])
+    return batches.map_texts(rows, compare, schema)
+
+
+def restored(centre: bytes, held: bytes, extra: bytes) -> np.ndarray:
+    """The shingles of a set that `around` has written as a difference."""
+    of_centre = np.frombuffer(centre, np.uint64)
+    is_held = np.unpackbits(np.frombuffer(held, np.uint8), count=len(of_centre)).view(bool)
+    return np.concatenate([of_centre[is_held], np.frombuffer(extra, np.uint64)])
 
 
 def links(cliques: DataFrame) -> DataFrame:
@@ -70,11 +88,22 @@ def _centres(ballots: Batches, shingle_words: int) -> Batches:
         yield pa.record_batch({"crowd": rows["crowd"], "centre": pa.array(centres, pa.binary())})
 
 
-def _near_centre(rows: pa.RecordBatch, shingle_words: int, least: float) -> Batches:
-    is_near = np.zeros(len(rows), bool)
+def _compare(rows: pa.RecordBatch, shingle_words: int, least: float) -> Batches:
+    is_near, held, extra = np.zeros(len(rows), bool), [None] * len(rows), [None] * len(rows)
+    text_bytes = pc.binary_length(rows["text"]).to_numpy()
     for row, own in enumerate(_shingle_sets(rows["text"], shingle_words)):
+        if not rows["centre"][row].is_valid:
+            continue
         centre = np.frombuffer(rows["centre"][row].as_py(), np.uint64)
-        shared = np.sum(centre.searchsorted(own, "right") - centre.searchsorted(own))
-        is_near[row] = shared >= least * (len(own) + len(centre) - shared)
-    columns = [rows["set_id"], rows["copies"], rows["crowd"]]
-    yield pa.record_batch(columns, ["set_id", "copies", "clique"]).filter(is_near)
+        place, is_held = centre.searchsorted(own), np.zeros(len(centre), bool)
+        is_shared = centre.searchsorted(own, "right") > place
+        is_held[place[is_shared]] = True
+        is_near[row] = is_shared.sum() >= least * (len(own) + len(centre) - is_shared.sum())
+        difference = np.packbits(is_held).tobytes(), own[~is_shared].tobytes()
+        if sum(map(len, difference)) < text_bytes[row]:
+            held[row], extra[row] = difference
+    held, extra = pa.array(held, pa.binary()), pa.array(extra, pa.binary())
+    text = pc.if_else(held.is_null(), rows["text"], None)
+    clique, others = pc.if_else(is_near, rows["crowd"], None), rows.drop_columns(["text", "centre"])
+    names = [*others.column_names, "text", "held", "extra", "clique"]
+    yield pa.record_batch([*others.columns, text, held, extra, clique], names)

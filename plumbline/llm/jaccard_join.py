@@ -27,12 +27,14 @@ from plumbline.llm.batches import Batches
 from plumbline.llm.columns import WORD, carried, id_nulls_last
 from plumbline.llm.shingles import TOKENS
 from plumbline.operators.graphs import connected_components
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import likely_among, lookup, stack
 from plumbline.runtime.scratch import discarding_shuffles, materialize
 from plumbline.runtime.session import tune
 
 # Sketches rule a pair out only this many standard deviations below the threshold.
 _SKETCH_MARGIN = 5
+# The side of a row that is compared with no other.
+_NO_SIDE = 2
 _LINKS = "node long, other long, links long"
 
 
@@ -64,6 +66,7 @@ class JaccardJoin:
     text shorter than a shingle is one shingle. A null, empty or blank text is similar to no other
     document. Every row counts as a document, so repeated rows are copies of each other. A null
     ``doc_id`` is never preferred to a real one. A similarity exactly at the threshold is a link.
+    No documents give no rows.
     """
 
     def __init__(self, documents: DataFrame, settings: JoinSettings = JoinSettings()) -> None:
@@ -137,13 +140,25 @@ class JaccardJoin:
         return screened.groupBy("set_id").agg(seats)
 
     def _with_texts(self, sets: DataFrame) -> DataFrame:
-        """Add each set's ``first_id``, ``copies`` and ``text``. This shuffles all texts."""
+        """Add each set's ``first_id``, ``copies`` and ``text``. Few other texts are shuffled."""
         named = sets.join(self._sets.select("set_id", "text_id", "first_id", "copies"), "set_id")
-        texts = self._documents.select(_text_id(), "text").dropDuplicates(["text_id"])
-        return texts.join(materialize(named, "candidates"), "text_id")
-
-    def _verify(self, seated: DataFrame, report: Callable[..., Batches], schema: str) -> DataFrame:
-        seats = seated.select("set_id", "first_id", "copies", "text", F.inline("seats"))
+        named = materialize(named, "candidates")
+        texts = likely_among(self._documents.select(_text_id(), "text"), named, ["text_id"])
+        return texts.dropDuplicates(["text_id"]).join(named, "text_id").drop("text_id")
+
+    def _verify(
+        self,
+        seated: DataFrame,
+        report: Callable[..., Batches],
+        schema: str,
+        centres: DataFrame | None = None,
+    ) -> DataFrame:
+        """Each tile also gets, once, the ``centres`` that its sets are differences from."""
+        seats = seated.select("*", F.inline("seats")).drop("seats", "clique")
+        if centres is not None:
+            needed = seats.where("text is null").select("tile", "crowd").distinct()
+            unseated = (f"{_NO_SIDE} as side", "array() as earlier", "0 as set_id", "0 as copies")
+            seats = stack([seats, needed.join(centres, "crowd").selectExpr("*", *unseated)])
         return _map_tiles(seats, partial(report, settings=self._settings), schema)
 
     def _links(self) -> DataFrame:
@@ -158,14 +173,14 @@ class JaccardJoin:
         crowds = materialize(_crowds(crowded), "crowds")
         others = self._candidates(sets.join(crowds, "set_id", "left"), "crowd").select("set_id")
         texts = materialize(self._with_texts(crowds.join(others, "set_id", "full")), "texts")
-        found = cliques.members(
-            texts.where("crowd is not null"), settings.shingle_words, settings.threshold
-        )
-        found = materialize(found, "cliques")
-        sets = sets.join(texts, "set_id", "left_semi").join(found, "set_id", "left")
+        centres = cliques.centres_of(texts.where("crowd is not null"), settings.shingle_words)
+        described = cliques.around(texts, centres, settings.shingle_words, settings.threshold)
+        described = materialize(described, "differences")
+        sets = sets.join(described.select("set_id", "clique"), "set_id")
         seats = self._candidates(materialize(sets, "suspects"), "clique")
-        compared = self._verify(texts.join(seats, "set_id"), _count_links, _LINKS)
-        return compared.unionByName(cliques.links(found))
+        seated = materialize(described.join(seats, "set_id"), "seats")
+        compared = self._verify(seated, _count_links, _LINKS, centres)
+        return compared.unionByName(cliques.links(described.where("clique is not null")))
 
     @cached_property
     def _classified(self) -> DataFrame:
@@ -329,12 +344,25 @@ def _tile_links(
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     """Each tile's rows, and the similarity of its linked pairs; other pairs have 0."""
     for start, end, due in _pairs_due(rows, bounds):
-        sets = shingles.shingle_hashes(rows["text"][start:end], settings.shingle_words)
-        similarity = shingles.similarities(*sets)
+        similarity = shingles.similarities(*_tile_sets(rows[start:end], settings.shingle_words))
         similarity[~due | (similarity < settings.threshold)] = 0
         yield start, end, similarity
 
 
+def _tile_sets(tile: pa.RecordBatch, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """All rows' shingles and their bounds, from texts or differences. A centre's row has none."""
+    hashes, bounds = shingles.shingle_hashes(tile["text"], shingle_words)
+    if not tile["text"].null_count:
+        return hashes, bounds
+    rows = tile.select(["crowd", "centre", "held", "extra"]).to_pylist()
+    centres = {row["crowd"]: row["centre"] for row in rows if row["centre"] is not None}
+    sets = np.split(hashes, bounds[1:-1])
+    for at, row in enumerate(rows):
+        if row["held"] is not None:
+            sets[at] = cliques.restored(centres[row["crowd"]], row["held"], row["extra"])
+    return np.concatenate(sets), batches.bounds_of(list(map(len, sets)))
+
+
 def _count_links(seats: Batches, settings: JoinSettings) -> Batches:
     """Per set and tile: the documents it links to, and one edge that keeps the tile connected."""
     for rows, bounds in batches.whole_groups(seats, "tile"):

@@ -64,7 +64,7 @@ def overlaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def similarities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of every two non-empty sets."""
+    """The Jaccard similarity of every two sets; 0 where one is empty."""
     shared = overlaps(shingles, bounds)
     sizes = np.diagonal(shared)
-    return shared / (sizes[:, None] + sizes - shared)
+    return shared / np.maximum(sizes[:, None] + sizes - shared, 1)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from plumbline.llm import chosen_paths, cliques
+from plumbline.llm import chosen_paths, cliques, shingles
 from plumbline.llm.jaccard_join import JaccardJoin, JoinSettings
 from tests.llm import plain
 from tests.support.compare import assert_rows
@@ -45,15 +46,22 @@ def test_cliques_change_no_class_and_no_count(table):
     assert_rows(join.classes().drop("text"), plain.classes(documents + copies))
 
 
-def test_a_clique_holds_only_texts_that_are_all_alike(table):
+def test_a_clique_holds_only_alike_texts_and_differences_lose_nothing(table):
     chance = random.Random(1)
     texts = [edited(plain.prose(4, 150), 1 if n % 4 else 4, chance) for n in range(80)]
     rows = [(n, 1, 0, text) for n, text in enumerate(texts)]
     rows += [(100 + n, 1, 1, plain.prose(100 + n, 30)) for n in range(30)]
     crowds = table(rows, "set_id long, copies long, crowd long, text string")
-    members = sorted(row.set_id for row in cliques.members(crowds, 5, 0.8).collect())
+    centres = cliques.centres_of(crowds, 5)
+    described = cliques.around(crowds, centres, 5, 0.8).orderBy("set_id").collect()
+    members = [row.set_id for row in described if row.clique is not None]
     assert set(members) >= {n for n in range(80) if n % 4}
     assert set(combinations(members, 2)) <= plain.links(list(enumerate(texts))).keys()
+    centre = centres.where("crowd = 0").first().centre
+    for row, text in zip(described, texts, strict=False):
+        assert row.text is None and 5 * len(row.held + row.extra) < len(text)
+        own, _ = shingles.shingle_hashes(pa.array([text]), 5)
+        assert sorted(cliques.restored(centre, row.held, row.extra)) == sorted(own)
 
 
 def test_every_link_of_a_large_group_of_near_copies_is_counted(table):
