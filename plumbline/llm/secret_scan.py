@@ -21,6 +21,7 @@ from plumbline.runtime import storage
 from plumbline.runtime.scratch import materialize, scratch_path
 from plumbline.runtime.session import tune
 
+_PIECE_CHARACTERS = 512
 _LEDGER = (
     "blob_id binary, rule_versions array<string>, "
     "findings array<struct<rule_version:string,start:long,end:long>>"
@@ -93,7 +94,7 @@ class Ledger:
         if due.isEmpty():
             return
         # One holder supplies each blob. Joining on it spreads the copies of a common blob.
-        blobs = addressed.join(due, ["blob_id", "holder"])
+        blobs = addressed.join(due, ["blob_id", "holder"]).dropDuplicates(["blob_id", "holder"])
         _scan_blobs(blobs, rules).write.mode("append").parquet(self._location)
 
     def findings(self, rules: Sequence[Rule]) -> DataFrame:
@@ -139,7 +140,7 @@ def scan(
 
     A null text counts as empty, and has no secrets. Texts of any length are read whole. Paths may
     be null or repeated, and every row gets its blob's findings. Findings of different rules may
-    overlap; those that start together are listed in the order of ``rules``.
+    overlap; those that start together are listed in the order of ``rules``. No rows give no rows.
     """
     if not rules:
         raise ValueError("A scan needs at least one rule")
@@ -155,20 +156,24 @@ def scan(
 def redacted(text: Column, secrets: Column, placeholder: str = "[REDACTED]") -> Column:
     """The text with one ``placeholder`` for each stretch of touching or overlapping secrets."""
 
-    def gaps(characters: Column) -> Column:
+    def gaps(pieces: Column) -> Column:
         # With starts and ends sorted apart, text is left exactly where an end precedes the next
         # start. The gaps before the first secret and after the last count even when empty.
         return F.zip_with(
             F.array_prepend(F.sort_array(secrets["end"]).cast("array<int>"), -1),
-            F.array_append(secrets["start"].cast("array<int>"), F.size(characters) + 1),
-            lambda end, start: F.when(end < start, between(characters, end, start)),
+            F.array_append(secrets["start"].cast("array<int>"), F.length(text) + 1),
+            lambda end, start: F.when(end < start, between(pieces, end, start)),
         )
 
-    def between(characters: Column, start: Column, end: Column) -> Column:
+    def between(pieces: Column, start: Column, end: Column) -> Column:
         start = F.greatest(start, F.lit(0))
-        return F.array_join(F.slice(characters, start + 1, end - start), "")
+        first, last = (F.floor(at / _PIECE_CHARACTERS).cast("int") for at in (start, end))
+        around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.substr(around, start % _PIECE_CHARACTERS + 1, end - start)
 
-    covered = F.array_join(let(F.regexp_extract_all(text, F.lit("(?s)."), 0), gaps), placeholder)
+    # Spark finds a character by counting from the start, so cuts are made in short pieces.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARACTERS}}}+"), 0)
+    covered = F.array_join(let(pieces, gaps), placeholder)
     return F.when(F.size(secrets) > 0, covered).otherwise(text)
 
 
@@ -188,7 +193,6 @@ def _scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         blobs.select(
             "blob_id", "rule_versions", F.flatten(F.array_compact(F.array(*per_rule))).alias("all")
         )
-        .dropDuplicates(["blob_id"])
         .select("blob_id", "rule_versions", F.posexplode_outer("all").alias("number", "match"))
         .select("blob_id", "rule_versions", "number", "match.*")
         .withColumn("end", F.sum(F.col("skipped") + F.col("length")).over(in_order))
