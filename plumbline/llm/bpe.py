@@ -28,7 +28,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     The ids are those of the ``tokenizers`` library with no special tokens added, no truncation and
     no padding. Of two equal pairs the left one merges first. A null text counts as empty and has no
     ids. Texts and words may be of any length. Rows are independent: ``doc_id`` is not read, and
-    repeated rows each get their result.
+    repeated rows each get their result. No rows give no rows.
     """
 
     def results(vocabulary: Vocabulary, texts: pa.Array) -> Iterable[pa.Array]:
@@ -42,7 +42,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace each row's ``ids`` by the ``text`` they spell, special tokens included.
 
     Null or no ids give an empty text. Unknown ids are skipped, and ids that end inside a character
-    give U+FFFD for it. A vocabulary's word-end mark is spelt as a space.
+    give U+FFFD for it. A vocabulary's word-end mark is spelt as a space. No rows give no rows.
     """
 
     def results(vocabulary: Vocabulary, ids: pa.Array) -> Iterable[pa.Array]:

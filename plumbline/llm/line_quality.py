@@ -57,7 +57,8 @@ def assess(
     Copies of a text, repeated rows included, count as one document and get the same result, so
     copying a text never turns it into boilerplate. Rows with a null host form one host. A null text
     stays null; like an empty one it has no words and so fails the base rules. Texts of any length
-    are read whole. A count or share exactly at its limit passes. ``doc_id`` is not read.
+    are read whole. A count or share exactly at its limit passes. ``doc_id`` is not read. No rows
+    give no rows.
     """
     tune(documents.sparkSession)
     text = text_or_empty()

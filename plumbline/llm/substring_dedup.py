@@ -51,7 +51,7 @@ def remove_repeats(
 
     A null text stays null, and like an empty one has no words. Texts of any length are read whole.
     A null ``doc_id`` counts as the largest. Rows with the same id and text are one document, and
-    all get its result; different texts under one id are ordered by their hash.
+    all get its result; different texts under one id are ordered by their hash. No rows give none.
 
     The other parameters don't change the result. An anchor used more than ``max_anchor_uses`` times
     is crowded, and a shard holds about ``shard_words`` words.

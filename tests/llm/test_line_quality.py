@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
+from itertools import compress
 
 from plumbline.llm.line_quality import STATISTICS, QualityRules, assess
 from tests.llm import plain
@@ -42,6 +44,31 @@ def test_lines_count_once_per_distinct_text_and_host(table):
     assert_rows(assessed.select("doc_id", "text", "kept"), expected)
 
 
+def test_line_frequency_equals_counting_every_line_of_every_host(table):
+    chance, rules = random.Random(1), QualityRules(min_words=1, max_line_share=0.1)
+    common, documents = [f"{plain.prose(n, 12)} page {{}}" for n in range(30)], []
+    for n in range(400):
+        picked = chance.choices(common, range(30), k=chance.randint(0, 4))
+        lines = [line.format(n) for line in dict.fromkeys(picked)] + [plain.prose(100 + n, 6)]
+        documents.append((n, chance.choice(["big", "big", "big", "small", None]), "\n".join(lines)))
+    documents += documents[:40]
+
+    def lines_of(text: str) -> list[str]:
+        return re.sub("[0-9]+", "0", text).split("\n")
+
+    sizes = Counter(host for _, host, _ in set(documents))
+    uses = Counter((host, line) for _, host, text in set(documents) for line in lines_of(text))
+    expected = []
+    for n, host, text in documents:
+        stays = [uses[host, line] <= max(0.1 * sizes[host], 10) for line in lines_of(text)]
+        left, whole = "".join(compress(lines_of(text), stays)), "".join(lines_of(text))
+        cleaned = "\n".join(compress(text.split("\n"), stays))
+        expected.append((n, cleaned, len(left) / len(whole) >= 0.3))
+    assert 40 < sum(not kept for *_, kept in expected) < 400
+    assessed = assess(table(documents, COLUMNS), rules=rules)
+    assert_rows(assessed.select("doc_id", "text", "kept"), expected)
+
+
 def test_the_base_rules_at_their_limits_with_clashing_columns(table):
     repeated = "x y z " * 10
     texts = [plain.prose(n, n) for n in (49, 50)] + [repeated + plain.prose(n, n) for n in (29, 30)]

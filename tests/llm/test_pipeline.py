@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from plumbline.runtime.scratch import materialize
 from tests.llm import plain
+from tests.support.compare import assert_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+LONG, TWICE, ONE, OTHER = (plain.prose(n, size) for n, size in enumerate((40_000, 60, 60, 60)))
+BLANK = [(1, None), (2, "")]
+WORDED = [(3, LONG), (4, TWICE), (5, ONE), (5, OTHER)]
+ODD = [*BLANK, *WORDED, (4, TWICE), (None, TWICE)]
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, table):
@@ -43,6 +50,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, table):
     assert sorted(piece.doc_id for piece in results[4].collect()) == list(expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", ODD[2:]),
+        ("jaccard_join", BLANK + WORDED),
+        ("substring_dedup", [*ODD[:-1], (None, "")]),
+        ("secret_scans", ODD),
+    ],
+)
+def test_a_stage_alone_on_odd_rows(spark, table, name, expected):
+    docs = table([(*row, None, None, None) for row in ODD], COLUMNS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_packing_alone_on_odd_rows(spark, table):
+    docs = table([(*row, None, None, None) for row in ODD], COLUMNS)
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert sorted(str(piece.doc_id) for piece in firsts) == sorted(str(row[0]) for row in ODD)
+    assert [piece.doc_tokens for piece in firsts if piece.doc_id in (1, 2)] == [1, 1]
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert all(piece.offset + piece.length <= 4096 for piece in pieces)
+
+
 def test_no_documents(spark, table, tmp_path):
     table([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
