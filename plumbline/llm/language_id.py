@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm import batches
@@ -122,12 +122,9 @@ def train(documents: DataFrame, settings: TrainingSettings = TrainingSettings())
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     draws = materialize(labelled.select("lang", "draw").distinct(), "draws")
-    sample = _sample(labelled, draws, settings.max_documents)
-    sizes, passages = side_by_side(
-        spark,
-        lambda: dict(sorted(draws.groupBy("lang").count().collect())),
-        lambda: materialize(_passages(sample), "passages"),
-    )
+    sizes = dict(sorted(draws.groupBy("lang").count().collect()))
+    sample = _sample(labelled, draws, sizes, settings.max_documents)
+    passages = materialize(_passages(sample), "passages")
     languages, count = list(sizes), len(sizes)
     lexicons, passage_count = side_by_side(
         spark, lambda: _lexicons(passages, languages, settings.lexicon_share), passages.count
@@ -142,14 +139,22 @@ def train(documents: DataFrame, settings: TrainingSettings = TrainingSettings())
     return replace(tagger, starts=np.log(np.array(list(sizes.values())) / sum(sizes.values())))
 
 
-def _sample(labelled: DataFrame, draws: DataFrame, per_language: int) -> DataFrame:
-    """Each language's texts of the lowest draws. Every task passes on only its own lowest."""
-    tune(draws.sparkSession, {"spark.sql.optimizer.windowGroupLimitThreshold": str(1 << 20)})
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = draws.withColumn("place", place).where(F.col("place") <= per_language)
-    cutoffs = lowest.groupBy("lang").agg(F.max("draw").alias("cutoff"))
-    chosen = labelled.join(F.broadcast(cutoffs), "lang").where("draw <= cutoff")
-    return chosen.select("lang", "text", "draw").distinct()
+def _sample(labelled: DataFrame, draws: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
+    """Each language's texts of the ``limit`` lowest draws.
+
+    Draws are spread evenly, so those are among the few below a bound that follows from its size.
+    """
+
+    def up_to(bounds: dict[str, int]) -> Column:
+        languages = F.lit(list(bounds)).cast("array<string>")
+        highest = F.lit(list(bounds.values())).cast("array<long>")
+        return F.col("draw") <= F.map_from_arrays(languages, highest)[F.col("lang")]
+
+    ample = 2 * limit + 100
+    bounds = {lang: min(2**64 * ample // size, 2**64 - 1) - 2**63 for lang, size in sizes.items()}
+    lowest = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, limit))
+    cutoffs = dict(draws.where(up_to(bounds)).groupBy("lang").agg(lowest).collect())
+    return labelled.where(up_to(cutoffs)).distinct()
 
 
 def _passages(sample: DataFrame) -> DataFrame:
