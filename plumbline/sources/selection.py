@@ -30,15 +30,14 @@ class FileSelection:
 
     @classmethod
     def of(cls, files: DataFrame, max_cells: int | None = None) -> FileSelection:
-        """A selection that holds every ``file_id`` of a frame that is cheap to read."""
+        """The finest selection that holds every ``file_id`` of a frame that is cheap to read."""
         limit, shift = max(max_cells or MAX_CELLS, 2), 0
         while True:
             distinct = files.select(F.shiftright("file_id", shift)).dropna().distinct()
-            cells = {cell for (cell,) in distinct.limit(limit + 1).collect()}
+            cells = sorted(cell for (cell,) in distinct.take(limit + 1))
             if len(cells) <= limit:
-                return cls(tuple(sorted(cells)), shift)
-            while len(cells) > max(limit // 2, 2):
-                cells, shift = {cell >> 1 for cell in cells}, shift + 1
+                return cls(tuple(cells), shift)
+            shift = shift + 1 if shift else _estimated_shift(files, limit)
 
     def ranges(self, at_most: int | None = None) -> list[tuple[int, int]]:
         """The first and last id of each run of files, bridging the narrowest gaps if need be."""
@@ -78,6 +77,12 @@ class FileSelection:
         return [_sql_condition(column, ranges) for ranges in parts] or ["1 = 0"]
 
 
+def _estimated_shift(files: DataFrame, max_cells: int) -> int:
+    shifted = files.selectExpr("file_id", "explode(sequence(1, 63)) as shift").groupBy("shift")
+    sizes = shifted.agg(F.expr("approx_count_distinct(shiftright(file_id, shift)) as cells"))
+    return sizes.where(F.col("cells") <= max_cells).agg(F.min("shift")).first()[0]
+
+
 def _sql_condition(column: str, ranges: list[tuple[int, int]]) -> str:
     tests = [f"{column} BETWEEN {low} AND {high}" for low, high in ranges if low < high]
     if lone := [str(low) for low, high in ranges if low == high]:

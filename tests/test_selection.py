@@ -86,8 +86,8 @@ def test_a_database_is_asked_for_a_projects_files_alone(spark, traced_folder, tm
 
     halves = {"type_values": ['"type_id" < 1020', '"type_id" >= 1020']}
     standards = {name: getattr(folder, name) for name in ("parameter_registry", "system_families")}
-    inputs = Inputs(Listening(spark, database, names, connections=4, predicates=halves), **standards)
-    summary = audit_project(inputs, "Alpha", RUN_TIME, str(tmp_path))
+    source = Listening(spark, database, names, connections=4, predicates=halves)
+    summary = audit_project(Inputs(source, **standards), "Alpha", RUN_TIME, str(tmp_path))
     brute_force.check_project_audit(summary, traced_folder, "Alpha")
     for table in schemas.CONTENT_TABLES:
         assert len(statements[table]) == (2 if table in halves else 4)
