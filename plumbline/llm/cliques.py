@@ -90,7 +90,7 @@ def _centres(ballots: Batches, shingle_words: int) -> Batches:
 
 def _compare(rows: pa.RecordBatch, shingle_words: int, least: float) -> Batches:
     is_near, held, extra = np.zeros(len(rows), bool), [None] * len(rows), [None] * len(rows)
-    text_bytes = pc.binary_length(rows["text"]).to_numpy()
+    text_bytes, needs_text = pc.binary_length(rows["text"]).to_numpy(), list(range(len(rows)))
     for row, own in enumerate(_shingle_sets(rows["text"], shingle_words)):
         if not rows["centre"][row].is_valid:
             continue
@@ -101,9 +101,9 @@ def _compare(rows: pa.RecordBatch, shingle_words: int, least: float) -> Batches:
         is_near[row] = is_shared.sum() >= least * (len(own) + len(centre) - is_shared.sum())
         difference = np.packbits(is_held).tobytes(), own[~is_shared].tobytes()
         if sum(map(len, difference)) < text_bytes[row]:
-            held[row], extra[row] = difference
+            (held[row], extra[row]), needs_text[row] = difference, None
     held, extra = pa.array(held, pa.binary()), pa.array(extra, pa.binary())
-    text = pc.if_else(held.is_null(), rows["text"], None)
+    text = rows["text"].take(pa.array(needs_text, pa.int64()))
     clique, others = pc.if_else(is_near, rows["crowd"], None), rows.drop_columns(["text", "centre"])
     names = [*others.column_names, "text", "held", "extra", "clique"]
     yield pa.record_batch([*others.columns, text, held, extra, clique], names)
