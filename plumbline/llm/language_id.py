@@ -6,7 +6,7 @@ passages and strings passages of all languages together. From those code-switche
 learns the weights of `word_features` and how readily one language gives way to another.
 
 Each shard of passages improves the weights by gradient steps of its own, and Spark averages the
-shards' changes after every round. No text passes through the driver.
+shards' changes after every pass. No text is ever collected.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Each task builds a cover tree over each part of each block of its vectors, and the trees are stored.
 A round walks them with the current codebooks and adds up, per entry, the vectors that it won. Only
-those sums are shuffled, and only the codebooks reach the driver. All arithmetic is on integers, so
+those sums are shuffled, and only the codebooks are collected. All arithmetic is on integers, so
 the result doesn't depend on how the rows are partitioned.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,6 +25,7 @@ from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import side_by_side
 
 _MAX_ENTRIES = 256
+_KEY_GROUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,9 @@ def compress(
         F.col(key).alias("key"),
         F.col(vector).cast("array<double>").alias("vector"),
     )
-    usable, length = _usable(rows, parts, scale)
-    first = usable.orderBy(F.asc_nulls_last("key"), "vector").limit(entries).select("vector")
+    usable, length, is_early = _usable(rows, parts, scale, entries)
+    in_order = usable.where(is_early).orderBy(F.asc_nulls_last("key"), "vector")
+    first = in_order.limit(entries).select("vector")
     seeds, trees = side_by_side(
         rows.sparkSession, first.collect, lambda: materialize(_trees(usable, parts, scale), "trees")
     )
@@ -96,18 +98,32 @@ def compress(
     return Compression(codebooks, _encoded(trees, codebooks), scale)
 
 
-def _usable(rows: DataFrame, parts: int, scale: int) -> tuple[DataFrame, int]:
-    """The rows that take part, and the length of their vectors."""
-    size = F.size("vector")
+def _usable(rows: DataFrame, parts: int, scale: int, entries: int) -> tuple[DataFrame, int, Column]:
+    """The rows that take part, their vectors' length, and a filter that the first ``entries`` pass.
+
+    Keys are hashed into groups. So many of the groups' least keys are so many different rows, and
+    few other rows have a key as small.
+    """
+    size, group = F.size("vector"), F.pmod(F.hash("key"), F.lit(_KEY_GROUPS))
     # Spark ranks NaN above infinity.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     is_finite = (largest < math.inf) & (F.size(F.array_compact("vector")) == size)
     finite = rows.where(is_finite & (size % parts == 0))
-    lengths = finite.groupBy(size.alias("length")).agg(F.count("*").alias("n"), F.max(largest))
-    length, _, extreme = lengths.orderBy(F.desc("n"), "length").first() or (0, 0, 0)
+    lengths = (
+        finite.groupBy(size.alias("length"), group)
+        .agg(F.count("*").alias("n"), F.max(largest).alias("largest"), F.min("key").alias("key"))
+        .groupBy("length")
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("largest"),
+            F.get(F.sort_array(F.collect_list("key")), entries - 1),
+        )
+    )
+    length, _, extreme, bound = lengths.orderBy(F.desc("n"), "length").first() or (0, 0, 0, None)
     if 2 * (extreme * scale + 1) * math.sqrt(length) >= math.sqrt(2**63):
         raise ValueError(f"A component of {extreme} is too large for a scale of {scale}")
-    return finite.where(size == length), length
+    is_early = F.lit(True) if bound is None else F.col("key") <= bound
+    return finite.where(size == length), length, is_early
 
 
 def _integer_parts(components: np.ndarray, parts: int, scale: int) -> np.ndarray:
