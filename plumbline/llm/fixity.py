@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import warc
 from plumbline.llm.columns import let
-from plumbline.runtime.scratch import materialize
+from plumbline.operators.joins import likely_among
+from plumbline.runtime.scratch import discarding_shuffles, materialize
 from plumbline.runtime.session import tune
 
 _COPY = ["archive", "replica"]
@@ -54,7 +55,9 @@ class MerkleTrees:
                 .groupBy(*_COPY, F.col("parent").alias("node"))
                 .agg(F.sha2(F.array_join(listing, ","), 256).alias("digest"))
             )
-            levels.append(materialize(_with_parent(nodes, fanout if depth > 1 else None), "nodes"))
+            nodes = _with_parent(nodes, fanout if depth > 1 else None)
+            with discarding_shuffles(extents.sparkSession):
+                levels.append(materialize(nodes, "nodes"))
         return cls(levels[0], levels[1:])
 
     @property
@@ -150,5 +153,6 @@ def _with_parent(nodes: DataFrame, per_parent: int | None) -> DataFrame:
 
 
 def _beneath(suspects: DataFrame, level: DataFrame) -> DataFrame:
-    parents = suspects.select("archive", F.col("node").alias("parent"), "holders")
-    return level.join(parents, ["archive", "parent"])
+    """The rows of a level that lie under suspect nodes. Hardly any others are shuffled."""
+    parents = materialize(suspects.selectExpr("archive", "node as parent", "holders"), "suspects")
+    return likely_among(level, parents, ["archive", "parent"]).join(parents, ["archive", "parent"])

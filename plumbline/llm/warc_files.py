@@ -21,7 +21,8 @@ from plumbline.runtime import storage
 _LISTING = pa.schema(
     {"replica": pa.string(), "archive": pa.string(), "path": pa.string(), "size": pa.int64()}
 )
-_PASSED_OVER_BY_SPARK = re.compile(r"(^|/)[_.][^/]*$|\._COPYING_$")
+# The names of files and folders that Spark passes over.
+_HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
 _PATTERN_CHARACTER = re.compile(r"[\\*?{}\[\]]")
 
 
@@ -38,32 +39,34 @@ def read_replicas(
     missing folder gives no rows, so that an audit finds all its archives lost.
 
     Spark reads the files of up to ``extent_bytes``, on any of its file systems. It can't read part
-    of a file, nor one whose name starts with ``_`` or a dot. Tasks read those through PyArrow, in
-    ranges of about that size which begin and end where records do.
+    of a file, nor anything whose name starts with ``_`` or a dot. Tasks read those through PyArrow,
+    in ranges of about that size which begin and end where records do.
     """
     whole, ranged = [], []
     for replica, folder in folders.items():
         root, files = storage.list_files(spark, folder)
-        paths = []
-        for name, size in files:
-            if not fnmatchcase(name.rpartition("/")[2], pattern):
-                continue
-            path = root + name
-            if 0 < size <= extent_bytes and not _PASSED_OVER_BY_SPARK.search(name):
-                paths.append(_PATTERN_CHARACTER.sub(r"\\\g<0>", path))
-            else:
-                ranged.append({"replica": replica, "archive": name, "path": path, "size": size})
-        if paths:
-            whole.append(_read_whole(spark, paths, replica, root))
+        archives = [file for file in files if fnmatchcase(file[0].rpartition("/")[2], pattern)]
+        left = [
+            {"replica": replica, "archive": name, "path": root + name, "size": size}
+            for name, size in archives
+            if not 0 < size <= extent_bytes or re.search(_HIDDEN, name)
+        ]
+        ranged += left
+        if len(left) < len(archives):
+            whole.append(_read_whole(spark, replica, root, pattern, extent_bytes))
     listing = spark.createDataFrame(pa.Table.from_pylist(ranged, _LISTING))
     return stack([_read_in_ranges(listing, extent_bytes), *whole] if ranged or not whole else whole)
 
 
-def _read_whole(spark: SparkSession, paths: list[str], replica: str, root: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(paths)
-    return files.select(
+def _read_whole(
+    spark: SparkSession, replica: str, root: str, pattern: str, max_bytes: int
+) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load(_PATTERN_CHARACTER.sub(r"\\\g<0>", root), "binaryFile")
+    archive = F.substr("path", F.lit(len(root) + 1))
+    return files.where(F.col("length").between(1, max_bytes) & ~archive.rlike(_HIDDEN)).select(
         F.lit(replica).alias("replica"),
-        F.substr("path", F.lit(len(root) + 1)).alias("archive"),
+        archive.alias("archive"),
         F.lit(0).cast("long").alias("position"),
         "content",
     )

@@ -101,7 +101,8 @@ def test_nested_hidden_and_empty_archives_are_all_audited(spark, tmp_path):
     altered = [*sound[:120], flipped(sound[120], 100), *sound[121:]]
     in_replica_c = {
         "seg1/deep/x.warc": (altered, [("altered", "<urn:120>")]),
-        "_seg [2] 5%/x.warc": (sound, []),
+        "seg [2] 5%/x.warc": (sound, []),
+        ".old/x.warc": (sound, []),
         "_x.warc": (altered, [("altered", "<urn:120>")]),
         "emptied.warc": ([b""], [("missing", f"<urn:{n}>") for n in range(150)]),
     }
