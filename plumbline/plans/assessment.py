@@ -7,6 +7,7 @@ others. So whatever else goes wrong with a project, the faults that can be count
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -38,25 +39,23 @@ OUTCOME_SCHEMA = (
 )
 
 
+@dataclass(eq=False)
 class Assessment:
-    """What becomes of each of the inputs' projects at each of ``times``. Use an ``of_…`` method.
+    """What becomes of each project of the ``roster`` at each of ``times``. Use an ``of_…`` method.
 
-    While nothing fails, one `Audit` serves all results. A step that fails is repeated on ever fewer
-    projects, reading only their files, until those to blame are alone; see `plans.isolation`.
+    While nothing fails, one `Audit` with the ``checks`` serves all results. A step that fails is
+    repeated on ever fewer projects, reading only their files, until those to blame are alone; see
+    `plans.isolation`. ``arrivals`` has the files, each with the first ``snapshot`` that sees it.
     """
 
-    def __init__(
-        self,
-        inputs: Inputs,
-        arrivals: DataFrame,
-        times: Sequence[datetime],
-        auditing: _Auditing,
-        review: Review | None = None,
-        failures: Sequence[Failure] = (),
-    ) -> None:
-        self._inputs, self._arrivals, self._times = inputs, arrivals, times
-        self._auditing, self._review, self._earlier_failures = auditing, review, failures
-        self._roster = inputs.projects.withColumn("attempts", F.lit(0))
+    inputs: Inputs
+    roster: DataFrame
+    arrivals: DataFrame
+    times: Sequence[datetime]
+    auditing: _Auditing
+    checks: Collection[str] = CHECKS
+    review: Review | None = None
+    earlier_failures: Sequence[Failure] = ()
 
     @classmethod
     def of_run(cls, inputs: Inputs, time: datetime, review: Review | None = None) -> Assessment:
@@ -66,7 +65,13 @@ class Assessment:
         def auditing(some: Inputs, files: DataFrame, _: object, checks: Collection[str]) -> Audit:
             return Audit(some, files, checks)
 
-        return cls(inputs, snapshots.stamp(files, time), [time], auditing, review)
+        arrivals = snapshots.stamp(files, time)
+        return cls(inputs, _untried(inputs), arrivals, [time], auditing, review=review)
+
+    @classmethod
+    def of_faults(cls, inputs: Inputs, time: datetime) -> Assessment:
+        """As `of_run`, for the `rejections` alone, which need fewer values."""
+        return replace(cls.of_run(inputs, time), checks=set().union(*FAULT_CHECKS.values()))
 
     @classmethod
     def of_projects(
@@ -82,9 +87,7 @@ class Assessment:
         files = materialize(inputs.model_files.join(roster, "project_id", "left_semi"), "files")
         theirs = inputs.replace(projects=roster, model_files=files)
         audited = audited_files(roster, files, inputs.rules)
-        assessment = cls.of_run(narrowed_to(audited, theirs), time, review)
-        assessment._roster = roster
-        return assessment
+        return replace(cls.of_run(narrowed_to(audited, theirs), time, review), roster=roster)
 
     @classmethod
     def of_weeks(
@@ -106,7 +109,7 @@ class Assessment:
         ) -> Audit:
             return GrowthAudit(content(some, checks), files, at)
 
-        return cls(inputs, arrivals, times, auditing, failures=failures)
+        return cls(inputs, _untried(inputs), arrivals, times, auditing, earlier_failures=failures)
 
     @once
     def rejections(self) -> DataFrame:
@@ -129,9 +132,9 @@ class Assessment:
         rejected or failed.
         """
         too_large = F.when(scorecard.lacks_a_score(), "An error count doesn't fit a bigint")
-        active = is_active(self._inputs.rules).eqNullSafe(True).alias("active")
+        active = is_active(self.inputs.rules).eqNullSafe(True).alias("active")
         facts = [
-            snapshots.at_each(self._roster, self._times).select(*PROJECT, "attempts", active),
+            snapshots.at_each(self.roster, self.times).select(*PROJECT, "attempts", active),
             self.totals.select(*PROJECT, "section", too_large.alias("cause")),
             self._failures,
             self.rejections.select(*PROJECT, "reason"),
@@ -161,31 +164,31 @@ class Assessment:
         def screen(check: str) -> _Isolated:
             return self._isolate(lambda audit: audit.fault_counts(check), FAULT_CHECKS[check])
 
-        return side_by_side(self._inputs.spark, *(partial(screen, check) for check in FAULT_CHECKS))
+        return side_by_side(self.inputs.spark, *(partial(screen, check) for check in FAULT_CHECKS))
 
     @once
     def _scored(self) -> _Isolated:
         parts, failures = self._isolate(lambda audit: audit.totals, CHECKS)
-        if self._review is None:
+        if self.review is None:
             return parts, failures
         totals = stack(parts)
         parts, more = isolate_failures(
-            totals, self._times, lambda scope: materialize(self._review(scope.of(totals)), "review")
+            totals, self.times, lambda scope: materialize(self.review(scope.of(totals)), "review")
         )
         return parts, failures + more
 
     @once
     def _failures(self) -> DataFrame:
-        spark = self._inputs.spark
+        spark = self.inputs.spark
         screened, scored = side_by_side(spark, lambda: self._screened, lambda: self._scored)
-        found = [*self._earlier_failures, *(f for _, own in (*screened, scored) for f in own)]
+        found = [*self.earlier_failures, *(f for _, own in (*screened, scored) for f in own)]
         rows = spark.createDataFrame(found, "snapshot timestamp_ntz, project_id long, cause string")
         # With a known number of rows, an empty table drops out of the plans that join it.
         return rows.limit(len(found))
 
     @once
     def _shared_audit(self) -> Audit:
-        return self._auditing(self._inputs, self._arrivals, self._times, CHECKS)
+        return self.auditing(self.inputs, self.arrivals, self.times, self.checks)
 
     def _isolate(self, step: Callable[[Audit], DataFrame], needs: Collection[str]) -> _Isolated:
         """Store a step's results. After an error it runs with only the checks that it ``needs``."""
@@ -195,8 +198,12 @@ class Assessment:
                 audit = self._shared_audit
             else:
                 seen = F.col("snapshot") <= wall_clock(max(scope.times, default=datetime.min))
-                files = scope.of(self._arrivals).where(seen)
-                audit = self._auditing(narrowed_to(files, self._inputs), files, scope.times, needs)
+                files = scope.of(self.arrivals).where(seen)
+                audit = self.auditing(narrowed_to(files, self.inputs), files, scope.times, needs)
             return materialize(audit.at_all_times(step(audit)), "assessed")
 
-        return isolate_failures(self._arrivals, self._times, attempt)
+        return isolate_failures(self.arrivals, self.times, attempt)
+
+
+def _untried(inputs: Inputs) -> DataFrame:
+    return inputs.projects.withColumn("attempts", F.lit(0))

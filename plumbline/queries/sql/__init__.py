@@ -2,14 +2,17 @@
 
 The files favour the obvious formulation over the fast one and share no code with the Spark jobs,
 which the tests compare with them. A file may use other results, which it lists on a first line
-``-- uses: a, b``.
+``-- uses: a, b``. Where it needs one over other input, ``{{name}}`` stands for that result's whole
+statement, which then reads whatever the tables' names mean at that place.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _USES = "-- uses:"
+_IN_PLACE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def names() -> list[str]:
@@ -29,7 +32,7 @@ def statement(name: str) -> str:
                 if line.startswith(_USES):
                     for used in line.removeprefix(_USES).split(","):
                         include(used.strip())
-            bodies[result] = body
+            bodies[result] = _IN_PLACE.sub(lambda other: statement(other[1]), body)
 
     include(name)
     tables = ",\n".join(f"{result} AS MATERIALIZED (\n{body})" for result, body in bodies.items())

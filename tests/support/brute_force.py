@@ -11,7 +11,6 @@ from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import cache
 from itertools import pairwise
-from operator import ne
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from plumbline.audits.scorecard import METRICS
 from plumbline.queries import sql
 from tests.support.compare import assert_rows, by_sql, connect, rows_of
+from tests.support.portfolios import AUDITED_NAME
 
 RUN_TIME = datetime(2024, 4, 15)
 WEEK = timedelta(weeks=1)
@@ -78,59 +78,6 @@ def check_scorecard_upsert(result: DataFrame, folder: str) -> None:
     assert_rows(result, kept + rescored)
 
 
-def check_failed_project_retry(result: DataFrame, folder: str) -> None:
-    time = RUN_TIME - WEEK
-    active = {row[0] for row in rows_of(by_sql("active_projects", folder))}
-
-    def attempt(number: int, files_where: str, failing: list[int]) -> dict[int, list[tuple]]:
-        scores = rows_of(by_sql("weekly_scorecard", folder, files_where))
-        rejected = {row[0] for row in rows_of(by_sql("rejected_projects", folder, files_where))}
-        rows = {}
-        for (project,) in _query(folder, "SELECT project_id FROM projects"):
-            own = [row[2:] for row in scores if row[1] == project]
-            applies = {
-                "inactive": project not in active,
-                "rejected": project in rejected,
-                "no_files": not own,
-                "failed": project in failing,
-                "published": True,
-            }
-            outcome = next(filter(applies.get, applies))
-            own = own if outcome == "published" else [(None,) * 7]
-            rows[project] = [(time, project, row[0], outcome, number, *row[1:]) for row in own]
-        return rows
-
-    provoked = sorted({row[1] for row in scorecard_at(folder, time)})[:12]
-    first, second = attempt(1, _seen_by(time), provoked), attempt(2, "true", provoked[:1])
-    last = first | {project: second[project] for project in provoked}
-    assert_rows(result, [row for rows in last.values() for row in rows])
-
-
-def check_catalog_change_impact(result: DataFrame, folder: str) -> None:
-    scores, statuses, users = defaultdict(list), defaultdict(lambda: (set(), set())), set()
-    for side, catalog in enumerate(("workbook_catalog", "catalog_versions")):
-        with connect(folder) as connection:
-            connection.from_arrow(by_sql(catalog, folder)).create_view("family_catalog")
-            for row in connection.sql(sql.statement("family_correctness")).fetchall():
-                scores[row[:2]].append(row[-1])
-            scorable = connection.sql(sql.statement("family_status")).filter("is_scorable")
-            for project, section, file_id, *_, key, status in scorable.fetchall():
-                statuses[project, section, key][side].add(status)
-                users.add((project, section, key, file_id))
-    changes = defaultdict(list)
-    for family, both in statuses.items():
-        if both[0] != both[1]:
-            changes[family[:2]].append([bool(one & {"approved", "system"}) for one in both])
-    files = {(*user[:2], user[3]) for user in users if ne(*statuses[user[:3]])}
-    affected = Counter(file[:2] for file in files)
-    expected = []
-    for key, both in scores.items():
-        gained, lost = changes[key].count([False, True]), changes[key].count([True, False])
-        expected.append((*key, *both, len(changes[key]), gained, lost, affected[key]))
-    assert changes
-    assert_rows(result, expected)
-
-
 def _latest_exports(folder: str, among: str = "true") -> str:
     oldest_first = f"FROM model_files WHERE {among} ORDER BY exported_at NULLS FIRST, file_id"
     latest = {
@@ -218,24 +165,10 @@ def check_audit_run_log(result: DataFrame, folder: str) -> None:
     )
 
 
-def check_project_audit(result: DataFrame, folder: str, name: str = "Квартал Раюнбэ-0") -> None:
-    statement = f"""
-        SELECT project_id, section, file_count, coalesce(finding_count, 0), reasons,
-            {", ".join(METRICS)}
-        FROM (SELECT project_id, section, count(*) AS file_count FROM {{files}} GROUP BY ALL)
-        JOIN projects USING (project_id)
-        NATURAL LEFT JOIN
-            (SELECT project_id, section, count(*) AS finding_count FROM {{findings}} GROUP BY ALL)
-        NATURAL LEFT JOIN (
-            SELECT project_id, string_agg(reason, ', ' ORDER BY reason) AS reasons
-            FROM {{rejected}} GROUP BY ALL
-        )
-        NATURAL LEFT JOIN {{scores}}
-        WHERE project_name = $${name}$$
-    """
-    results = {"files": "file_sections", "findings": "findings_export"}
-    results |= {"scores": "weekly_scorecard", "rejected": "rejected_projects"}
-    assert_rows(result, _query(folder, statement, **results))
+def check_project_audit(result: DataFrame, folder: str, name: str) -> None:
+    with connect(folder) as connection:
+        statement = sql.statement("project_audit").replace(f"'{AUDITED_NAME}'", f"$${name}$$")
+        assert_rows(result, connection.sql(statement).fetchall())
 
 
 def edit_distance(one: str, other: str) -> int:

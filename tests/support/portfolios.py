@@ -13,6 +13,8 @@ from plumbline import schemas
 from plumbline.sources import workbooks
 
 MONDAY = datetime(2024, 3, 4)
+# The project that is audited alone unless another is named.
+AUDITED_NAME = "Квартал Раюнбэ-0"
 KIND, NORTH, EAST, HEIGHT, ANGLE, NAME, ELEVATION, VIEW_NAME, CROP = range(-1, -10, -1)
 WORKSET, IN_PLACE = -1002053, 5
 BUILT_IN_NAMES = {
@@ -261,7 +263,7 @@ def unruly(seed: int, projects: int = 30) -> Portfolio:
     file_ids = rng.sample(range(-20, 40 * projects), 8 * projects)
     for project_id in range(projects):
         status = rng.choice(["active"] * 12 + ["", "не выгружать", "Не выгружать", None])
-        name = rng.choice(["North", "South", "O'Hara", "East", None])
+        name = rng.choice(["North", "South", "O'Hara", AUDITED_NAME, None])
         p.add("projects", project_id, name, status)
         faulty = rng.random() < 0.3
         for _ in range(rng.randint(0, 8)):

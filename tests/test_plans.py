@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import re
+import threading
+import time
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -14,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import Audit, Inputs
+from plumbline.insights.datum import coordinate_consensus
 from plumbline.operators import joins, values
 from plumbline.operators.evidence import Sieve, Subject
 from plumbline.queries import exports, reports, streams
 from plumbline.runtime import scratch
-from plumbline.runtime.session import side_by_side, tune
+from plumbline.runtime.session import once, side_by_side, tune
 from plumbline.sources import selection
 from tests.support import brute_force
-from tests.support.compare import assert_table, by_sql
+from tests.support.compare import assert_rows, assert_table, by_sql
+from tests.support.portfolios import hand_traced
 
 RUN_TIME = datetime(2024, 4, 15)
 
@@ -131,6 +135,35 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert scratch.checkpoint_root(spark).removeprefix("file:") in str(files(lasting)[0])
 
 
+def test_steps_that_wait_for_a_failing_stage_share_its_error(spark):
+    class Job:
+        attempts = 0
+
+        @once
+        def stage(self) -> int:
+            self.attempts += 1
+            time.sleep(0.5)
+            return 1 // (self.attempts - 1)
+
+    job, all_started = Job(), threading.Barrier(3)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, *[lambda: (all_started.wait(), job.stage)] * 3)
+    assert job.attempts == 1 and job.stage == job.stage == 1 and job.attempts == 2
+
+
+def test_the_consensus_combines_only_values_that_can_win(spark, tmp_path):
+    p = hand_traced()
+    for value in range(300):
+        p.base_point(40, *[float(value)] * 4)
+    p.add("model_files", 41, 4, "D_ВК.rvt")
+    p.base_point(41, 7.0, 299.0, 0.0, 150.0)
+    audit = Audit.of_all_files(Inputs.from_folder(spark, p.write(tmp_path)), RUN_TIME)
+    points = audit.contending_points.where("project_id = 4")
+    assert points.count() == 9
+    consensus = coordinate_consensus(points, audit.rules).drop("snapshot")
+    assert_rows(consensus, [(4, 7.0, 299.0, 0.0, 150.0, 2, 2, False)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict[str, str]) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
