@@ -57,7 +57,7 @@ Name = tuple[str, ...]
 class Element:
     """The ``number``-th element of a page, with the words of its classes and role, and of its id.
 
-    Elements have the same ``path`` if their tags and classes agree all the way from the root.
+    Elements have the same ``path`` if their tags and first classes agree from the root on.
     """
 
     parent: Element | None = None
@@ -129,7 +129,7 @@ class _Page:
         if text := " ".join("".join(self._parts).split()):
             element, punctuation = self._open, sum(map(text.count, _PUNCTUATION))
             if self._links > 1 and self._link_chars >= _LINK_ROW_SHARE * len(text):
-                element = element if element.tag == "h1" else self._child("a", (), (), True)
+                element = element if element.tag == "h1" else self._child("a", [], "", True)
             self.blocks.append(Block(element, text, self._link_chars, punctuation))
             self._in_link = False
         self._parts, self._links, self._link_chars = [], 0, 0
@@ -150,12 +150,12 @@ class _Page:
             self._push(tag, *_describe(attributes))
         elif tag not in _EMPTY and not attributes.endswith("/"):
             names, anchor, shown = _describe(attributes)
-            is_advert = not all(map(ADVERT_WORDS.isdisjoint, (*names, anchor)))
+            is_advert = ADVERT_WORDS.intersection(_words_in(" ".join([*names, anchor])))
             if tag in _UNSHOWN or not shown or self._open_tags[tag] or is_advert:
                 self._push(tag, names, anchor, shown=False)
             elif self._is_custom_block(tag):
                 self.end_block()
-                self._push(tag, (*names, tuple(tag.split("-"))), anchor, shown)
+                self._push(tag, [*names, tag], anchor, shown)
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -169,13 +169,13 @@ class _Page:
     def _is_custom_block(self, tag: str) -> bool:
         return "-" in tag and not self._block_names.isdisjoint(tag.split("-"))
 
-    def _child(self, tag: str, names: tuple[Name, ...], anchor: Name, shown: bool) -> Element:
-        parent = self._open
-        path = self._paths.setdefault((parent.path, tag, names), len(self._paths) + 1)
+    def _child(self, tag: str, names: list[str], anchor: str, shown: bool) -> Element:
+        parent, words = self._open, (tuple(map(_words_in, names)), _words_in(anchor))
+        path = self._paths.setdefault((parent.path, tag, *names[:1]), len(self._paths) + 1)
         self._elements += 1
-        return Element(parent, self._elements, path, tag, names, anchor, shown and parent.shown)
+        return Element(parent, self._elements, path, tag, *words, shown and parent.shown)
 
-    def _push(self, tag: str, names: tuple[Name, ...], anchor: Name, shown: bool) -> None:
+    def _push(self, tag: str, names: list[str], anchor: str, shown: bool) -> None:
         self._open_tags[tag] += 1
         self._open = self._child(tag, names, anchor, shown)
 
@@ -185,15 +185,15 @@ class _Page:
         return tag
 
 
-def _describe(attributes: str) -> tuple[tuple[Name, ...], Name, bool]:
+def _describe(attributes: str) -> tuple[list[str], str, bool]:
     """An element's classes and role, its id, and whether it is shown."""
     if not attributes:
-        return (), (), True
+        return [], "", True
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('role', '')}".split()
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return tuple(map(_words_in, sorted(names))), _words_in(values.get("id", "")), not hidden
+    return names, values.get("id", ""), not hidden
 
 
 def _words_in(name: str) -> Name:
-    return tuple(word.lower() for word in _NAME_WORD.findall(name))
+    return tuple(map(str.lower, _NAME_WORD.findall(name)))

@@ -10,8 +10,8 @@ their article. Blocks that come near the page's best score are the content.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, compress, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import batches
 from plumbline.llm.columns import carried, text_or_empty
-from plumbline.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from plumbline.llm.html_blocks import Block, Element, read_blocks
 from plumbline.llm.page_layout import FURNITURE_WORDS, settings_of
 from plumbline.llm.path_ratios import Ratios, path_of, ratios_by, run_of
 
@@ -29,6 +29,7 @@ _HINT_SCORE = 2000
 # What is left of a score that crosses the border of a box.
 _BORROWED_SHARE = 0.6
 _DENSE_BLOCKS = 3
+_TITLE_TAGS = {"h1", "h2", "h3"}
 
 
 def extract(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -68,8 +69,12 @@ class _PageScores:
         self._settings = settings_of(blocks, is_dense)
         self._blocks = [block for block in blocks if self._settings[block.element].weight]
         self._headed = {self._container(b) for b in self._blocks if b.element.tag == "h1"}
-        self._paths = ratios_by(path_of, self._blocks)
-        per_character = {path: own.fused / own.characters for path, own in self._paths.items()}
+        openers = {self._container(block): block.element.tag for block in reversed(self._blocks)}
+        self._titled = {container for container, tag in openers.items() if tag in _TITLE_TAGS}
+        dense = compress(blocks, is_dense)
+        self._dense = [block for block in dense if self._settings[block.element].weight == 1]
+        paths = ratios_by(path_of, self._blocks)
+        per_character = {path: own.fused / own.characters for path, own in paths.items()}
         self._scores: dict[Element, float] = defaultdict(float)
         for block in self._blocks:
             score = per_character[path_of(block)] * len(block.text) * self._prose_share(block)
@@ -124,59 +129,88 @@ class _PageScores:
     def _shares(self) -> list[float]:
         """Each block's share: borrowed from a part of the article around it, or its container's.
 
-        The root lends only to its own blocks, since the whole page lies beneath it.
+        The root lends only to its own blocks, since the whole page lies beneath it, and the
+        containers above the best one lend only to sections.
         """
         best, peak = self._peak()
         own = [block for block in self._blocks if self._container(block) is best]
-        parts = {**self._continuations(best, own), best: 1.0}
+        headline = self._headline_above(best, own[0])
+        above = self._reach(best, headline)
+        top = above[-1] if above else best
+        parts = self._continuations(top, own, bool(above)) | dict.fromkeys([best, *above], 1.0)
         for element, setting in self._settings.items():
             outer = self._outer(element)
             if setting.container is element and outer in parts and outer.parent is not None:
-                is_box = element.tag not in ("article", "section", "td")
-                borrowed = parts[outer] * (_BORROWED_SHARE if is_box else 1)
-                parts[element] = max(parts.get(element, 0), borrowed)
-        headline = self._headline_above(best, own[0])
+                is_section = element.tag == "section" or {element, top} <= self._titled
+                if is_section or outer not in above:
+                    is_box = not is_section and element.tag not in ("article", "td")
+                    borrowed = parts[outer] * (_BORROWED_SHARE if is_box else 1)
+                    parts[element] = max(parts.get(element, 0), borrowed)
         for container, score in self._scores.items():
             parts[container] = max(parts.get(container, 0), _BORROWED_SHARE * score / peak)
         return [1 if block is headline else parts[self._container(block)] for block in self._blocks]
 
-    def _continuations(self, best: Element, own: Sequence[Block]) -> dict[Element, float]:
-        """The other containers on the best one's strongest path, by how long their blocks are.
-
-        Sections, and containers under the same headline, count in full. An article, or a container
-        with a headline of its own, is complete.
+    def _ancestors(self, container: Element) -> Iterator[Element]:
+        """The containers around one, from the inside out and without the root."""
+        while (container := self._outer(container)) and container.parent is not None:
+            yield container
+
+    def _within(self, *tops: Element) -> set[Element]:
+        inside = set(tops)
+        for element in self._settings:
+            if element.parent in inside:
+                inside.add(element)
+        return inside
+
+    def _reach(self, best: Element, headline: Block | None) -> list[Element]:
+        """The containers around ``best`` up to its headline's, or as far as they are titled."""
+        around = list(self._ancestors(best))
+        if headline is None:
+            is_whole = best in self._headed or self._settings[best].in_article
+            return [] if is_whole else list(takewhile(self._titled.__contains__, around))
+        holding = {self._container(headline), *self._ancestors(self._container(headline))}
+        return next((around[:n] for n, one in enumerate(around, start=1) if one in holding), [])
+
+    def _continuations(
+        self, top: Element, own: Sequence[Block], is_bounded: bool
+    ) -> dict[Element, float]:
+        """The other containers on the strongest path of the best one, whose blocks are ``own``.
+
+        Where a headline or title bounds the article by ``top``, those within count in full, as does
+        any dense prose there. Elsewhere they count by how long their blocks are. An article, or a
+        container with a headline of its own, is complete.
         """
-        if (best in self._headed and best.tag != "section") or self._settings[best].in_article:
+        body, setting = max(own, key=lambda b: self._runs[run_of(b)].fused), self._settings[top]
+        alike = [block for block in self._blocks if path_of(block) == path_of(body)]
+        if is_bounded:
+            found = {self._container(block) for block in (*alike, *self._dense)}
+            return dict.fromkeys(found & self._within(top), 1.0)
+        if setting.in_article or (top in self._headed and top.tag != "section"):
             return {}
-        body = max(own, key=lambda block: self._runs[run_of(block)].fused)
-        usual, shares = self._runs[run_of(body)].text_ratio, {}
-        in_full = best.tag == "section" or self._is_under_headline(best)
-        for block in self._blocks:
-            if path_of(block) == path_of(body):
-                container, ratio = self._container(block), self._runs[run_of(block)].text_ratio
-                if self._outer(container) is self._outer(best) and in_full:
-                    shares[container] = 1.0
-                elif not (self._is_under_headline(best) or self._settings[best].is_declared):
-                    shares[container] = min(ratio / max(usual, 1), 1)
-        return shares
+        usual = 1 if top.tag == "section" else max(self._runs[run_of(body)].text_ratio, 1)
+        return {
+            self._container(block): min(self._runs[run_of(block)].text_ratio / usual, 1)
+            for block in alike
+            if self._settings[block.element].is_declared == setting.is_declared
+        }
 
     def _headline_above(self, best: Element, first: Block) -> Block | None:
-        """The last headline before ``best`` in its parent or, if it is no link, in a sibling.
+        """The last headline before ``best`` in a container around it or, if it is no link, near it.
 
         An article that opens with a heading has its own title.
         """
-        outer, found = self._outer(best), None
-        is_titled = self._settings[best].in_article and first.element.tag in HEADINGS
-        if outer is None or best in self._headed or is_titled:
+        if best in self._headed or (self._settings[best].in_article and best in self._titled):
             return None
-        for block in self._blocks[: self._blocks.index(first)]:
+        around = set(self._ancestors(best))
+        near = self._within(*around)
+        for block in reversed(self._blocks[: self._blocks.index(first)]):
             if block.element.tag == "h1":
                 container = self._container(block)
-                in_sibling = self._outer(container) is outer and outer.parent is not None
-                is_near = in_sibling or container.path == best.path
-                if container is outer or (is_near and block.prose_chars):
-                    found = block
-        return found
+                is_near = container.path == best.path or container in near
+                is_around = container in around or container.parent is None
+                if is_around or (is_near and block.prose_chars):
+                    return block
+        return None
 
 
 def _is_dense(run: Ratios, usual_length: float) -> bool:

@@ -171,6 +171,29 @@ def test_an_article_of_any_length_comes_out_whole_and_alone(page, count):
     assert found.split("\n\n") == ["Title", *texts]
 
 
+@pytest.mark.parametrize("sizes", [(1, 9, 2), (9, 1, 1), (2, 2, 9)])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div id=content><h1>Title</h1><div><div><div>{}{}{}</div></div></div></div>",
+        "<div class=a><div class=b><h1>Title</h1></div><div class=c><div class=part>{}</div>"
+        "<div class=ad>Buy.</div><div class=part>{}</div><div class=part>{}</div></div></div>",
+        "<main><h1>Title</h1>{}<section><h2>-</h2>{}</section>{}</main>",
+        "<div class=a><h1>Title</h1>{}<div><h2>-</h2><div><h3>-</h3>{}</div></div>"
+        "<div><h2>-</h2>{}</div></div>",
+        "<div class=a><h2>Title</h2>{}<div class=b>{}</div>{}</div>",
+        "<div><h1>Title</h1><div class='p x'>{}</div><div class='p y'>{}</div><div class=p>{}</div>"
+        "</div>",
+    ],
+)
+def test_an_article_in_several_containers_comes_out_whole(layout, sizes):
+    parts = [paragraphs(size, seed=10 * n) for n, size in enumerate(sizes)]
+    article = layout.format(*(html for html, _ in parts))
+    found = main_text(f"<div class=l>{LINKS}</div>{article}<div class=r><p>{OTHER}</div>")
+    texts = [text for _, own in parts for text in own]
+    assert [block for block in found.split("\n\n") if block != "-"] == ["Title", *texts]
+
+
 def test_entries_and_sections_that_only_look_like_furniture_stay():
     entries = "".join(f"<article><h3>Update</h3><p>{text}</article>" for text in (FIRST, SECOND))
     page = (
