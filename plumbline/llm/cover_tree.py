@@ -48,7 +48,7 @@ class CoverTree(NamedTuple):
     def over(cls, points: np.ndarray, leaf_points: int = _LEAF_POINTS) -> CoverTree:
         """The tree over one or more points. A node's centre is also its first child's."""
         order = np.arange(len(points))
-        balls, nodes = [(0, len(points), 0, _squares(points - points[0]).max(), 0)], []
+        balls, nodes = [(0, len(points), 0, _reaches(points, points[0]).max(), 0)], []
         while len(nodes) < len(balls):
             start, end, centre, reach, depth = balls[len(nodes)]
             first_child, members = len(balls), order[start:end].copy()
@@ -60,7 +60,7 @@ class CoverTree(NamedTuple):
                 for n, own in enumerate([centre, *members[picked]]):
                     balls.append((bounds[n], bounds[n + 1], own, reaches[n], depth + 1))
             nodes.append((start, end, first_child, len(balls)))
-        _, _, centres, reaches, _ = np.array(balls).T
+        _, _, centres, reaches, _ = map(np.array, zip(*balls, strict=True))
         return cls(points[order], order, np.array(nodes), points[centres], np.sqrt(reaches))
 
     @classmethod
@@ -70,9 +70,10 @@ class CoverTree(NamedTuple):
         return cls(*(array.astype(np.int64) for array in integers), radii)
 
     def to_bytes(self) -> bytes:
-        """The tree as one value of a binary column. Its components must fit 32 bits."""
+        """The tree as one value of a binary column, in integers no wider than they need be."""
         stored = io.BytesIO()
-        np.savez(stored, *(array.astype(np.int32) for array in self[:-1]), self.radii)
+        narrow = (own.astype(np.min_scalar_type(-np.abs(own).max() - 1)) for own in self[:-1])
+        np.savez(stored, *narrow, self.radii)
         return stored.getvalue()
 
     def assign(self, codebook: np.ndarray) -> Assignment:
@@ -83,8 +84,7 @@ class CoverTree(NamedTuple):
 
     def _descend(self, codebook: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """No point of a ball is nearest to an entry over a diameter farther than its centre's."""
-        largest = max(int(np.abs(values).max()) for values in (self.points, codebook))
-        exact = float if 4 * largest**2 * codebook.shape[1] < _EXACT_IN_A_DOUBLE else np.int64
+        exact = self._exact_type(codebook)
         points, centres, entries = (a.astype(exact) for a in (self.points, self.centres, codebook))
         norms = _squares(entries)
 
@@ -95,7 +95,7 @@ class CoverTree(NamedTuple):
         while pending:
             first, last, candidates = pending.pop()
             squared, radii = distances(centres[first:last], candidates), self.radii[first:last]
-            farthest = (np.sqrt(squared.min(axis=1)) + 2 * radii) * _SLACK
+            farthest = (np.sqrt(squared.min(axis=1).astype(float)) + 2 * radii) * _SLACK
             possible = squared <= farthest[:, None] ** 2
             nearest = candidates[squared.argmin(axis=1)]
             settled = (possible.sum(axis=1) == 1) | (radii == 0)
@@ -122,24 +122,35 @@ class CoverTree(NamedTuple):
         """Each point's entry and its squared distance to it, in the points' original order."""
         bounds, entries = self.assign(codebook)
         entries, original = np.repeat(entries, np.diff(bounds)), np.argsort(self.order)
-        return entries[original], _squares(self.points - codebook[entries])[original]
+        exact = self._exact_type(codebook)
+        errors = _squares((self.points - codebook[entries]).astype(exact))
+        return entries[original], errors.astype(np.int64 if exact is float else exact)[original]
+
+    def _exact_type(self, codebook: np.ndarray) -> type:
+        """Doubles where they hold every squared distance exactly, else Python's integers."""
+        largest = max(int(np.abs(values).max()) for values in (self.points, codebook))
+        return float if 4 * largest**2 * codebook.shape[1] < _EXACT_IN_A_DOUBLE else object
 
 
 def _cover(
-    points: np.ndarray, centre: np.ndarray, reach: int
+    points: np.ndarray, centre: np.ndarray, reach: float
 ) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Add the farthest point as a centre until smaller balls cover all.
 
     Gives the added centres, each point's nearest centre, and its squared distance to that.
     """
-    picked, child, distances = [], np.zeros(len(points), np.int64), _squares(points - centre)
+    picked, child, distances = [], np.zeros(len(points), np.int64), _reaches(points, centre)
     while len(picked) + 1 < _MAX_CHILDREN and distances.max() > reach / _SHRINKAGE**2:
         picked.append(distances.argmax())
-        to_new = _squares(points - points[picked[-1]])
+        to_new = _reaches(points, points[picked[-1]])
         child[to_new < distances] = len(picked)
         distances = np.minimum(distances, to_new)
     return picked, child, distances
 
 
+def _reaches(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return _squares((points - centre).astype(float))
+
+
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)

@@ -75,8 +75,8 @@ def compress(
 
     A vector takes no part if it is null, holds a null or non-finite component, or isn't of the
     commonest length that can be cut into ``parts``. A repeated row counts and is encoded each time.
-    Without vectors there are no entries and no codes. Components so large that an error might not
-    fit 64 bits raise a `ValueError`.
+    Without vectors there are no entries and no codes. An error that doesn't fit 64 bits is null,
+    and components so large that their sum over all rows might not raise a `ValueError`.
     """
     if not 0 < entries <= _MAX_ENTRIES:
         raise ValueError(f"One byte can name 1 to {_MAX_ENTRIES} entries")
@@ -119,8 +119,8 @@ def _usable(rows: DataFrame, parts: int, scale: int, entries: int) -> tuple[Data
             F.get(F.sort_array(F.collect_list("key")), entries - 1),
         )
     )
-    length, _, extreme, bound = lengths.orderBy(F.desc("n"), "length").first() or (0, 0, 0, None)
-    if 2 * (extreme * scale + 1) * math.sqrt(length) >= math.sqrt(2**63):
+    length, n, extreme, bound = lengths.orderBy(F.desc("n"), "length").first() or (0, 0, 0, None)
+    if (extreme * scale + 1) * (n + 1) >= 2**63:
         raise ValueError(f"A component of {extreme} is too large for a scale of {scale}")
     is_early = F.lit(True) if bound is None else F.col("key") <= bound
     return finite.where(size == length), length, is_early
@@ -174,7 +174,8 @@ def _encoded(trees: DataFrame, codebooks: np.ndarray) -> DataFrame:
                 entries, errors = zip(*map(CoverTree.nearest, own, codebooks), strict=True)
                 codes = np.column_stack(entries).astype(np.uint8)
                 code = batches.binary_array(codes.ravel(), np.arange(len(codes) + 1) * len(entries))
-                yield pa.record_batch([others.values, code, sum(errors)], schema.names)
+                error = [total if total < 2**63 else None for total in sum(errors).tolist()]
+                yield pa.record_batch([others.values, code, pa.array(error, "int64")], schema.names)
 
     rows = trees.select(F.explode("carried").alias("carried"))
     schema = batches.with_carried(rows, "code binary, error long")

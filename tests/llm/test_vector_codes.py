@@ -72,7 +72,10 @@ def test_odd_rows_and_clashing_columns(table):
     assert compression.decode(table([(1, None)], "id long, code binary")).first().embedding is None
 
 
-def test_components_whose_errors_might_overflow_are_refused(table):
+def test_huge_components_are_exact_as_far_as_64_bits_go(table):
+    rows = table([(1, [0.0]), (2, [1e12]), (3, [1e12 + 1]), (4, [2e6]), (5, [4e11])], COLUMNS)
+    codes = compress(rows, parts=1, entries=2, rounds=0).codes.where("vec_id > 2")
+    assert_rows(codes, [(3, b"\1", 1024**2), (4, b"\0", 2_048_000_000**2), (5, b"\0", None)])
     with pytest.raises(ValueError, match="too large for a scale of 1024"):
         compress(table([(1, [0.0, 0.0, -1e30, 0.0])], COLUMNS))
 
