@@ -21,6 +21,7 @@ from plumbline.operators import snapshots
 from plumbline.operators.files import audited_files, is_active, narrowed_to, section_totals
 from plumbline.operators.joins import stack
 from plumbline.plans.audit import FAULT_CHECKS, Audit
+from plumbline.plans.carryover import StoredWeek, standards_fingerprint
 from plumbline.plans.content import CHECKS, Content
 from plumbline.plans.digests import Digests, DigestStore
 from plumbline.plans.growth import GrowthAudit
@@ -46,6 +47,7 @@ class Assessment:
     While nothing fails, one `Audit` with the ``checks`` serves all results. A step that fails is
     repeated on ever fewer projects, reading only their files, until those to blame are alone; see
     `plans.isolation`. ``arrivals`` has the files, each with the first ``snapshot`` that sees it.
+    It leaves out the projects whose totals are ``carried`` over; see `plans.carryover`.
     """
 
     inputs: Inputs
@@ -56,6 +58,8 @@ class Assessment:
     checks: Collection[str] = CHECKS
     review: Review | None = None
     earlier_failures: Sequence[Failure] = ()
+    carried: Sequence[DataFrame] = ()
+    standards: str | None = None
 
     @classmethod
     def of_run(cls, inputs: Inputs, time: datetime, review: Review | None = None) -> Assessment:
@@ -90,38 +94,51 @@ class Assessment:
         return replace(cls.of_run(narrowed_to(audited, theirs), time, review), roster=roster)
 
     @classmethod
-    def of_weeks(
-        cls, inputs: Inputs, times: Sequence[datetime], digests: str | None = None
-    ) -> Assessment:
-        """Every project as it stood at each time.
-
-        Given the location of a `DigestStore`, only files that it doesn't hold yet are read.
-        """
+    def of_weeks(cls, inputs: Inputs, times: Sequence[datetime]) -> Assessment:
+        """Every project as it stood at each time."""
         files = audited_files(inputs.open().projects, inputs.model_files, inputs.rules)
-        arrivals, content, failures = snapshots.arrivals(files, times), Content, []
-        if digests:
-            store, arrivals = DigestStore(inputs, digests), materialize(arrivals, "arrivals")
-            failures = store.add_missing(arrivals, times)
-            content = partial(Digests, store.read())
+        arrivals = snapshots.arrivals(files, times)
+        return cls(inputs, _untried(inputs), arrivals, times, _growing(Content))
 
-        def auditing(
-            some: Inputs, files: DataFrame, at: Sequence[datetime], checks: Collection[str]
-        ) -> Audit:
-            return GrowthAudit(content(some, checks), files, at)
+    @classmethod
+    def of_new_weeks(
+        cls, inputs: Inputs, times: Sequence[datetime], digests: str, before: StoredWeek | None
+    ) -> Assessment:
+        """As `of_weeks`, but reading only the files that the `DigestStore` at ``digests`` lacks.
 
-        return cls(inputs, _untried(inputs), arrivals, times, auditing, earlier_failures=failures)
+        If the week ``before`` those times was scored by the same standards, the projects that have
+        not changed since keep its totals, and not even their digests are read.
+        """
+        arrivals = materialize(cls.of_weeks(inputs, times).arrivals, "arrivals")
+        standards, carried = standards_fingerprint(inputs), []
+        if before and before.standards == standards:
+            unchanged = materialize(before.of_unchanged_projects(arrivals), "unchanged")
+            arrivals = materialize(arrivals.join(unchanged, "project_id", "left_anti"), "arrivals")
+            inputs, carried = narrowed_to(arrivals, inputs), [snapshots.at_each(unchanged, times)]
+        store = DigestStore(inputs, digests)
+        failures = store.add_missing(arrivals, times)
+        return cls(
+            inputs,
+            _untried(inputs),
+            arrivals,
+            times,
+            _growing(partial(Digests, store.read())),
+            earlier_failures=failures,
+            carried=carried,
+            standards=standards,
+        )
 
     @once
     def rejections(self) -> DataFrame:
         """The projects that have data faults, by reason. This doesn't wait for any score."""
         counts = [part for parts, _ in self._screened for part in parts]
-        totals = section_totals(counts[0], *counts)
+        totals = stack([section_totals(counts[0], *counts), *self.carried])
         return materialize(faults.rejected_projects(totals), "rejections")
 
     @once
     def totals(self) -> DataFrame:
         """The section totals of the projects that raised no error, rejected or not."""
-        return stack(self._scored[0]).join(self._failures, PROJECT, "left_anti")
+        return stack([*self._scored[0], *self.carried]).join(self._failures, PROJECT, "left_anti")
 
     @once
     def outcomes(self) -> DataFrame:
@@ -205,5 +222,9 @@ class Assessment:
         return isolate_failures(self.arrivals, self.times, attempt)
 
 
+def _growing(content: Callable[[Inputs, Collection[str]], Content]) -> _Auditing:
+    return lambda inputs, files, times, checks: GrowthAudit(content(inputs, checks), files, times)
+
+
 def _untried(inputs: Inputs) -> DataFrame:
     return inputs.projects.withColumn("attempts", F.lit(0))

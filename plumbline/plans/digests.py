@@ -47,6 +47,7 @@ _SCHEMA = (
     "family_id bigint, family_version_id bigint, flags bigint, set_flags bigint, "
     "elements decimal(30,0)"
 )
+_ORDER = ("kind", "file_id")
 
 
 class Digests(Content):
@@ -140,11 +141,11 @@ class DigestStore:
         of_links = links.link_categories(inputs).select("category_id").distinct()
         assumed = (inputs.rules, of_links.agg(F.bit_xor(F.xxhash64("category_id"))).first()[0])
         edition = hashlib.sha256(repr(assumed).encode()).hexdigest()[:16]
-        self._table = FoldedTable(inputs.spark, f"{location}/{edition}", _SCHEMA)
+        self._table = FoldedTable(inputs.spark, f"{location}/{edition}", _SCHEMA, order=_ORDER)
 
     def read(self) -> DataFrame:
-        """The rows for `Digests`."""
-        return self._table.read()
+        """The rows for `Digests`, of the files that the inputs select."""
+        return selected(self._table.read(), self._inputs.selection)
 
     def add_missing(self, arrivals: DataFrame, times: Sequence[datetime]) -> list[Failure]:
         """Digest those files that have no digest yet. Each has its first ``snapshot`` in ``times``.

@@ -14,6 +14,7 @@ from plumbline.audits import scorecard
 from plumbline.operators import snapshots
 from plumbline.operators.joins import stack
 from plumbline.plans.assessment import OUTCOME_SCHEMA, Assessment, Review
+from plumbline.plans.carryover import StoredWeek
 from plumbline.runtime.scratch import scratch_scope
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Draft, PublishedTable
@@ -62,6 +63,16 @@ class History:
         """The times of the runs whose scorecard is published."""
         return sorted(map(_part_time, self.scorecard.manifest().parts))
 
+    def before(self, time: datetime) -> StoredWeek | None:
+        """The section totals of the last run that is earlier than ``time``, if there is one."""
+        manifest = self.totals.manifest()
+        name = max((name for name in manifest.parts if _part_time(name) < time), default=None)
+        if name is None:
+            return None
+        of_outcomes = self.run_log.read([]).drop("project_id").columns
+        totals = self.totals.read([name]).where(F.col("outcome").isNull()).drop(*of_outcomes)
+        return StoredWeek(_part_time(name), manifest.notes.get(_standards_note(name)), totals)
+
     def add(
         self, times: Sequence[datetime], assess: Assessor, approve: Approval | None = None
     ) -> None:
@@ -125,7 +136,8 @@ class History:
             return _draft(self.totals, rows, "snapshot", times)
 
         _, draft = side_by_side(self.spark, quarantine, totals)
-        draft.publish(**dict.fromkeys(draft.parts, draft.base.number + 1))
+        standards = dict.fromkeys(map(_standards_note, draft.parts), assessment.standards)
+        draft.publish(**dict.fromkeys(draft.parts, draft.base.number + 1), **standards)
 
     def _release(self, times: Sequence[datetime], approve: Approval | None) -> None:
         """Publish the scores and the log of those runs whose totals are newer than their log."""
@@ -156,6 +168,10 @@ def _part_time(name: str) -> datetime:
     return datetime.strptime(name, "%Y%m%d%H%M%S%f")
 
 
+def _standards_note(part: str) -> str:
+    return f"standards-{part}"
+
+
 def _part_of(time: str) -> Column:
     """`_part_name` as a column, made from the printed time so that no time zone is involved."""
     return F.rpad(F.translate(F.col(time).cast("string"), "-:. ", ""), 20, "0")

@@ -23,7 +23,8 @@ class FoldedTable:
     """A table of ``schema`` (DDL) whose deltas are combined by ``fold``, such as a grouped sum.
 
     ``fold`` must keep the columns, and give the same rows however its input was folded before.
-    Without one, rows are only appended.
+    Without one, rows are only appended. Deltas are stored in the ``order`` of some columns, if
+    readers are to skip rows by those.
     """
 
     def __init__(
@@ -32,9 +33,10 @@ class FoldedTable:
         location: str,
         schema: str,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        order: Sequence[str] = (),
     ) -> None:
         self.table = PublishedTable(spark, location, schema, Retention())
-        self._fold = fold
+        self._fold, self._order = fold, order
 
     def read(self) -> DataFrame:
         """All rows. A filter on the fold's key is applied before the fold."""
@@ -61,8 +63,8 @@ class FoldedTable:
         name = f"{tier}-{place % _MERGED_AT_ONCE}"
         rows = self._fold(self.table.read(absorbed).unionByName(delta)) if absorbed else delta
         notes = {"changes": number} | ({} if batch_id is None else {"batch_id": batch_id})
-        columns = self.table.read([]).columns
-        self.table.draft(rows.select(columns), F.lit(name), [name, *absorbed]).publish(**notes)
+        rows = rows.select(self.table.read([]).columns)
+        self.table.draft(rows, F.lit(name), [name, *absorbed], self._order).publish(**notes)
 
 
 class KeyedTable:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -30,8 +30,9 @@ def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> S
     snapshots that see them are replaced, so the history always equals a backfill of what landed.
 
     A file's content is read once, for the first week that sees it, and kept as a digest; see
-    `plans.digests`. Every week is scored from the digests, by the standards as they then are. A
-    project that raises an error is logged as failed for that week, and tried again for the next.
+    `plans.digests`. Every week is scored by the standards as they then are. While those stay the
+    same, only the projects that gained a file are audited; see `plans.carryover`. A project that
+    raises an error is logged as failed for that week, and tried again for the next.
     """
     spark, history = inputs.spark, History(inputs.spark, location)
     landed = FoldedTable(spark, f"{location}/landed_files", schemas.ddl("model_files"))
@@ -42,13 +43,17 @@ def snapshot_refresh(model_files: DataFrame, inputs: Inputs, location: str) -> S
         if not notes.items() <= manifest.notes.items():
             manifest.supersede(spark, record, {}, **notes)
 
+    def assess(so_far: Inputs, weeks: Sequence[datetime]) -> Assessment:
+        before = history.before(min(weeks))
+        return Assessment.of_new_weeks(so_far, weeks, f"{location}/digests", before)
+
     def score(including_latest: bool) -> None:
         so_far = inputs.replace(model_files=landed.read())
         sizes = snapshots.weekly_sizes(so_far.model_files)
         if sizes and not including_latest:
             del sizes[max(sizes)]
         noted = Manifest.latest(spark, record).notes
-        audit = partial(Assessment.of_weeks, so_far, digests=f"{location}/digests")
+        audit = partial(assess, so_far)
         if grown := [week for week, size in sizes.items() if noted.get(str(week), size) != size]:
             history.replace(grown, audit)
         # Noted after replacing and before adding, so that a stop at any point is made up for.
