@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from plumbline.audits import parameters, views
 from plumbline.keys import ELEMENT, FILE_PARAMETER
 from plumbline.operators import snapshots, values
-from plumbline.operators.evidence import Sieve
-from plumbline.operators.files import audited_files, of_active_projects
-from plumbline.operators.joins import COPIES, lookup
+from plumbline.operators.evidence import Sieve, Subject
+from plumbline.operators.files import audited_files, narrowed_to, of_active_projects
+from plumbline.operators.joins import COPIES, lookup, stack
 from plumbline.plans.audit import Audit
 from plumbline.runtime.scratch import materialize, scratch_scope
 from plumbline.sinks.deltas import FoldedTable, KeyedTable
@@ -26,6 +26,7 @@ from plumbline.streaming.waiting import admitting, known_files
 _USAGE = ["project_id", "parameter_id"]
 _USAGE_COUNTS = ["value_rows", "blank_rows"]
 _VIEW_VALUE = [*ELEMENT, "parameter_id"]
+_NAMED_ID = "parameter_name string, parameter_id bigint"
 _VERDICT = "project_id bigint, section string, file_id bigint, view_rows bigint, verdict string"
 
 
@@ -59,12 +60,23 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
 
     A view's name and its crop flag may be batches apart, and a new file may change what its project
     calls a parameter. So the values are counted per element and parameter id in a second table, and
-    the projects that gain values or files are judged anew. Only changed verdicts are written.
+    the projects that gain values or files are judged anew. Only their content is read, and only
+    changed verdicts are written.
     """
     spark, rules = inputs.spark, inputs.rules
     counts, subjects = views.value_counts(rules), [views.subject(rules)]
     streamed = _table_of_sums(spark, f"{location}/views", _VIEW_VALUE, list(counts))
     verdicts = KeyedTable(spark, f"{location}/table", _VERDICT, ["file_id"])
+    named = FoldedTable(spark, f"{location}/parameters", _NAMED_ID)
+
+    def sieve_for(now: Inputs, touched: DataFrame) -> Sieve:
+        files = now.model_files
+        active = of_active_projects(files, now.projects, rules)
+        unjudged = active.join(verdicts.read(), "file_id", "left_anti")
+        news = stack([unjudged, files.join(touched, "file_id", "left_semi")])
+        theirs = lookup(files, news.select("project_id").distinct(), ["project_id"], "inner")
+        wanted = materialize(stack([touched, theirs]).select("file_id"), "files")
+        return _widened_sieve(named, narrowed_to(wanted, now).parameter_defs, *subjects)
 
     def judge(now: Inputs, sieve: Sieve, touched: DataFrame) -> None:
         files, stored = audited_files(now.projects, now.model_files, rules), verdicts.read()
@@ -83,7 +95,7 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
 
     def update(batch: DataFrame, batch_id: int) -> None:
         now = inputs.replace()
-        sieve = Sieve(now.parameter_defs, subjects)
+        sieve = sieve_for(now, materialize(batch.select("file_id").distinct(), "files", spark))
         rendered = batch.where(sieve.passes(subjects)).withColumns(
             {"value": values.rendered(rules), COPIES: F.lit(1)}
         )
@@ -95,12 +107,23 @@ def view_verdicts(instance_values: DataFrame, inputs: Inputs, location: str) ->
     def judge_new_files() -> None:
         now = inputs.replace()
         with scratch_scope(spark):
-            judge(now, Sieve(now.parameter_defs, subjects), now.model_files.limit(0))
+            no_files = now.model_files.limit(0)
+            judge(now, sieve_for(now, no_files), no_files)
 
     writer = for_each_batch(instance_values, update)
     return StreamingJob(writer, location, verdicts.read, judge_new_files)
 
 
+def _widened_sieve(named: FoldedTable, definitions: DataFrame, subject: Subject) -> Sieve:
+    """Add the ids that bear a subject's names in ``definitions`` to those ``named`` so before."""
+    known = named.read()
+    met = definitions.where(F.col("parameter_name").isin(*subject.attributes)).select(known.columns)
+    new = materialize(met.subtract(known), "named-ids")
+    if not new.isEmpty():
+        named.add(new)
+    return Sieve(named.read(), [subject])
+
+
 def _sums(rows: DataFrame, key: Sequence[str], counts: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
 

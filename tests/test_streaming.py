@@ -20,6 +20,7 @@ from plumbline.streaming.job import StreamingJob
 from tests.support import brute_force
 from tests.support.compare import assert_rows, assert_table, by_sql, rows_of
 from tests.support.portfolios import CROP, MONDAY, VIEW_NAME, Portfolio, arrow_table, hand_traced
+from tests.support.sources import WatchedSource
 
 _CRASHES = (StreamingQueryException, InterruptedError)
 
@@ -92,6 +93,16 @@ def test_a_verdict_follows_the_values_as_they_arrive(spark, traced_folder, tmp_p
         assert_rows(job.read().where("file_id = 11").select("view_rows", "verdict"), [expected])
 
 
+def test_a_batch_of_view_values_reads_no_other_projects_content(spark, traced_folder, tmp_path):
+    landing = Landing(spark, "view-verdicts", traced_folder, tmp_path)
+    landing.land([row for row in landing.all_rows if row["file_id"] != 40])
+    landing.job().catch_up()
+    landing.inputs = Inputs(source := WatchedSource(spark, traced_folder))
+    source.allow_only([40])
+    landing.land([row for row in landing.all_rows if row["file_id"] == 40])
+    assert_table(landing.job().catch_up(), by_sql("stream_view_verdicts", traced_folder))
+
+
 @pytest.mark.parametrize(
     ("feed", "expected"),
     [
