@@ -6,6 +6,7 @@ the texts are shuffled only if the caller reads the cleaned ``text``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,23 +104,42 @@ def _statistics(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting a text's three-word windows puts each repeated one beside its twin."""
+    """Sorting a text's three-word windows puts each repeated one beside its twin.
 
-    def window(word: Column, at: Column) -> Column:
-        gram = F.concat_ws(" ", word, words[at + 1], words[at + 2])
+    Only windows whose hash repeats are spelt out, and their words alone decide what is counted.
+    """
+
+    def window(at: Column) -> Column:
+        gram = F.concat_ws(" ", F.slice(words, at + 1, 3))
         return F.struct(gram.alias("gram"), at.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(this: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-            return (this["gram"] == before["gram"]) | (this["gram"] == after["gram"])
+    starts = _twins(F.transform(_suspect_starts(words), window), lambda it: it["gram"])["start"]
+    places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(places))
+
 
-        starts = F.filter(windows, has_twin)["start"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
+def _suspect_starts(words: Column) -> Column:
+    """Where the windows start that share 32 bits of hash. Each is sorted as one plain number."""
+
+    def hash_and_start(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32).bitwiseOR(at)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    suspects = _twins(F.transform(first_words, hash_and_start), lambda it: F.shiftright(it, 32))
+    return F.transform(suspects, lambda it: it.bitwiseAND(2**31 - 1).cast("int"))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, which must be what they are sorted by first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(item) == key(before)) | (key(item) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_an_equal)
 
 
 def _hashed_lines(text: Column) -> Column:

@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from itertools import compress
 
+from pyspark.sql import functions as F
+
 from plumbline.llm.line_quality import STATISTICS, QualityRules, assess
 from tests.llm import plain
 from tests.support.compare import assert_rows
@@ -24,6 +26,13 @@ def test_statistics_of_random_odd_and_very_long_texts(table):
     assert not re.search("Python|Arrow", assessed._jdf.queryExecution().executedPlan().toString())
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(table, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(-1).cast("long"))
+    texts = ["a b c d e f", "a b c x a b c", "ab c d a bc d"]
+    assessed = assess(table([(n, None, text) for n, text in enumerate(texts)], COLUMNS))
+    assert_rows(assessed.select("doc_id", "n_repeat_words"), [(0, 0), (1, 6), (2, 0)])
+
+
 def test_lines_count_once_per_distinct_text_and_host(table):
     rules = QualityRules(min_words=1, lowest_line_limit=2, min_share_left=0.5)
     cases = [
