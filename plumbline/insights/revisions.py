@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.keys import ELEMENT, FILE_PARAMETER, LOCAL_FAMILY, NAMED_VERSION, TYPE
 from plumbline.operators import values
 from plumbline.operators.files import narrowed_to
-from plumbline.operators.joins import lookup, stack
+from plumbline.operators.joins import lookup, sharded, stack
 from plumbline.runtime.scratch import materialize
 from plumbline.sources.inputs import Inputs
 
@@ -85,13 +85,13 @@ def export_changes(inputs: Inputs, files: DataFrame) -> DataFrame:
 
 def _element_contents(inputs: Inputs) -> DataFrame:
     """Each element's category, and as its ``content`` a sum of hashes of all that describes it."""
-    described = inputs.element_instances.join(inputs.element_types.distinct(), TYPE, "left").join(
-        inputs.file_families.distinct(), LOCAL_FAMILY, "left"
-    )
+    types, families = (sharded(t.distinct()) for t in (inputs.element_types, inputs.file_families))
+    described = inputs.element_instances.join(types, TYPE, "left")
+    described = described.join(families, LOCAL_FAMILY, "left")
     smallest_name = F.min("parameter_name").alias("name")
     names = inputs.parameter_defs.groupBy(*FILE_PARAMETER).agg(smallest_name)
     identity = _hash("category_id", "type_name", *NAMED_VERSION)
-    named = lookup(values.element_values(inputs), names, FILE_PARAMETER)
+    named = lookup(values.element_values(inputs), sharded(names), FILE_PARAMETER)
     facts = [
         described.select(*ELEMENT, "category_id", identity),
         named.select(*ELEMENT, _hash("name", "value")),
