@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from plumbline import schemas
 from plumbline.keys import ELEMENT, FILE_PARAMETER, LOCAL_FAMILY, TYPE
 from plumbline.operators import elements
-from plumbline.operators.joins import lookup, row_counts
+from plumbline.operators.joins import join_nulls_equal, likely_among, row_counts, sharded
+from plumbline.runtime.scratch import materialize
 from plumbline.runtime.session import side_by_side
 from plumbline.sinks.published import Manifest, new_folder
 from plumbline.sources.inputs import Inputs
@@ -27,15 +28,25 @@ class Check:
     typed_only: bool = False
 
     def failing_rows(self, inputs: Inputs) -> DataFrame:
-        """The table's rows that fail, repeats included. A null key matches nothing."""
+        """The table's rows that fail, repeats included. A null key matches nothing.
+
+        The keys are judged first and alone, so few whole rows but the failing ones are shuffled.
+        """
         rows = getattr(inputs, self.table)
         if self.typed_only:
             rows = elements.typed(rows)
-        if self.parent:
-            known = getattr(inputs, self.parent).select(*self.key).distinct()
-            return lookup(rows, known, self.key, "left_anti")
-        repeated = rows.groupBy(*self.key).count().where(F.col("count") > 1)
-        return lookup(rows, repeated, self.key, "left_semi")
+        failing = materialize(self._failing_keys(rows.select(*self.key), inputs), "failing-keys")
+        suspects = likely_among(rows, failing, self.key)
+        return join_nulls_equal(suspects, sharded(failing), self.key, "left_semi")
+
+    def _failing_keys(self, keys: DataFrame, inputs: Inputs) -> DataFrame:
+        counted = keys.groupBy(*self.key).count()
+        if not self.parent:
+            return counted.where(F.col("count") > 1).select(*self.key)
+        # An anti join could be moved below the aggregation, and so shuffle every row's key.
+        known = getattr(inputs, self.parent).groupBy(*self.key).agg(F.count("*").alias("matches"))
+        matched = counted.join(sharded(known), self.key, "left")
+        return matched.where(F.col("matches").isNull()).select(*self.key)
 
 
 CHECKS = {

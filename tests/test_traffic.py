@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+
 from plumbline import Inputs
 from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import KeyFilter
 from plumbline.queries import exports
 from plumbline.sources import selection
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, assert_table, by_sql
 from tests.support.plans import broadcast_content
 
 
+@pytest.fixture
+def watch(monkeypatch) -> Callable[[Callable[[DataFrame], Any]], list[Any]]:
+    """Start listing what a function says about every table that is stored."""
+
+    def start(measure: Callable[[DataFrame], Any]) -> list[Any]:
+        seen, write = [], DataFrameWriter.parquet
+
+        def record(writer: DataFrameWriter, path: str) -> None:
+            seen.append(measure(writer._df))
+            write(writer, path)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", record)
+        return seen
+
+    return start
+
+
 def test_comparing_exports_broadcasts_no_content(spark, unruly_folder):
     assert broadcast_content(exports.export_changes(spark, unruly_folder)) == set()
 
@@ -31,3 +54,10 @@ def test_a_key_filter_of_any_size_loses_no_row(spark, limit, most):
     passing = {n for (n,) in tenths.passing(rows).collect()}
     assert passing >= set(range(0, 10_000, 10)) and len(passing) <= most
     assert_rows(tenths.marked(rows, "passes"), [(n, n in passing) for n in range(10_000)])
+
+
+def test_checking_the_source_broadcasts_no_content(spark, unruly_folder, watch):
+    broadcast = watch(broadcast_content)
+    counts = exports.source_integrity(spark, unruly_folder)
+    assert_table(counts, by_sql("source_integrity", unruly_folder))
+    assert broadcast and not any(broadcast)
