@@ -100,7 +100,7 @@ class _Unnamed(Content):
 
     def family_counts(self) -> DataFrame:
         """`type_families` without the ids that only served to find the family."""
-        counted = tally(self.type_families().drop("type_id", "type_name", "local_family_id"))
+        counted = tally(self.type_families().drop("type_id", "local_family_id"))
         return counted.withColumn("elements", F.col(COPIES).cast("decimal(30,0)"))
 
     @once

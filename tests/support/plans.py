@@ -19,6 +19,14 @@ def broadcast_content(rows: DataFrame) -> set[str]:
     return {table for table in schemas.CONTENT_TABLES if f"/{table}.parquet" in paths}
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows go through shuffles when ``rows`` are computed."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    shuffles = (node for node in _nodes(plan) if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
 def _nodes(plan: Any) -> Iterator[Any]:
     yield plan
     name = plan.nodeName()

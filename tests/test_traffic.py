@@ -8,13 +8,40 @@ from typing import Any
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from plumbline import Inputs
+from plumbline import Audit, Inputs
 from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import KeyFilter
 from plumbline.queries import exports
 from plumbline.sources import selection
 from tests.support.compare import assert_rows, assert_table, by_sql
-from tests.support.plans import broadcast_content
+from tests.support.plans import broadcast_content, shuffled_rows
+from tests.support.portfolios import DOORS, IN_PLACE, MONDAY, NAME, WORKSET, hand_traced
+
+CROWD = 5000
+
+
+@pytest.fixture(scope="module")
+def crowded_folder(tmp_path_factory) -> str:
+    """The traced files, one of them with a crowd of doors and parameters that raise no question."""
+    p = hand_traced()
+    p.add("element_types", 10, 90_000, "Standard", "Door")
+    for n in range(100_000, 100_000 + CROWD):
+        p.add("element_instances", 10, n, 90_000, DOORS, 90_000)
+        p.values(10, n, {WORKSET: "Doors", NAME: f"Door {n}"})
+        p.add("parameter_defs", 10, -n, f"Setting {n}", 0, "0")
+    p.values(10, 100_000, {IN_PLACE: 1})
+    return p.write(tmp_path_factory.mktemp("crowded"))
+
+
+@pytest.fixture
+def crowded(spark, crowded_folder) -> Audit:
+    return Audit.of_all_files(Inputs.from_folder(spark, crowded_folder), MONDAY)
+
+
+def traffic(rows: DataFrame) -> int:
+    """The rows that are shuffled, if none of the content is broadcast instead."""
+    assert broadcast_content(rows) == set()
+    return shuffled_rows(rows)
 
 
 @pytest.fixture
@@ -61,3 +88,10 @@ def test_checking_the_source_broadcasts_no_content(spark, unruly_folder, watch):
     counts = exports.source_integrity(spark, unruly_folder)
     assert_table(counts, by_sql("source_integrity", unruly_folder))
     assert broadcast and not any(broadcast)
+
+
+def test_families_are_counted_without_shuffling_the_elements(crowded):
+    counted = crowded.content.type_families()
+    assert traffic(counted) < CROWD / 10
+    doors = counted.where("type_id = 90000").select("set_flags", "copies")
+    assert_rows(doors, [(0, CROWD - 1), (1, 1)])
