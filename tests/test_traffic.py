@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from plumbline import Audit, Inputs
+from plumbline.audits import parameters
 from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import KeyFilter
 from plumbline.queries import exports
@@ -95,3 +96,10 @@ def test_families_are_counted_without_shuffling_the_elements(crowded):
     assert traffic(counted) < CROWD / 10
     doors = counted.where("type_id = 90000").select("set_flags", "copies")
     assert_rows(doors, [(0, CROWD - 1), (1, 1)])
+
+
+def test_only_repeated_names_are_followed_up_as_duplicates(crowded):
+    suspects = parameters.likely_duplicates(crowded.definitions)
+    assert 0 < suspects.count() < CROWD / 100
+    among_all = parameters.duplicates(crowded.definitions, crowded.dictionary)
+    assert_rows(crowded.duplicate_parameters, among_all.collect())
