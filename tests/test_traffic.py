@@ -103,3 +103,9 @@ def test_only_repeated_names_are_followed_up_as_duplicates(crowded):
     assert 0 < suspects.count() < CROWD / 100
     among_all = parameters.duplicates(crowded.definitions, crowded.dictionary)
     assert_rows(crowded.duplicate_parameters, among_all.collect())
+
+
+def test_the_worksets_of_ordinary_elements_are_not_shuffled(crowded, watch):
+    moved = watch(traffic)
+    assert 0 < crowded.content.worksets().count() < CROWD / 10
+    assert sum(moved) < CROWD / 10
