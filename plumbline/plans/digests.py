@@ -71,7 +71,11 @@ class Digests(Content):
 
     def element_families(self) -> DataFrame:
         """As `type_families`, so findings on families name their file but no element."""
-        return self.type_families().withColumn("element_id", F.lit(None).cast("bigint"))
+        return self.elements_of(self.type_families())
+
+    def elements_of(self, merged: DataFrame) -> DataFrame:
+        """The same rows with a null ``element_id``, since a digest doesn't list the elements."""
+        return merged.withColumn("element_id", F.lit(None).cast("bigint"))
 
     def type_families(self, flagged: bool = True) -> DataFrame:
         """The numbers of elements per category, family and in-place flags."""

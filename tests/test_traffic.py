@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from plumbline import Audit, Inputs
-from plumbline.audits import parameters
+from plumbline.audits import families, parameters
 from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import KeyFilter
 from plumbline.queries import exports
@@ -109,3 +109,11 @@ def test_the_worksets_of_ordinary_elements_are_not_shuffled(crowded, watch):
     moved = watch(traffic)
     assert 0 < crowded.content.worksets().count() < CROWD / 10
     assert sum(moved) < CROWD / 10
+
+
+def test_findings_judge_types_and_name_the_same_elements(spark, unruly_folder, watch):
+    audit = Audit.of_all_files(Inputs.from_folder(spark, unruly_folder), MONDAY)
+    stored = watch(lambda rows: {"element_id", "family_name"} <= set(rows.columns))
+    found = audit.findings.where("problem = 'family'")
+    assert not any(stored) and not found.isEmpty()
+    assert_rows(found, families.problems(audit.element_statuses).distinct().collect())
