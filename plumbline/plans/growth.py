@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.audits import parameters
-from plumbline.keys import ELEMENT, PROJECT, SECTION
+from plumbline.keys import PROJECT, SECTION
 from plumbline.operators import elements, snapshots
-from plumbline.operators.joins import COPIES, lookup
+from plumbline.operators.joins import COPIES, tally
 from plumbline.plans.audit import FAMILY_COLUMNS, Audit
 from plumbline.plans.content import Content
 from plumbline.runtime.scratch import materialize
@@ -63,9 +63,8 @@ class GrowthAudit(Audit):
         return self._from_then_on(used.groupBy("project_id", "parameter_id").agg(first_use))
 
     def _evidence_rows(self) -> DataFrame:
-        rows = super()._evidence_rows()
-        marks = self.content.marks_an_element("value")
-        return lookup(rows, rows.where(marks).select(*ELEMENT).distinct(), ELEMENT, "inner")
+        """Repeats are merged before the rows are joined to all their snapshots."""
+        return tally(super()._evidence_rows())
 
     @once
     def _section_families(self) -> DataFrame:

@@ -117,3 +117,9 @@ def test_findings_judge_types_and_name_the_same_elements(spark, unruly_folder, w
     found = audit.findings.where("problem = 'family'")
     assert not any(stored) and not found.isEmpty()
     assert_rows(found, families.problems(audit.element_statuses).distinct().collect())
+
+
+def test_the_names_of_unmarked_elements_are_not_carried_through_the_audit(crowded, watch):
+    stored = watch(lambda rows: rows.count() if {"value", "section"} <= set(rows.columns) else 0)
+    assert not crowded.level_names.isEmpty()
+    assert 0 < sum(stored) < CROWD / 10
