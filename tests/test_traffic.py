@@ -123,3 +123,9 @@ def test_the_names_of_unmarked_elements_are_not_carried_through_the_audit(crowde
     stored = watch(lambda rows: rows.count() if {"value", "section"} <= set(rows.columns) else 0)
     assert not crowded.level_names.isEmpty()
     assert 0 < sum(stored) < CROWD / 10
+
+
+def test_a_scorecard_broadcasts_no_content(crowded, watch):
+    broadcast = watch(broadcast_content)
+    assert not crowded.scorecard.isEmpty()
+    assert broadcast and not any(broadcast)
