@@ -129,3 +129,10 @@ def test_a_scorecard_broadcasts_no_content(crowded, watch):
     broadcast = watch(broadcast_content)
     assert not crowded.scorecard.isEmpty()
     assert broadcast and not any(broadcast)
+
+
+def test_a_scan_tests_no_ranges_that_skip_next_to_nothing(spark):
+    ids = (*range(0, 9000, 3), *range(50_000, 59_000, 3))
+    condition = selection.FileSelection(ids).condition()
+    assert str(condition).upper().count("BETWEEN") == 2
+    assert_rows(spark.range(60_000).toDF("file_id").where(condition), zip(ids))
