@@ -10,23 +10,20 @@ topics and languages among the examples makes the two models differ.
 
 In backoff form, a log probability is a sum of terms that each depend on one expression. The result
 is a table of those terms, which can be looked up in any order and in any place.
+
+This module holds what tasks need of the models; `kneser_ney_fit` builds them.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from plumbline.operators.joins import stack
-from plumbline.runtime.scratch import materialize
+from pyspark.sql import DataFrame
 
 CLASSES = (0, 1)
 TERMS = [f"term_{c}" for c in CLASSES]
-_PAIR_KEY = "(shiftleft(context, 1) | shiftrightunsigned(context, 63)) ^ word"
+PAIR_KEY = "(shiftleft(context, 1) | shiftrightunsigned(context, 63)) ^ word"
 
 
 @dataclass(frozen=True)
@@ -57,7 +54,8 @@ class ClassModels:
 
     They are the word's own, its stem's and its `pair_keys`; a key that isn't in the stored table
     ``terms`` adds nothing. A word's term includes its weight as the context of the next one, so the
-    sum over a text is exact if the text ends in the same symbol that it starts after.
+    sum over a text is exact if the text ends in the same symbol that it starts after. A term's
+    ``uses`` say how common its expression was among the examples.
     """
 
     terms: DataFrame
@@ -68,92 +66,3 @@ def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The key of each word after its context, from their 64-bit hashes."""
     unsigned = contexts.view(np.uint64)
     return (unsigned << 1 | unsigned >> 63).view(np.int64) ^ words
-
-
-def fit(pairs: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
-    """The models of rows that count a ``word``, of some ``stem``, after a ``context``.
-
-    Each row has its ``uses_0`` and ``uses_1`` in the two classes. Unless both have some, the two
-    models are the same. Without any, every word is equally likely.
-    """
-    uses = [F.sum(f"uses_{c}").alias(f"uses_{c}") for c in CLASSES]
-    kinds = F.count("*").alias("count")
-    pairs = materialize(pairs.groupBy("context", "word", "stem").agg(*uses), "pairs")
-    words = materialize(pairs.groupBy("word", "stem").agg(*uses, kinds), "words")
-    sizes = [size or 0 for size in words.agg(*uses).first()]
-    levels = _Levels(smoothing, sizes[1] / sum(sizes) if all(sizes) else None)
-
-    uniform = 1 / smoothing.unseen_choices
-    stems = words.groupBy("stem").agg(*uses, kinds).withColumn("share", F.lit(levels.prior))
-    stems = stems.withColumns({f"lower_{c}": F.lit(uniform) for c in CLASSES})
-    stems, to_uniform = levels.interpolated(_in_no_context(stems), smoothing.discount)
-    words = _in_no_context(_on(stems, words, "stem", uniform))
-    words, to_stems = levels.interpolated(words, smoothing.discount)
-    pairs = pairs.withColumn("count", F.col("uses_0") + F.col("uses_1")).drop("stem")
-    # A pair whose whole count is discounted matters only through the totals of its context.
-    lasting = _on(words, pairs.where(F.col("count") > smoothing.pair_discount), "word")
-    pairs, to_words = levels.interpolated(lasting, smoothing.pair_discount, seen=pairs)
-
-    keyed = ((stems, "stem"), (words, "word"), (pairs, _PAIR_KEY), (to_words, "context"))
-    terms = stack(table.selectExpr(f"{key} as key", *TERMS) for table, key in keyed)
-    totals = [F.sum(term).alias(term) for term in TERMS]
-    terms = terms.where(F.col(TERMS[0]) != 0).groupBy("key").agg(*totals)
-    backing_off = [term or 0 for term in stack([to_uniform, to_stems]).agg(*totals).first()]
-    return ClassModels(materialize(terms, "terms"), np.array(backing_off) + 2 * math.log(uniform))
-
-
-def _in_no_context(expressions: DataFrame) -> DataFrame:
-    return expressions.withColumn("context", F.lit(0))
-
-
-def _on(lower: DataFrame, expressions: DataFrame, key: str, factor: float = 1) -> DataFrame:
-    """Add the ``share`` and the probabilities of what each expression backs off to."""
-    chances = ((F.col(f"chance_{c}") * factor).alias(f"lower_{c}") for c in CLASSES)
-    return expressions.join(lower.select(key, "share", *chances), key)
-
-
-class _Levels:
-    """The step from one level to the next, given class 1's share of all uses if both have some."""
-
-    def __init__(self, smoothing: Smoothing, prior: float | None) -> None:
-        self._smoothing, self._can_differ = smoothing, prior is not None
-        self.prior = prior or 0.5
-
-    def interpolated(
-        self, expressions: DataFrame, discount: float, seen: DataFrame | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        """The expressions with their probabilities and terms, and the terms of their contexts.
-
-        ``seen`` has all the level's expressions, if some were left out for having no count left.
-        """
-        share = F.col("share")
-        lifts = ((1 - share) / (1 - self.prior), share / self.prior)
-        kept = {f"kept_{c}": (F.col("count") - discount) * lifts[c] for c in CLASSES}
-        shared = expressions.withColumn("share", self._share() if self._can_differ else share)
-        shared = materialize(shared.withColumns(kept), "level")
-        freed = (shared if seen is None else seen).select("context", F.lit(discount).alias("freed"))
-        totals = (F.zeroifnull(F.sum(f"kept_{c}")) + F.sum("freed") for c in CLASSES)
-        contexts = (
-            stack([shared.select("context", *kept), freed])
-            .groupBy("context")
-            .agg(F.sum("freed"), *totals)
-            .toDF("context", "freed", "total_0", "total_1")
-        )
-        contexts = materialize(contexts, "contexts")
-        weighed = shared.join(contexts, "context").selectExpr(
-            "*",
-            *(f"(kept_{c} + freed * lower_{c}) / total_{c} as chance_{c}" for c in CLASSES),
-            *(f"log1p(kept_{c} / (freed * lower_{c})) as term_{c}" for c in CLASSES),
-        )
-        weights = (f"ln(freed / total_{c}) as term_{c}" for c in CLASSES)
-        return weighed, contexts.selectExpr("context", *weights)
-
-    def _share(self) -> Column:
-        uses, shares = [F.col(f"uses_{c}") for c in CLASSES], [1 - F.col("share"), F.col("share")]
-
-        def excess(own: int) -> Column:
-            expected = (uses[1 - own] + 1) * shares[own] / shares[1 - own]
-            allowed = self._smoothing.excess_ratio * expected + self._smoothing.excess_uses
-            return F.greatest(uses[own] - allowed, F.lit(0))
-
-        return shares[1] + (excess(1) * shares[0] - excess(0) * shares[1]) / sum(uses)

@@ -50,7 +50,7 @@ def test_backing_off_favours_words_seen_in_many_contexts(table):
     assert rare > frequent
 
 
-@pytest.mark.parametrize(("discount", "broadcast_terms"), [(1.0, 10**6), (0.75, 0)])
+@pytest.mark.parametrize(("discount", "broadcast_terms"), [(1.0, 10**6), (0.75, 0), (1.0, 500)])
 def test_log_likelihoods_equal_a_plain_model(table, monkeypatch, discount, broadcast_terms):
     monkeypatch.setattr(toxicity, "MAX_BROADCAST_TERMS", broadcast_terms)
     examples = [(text(n, INSULTS * (n % 5 == 0)), int(n % 5 == 0)) for n in range(200)]
@@ -98,3 +98,17 @@ def test_nothing_to_learn_from_and_nothing_to_score(table):
     model = toxicity.train(table([]), table([], LABELS))
     assert model.score(table([])).collect() == []
     assert model.score(table([(1, "some text")])).first().score == 0.5
+
+
+def test_every_label_of_a_large_class_is_learnt_from(spark):
+    count = 12_000
+    rows = spark.range(count).selectExpr("id as doc_id", "0 as toxic", "'word' || id as text")
+    model = toxicity.train(rows, rows)
+    rated = model.score(rows).selectExpr("round(ordinary_log_likelihood, 6)").distinct()
+    assert rated.count() == 1 and model.language_models.models.terms.count() > count
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 300_000])
+def test_the_usual_ratio_is_an_exact_median(spark, count):
+    rows = spark.range(count).selectExpr("double(hash(id) % 100000) as ratio")
+    assert toxicity._median(rows, "ratio") == np.median(rows.toArrow()["ratio"])
