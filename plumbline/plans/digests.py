@@ -10,7 +10,7 @@ Nor does a digest depend on the catalogue, the registry or the project's status.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -65,6 +65,10 @@ class Digests(Content):
         """The number of values per file and parameter id."""
         return _of_kind(self._rows, "usage")
 
+    def ids_in_use(self, thinned: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The keys of `usage`, for the parameter ids that a filter passes."""
+        return thinned(self.usage()).select(*FILE_PARAMETER)
+
     def links(self) -> DataFrame:
         """The links, with the name of the file they link."""
         return _of_kind(self._rows, "link")

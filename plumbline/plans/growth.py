@@ -57,8 +57,8 @@ class GrowthAudit(Audit):
         news = arrived.withColumn("lowest", lowest).where("file_id = lowest").drop("lowest")
         return self._from_then_on(news)
 
-    def _used_parameters(self) -> DataFrame:
-        used = elements.in_files(self.content.usage(), self._arrivals)
+    def _used_parameters(self, in_use: DataFrame) -> DataFrame:
+        used = elements.in_files(in_use, self._arrivals)
         first_use = F.min("snapshot").alias("snapshot")
         return self._from_then_on(used.groupBy("project_id", "parameter_id").agg(first_use))
 

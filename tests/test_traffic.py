@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from types import SimpleNamespace
 from typing import Any
 
 import pytest
@@ -13,10 +14,20 @@ from plumbline.audits import families, parameters
 from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import KeyFilter
 from plumbline.queries import exports
+from plumbline.runtime.session import side_by_side
 from plumbline.sources import selection
 from tests.support.compare import assert_rows, assert_table, by_sql
 from tests.support.plans import broadcast_content, shuffled_rows
-from tests.support.portfolios import DOORS, IN_PLACE, MONDAY, NAME, WORKSET, hand_traced
+from tests.support.portfolios import (
+    DOORS,
+    DRAFT,
+    ELEVATION,
+    IN_PLACE,
+    MONDAY,
+    NAME,
+    WORKSET,
+    hand_traced,
+)
 
 CROWD = 5000
 
@@ -62,6 +73,56 @@ def watch(monkeypatch) -> Callable[[Callable[[DataFrame], Any]], list[Any]]:
     return start
 
 
+@pytest.fixture(scope="module")
+def varied_folder(tmp_path_factory) -> str:
+    """The traced files, one of them with a crowd of settings, families and levels, all unlike."""
+    p = hand_traced()
+    for n in range(100_000, 100_000 + CROWD):
+        p.add("parameter_defs", 11, -n, f"Setting {n}", 0, "0")
+        p.element(11, n, f"Family {n}")
+        p.values(11, n, {-n: "on"})
+        p.level(11, n + CROWD, f"Floor {n}", float(n))
+    # A custom parameter takes a built-in one's name, and another is only set on an unplaced type.
+    p.add("parameter_defs", 11, 950, "Setting 100000", 0, "0")
+    p.values(11, 100_000, {950: "on"})
+    p.add("parameter_defs", 11, 951, "Setting 100001", 0, "0")
+    p.add("type_values", 90_000, 951, 11, value_type=0, value_str="on")
+    # A level has two elevations that agree with its name, and one that doesn't.
+    for file_id in (10, 11):
+        p.level(file_id, 90_000, "АР_+3.048_Roof", 10.0)
+    for feet in (10.0001, 20.0):
+        p.values(11, 90_000, {ELEVATION: feet})
+    # Of two families that the catalogue has only as drafts, one is a suffix copy.
+    for n, family in enumerate(("Hatch1", "Louvre1"), start=91_000):
+        p.add("family_catalog", n, n, family, 1, DRAFT)
+        p.element(11, n, family)
+    p.element(10, 91_000, "Hatch")
+    return p.write(tmp_path_factory.mktemp("varied"))
+
+
+@pytest.fixture(scope="module")
+def varied(spark, varied_folder) -> SimpleNamespace:
+    """The totals and findings of those files, and the steps that were stored on the way."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        rows, label = writer._df, path.rpartition("/")[2].rpartition("-")[0]
+        names, read = {label, *rows.columns}, "".join(rows.inputFiles())
+        steps.append(SimpleNamespace(names=names, read=read, moved=traffic(rows)))
+        write(writer, path)
+
+    audit = Audit.of_all_files(Inputs.from_folder(spark, varied_folder), MONDAY)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        totals, findings = side_by_side(spark, lambda: audit.totals, lambda: audit.findings)
+    return SimpleNamespace(totals=totals, findings=findings, steps=steps)
+
+
+def moved_for(audited: SimpleNamespace, name: str) -> int:
+    """The rows that were shuffled to store the tables with this label or column."""
+    return sum(step.moved for step in audited.steps if name in step.names)
+
+
 def test_comparing_exports_broadcasts_no_content(spark, unruly_folder):
     assert broadcast_content(exports.export_changes(spark, unruly_folder)) == set()
 
@@ -136,3 +197,13 @@ def test_a_scan_tests_no_ranges_that_skip_next_to_nothing(spark):
     condition = selection.FileSelection(ids).condition()
     assert str(condition).upper().count("BETWEEN") == 2
     assert_rows(spark.range(60_000).toDF("file_id").where(condition), zip(ids))
+
+
+def test_rare_faults_are_found_among_a_crowd(varied, varied_folder):
+    assert_table(varied.totals.drop("snapshot"), by_sql("scorecard_breakdown", varied_folder))
+    assert_table(varied.findings.drop("snapshot"), by_sql("findings_export", varied_folder))
+
+
+def test_the_values_of_blameless_parameters_stay_at_the_scan(varied):
+    # Each placed type is shuffled once, to learn whether its values are inherited.
+    assert 0 < moved_for(varied, "parameter-usage") < 1.1 * CROWD
