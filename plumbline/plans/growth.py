@@ -49,10 +49,10 @@ class GrowthAudit(Audit):
         dated = facts.withColumnRenamed("snapshot", "since")
         return dated.join(changes, "project_id").where("snapshot >= since").drop("since")
 
-    def _variants(self) -> DataFrame:
+    def _variants(self, definitions: DataFrame, traits: list[str]) -> DataFrame:
         """A variant matters when it is new, or arrives in a lower file than before."""
-        arrived = parameters.variants(elements.in_files(self.content.definitions(), self._arrivals))
-        variant = Window.partitionBy("project_id", "parameter_id", *parameters.DEFINITION)
+        arrived = parameters.variants(elements.in_files(definitions, self._arrivals), traits)
+        variant = Window.partitionBy("project_id", "parameter_id", *traits)
         lowest = F.min("file_id").over(variant.orderBy("snapshot"))
         news = arrived.withColumn("lowest", lowest).where("file_id = lowest").drop("lowest")
         return self._from_then_on(news)

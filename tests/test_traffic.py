@@ -207,3 +207,8 @@ def test_rare_faults_are_found_among_a_crowd(varied, varied_folder):
 def test_the_values_of_blameless_parameters_stay_at_the_scan(varied):
     # Each placed type is shuffled once, to learn whether its values are inherited.
     assert 0 < moved_for(varied, "parameter-usage") < 1.1 * CROWD
+
+
+def test_only_names_that_a_check_reads_are_settled(varied):
+    assert 0 < moved_for(varied, "parameter-names") < CROWD / 10
+    assert 0 < moved_for(varied, "nonstandard_files") < CROWD / 10
