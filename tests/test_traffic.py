@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from plumbline import Audit, Inputs
-from plumbline.audits import families, parameters
+from plumbline.audits import families, levels, parameters
 from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import KeyFilter
 from plumbline.queries import exports
@@ -212,3 +212,24 @@ def test_the_values_of_blameless_parameters_stay_at_the_scan(varied):
 def test_only_names_that_a_check_reads_are_settled(varied):
     assert 0 < moved_for(varied, "parameter-names") < CROWD / 10
     assert 0 < moved_for(varied, "nonstandard_files") < CROWD / 10
+
+
+def test_levels_are_judged_once_for_all_their_problems(spark):
+    place = ("1 as snapshot", "1 as project_id", "'АР' as section", "1 as file_id")
+    placed = spark.range(3).selectExpr(*place, "id as element_id", "'Roof' as level_name")
+    names = placed.selectExpr(
+        "*",
+        "element_id != 2 as flagged",
+        "element_id = 0 as unreadable",
+        "element_id - 1 as wrong_rows",
+    )
+    found = levels.problems(names, placed.where("element_id in (0, 2)"))
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    assert_rows(
+        found.select("element_id", "problem"),
+        [
+            *((n, "level_name") for n in (0, 1)),
+            *((n, "level_duplicate") for n in (0, 2)),
+            *((n, "level_elevation") for n in (0, 2)),
+        ],
+    )
