@@ -233,3 +233,8 @@ def test_levels_are_judged_once_for_all_their_problems(spark):
             *((n, "level_elevation") for n in (0, 2)),
         ],
     )
+
+
+def test_a_levels_values_are_counted_once_for_its_names_and_its_elevations(varied):
+    # Its three values are shuffled to be counted, and two of them again to meet those counts.
+    assert 0 < moved_for(varied, "level-counts") < 5.1 * CROWD
