@@ -238,3 +238,8 @@ def test_levels_are_judged_once_for_all_their_problems(spark):
 def test_a_levels_values_are_counted_once_for_its_names_and_its_elevations(varied):
     # Its three values are shuffled to be counted, and two of them again to meet those counts.
     assert 0 < moved_for(varied, "level-counts") < 5.1 * CROWD
+
+
+def test_a_level_with_one_elevation_is_compared_with_its_name_in_place(varied):
+    # It is shuffled by its name to meet the datum, and by its elevation to meet its duplicates.
+    assert 0 < moved_for(varied, "wrong_elevations") < 2.1 * CROWD
