@@ -66,6 +66,9 @@ class GrowthAudit(Audit):
         """Repeats are merged before the rows are joined to all their snapshots."""
         return tally(super()._evidence_rows())
 
+    def _scored_families(self) -> DataFrame:
+        return self._section_families
+
     @once
     def _section_families(self) -> DataFrame:
         """Only elements without a family name are counted, so only they are kept per arrival."""

@@ -243,3 +243,7 @@ def test_a_levels_values_are_counted_once_for_its_names_and_its_elevations(varie
 def test_a_level_with_one_elevation_is_compared_with_its_name_in_place(varied):
     # It is shuffled by its name to meet the datum, and by its elevation to meet its duplicates.
     assert 0 < moved_for(varied, "wrong_elevations") < 2.1 * CROWD
+
+
+def test_totals_and_findings_look_up_the_families_once_between_them(varied):
+    assert sum("/file_families.parquet" in step.read for step in varied.steps) == 1
