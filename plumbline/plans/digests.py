@@ -69,6 +69,10 @@ class Digests(Content):
         """The keys of `usage`, for the parameter ids that a filter passes."""
         return thinned(self.usage()).select(*FILE_PARAMETER)
 
+    def evidence(self, merged: bool = False) -> DataFrame:
+        """As `Content.evidence`. A digest's values are thinned out and merged already."""
+        return self._sifted.where(self._is_evidence())
+
     def links(self) -> DataFrame:
         """The links, with the name of the file they link."""
         return _of_kind(self._rows, "link")
@@ -114,7 +118,7 @@ class _Unnamed(Content):
     @once
     def _sifted(self) -> DataFrame:
         wanted = families.is_in_place_flag(self.rules) | self.marks_an_element(*values.TEXT_COLUMNS)
-        return materialize(values.selected_values(self.inputs, wanted).drop("inherited"), "marks")
+        return materialize(self._values_where(wanted), "marks")
 
 
 def digest(inputs: Inputs, files: DataFrame) -> DataFrame:

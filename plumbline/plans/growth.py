@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.audits import parameters
 from plumbline.keys import PROJECT, SECTION
 from plumbline.operators import elements, snapshots
-from plumbline.operators.joins import COPIES, tally
+from plumbline.operators.joins import COPIES
 from plumbline.plans.audit import FAMILY_COLUMNS, Audit
 from plumbline.plans.content import Content
 from plumbline.runtime.scratch import materialize
@@ -64,7 +64,7 @@ class GrowthAudit(Audit):
 
     def _evidence_rows(self) -> DataFrame:
         """Repeats are merged before the rows are joined to all their snapshots."""
-        return tally(super()._evidence_rows())
+        return self.content.evidence(merged=True)
 
     def _scored_families(self) -> DataFrame:
         return self._section_families

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from plumbline import Audit, Inputs
 from plumbline.audits import families, levels, parameters
+from plumbline.functions.text import contains_in_any_case
 from plumbline.operators.files import narrowed_to
 from plumbline.operators.joins import KeyFilter
+from plumbline.plans.digests import Digests, digest
 from plumbline.queries import exports
 from plumbline.runtime.session import side_by_side
 from plumbline.sources import selection
@@ -247,3 +249,18 @@ def test_a_level_with_one_elevation_is_compared_with_its_name_in_place(varied):
 
 def test_totals_and_findings_look_up_the_families_once_between_them(varied):
     assert sum("/file_families.parquet" in step.read for step in varied.steps) == 1
+
+
+def test_digests_are_made_and_read_without_shuffling_ordinary_elements(crowded, watch):
+    inputs, moved = crowded.inputs, watch(shuffled_rows)
+    content = Digests(digest(inputs, inputs.model_files), inputs)
+    assert 0 < max(moved) < CROWD / 5
+    assert shuffled_rows(content.evidence(merged=True)) == 0
+
+
+def test_only_texts_with_a_words_first_letters_are_searched_for_it(spark):
+    holds = {"3D NAVIS": True, "вид nAvIs": True, "navİs": False, "Уровень": False, None: None}
+    texts = spark.createDataFrame(zip(holds), "text string")
+    test = contains_in_any_case(texts.text, "Navis")
+    assert 0 <= str(test).lower().find("contains") < str(test).lower().find("rlike")
+    assert_rows(texts.select("text", test), holds.items())
