@@ -264,3 +264,8 @@ def test_only_texts_with_a_words_first_letters_are_searched_for_it(spark):
     test = contains_in_any_case(texts.text, "Navis")
     assert 0 <= str(test).lower().find("contains") < str(test).lower().find("rlike")
     assert_rows(texts.select("text", test), holds.items())
+
+
+def test_suffix_copies_are_looked_up_only_where_they_change_the_score(varied):
+    assert 0 < moved_for(varied, "offending-types") < CROWD / 10
+    assert 0 < moved_for(varied, "scored_keys") < 1.1 * CROWD
