@@ -269,3 +269,7 @@ def test_only_texts_with_a_words_first_letters_are_searched_for_it(spark):
 def test_suffix_copies_are_looked_up_only_where_they_change_the_score(varied):
     assert 0 < moved_for(varied, "offending-types") < CROWD / 10
     assert 0 < moved_for(varied, "scored_keys") < 1.1 * CROWD
+
+
+def test_links_are_named_without_shuffling_the_other_types(varied):
+    assert 0 < moved_for(varied, "links") < CROWD / 10
