@@ -273,3 +273,12 @@ def test_suffix_copies_are_looked_up_only_where_they_change_the_score(varied):
 
 def test_links_are_named_without_shuffling_the_other_types(varied):
     assert 0 < moved_for(varied, "links") < CROWD / 10
+
+
+def test_a_key_filter_stops_as_large_a_share_of_other_rows_with_many_keys_as_with_few(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    for keys in (0, 10_000, 1_000_000):
+        evens = KeyFilter(session.range(0, 2 * keys, 2), ["id"])
+        assert evens.passing(session.range(0, 2 * keys, 2)).count() == keys
+        assert evens.passing(session.range(1, 200_000, 2)).count() < 1000
