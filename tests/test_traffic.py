@@ -13,7 +13,7 @@ from plumbline import Audit, Inputs
 from plumbline.audits import families, levels, parameters
 from plumbline.functions.text import contains_in_any_case
 from plumbline.operators.files import narrowed_to
-from plumbline.operators.joins import KeyFilter
+from plumbline.operators.joins import KeyFilter, tally
 from plumbline.plans.digests import Digests, digest
 from plumbline.queries import exports
 from plumbline.runtime.session import side_by_side
@@ -282,3 +282,29 @@ def test_a_key_filter_stops_as_large_a_share_of_other_rows_with_many_keys_as_wit
         evens = KeyFilter(session.range(0, 2 * keys, 2), ["id"])
         assert evens.passing(session.range(0, 2 * keys, 2)).count() == keys
         assert evens.passing(session.range(1, 200_000, 2)).count() < 1000
+
+
+def test_values_are_shuffled_once_to_be_placed_named_and_merged(spark, varied_folder, watch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8")
+    audit = Audit.of_all_files(Inputs.from_folder(session, varied_folder), MONDAY)
+    moved = watch(lambda rows: traffic(rows) if {"value", "section"} <= set(rows.columns) else 0)
+    assert audit.level_heights.count() > CROWD
+    # A level has three values: its marker, its name and its elevation.
+    assert 0 < sum(moved) < 3.1 * CROWD
+
+
+@pytest.mark.parametrize("ids", [0, 5, 100])
+def test_values_get_their_projects_names_however_many_namings_there_are(spark, ids):
+    place = ("id % 2 as snapshot", "id div 2 % 5 as project_id")
+    files = spark.range(20).selectExpr(*place, "'АР' as section", "id div 2 as file_id")
+    # Projects agree on the names of even ids and differ on the others. Some have no name or entry.
+    name = "if(id % 11 = 0, null, concat('Name ', id div 10 % 2 * (id % 3))) as parameter_name"
+    entries = spark.range(10 * ids).where("id % 7 != 0")
+    entries = entries.selectExpr(
+        *place, "id div 10 as parameter_id", name, "'project' as origin", "'0' as guid"
+    )
+    rows = spark.range(3000).selectExpr("id % 11 as file_id", "nullif(id % 103, 9) as parameter_id")
+    joined = tally(parameters.with_names(rows, files, entries).drop("origin", "guid"))
+    named = parameters.tally_with_names(rows, files, entries)
+    assert_rows(named.select(joined.columns), joined.collect())
